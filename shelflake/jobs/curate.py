@@ -4,10 +4,11 @@ import logging
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.functions.quoting import quote_text
+from shelflake.jobs.counting import Counted
 from shelflake.operators.curation import DEFAULT_RULES, CurationRules, cleaning_audit, curate
 from shelflake.operators.quality import run_verdicts
 from shelflake.operators.records import file_records
@@ -52,11 +53,11 @@ def curate_table(
     """
     zone = join_path(target, prefix)
     raw = read_by_name(spark, database, table)
-    read, kept = Observation(), Observation()
-    rows = F.count("*").alias("rows")
-    append_curated(curate(raw.observe(read, rows), rules).observe(kept, rows), zone)
+    read = Counted(raw)
+    kept = Counted(curate(read.rows, rules))
+    append_curated(kept.rows, zone)
 
-    report = CurationReport(zone, read.get.get("rows", 0), kept.get.get("rows", 0))
+    report = CurationReport(zone, read.count(), kept.count())
     counts = (report.raw_rows, report.clean_rows, report.dropped_rows)
     log.info("%s: read %d rows, kept %d, dropped %d", job_name, *counts)
     sample_preview(curate(raw, rules)).show(truncate=False)

@@ -4,11 +4,13 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelflake.jobs.counting import Counted
 from shelflake.operators.cards import DEFAULT_LAYOUT, CardLayout, preview_runs, raw_records
 from shelflake.operators.crawls import run_outcomes
+from shelflake.operators.skew import join_summary
 from shelflake.sources.commits import append_once
 from shelflake.sources.raw_zone import RAW_PREFIX, land_records
 from shelflake.sources.scratch import materialize
@@ -19,11 +21,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class IngestReport:
-    """The records of the successful runs, how many were landed, and why other runs failed."""
+    """The successful runs' records, each failed run's ``page`` and ``reason``, and what landed."""
 
     records: DataFrame
-    landed: int
     failed_runs: DataFrame
+    landed: int = 0
 
     def preview(self) -> DataFrame:
         """Each run's first three records as JSON, with its total."""
@@ -54,44 +56,44 @@ def ingest(
     """
     if target is None and not dry_run:
         raise ValueError("a target is required unless the run is dry")
-    if not dry_run:
-        runs = runs.where(~F.col("dry_run"))
 
-    records = raw_records(pages, runs, layout)
-    if strict or keep_records:
-        records = materialize(records, "records")
-    failed = _failed_requests(pages, runs)
+    outcomes = run_outcomes(pages, runs if dry_run else runs.where(~F.col("dry_run")))
+    has_failed = F.col("outcome") == "failed"
+    failures = Counted(outcomes, has_failed)
+    reason = F.coalesce(F.concat(F.lit("status_"), "stop_status"), F.lit("no_response"))
+    failed = outcomes.where(has_failed).select(
+        "run_id", F.col("stop_page").alias("page"), reason.alias("reason")
+    )
+
+    records = raw_records(pages, failures.rows, layout)
     if strict:
-        malformed = _malformed_cards(records)
-        records = records.join(malformed.hint("rebalance"), "run_id", "left_anti")
+        records, malformed = _without_malformed_runs(materialize(records, "records"))
         failed = failed.unionByName(malformed)
     records = records.drop("faults")
+    if keep_records and not strict:
+        records = materialize(records, "records")
+    if dry_run:
+        return IngestReport(records, failed)
 
-    landed = 0 if dry_run else _land(records, join_path(target, prefix), load_id)
-    for reason, count in failed.groupBy("reason").count().collect():
-        log.warning("%d runs failed and gave no records: %s", count, reason)
-    return IngestReport(records, landed, failed)
-
+    zone, written = join_path(target, prefix), Counted(records)
+    write = partial(land_records, written.rows)
+    if load_id is None:
+        write(zone)
+    elif not append_once(pages.sparkSession, zone, load_id, write):
+        return IngestReport(records, failed)
 
-def _failed_requests(pages: DataFrame, runs: DataFrame) -> DataFrame:
-    reason = F.coalesce(F.concat(F.lit("status_"), "stop_status"), F.lit("no_response"))
-    failed = run_outcomes(pages, runs).where(F.col("outcome") == "failed")
-    return failed.select("run_id", F.col("stop_page").alias("page"), reason.alias("reason"))
+    report = IngestReport(records, failed, written.count())
+    log.info("landed %d records in %s", report.landed, zone)
+    if count := failures.count():
+        log.warning("%d runs landed nothing because a request failed", count)
+    return report
 
 
-def _malformed_cards(records: DataFrame) -> DataFrame:
+def _without_malformed_runs(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records of the runs that have no malformed card, and the other runs' first faults."""
     first = F.min(F.struct("page", "position", F.get("faults", 0).alias("reason"))).alias("first")
-    malformed = records.where(F.size("faults") > 0).groupBy("run_id").agg(first)
-    return malformed.select("run_id", "first.page", "first.reason")
-
-
-def _land(records: DataFrame, zone: str, load_id: str | None) -> int:
-    written = Observation()
-    write = partial(land_records, records.observe(written, F.count("*").alias("records")))
-    if load_id is None:
-        write(zone)
-    elif not append_once(records.sparkSession, zone, load_id, write):
-        return 0
-    landed = written.get.get("records", 0)
-    log.info("landed %d records in %s", landed, zone)
-    return landed
+    faulty = records.where(F.size("faults") > 0).groupBy("run_id").agg(first)
+    malformed = faulty.select("run_id", "first.page", "first.reason")
+    if count := malformed.count():
+        log.warning("%d runs landed nothing because a card is malformed", count)
+    return join_summary(records, malformed, ["run_id"], "left_anti"), malformed

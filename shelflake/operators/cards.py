@@ -73,9 +73,11 @@ def _faults() -> Column:
     return F.array_compact(F.array(*(F.when(check, name) for name, check in checks.items())))
 
 
-def raw_records(pages: DataFrame, runs: DataFrame, layout: CardLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """One raw record per card on the runs' kept pages, with its place, upload day and ``faults``."""
-    stamped = kept_pages(pages, runs).select(
+def raw_records(
+    pages: DataFrame, outcomes: DataFrame, layout: CardLayout = DEFAULT_LAYOUT
+) -> DataFrame:
+    """One raw record per card on the kept pages, with its place, upload day and ``faults``."""
+    stamped = kept_pages(pages, outcomes).select(
         *REQUEST,
         "html",
         "base_url",

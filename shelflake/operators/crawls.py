@@ -77,18 +77,19 @@ def page_ranges(pages: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def kept_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
-    """The pages that count, once each, with their run's ``base_url`` and ``ended_at``.
+def kept_pages(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The pages that count by :func:`run_outcomes`, once each, with ``base_url`` and ``ended_at``.
 
     The choice is made on narrow columns. The HTML moves once, by run and page, so that even one
-    huge run is spread over all tasks.
+    huge run is spread over all tasks. It compresses so well that Spark would take it for small
+    enough to broadcast, which the hint rules out.
     """
     chosen = (
-        join_summary(requests(pages), run_outcomes(pages, runs), ["run_id"])
+        join_summary(pages.select(*REQUEST), outcomes, ["run_id"])
         .where(_is_kept())
-        .select(*REQUEST, "base_url", "ended_at")
+        .transform(requests, "base_url", "ended_at")
     )
-    return requests(pages, "html", "fetched_at").join(chosen, REQUEST)
+    return requests(pages, "html", "fetched_at").join(chosen.hint("merge"), REQUEST)
 
 
 def fetch_health(pages: DataFrame, runs: DataFrame, shops: DataFrame) -> DataFrame:

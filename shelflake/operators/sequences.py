@@ -109,7 +109,11 @@ class Ordering:
         carried = {f"_far_{name}": replace(look, value=F.col(name)) for name, look in looks.items()}
         across = Ordering(self.keys, (_STRETCH,)).annotate(summaries, **carried).drop(*looks)
         merged = {name: look.merge(F.col(f"_far_{name}"), F.col(name)) for name, look in looks.items()}
-        return within.join(across, list(stretches)).withColumns(merged).select(*rows.columns, *looks)
+        # A null-safe outer join adds no filters, so both sides can share one scan of the input.
+        across = across.withColumnsRenamed({key: f"_far_{key}" for key in stretches})
+        same_stretch = [F.col(key).eqNullSafe(F.col(f"_far_{key}")) for key in stretches]
+        joined = within.join(across, same_stretch, "left")
+        return joined.withColumns(merged).select(*rows.columns, *looks)
 
     def _whole_stretch(self, name: str, look: Look) -> Column:
         """Aggregate: what the look sees of a stretch from just beyond its end."""

@@ -15,6 +15,7 @@ from shelflake.schemas import DAY_COLUMNS
 from shelflake.sources import curated_zone
 from shelflake.sources.bookmarks import Bookmark
 from shelflake.sources.catalog import CURATED_TABLE, RAW_TABLE, read_by_name
+from shelflake.sources.raw_zone import as_written
 from shelflake.sources.scratch import scratch_folder
 from shelflake.sources.tables import read_table, register_input
 
@@ -99,8 +100,7 @@ def backfill_upload_days(spark: SparkSession, data_dir: str) -> DataFrame:
         before.select(*DAY_COLUMNS, F.lit(True).alias("was_stored")),
         table.read().select(*DAY_COLUMNS, "price_gbp"),
     )
-    # A folder name cannot hold empty text, so that comes back as null.
-    return every_row.fillna("", list(DAY_COLUMNS)).groupBy(*DAY_COLUMNS).agg(
+    return as_written(every_row).groupBy(*DAY_COLUMNS).agg(
         F.count("was_stored").alias("rows_before"),
         F.count("price_gbp").alias("rows_after"),
         total_price(F.col("price_gbp")).alias("total_price_gbp"),

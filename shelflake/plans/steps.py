@@ -53,15 +53,19 @@ def extract_detail_url(spark: SparkSession, data_dir: str) -> DataFrame:
     return _card_fields(spark, data_dir, "href", "detail_url")
 
 
+def _extracted(spark: SparkSession, data_dir: str) -> DataFrame:
+    pages, runs = pages_and_runs(spark, data_dir)
+    return cards.raw_records(pages, crawls.run_outcomes(pages, runs))
+
+
 def stamp_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and when each record of the successful runs was scraped, and its upload day."""
-    extracted = cards.raw_records(*pages_and_runs(spark, data_dir))
-    return extracted.select(*cards.CARD, "scraped_at", *DAY_COLUMNS)
+    return _extracted(spark, data_dir).select(*cards.CARD, "scraped_at", *DAY_COLUMNS)
 
 
 def json_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first three records of every successful run, as the JSON that would be landed."""
-    return cards.first_records(cards.raw_records(*pages_and_runs(spark, data_dir)))
+    return cards.first_records(_extracted(spark, data_dir))
 
 
 def parse_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,8 +152,8 @@ def register_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table landed and registered, with each partition's records counted by table name."""
     database = scratch_database(spark)
     discover_raw(spark, _landed_raw_zone(spark, data_dir), database)
-    partitions = read_by_name(spark, database, RAW_TABLE).groupBy(*DAY_COLUMNS)
-    return partitions.agg(F.count("*").alias("records"))
+    table = raw_zone.as_written(read_by_name(spark, database, RAW_TABLE))
+    return table.groupBy(*DAY_COLUMNS).agg(F.count("*").alias("records"))
 
 
 REGISTER_TABLE_SQL = "SELECT year, month, day, count(*) AS records FROM raw_books GROUP BY ALL"

@@ -33,7 +33,8 @@ def current_folder(spark: SparkSession, zone: str) -> str:
 
 
 def _write(curated: DataFrame, folder: str) -> None:
-    partitioned_writer(curated, [BAND_COLUMN]).parquet(folder, compression="snappy")
+    writer = partitioned_writer(curated, [BAND_COLUMN], few_folders=True)
+    writer.parquet(folder, compression="snappy")
 
 
 def append_curated(curated: DataFrame, zone: str, load_id: str | None = None) -> bool:

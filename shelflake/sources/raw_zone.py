@@ -7,6 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from shelflake.functions.times import day_columns
 from shelflake.schemas import DAY_COLUMNS, RAW_FIELDS, UPLOAD_DAY
 from shelflake.sources.layout import partitioned_writer
+from shelflake.sources.storage import Folder
 
 RAW_PREFIX = "raw/books/"
 
@@ -33,7 +34,14 @@ def land_uploads(files: DataFrame, zone: str) -> None:
 
 def read_lines(spark: SparkSession, zone: str) -> DataFrame:
     """Every ``line`` of the zone with its folder's ``year``, ``month`` and ``day``."""
+    if not any(Folder(spark, zone).data_files()):
+        return spark.createDataFrame([], LINES)
     lines = spark.read.schema(LINES).options(**LINE_OPTIONS).text(zone)
     line = F.col("line")
     without_ending = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return lines.withColumn("line", without_ending)
+    return as_written(lines.withColumn("line", without_ending))
+
+
+def as_written(rows: DataFrame) -> DataFrame:
+    """Restore empty text in the day columns, which a folder name can only store as null."""
+    return rows.fillna("", list(DAY_COLUMNS))

@@ -30,7 +30,7 @@ STATE_ON_DISK = {
 def stream_lines(spark: SparkSession, zone: str) -> DataFrame:
     """The raw zone's lines as a stream, each file once, however old it is."""
     options = {**_ANY_FILE_AGE, **raw_zone.LINE_OPTIONS}
-    return spark.readStream.schema(raw_zone.LINES).options(**options).text(zone)
+    return spark.readStream.options(**options).text(zone, recursiveFileLookup=True).toDF("line")
 
 
 def stream_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
