@@ -38,6 +38,11 @@ def is_usable(price: Column) -> Column:
     return F.coalesce(price > 0, F.lit(False))
 
 
+def is_finite(price: Column) -> Column:
+    """Whether a price is usable and neither NaN nor Infinity, which would spoil any statistic."""
+    return is_usable(price) & (price < float("inf"))
+
+
 def pence(price: Column) -> Column:
     """A price in whole pence, so that multiples and ratios of prices compare exactly."""
     return F.rint(price * 100)

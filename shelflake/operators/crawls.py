@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelflake.functions.times import MICROS_PER_SECOND, MINUTE, time_slot
 from shelflake.operators.relational import union_batches
-from shelflake.operators.sequences import Ordering, nearest
+from shelflake.operators.sequences import Ordering, previous
 from shelflake.operators.skew import join_summary
 
 # A run's options where it sets none.
@@ -58,7 +58,8 @@ def run_outcomes(pages: DataFrame, runs: DataFrame) -> DataFrame:
             F.when(ended, F.col("error_page") - 1).when(stopped, 0).otherwise(page_limit())
         ),
     }
-    return runs.join(first_errors, "run_id", "left").withColumns(verdict).select(*runs.columns, *verdict)
+    judged = runs.join(first_errors, "run_id", "left").withColumns(verdict)
+    return judged.select(*runs.columns, *verdict)
 
 
 def _is_kept() -> Column:
@@ -126,7 +127,8 @@ def changed_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
     """
     answered = pages.where((F.col("status") == OK) & F.col("html").isNotNull())
     digest = F.unhex(F.sha2("html", 256)).alias("digest")
-    fetches = requests(answered, "fetched_at", digest).join(runs.select("run_id", "base_url"), "run_id")
+    catalogues = runs.select("run_id", "base_url")
+    fetches = requests(answered, "fetched_at", digest).join(catalogues, "run_id")
 
     def compare(rows: DataFrame, ordering: Ordering) -> DataFrame:
         per_page = Ordering((*ordering.keys, "page"), ordering.order, ordering.stretch)
@@ -135,7 +137,7 @@ def changed_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
             .when(F.col("previous.digest") == F.col("digest"), "same")
             .otherwise("changed")
         )
-        return per_page.annotate(rows, previous=nearest(F.struct("run_id", "digest"))).select(
+        return per_page.annotate(rows, previous=previous(F.struct("run_id", "digest"))).select(
             *REQUEST, F.col("previous.run_id").alias("previous_run_id"), state.alias("state")
         )
 
@@ -148,7 +150,9 @@ def catalogue_timeline() -> Ordering:
     return Ordering(("base_url",), ("started_at", "run_id"), time_slot(F.col("started_at"), MINUTE))
 
 
-def reconcile_runs(runs: DataFrame, pages: DataFrame, files: DataFrame, raw: DataFrame) -> DataFrame:
+def reconcile_runs(
+    runs: DataFrame, pages: DataFrame, files: DataFrame, raw: DataFrame
+) -> DataFrame:
     """Per run found anywhere: how far its data got, and its pages, files and table rows.
 
     Each input shrinks to partial counts, and one aggregate over their union replaces three joins.

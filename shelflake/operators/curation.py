@@ -102,8 +102,8 @@ def usable_prices(raw: DataFrame, rules: CurationRules = DEFAULT_RULES) -> DataF
 
 
 def finite_prices(raw: DataFrame) -> DataFrame:
-    """The usable rows without those priced NaN or Infinity, which would spoil any statistic."""
-    return usable_prices(raw).where(F.col("price_gbp") < float("inf"))
+    """The rows with a finite price above zero."""
+    return with_price(raw).where(prices.is_finite(F.col("price_gbp")))
 
 
 def curate(

@@ -1,5 +1,6 @@
 """Exact statistics of prices. Each starts from partial counts, so few rows are shuffled."""
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelflake.functions import books
 from shelflake.operators.curation import finite_prices
-from shelflake.operators.ranks import mean_rank, percentile, price_ladder
+from shelflake.operators.ranks import mean_rank, percentile, price_counts, price_ladder
 from shelflake.operators.skew import join_summary
 from shelflake.sources.scratch import materialize
 
@@ -17,11 +18,10 @@ def band_category_cube(raw: DataFrame) -> DataFrame:
 
     The cube's eightfold expansion applies to the finest cells instead of to the records.
     """
-    cells = finite_prices(raw).groupBy(
-        "shop_id",
-        books.rating_band(F.col("rating")).alias("rating_band"),
-        books.price_category(F.col("price_gbp")).alias("price_category"),
-    ).agg(
+    band = books.rating_band(F.col("rating")).alias("rating_band")
+    category = books.price_category(F.col("price_gbp")).alias("price_category")
+    priced = finite_prices(raw)
+    cells = priced.groupBy("shop_id", band, category).agg(
         F.count("*").alias("rows"),
         F.sum("price_gbp").alias("total"),
         F.count_if(books.in_stock(F.col("availability"))).alias("stocked"),
@@ -50,27 +50,32 @@ def price_histogram(raw: DataFrame, step: int = 5, last_bin: int = 100) -> DataF
     return bins.agg(F.sum("books").alias("books")).withColumn("cumulative_share", share)
 
 
-def shop_price_percentiles(raw: DataFrame, percents: tuple[int, ...] = (25, 50, 75, 99)) -> DataFrame:
+def _shop_ladders(raw: DataFrame) -> DataFrame:
+    return price_ladder(price_counts(finite_prices(raw), "shop_id"), "shop_id")
+
+
+def shop_price_percentiles(raw: DataFrame, percents: Sequence[int] = (25, 50, 75, 99)) -> DataFrame:
     """Each shop's exact price percentiles."""
-    return price_ladder(finite_prices(raw), "shop_id").groupBy("shop_id").agg(
-        F.sum("rows").alias("books"),
-        *(percentile(F.col("price_gbp"), percent).alias(f"p{percent}") for percent in percents),
-    )
+    figures = [percentile(F.col("price_gbp"), percent).alias(f"p{percent}") for percent in percents]
+    return _shop_ladders(raw).groupBy("shop_id").agg(F.sum("rows").alias("books"), *figures)
 
 
 def price_rank_in_shop(raw: DataFrame) -> DataFrame:
-    """Every record with the number of cheaper records in its shop, and its price decile."""
-    priced = finite_prices(raw)
-    places = price_ladder(priced, "shop_id").select(
+    """Every record with the number of cheaper records in its shop, and its price decile.
+
+    The places depend on shops and different prices, not on records. They are stored, so that Spark
+    knows their size and, while they are small enough to broadcast, shuffles no record.
+    """
+    places = _shop_ladders(raw).select(
         "shop_id",
         "price_gbp",
         F.col("rows_below").alias("cheaper_rows"),
         F.col("key_rows").alias("shop_rows"),
-        F.expr("cast(1 + 10 * rows_below div key_rows AS int)").alias("decile"),
     )
+    decile = F.expr("cast(1 + 10 * cheaper_rows div shop_rows AS int)").alias("decile")
     own = ["shop_id", "run_id", "detail_url", "scraped_at", "price_gbp"]
-    ranked = priced.join(places, ["shop_id", "price_gbp"])
-    return ranked.select(*own, "cheaper_rows", "shop_rows", "decile")
+    ranked = finite_prices(raw).join(materialize(places, "places"), ["shop_id", "price_gbp"], "left")
+    return ranked.select(*own, "cheaper_rows", "shop_rows", decile)
 
 
 def price_rating_correlation(raw: DataFrame) -> DataFrame:
@@ -83,12 +88,16 @@ def price_rating_correlation(raw: DataFrame) -> DataFrame:
     price, rows, size = F.col("price_gbp"), F.col("rows"), F.col("key_rows")
     scopes = F.array(F.struct("shop_id"), F.struct(F.lit(None).cast("long").alias("shop_id")))
     rated = finite_prices(raw.where(books.is_rated(F.col("rating"))))
-    ladder = price_ladder(
-        rated.withColumn("scope", F.explode(scopes)),
-        "scope",
-        F.array(*(F.count_if(F.col("rating") == star) for star in stars)).alias("by_star"),
+    by_star = {f"stars_{star}": F.count_if(F.col("rating") == star) for star in stars}
+    counts = (
+        rated.groupBy("shop_id", price)
+        .agg(F.count("*").alias("rows"), *(count.alias(name) for name, count in by_star.items()))
+        .withColumn("scope", F.explode(scopes))
+        .groupBy("scope", price)
+        .agg(*(F.sum(name).alias(name) for name in ["rows", *by_star]))
     )
-    here = {star: F.col("by_star")[star - 1] for star in stars}
+    ladder = price_ladder(counts, "scope")
+    here = dict(zip(stars, map(F.col, by_star)))
     totals = ladder.groupBy("scope").agg(
         (F.sum(price * rows) / F.sum(rows)).alias("mean_price"),
         *(F.sum(count).alias(f"rated_{star}") for star, count in here.items()),
@@ -136,8 +145,8 @@ def price_tiers(raw: DataFrame) -> DataFrame:
     The records are read once. Each iteration then sums a table with one row per different price,
     and returns one row per tier.
     """
-    price, log_price, rows = F.col("price_gbp"), F.log("price_gbp"), F.col("count")
-    counts = materialize(finite_prices(raw).groupBy(price).count(), "price-counts")
+    price, log_price, rows = F.col("price_gbp"), F.log("price_gbp"), F.col("rows")
+    counts = materialize(price_counts(finite_prices(raw)), "price-counts")
 
     def summarise(tier: Column) -> DataFrame:
         return counts.groupBy(tier.alias("tier")).agg(

@@ -14,7 +14,15 @@ from shelflake.functions import books, prices, times
 from shelflake.operators.crawls import catalogue_timeline
 from shelflake.operators.curation import finite_prices
 from shelflake.operators.listings import latest_price, listed, sightings, timed
-from shelflake.operators.sequences import Ordering, lowest, nearest, total
+from shelflake.operators.sequences import (
+    Ordering,
+    following,
+    lowest,
+    previous,
+    total_after,
+    total_before,
+)
+from shelflake.sources.scratch import materialize
 
 
 def listing_timeline() -> Ordering:
@@ -24,23 +32,24 @@ def listing_timeline() -> Ordering:
 
 
 def _price_steps(seen: DataFrame, timeline: Ordering) -> DataFrame:
-    """The lowest price of each listing and instant, with the ``previous_price``."""
-    points = timeline.places(seen).agg(F.min("price_gbp").alias("price_gbp"))
-    return timeline.annotate(points, previous_price=nearest(F.col("price_gbp")))
+    """Each listing's lowest price per instant, with the ``previous_price`` and ``next_price``."""
+    price = F.col("price_gbp")
+    points = timeline.places(seen).agg(F.min(price).alias("price_gbp"))
+    return timeline.annotate(points, previous_price=previous(price), next_price=following(price))
 
 
 def price_history(raw: DataFrame) -> DataFrame:
     """Each listing's prices as numbered intervals that neither overlap nor leave gaps."""
 
     def intervals(rows: DataFrame, timeline: Ordering) -> DataFrame:
-        price, previous = F.col("price_gbp"), F.col("previous_price")
-        changes = _price_steps(sightings(rows), timeline).where(~price.eqNullSafe(previous))
-        looks = {"earlier": total(F.lit(1)), "valid_to": nearest(F.col("seen_at"), ahead=True)}
-        return timeline.annotate(changes, **looks).select(
+        price, before = F.col("price_gbp"), F.col("previous_price")
+        changes = _price_steps(sightings(rows), timeline).where(~price.eqNullSafe(before))
+        looks = {"earlier": total_before(F.lit(1)), "valid_to": following(F.col("seen_at"))}
+        return timeline.annotate(changes.drop("next_price"), **looks).select(
             "detail_url",
             (F.col("earlier") + 1).cast("int").alias("version"),
             price,
-            ((prices.pence(price) - prices.pence(previous)) / 100).alias("change_gbp"),
+            ((prices.pence(price) - prices.pence(before)) / 100).alias("change_gbp"),
             F.col("seen_at").alias("valid_from"),
             "valid_to",
         )
@@ -48,15 +57,20 @@ def price_history(raw: DataFrame) -> DataFrame:
     return listing_timeline().apply(listed(raw), intervals)
 
 
-def price_drops(seen: DataFrame, min_percent: int = 20) -> DataFrame:
-    """The sightings at which a listing's price has fallen by ``min_percent`` or more."""
+def price_drops(
+    seen: DataFrame, min_percent: int = 20, weigh: DataFrame | None = None
+) -> DataFrame:
+    """The sightings at which a listing's price has fallen by ``min_percent`` or more.
+
+    Heavy listings are looked for in ``weigh``, if given: a superset that is cheaper to read.
+    """
 
     def drops(rows: DataFrame, timeline: Ordering) -> DataFrame:
         now, before = prices.pence(F.col("price_gbp")), prices.pence(F.col("previous_price"))
         steep = _price_steps(rows, timeline).where(now * 100 <= before * (100 - min_percent))
         return steep.select("detail_url", "seen_at", "previous_price", "price_gbp")
 
-    return listing_timeline().apply(seen, drops)
+    return listing_timeline().apply(seen, drops, weigh)
 
 
 def price_cuts(raw: DataFrame, days: int = 30) -> DataFrame:
@@ -65,6 +79,7 @@ def price_cuts(raw: DataFrame, days: int = 30) -> DataFrame:
     Spark recomputes a sliding minimum for every row, which is quadratic on a busy listing. Time is
     instead cut into blocks as long as the window, and each sighting is echoed one block later. The
     window then consists of the block's earlier sightings and later echoes: two running minima.
+    Of a series of equal prices only the last can matter to a later cut, so the others go first.
     """
     span = days * times.DAY
     low = f"lowest_{days}d"
@@ -72,8 +87,11 @@ def price_cuts(raw: DataFrame, days: int = 30) -> DataFrame:
     def cuts(rows: DataFrame, timeline: Ordering) -> DataFrame:
         price, is_echo = F.col("price_gbp"), F.col("is_echo")
         delay = F.when(is_echo, span * times.MICROS_PER_SECOND).otherwise(0)
+        is_cut = price < F.col("previous_price")
         echoed = (
             _price_steps(sightings(rows), timeline)
+            .where(is_cut | (price != F.col("next_price")))
+            .drop("next_price")
             .withColumn("is_echo", F.explode(F.lit([False, True])))
             .withColumn("seen_at", F.timestamp_micros(F.unix_micros("seen_at") + delay))
             .withColumn("block", times.time_slot(F.col("seen_at"), span))
@@ -85,7 +103,7 @@ def price_cuts(raw: DataFrame, days: int = 30) -> DataFrame:
             last_block=lowest(F.when(is_echo, price), ahead=True),
         )
         return (
-            minima.where(~is_echo & (price < F.col("previous_price")))
+            minima.where(~is_echo & is_cut)
             .withColumn(low, F.least("this_block", "last_block"))
             .withColumn("new_low", F.coalesce(price < F.col(low), F.lit(False)))
             .select("detail_url", "seen_at", price, "previous_price", low, "new_low")
@@ -99,13 +117,12 @@ def stockout_spells(raw: DataFrame) -> DataFrame:
 
     def spells(rows: DataFrame, timeline: Ordering) -> DataFrame:
         stocked = F.col("in_stock")
-        observations = timeline.places(
-            timed(rows).withColumn("in_stock", books.in_stock(F.col("availability")))
-        ).agg(F.max(stocked).alias("in_stock"))
+        anywhere = F.max(books.in_stock(F.col("availability"))).alias("in_stock")
+        observations = timeline.places(timed(rows)).agg(anywhere)
         turns = timeline.annotate(
-            observations, was_stocked=nearest(stocked), to_come=total(F.lit(1), ahead=True)
+            observations, was_stocked=previous(stocked), to_come=total_after(F.lit(1))
         ).where(~stocked.eqNullSafe(F.col("was_stocked")))
-        closed = timeline.annotate(turns, back=nearest(F.struct("seen_at", "to_come"), ahead=True))
+        closed = timeline.annotate(turns, back=following(F.struct("seen_at", "to_come")))
         return closed.where(~stocked).select(
             "detail_url",
             F.col("seen_at").alias("out_from"),
@@ -113,15 +130,17 @@ def stockout_spells(raw: DataFrame) -> DataFrame:
             (F.col("to_come") - F.coalesce("back.to_come", F.lit(-1))).alias("observations"),
         )
 
-    return listing_timeline().apply(listed(raw).where(F.col("availability") != books.UNKNOWN), spells)
+    stated = listed(raw).where(F.col("availability") != books.UNKNOWN)
+    return listing_timeline().apply(stated, spells)
 
 
 def band_transitions(raw: DataFrame) -> DataFrame:
     """How often, and for how many listings, one rating band is followed by another."""
 
     def moves(rows: DataFrame, timeline: Ordering) -> DataFrame:
-        bands = timeline.places(timed(rows)).agg(books.rating_band(F.max("rating")).alias("to_band"))
-        steps = timeline.annotate(bands, from_band=nearest(F.col("to_band")))
+        band = books.rating_band(F.max("rating")).alias("to_band")
+        observations = timeline.places(timed(rows)).agg(band)
+        steps = timeline.annotate(observations, from_band=previous(F.col("to_band")))
         return steps.groupBy("detail_url", "from_band", "to_band").count()
 
     rated = listed(raw).where(books.is_rated(F.col("rating")))
@@ -181,20 +200,15 @@ def run_diff(raw: DataFrame, runs: DataFrame) -> DataFrame:
     aggregate pairs the two sides. Only the small table of runs is ever put in order.
     """
     price = F.col("price_gbp")
-    offered = (
-        finite_prices(listed(raw).where(F.col("run_id").isNotNull()))
-        .groupBy("run_id", "detail_url")
-        .agg(F.min(price).alias("price_gbp"))
-    )
-    # Reading the price keeps this branch's shuffle equal to the other's, so Spark runs it once.
-    stocked = offered.where(price > 0).select("run_id").distinct()
+    offered = finite_prices(listed(raw))
+    stocked = runs.join(offered.select("run_id").distinct(), "run_id", "left_semi")
 
     def neighbours(rows: DataFrame, timeline: Ordering) -> DataFrame:
         run = F.col("run_id")
-        linked = timeline.annotate(rows, before=nearest(run), after=nearest(run, ahead=True))
+        linked = timeline.annotate(rows, before=previous(run), after=following(run))
         return linked.select("run_id", "before", "after")
 
-    chain = catalogue_timeline().apply(runs.join(stocked, "run_id"), neighbours, weigh=runs)
+    chain = materialize(catalogue_timeline().apply(stocked, neighbours, weigh=runs), "run-chain")
     sides = F.stack(
         F.lit(2),
         *(F.col("run_id"), F.col("before"), F.lit(True)),

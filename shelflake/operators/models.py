@@ -13,11 +13,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflake.functions import books
+from shelflake.functions import books, prices
 from shelflake.functions.text import title_key
-from shelflake.operators.curation import finite_prices
+from shelflake.operators.curation import with_price
 from shelflake.operators.listings import timed
-from shelflake.operators.ranks import percentile, price_ladder
+from shelflake.operators.ranks import percentile, price_counts, price_ladder
 from shelflake.operators.skew import join_summary
 from shelflake.sources.scratch import materialize
 
@@ -66,19 +66,15 @@ def _estimate(examples: DataFrame, default: float) -> DataFrame:
 
 
 def price_model(raw: DataFrame) -> DataFrame:
-    """Per shop and title: the median ``actual_price``, and the price that title and shop suggest."""
-    named = raw.where(books.names_book(F.col("title"))).withColumn("offer", F.struct("shop_id", "title"))
-    medians = (
-        price_ladder(finite_prices(named), "offer")
-        .groupBy("offer")
-        .agg(percentile(F.col("price_gbp"), 50).alias("actual_price"))
-    )
+    """Per shop and title: the median ``actual_price``, and the one that title and shop suggest."""
+    offer, price = ("shop_id", "title"), F.col("price_gbp")
+    named = with_price(raw.where(books.names_book(F.col("title"))))
+    priced = named.withColumn("price_gbp", F.when(prices.is_finite(price), price))
     shop_term = F.concat(F.lit("shop "), "shop_id")
     examples = (
-        named.select("offer")
-        .distinct()
-        .join(medians, "offer", "left")
-        .select("offer.*", "actual_price")
+        price_ladder(price_counts(priced, *offer), *offer)
+        .groupBy(*offer)
+        .agg(percentile(price, 50).alias("actual_price"))
         .select(
             "*",
             _held_out("title"),
@@ -87,7 +83,7 @@ def price_model(raw: DataFrame) -> DataFrame:
         )
     )
     return _estimate(examples, default=log(books.BUDGET_UNDER)).select(
-        "shop_id", "title", "held_out", "actual_price", F.exp("estimate").alias("predicted_price")
+        *offer, "held_out", "actual_price", F.exp("estimate").alias("predicted_price")
     )
 
 

@@ -11,10 +11,11 @@ from shelflake.operators.curation import (
     cleaning_audit,
     finite_prices,
 )
-from shelflake.operators.ranks import percentile, price_ladder
+from shelflake.operators.ranks import percentile, price_counts, price_ladder
 from shelflake.operators.sequences import Ordering, last_few
 from shelflake.operators.skew import join_summary
 from shelflake.schemas import DAY_COLUMNS, RAW_FIELDS
+from shelflake.sources.scratch import materialize
 
 
 def quality_profile(raw: DataFrame) -> DataFrame:
@@ -43,7 +44,8 @@ def quality_profile(raw: DataFrame) -> DataFrame:
             F.count(value).alias("distinct_values"),
         )
     )
-    fields = raw.sparkSession.range(1).select(F.explode(F.lit(list(RAW_FIELDS))).alias("column_name"))
+    every_field = F.explode(F.lit(list(RAW_FIELDS))).alias("column_name")
+    fields = raw.sparkSession.range(1).select(every_field)
     return fields.join(figures, "column_name", "left").fillna(0)
 
 
@@ -100,9 +102,9 @@ def run_verdicts(
 
     ``usual_rows`` is the median size of the catalogue's ``lookback`` runs before it.
     """
-    sizes = cleaning_audit(raw.where(F.col("run_id").isNotNull()), "run_id", rules=rules)
     counts = ["run_id", "raw_rows", "dropped_rows"]
-    placed = sizes.select(*counts).join(runs.select("run_id", "base_url", "started_at"), "run_id", "left")
+    sizes = cleaning_audit(raw.dropna(subset="run_id"), "run_id", rules=rules).select(*counts)
+    placed = sizes.join(runs.select("run_id", "base_url", "started_at"), "run_id", "left")
 
     def with_usual_size(rows: DataFrame, ordering: Ordering) -> DataFrame:
         earlier = F.array_sort("earlier")
@@ -126,12 +128,13 @@ def run_verdicts(
 def price_outliers(raw: DataFrame, factor: int = 5, min_rows: int = 3) -> DataFrame:
     """Records priced over ``factor`` times above or below their listing's exact median.
 
-    Only the few listings whose extremes are that far out are joined back to the records.
+    Only the few listings whose extremes are that far out are joined back to the records. They are
+    stored first, so that Spark knows their size before it decides to shuffle any record.
     """
     priced = finite_prices(raw.where(books.names_listing(F.col("detail_url"))))
     pence, median = prices.pence(F.col("price_gbp")), F.col("median_pence")
     suspects = (
-        price_ladder(priced, "detail_url")
+        price_ladder(price_counts(priced, "detail_url"), "detail_url")
         .where(F.col("key_rows") >= min_rows)
         .groupBy("detail_url")
         .agg(
@@ -140,11 +143,12 @@ def price_outliers(raw: DataFrame, factor: int = 5, min_rows: int = 3) -> DataFr
             F.max(pence).alias("most"),
         )
         .where((F.col("most") > median * factor) | (F.col("least") * factor < median))
+        .select("detail_url", median)
     )
     direction = F.when(pence > median * factor, "high").when(pence * factor < median, "low")
+    own = ["run_id", "detail_url", "scraped_at", "price_raw", "price_gbp"]
     return (
-        join_summary(priced, suspects, ["detail_url"])
-        .withColumns({"median_price": median / 100, "direction": direction})
-        .where(F.col("direction").isNotNull())
-        .select("run_id", "detail_url", "scraped_at", "price_raw", "price_gbp", "median_price", "direction")
+        priced.join(materialize(suspects, "suspects"), "detail_url")
+        .select(*own, (median / 100).alias("median_price"), direction.alias("direction"))
+        .dropna(subset="direction")
     )

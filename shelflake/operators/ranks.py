@@ -1,28 +1,35 @@
 """Exact ranks and percentiles of prices, computed from counts instead of sorted rows.
 
-Rows first collapse to one count per key and price. The running totals over those counts are sliced
-by price, so not even a key with very many different prices is sorted in one task.
+Rows first collapse to one count per key and price. A key that still has very many different prices
+is sliced by price, so that it is not sorted in one task.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflake.operators.sequences import Ordering, total
+from shelflake.operators.sequences import Ordering, total_after, total_before
+from shelflake.sources.scratch import materialize
 
 
-def price_ladder(priced: DataFrame, key: str, *measures: Column) -> DataFrame:
-    """One row per non-null ``key`` and ``price_gbp``, with further aggregates in ``measures``.
+def price_counts(priced: DataFrame, *keys: str) -> DataFrame:
+    """The ``rows`` of each group of ``keys`` at each ``price_gbp``; 0 for a null price."""
+    return priced.groupBy(*keys, "price_gbp").agg(F.count("price_gbp").alias("rows"))
 
-    ``rows`` have that price, ``rows_below`` a lower one, and ``key_rows`` is the key's size.
+
+def price_ladder(counts: DataFrame, *keys: str) -> DataFrame:
+    """:func:`price_counts` with the group's ``rows_below`` each price and its size, ``key_rows``.
+
+    The counts are stored, so the records are read once however often the ladder is used.
     """
-    counts = priced.groupBy(key, "price_gbp").agg(F.count("*").alias("rows"), *measures)
-    ordering = Ordering((key,), ("price_gbp",), stretch=F.floor(F.sqrt("price_gbp")))
     rows = F.col("rows")
-    return (
-        ordering.annotate(counts, rows_below=total(rows), rows_above=total(rows, ahead=True))
-        .withColumn("key_rows", F.col("rows_below") + rows + F.col("rows_above"))
-        .drop("rows_above")
-    )
+
+    def climb(some: DataFrame, ordering: Ordering) -> DataFrame:
+        steps = ordering.annotate(some, rows_below=total_before(rows), above=total_after(rows))
+        size = F.col("rows_below") + rows + F.col("above")
+        return steps.withColumn("key_rows", size).drop("above")
+
+    by_price = Ordering(keys, ("price_gbp",), stretch=F.floor(F.sqrt("price_gbp")))
+    return by_price.apply(materialize(counts, "price-counts"), climb)
 
 
 def percentile(value: Column, percent: float) -> Column:

@@ -3,35 +3,58 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.operators.relational import top_k_per_group
+from shelflake.sources.scratch import materialize
 
+_FINGERPRINT = "_fingerprint"
+_COPIES = "_copies"
+_TIME = "_time"
 
-def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int = 0) -> DataFrame:
+
+def stratified_sample(
+    rows: DataFrame, strata: Sequence[str], size: int, seed: int = 0
+) -> DataFrame:
     """``size`` rows of each stratum, all equally likely, with the stratum's ``stratum_rows``.
 
     Every row waits an exponentially distributed time, derived from its content and the seed, and
-    the first to finish are drawn, whatever the order of the input. Identical rows need different
-    times: they are counted, and only the first ``size`` finishing times among them are generated.
-    The strata must not be null.
+    the first to finish are drawn, whatever the order of the input. The race is run on fingerprints,
+    and only the rows that won it are fetched. The strata must not be null.
     """
-    counted = rows.dropna(subset=list(strata)).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    others = [name for name in rows.columns if name not in strata]
+    identity = [*strata, _FINGERPRINT]
     fingerprint = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))
+    marked = rows.withColumn(_FINGERPRINT, fingerprint)
 
-    def wait(finished: int):
-        """The time until the next of a row's remaining copies finishes; null if none remain."""
-        uniform = (F.shiftrightunsigned(F.xxhash64("_fingerprint", F.lit(finished)), 11) + 1) / 2**53
-        remaining = F.col("_copies") - finished
-        return F.when(remaining > 0, -F.log(uniform) / remaining)
+    counted = marked.dropna(subset=list(strata)).groupBy(*identity).agg(F.count("*").alias(_COPIES))
+    sizes = counted.groupBy(*strata).agg(F.sum(_COPIES).alias("stratum_rows"))
+    drawn = materialize(_race(counted, strata, size).join(sizes, list(strata)), "draws")
 
-    finishes = (
-        counted.withColumn("_fingerprint", fingerprint)
-        .withColumn("_time", F.explode(F.array(*accumulate(map(wait, range(size))))))
-        .where(F.col("_time").isNotNull())
+    contents = (
+        marked.join(drawn, identity, "left_semi")
+        .groupBy(*identity)
+        .agg(F.min(F.struct(*others)).alias("content"))
     )
-    drawn = top_k_per_group(finishes, strata, [F.asc("_time"), *map(F.asc, rows.columns)], size)
-    sizes = counted.groupBy(*strata).agg(F.sum("_copies").alias("stratum_rows"))
-    others = [name for name in rows.columns if name not in strata]
-    return drawn.join(sizes, list(strata)).select(*strata, "stratum_rows", *others)
+    return drawn.join(contents, identity).select(*strata, "stratum_rows", "content.*")
+
+
+def _race(counted: DataFrame, strata: Sequence[str], size: int) -> DataFrame:
+    """The fingerprints of each stratum's first ``size`` finishers, once per copy among them.
+
+    They all belong to the ``size`` fingerprints whose first copy is fastest, so only those need
+    times for their further copies.
+    """
+    order = [F.asc(_TIME), F.asc(_FINGERPRINT)]
+    fastest = top_k_per_group(counted.withColumn(_TIME, _wait(0)), strata, order, size)
+    times = F.array_compact(F.array(*accumulate(map(_wait, range(size)))))
+    winners = top_k_per_group(fastest.withColumn(_TIME, F.explode(times)), strata, order, size)
+    return winners.select(*strata, _FINGERPRINT)
+
+
+def _wait(finished: int) -> Column:
+    """The time until the next of a row's remaining copies finishes; null if none remain."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(_FINGERPRINT, F.lit(finished)), 11) + 1) / 2**53
+    remaining = F.col(_COPIES) - finished
+    return F.when(remaining > 0, -F.log(uniform) / remaining)

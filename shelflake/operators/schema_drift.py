@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflake.functions.json_lines import parsed_line
+from shelflake.sources.scratch import materialize
 
 _NUMBERS = ("bigint", "double")
 
@@ -74,13 +75,14 @@ def key_types(lines: DataFrame) -> DataFrame:
 
 def infer_schema(lines: DataFrame) -> DataFrame:
     """Per key: its type, and the records in which it is ``filled`` and ``unfilled``."""
-    all_records = F.sum("records").over(Window.partitionBy())
-    return key_types(lines).select(
+    keys = materialize(key_types(lines), "keys")
+    all_records = keys.agg(F.sum("records")).scalar()
+    return keys.dropna(subset="column_name").select(
         "column_name",
         F.coalesce("data_type", F.lit("string")).alias("data_type"),
         "filled",
         (all_records - F.col("filled")).alias("unfilled"),
-    ).where(F.col("column_name").isNotNull())
+    )
 
 
 def schema_changes(daily_counts: DataFrame) -> DataFrame:

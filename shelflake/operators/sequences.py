@@ -1,77 +1,100 @@
 """Looking back and ahead along each key's rows, even when one key holds much of the table.
 
 A plain window sorts all rows of a key in one task. A sliced :class:`Ordering` cuts each key into
-stretches, such as minutes, and runs the window within each stretch. One summary row per stretch
-then carries the result across the cuts, so the answer is exactly that of the plain window.
+stretches, such as minutes, and runs the window within each stretch. An extra row at either end of
+a stretch stands in for everything beyond it, so the answer is exactly that of the plain window.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelflake.operators.skew import heavy_keys
+from shelflake.sources.scratch import materialize
 
 _STRETCH = "_stretch"
+_SIDE = "_side"
 
 
 @dataclass(frozen=True)
 class Look:
-    """What a row learns from the rows strictly before it, or after it if ``ahead``.
+    """What a row learns from the rows strictly before it, or strictly after it.
 
-    ``fold`` reduces those rows' values over a window, and ``merge`` joins the result for farther
-    rows with that for nearer ones. Null stands for no rows.
+    Attributes:
+        value: What each row contributes.
+        scan: The window expression over those values.
+        summary: From values and their places in the order, the aggregate that can stand in for
+            all of them.
     """
 
     value: Column
-    fold: Callable[[Column, WindowSpec], Column]
-    merge: Callable[[Column, Column], Column]
-    ahead: bool = False
+    scan: Callable[[Column, "Ordering"], Column]
+    summary: Callable[[Column, Column], Column]
 
 
-def nearest(value: Column, ahead: bool = False) -> Look:
-    """The neighbouring row's value, which must not be null."""
-    return Look(value, lambda v, w: F.lag(v).over(w), lambda far, near: F.coalesce(near, far), ahead)
+def previous(value: Column) -> Look:
+    """The value of the row just before."""
+    return Look(value, lambda v, rows: F.lag(v).over(rows.window()), F.max_by)
 
 
-def total(value: Column, ahead: bool = False) -> Look:
-    """The sum of the values, 0 for no rows."""
+def following(value: Column) -> Look:
+    """The value of the row just after."""
+    return Look(value, lambda v, rows: F.lead(v).over(rows.window()), F.min_by)
 
-    def fold(values: Column, window: WindowSpec) -> Column:
-        return F.zeroifnull(F.sum(values).over(_all_before(window)))
 
-    return Look(value, fold, lambda far, near: far + near, ahead)
+def total_before(value: Column) -> Look:
+    """The sum of the whole numbers of all earlier rows, 0 if there are none."""
+
+    def scan(values: Column, rows: Ordering) -> Column:
+        return F.zeroifnull(F.sum(values).over(_up_to(rows.window(), -1)))
+
+    return Look(value, scan, lambda values, _: F.sum(values))
+
+
+def total_after(value: Column) -> Look:
+    """The sum of the whole numbers of all later rows. Taking a difference spares a second sort."""
+
+    def scan(values: Column, rows: Ordering) -> Column:
+        everything, so_far = (_up_to(rows.window(), end) for end in (Window.unboundedFollowing, 0))
+        return F.sum(values).over(everything) - F.sum(values).over(so_far)
+
+    return Look(value, scan, lambda values, _: F.sum(values))
 
 
 def lowest(value: Column, ahead: bool = False) -> Look:
-    """The least non-null value."""
-    return Look(value, lambda v, w: F.min(v).over(_all_before(w)), F.least, ahead)
+    """The least non-null value of all earlier rows, or of all later ones if ``ahead``."""
 
+    def scan(values: Column, rows: Ordering) -> Column:
+        return F.min(values).over(_up_to(rows.window(backwards=ahead), -1))
 
-def last_few(value: Column, n: int) -> Look:
-    """An array of the up to ``n`` values just before, oldest first."""
+    return Look(value, scan, lambda values, _: F.min(values))
 
-    def tail(values: Column) -> Column:
-        return F.reverse(F.slice(F.reverse(values), 1, n))
 
-    def fold(arrays: Column, window: WindowSpec) -> Column:
-        return tail(F.flatten(F.collect_list(arrays).over(window.rowsBetween(-n, -1))))
+def last_few(value: Column, n: int) -> Look:
+    """An array of the up to ``n`` values just before, nearest first."""
 
-    return Look(F.array(value), fold, lambda far, near: tail(F.concat(far, near)))
+    def nearest_of(arrays: Column) -> Column:
+        return F.slice(F.flatten(F.reverse(arrays)), 1, n)
 
+    def scan(arrays: Column, rows: Ordering) -> Column:
+        return nearest_of(F.collect_list(arrays).over(rows.window().rowsBetween(-n, -1)))
 
-def _all_before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+    def summary(arrays: Column, place: Column) -> Column:
+        placed = F.collect_list(F.struct(place, arrays.alias("values")))
+        return nearest_of(F.sort_array(placed)["values"])
 
+    return Look(F.array(value), scan, summary)
 
-def _window(keys: tuple[str, ...], order: tuple[str, ...], ahead: bool) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*map(F.desc if ahead else F.asc, order))
+
+def _up_to(window: WindowSpec, end: int) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, end)
 
 
 @dataclass(frozen=True)
 class Ordering:
-    """Rows grouped by ``keys`` and sorted by ``order``: non-null columns that identify a row.
+    """Rows grouped by ``keys`` and sorted by ``order``, which together identify a row.
 
     ``stretch``, if given, must never fall as the order advances.
     """
@@ -80,6 +103,23 @@ class Ordering:
     order: tuple[str, ...]
     stretch: Column | None = None
 
+    def apply(
+        self,
+        rows: DataFrame,
+        analyse: Callable[[DataFrame, "Ordering"], DataFrame],
+        weigh: DataFrame | None = None,
+    ) -> DataFrame:
+        """Run ``analyse`` with this sliced ordering on heavy keys, and unsliced on the others.
+
+        Both give the same rows; slicing costs extra passes, which only heavy keys need. Key sizes
+        are measured on ``weigh``, a cheaper table with at least as many rows per key, if given.
+        """
+        unsliced = replace(self, stretch=None)
+        heavy = heavy_keys(rows if weigh is None else weigh, self.keys)
+        if heavy is None:
+            return analyse(rows, unsliced)
+        return analyse(rows.where(~heavy), unsliced).unionByName(analyse(rows.where(heavy), self))
+
     def places(self, rows: DataFrame) -> GroupedData:
         """Group the rows that share a place in the order, to reduce them to one.
 
@@ -91,48 +131,27 @@ class Ordering:
 
     def annotate(self, rows: DataFrame, **looks: Look) -> DataFrame:
         """Add one column per look."""
+        valued = rows.withColumns({name: look.value for name, look in looks.items()})
         if self.stretch is None:
-            return rows.withColumns(
-                {
-                    name: look.fold(look.value, _window(self.keys, self.order, look.ahead))
-                    for name, look in looks.items()
-                }
-            )
-
-        stretches = (*self.keys, _STRETCH)
-        within = Ordering(stretches, self.order).annotate(
-            rows.withColumn(_STRETCH, self.stretch), **looks
+            return self._scan(valued, looks)
+
+        stretches, place = (*self.keys, _STRETCH), F.struct(*self.order)
+        valued = materialize(valued.withColumn(_STRETCH, self.stretch), "stretches")
+        summaries = valued.groupBy(*stretches).agg(
+            *(look.summary(F.col(name), place).alias(name) for name, look in looks.items())
         )
-        summaries = within.groupBy(*stretches).agg(
-            *(self._whole_stretch(name, look).alias(name) for name, look in looks.items())
+        beyond = Ordering(self.keys, (_STRETCH,))._scan(summaries, looks)
+        padded = valued.withColumn(_SIDE, F.lit(0)).unionByName(
+            beyond.withColumn(_SIDE, F.explode(F.lit([-1, 1]))), allowMissingColumns=True
         )
-        carried = {f"_far_{name}": replace(look, value=F.col(name)) for name, look in looks.items()}
-        across = Ordering(self.keys, (_STRETCH,)).annotate(summaries, **carried).drop(*looks)
-        merged = {name: look.merge(F.col(f"_far_{name}"), F.col(name)) for name, look in looks.items()}
-        # A null-safe outer join adds no filters, so both sides can share one scan of the input.
-        across = across.withColumnsRenamed({key: f"_far_{key}" for key in stretches})
-        same_stretch = [F.col(key).eqNullSafe(F.col(f"_far_{key}")) for key in stretches]
-        joined = within.join(across, same_stretch, "left")
-        return joined.withColumns(merged).select(*rows.columns, *looks)
-
-    def _whole_stretch(self, name: str, look: Look) -> Column:
-        """Aggregate: what the look sees of a stretch from just beyond its end."""
-        at_the_end = F.min_by if look.ahead else F.max_by
-        return at_the_end(look.merge(F.col(name), look.value), F.struct(*self.order))
+        scanned = Ordering(stretches, (_SIDE, *self.order))._scan(padded, looks)
+        return scanned.where(F.col(_SIDE) == 0).drop(_STRETCH, _SIDE)
 
-    def apply(
-        self,
-        rows: DataFrame,
-        analyse: Callable[[DataFrame, "Ordering"], DataFrame],
-        weigh: DataFrame | None = None,
-    ) -> DataFrame:
-        """Run ``analyse`` with this sliced ordering on heavy keys, and unsliced on the others.
+    def window(self, backwards: bool = False) -> WindowSpec:
+        """The plain window over each key's rows."""
+        direction = F.desc if backwards else F.asc
+        return Window.partitionBy(*self.keys).orderBy(*map(direction, self.order))
 
-        Both give the same rows; slicing costs extra shuffles, which only heavy keys need. Key sizes
-        are measured on ``weigh``, a cheaper table with at least as many rows per key, if given.
-        """
-        unsliced = replace(self, stretch=None)
-        heavy = heavy_keys(rows if weigh is None else weigh, self.keys)
-        if heavy is None:
-            return analyse(rows, unsliced)
-        return analyse(rows.where(~heavy), unsliced).unionByName(analyse(rows.where(heavy), self))
+    def _scan(self, valued: DataFrame, looks: Mapping[str, Look]) -> DataFrame:
+        scans = {name: look.scan(F.col(name), self) for name, look in looks.items()}
+        return valued.withColumns(scans)

@@ -31,8 +31,9 @@ def by_title_key(rows: DataFrame) -> DataFrame:
 
 def cross_shop_prices(raw: DataFrame, shops: DataFrame) -> DataFrame:
     """For each title in several shops: the spread of their latest prices, and the cheapest shop."""
+    latest = [latest_price(), F.max("seen_at").alias("seen_at")]
     return (
-        by_title_key(sightings(raw))
+        by_title_key(sightings(raw).groupBy("shop_id", "title").agg(*latest))
         .groupBy("title_key", "shop_id")
         .agg(latest_price())
         .groupBy("title_key")

@@ -6,7 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HEAVY_ROWS_SETTING = "spark.shelflake.heavyKeyRows"
-DEFAULT_HEAVY_ROWS = 10_000
+
+# Without that setting a key is heavy from a twentieth of all rows, kept within these limits.
+_HEAVY_ONE_IN = 20
+_NEVER_HEAVY_BELOW = 50_000
+_ALWAYS_HEAVY_FROM = 5_000_000
 
 _SLOTS = 2**16
 _TIMES_THE_AVERAGE = 4
@@ -16,14 +20,13 @@ def _slot_sql(keys: Sequence[str]) -> str:
     return f"pmod(xxhash64({', '.join(keys)}), {_SLOTS})"
 
 
-def slot_counts(rows: DataFrame, keys: Sequence[str], at_least: int = 1) -> dict[int, int]:
+def slot_counts(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Rows per hash slot of ``keys``: an upper bound on the size of every key in the slot.
 
     There are 65,536 slots, so each task shuffles, and the caller receives, at most that many
     numbers, however many keys there are.
     """
-    counts = rows.groupBy(F.expr(_slot_sql(keys))).count().where(F.col("count") >= at_least)
-    slots, sizes = counts.toArrow().columns
+    slots, sizes = rows.groupBy(F.expr(_slot_sql(keys))).count().toArrow().columns
     return dict(zip(slots.to_pylist(), sizes.to_pylist()))
 
 
@@ -36,12 +39,14 @@ def in_slots(keys: Sequence[str], slots: Iterable[int]) -> Column:
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that all rows of every heavy key meet, or ``None`` if no key is heavy.
 
-    A key that does not meet it has fewer rows than ``spark.shelflake.heavyKeyRows``, or less than
-    one 16,384th of all rows. Costs one pass over the key columns.
+    In a huge table every slot is full, so a heavy one must also hold four times the average: a
+    16,384th of all rows. Costs one pass over the key columns.
     """
-    floor = int(rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
-    counts = slot_counts(rows, keys, at_least=floor)
-    limit = _TIMES_THE_AVERAGE * sum(counts.values()) / _SLOTS
+    counts = slot_counts(rows, keys)
+    total = sum(counts.values())
+    usual = min(max(total // _HEAVY_ONE_IN, _NEVER_HEAVY_BELOW), _ALWAYS_HEAVY_FROM)
+    chosen = int(rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(usual)))
+    limit = max(chosen, _TIMES_THE_AVERAGE * total / _SLOTS)
     heavy = [slot for slot, size in counts.items() if size >= limit]
     return in_slots(keys, heavy) if heavy else None
 

@@ -5,9 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflake.operators.crawls import REQUEST
 from shelflake.operators.reports import best_band_first
 from shelflake.plans.curation import AUDIT_COUNTS
 from shelflake.plans.listings import CURRENT_LISTINGS_SQL
+from shelflake.plans.reports import BAND_SUMMARY_SQL
 from shelflake.plans.shared_sql import (
     FILE_RECORDS,
     PRICE_STEPS,
@@ -16,7 +18,6 @@ from shelflake.plans.shared_sql import (
     REQUESTS,
     timed_from,
 )
-from shelflake.plans.reports import BAND_SUMMARY_SQL
 from shelflake.plans.workspace import pages_and_runs, raw_books
 from shelflake.schemas import RAW_RECORD
 from shelflake.sources.curated_zone import read_curated
@@ -24,10 +25,14 @@ from shelflake.sources.scratch import scratch_folder
 from shelflake.sources.snapshots import SnapshotTable
 from shelflake.sources.tables import read_table
 from shelflake.streaming import crawls, curation, listings, monitors
-from shelflake.streaming.replay import replay_table, replay_uploads
+from shelflake.streaming.replay import Job, replay_table, replay_uploads
+
+_SIGHTING = ("detail_url", "scraped_at", "price_raw")
+
 
-_BY_RUN = ["run_id"]
-_BY_PAGE = ["run_id", "page"]
+def _replay_records(spark: SparkSession, data_dir: str, job: Job, *fields: str) -> None:
+    """Deliver the raw table run by run, with only the fields that the job reads."""
+    replay_table(raw_books(spark, data_dir).select("run_id", *fields), ["run_id"], job)
 
 
 def incremental_curate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +47,7 @@ def stream_pages_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Books extracted and curated page by page, without waiting for their run to end."""
     zone = scratch_folder(spark, "curated")
     pages, runs = pages_and_runs(spark, data_dir)
-    replay_table(pages, _BY_PAGE, partial(curation.curate_pages, runs=runs, zone=zone))
+    replay_table(pages, REQUEST, partial(curation.curate_pages, runs=runs, zone=zone))
     return read_curated(spark, zone, curation.CURATED_CARDS).select(
         "run_id",
         F.col("source_page").alias("page"),
@@ -72,7 +77,7 @@ def stream_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating band report as published after the last batch."""
     report = SnapshotTable(spark, scratch_folder(spark, "band-summary"))
     job = partial(monitors.publish_band_summary, report=report)
-    replay_table(raw_books(spark, data_dir), _BY_RUN, job)
+    _replay_records(spark, data_dir, job, "price_raw", "rating", "availability")
     return best_band_first(report.read())
 
 
@@ -82,7 +87,8 @@ STREAM_BAND_SUMMARY_SQL = BAND_SUMMARY_SQL
 def stream_hourly_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read, kept and dropped records per shop and hour of scraping, late records included."""
     audit = monitors.hourly_audit_table(spark, scratch_folder(spark, "hourly-audit"))
-    replay_table(raw_books(spark, data_dir), _BY_RUN, partial(monitors.audit_hourly, audit=audit))
+    job = partial(monitors.audit_hourly, audit=audit)
+    _replay_records(spark, data_dir, job, "shop_id", "price_raw", "scraped_at")
     return audit.read()
 
 
@@ -94,7 +100,8 @@ FROM {timed_from(PRICED)} WHERE seen_at IS NOT NULL GROUP BY 1, 2"""
 def stream_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's latest state, kept from records that arrive out of order."""
     table = listings.listing_table(spark, scratch_folder(spark, "listings"))
-    replay_table(raw_books(spark, data_dir), _BY_RUN, partial(listings.track_listings, table=table))
+    job = partial(listings.track_listings, table=table)
+    _replay_records(spark, data_dir, job, *_SIGHTING, "title", "rating", "availability")
     return table.read()
 
 
@@ -105,7 +112,7 @@ SELECT * EXCLUDE (first_seen, sightings) FROM ({CURRENT_LISTINGS_SQL})"""
 def stream_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for prices that fell by a fifth or more, as they stand at the end."""
     alerts = listings.PriceAlerts(spark, scratch_folder(spark, "price-drops"))
-    replay_table(raw_books(spark, data_dir), _BY_RUN, alerts.watch)
+    _replay_records(spark, data_dir, alerts.watch, *_SIGHTING)
     return alerts.read()
 
 
@@ -119,7 +126,7 @@ def stream_run_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "announcements")
     pages, runs = pages_and_runs(spark, data_dir)
     job = partial(crawls.announce_runs, runs=runs, folder=folder)
-    replay_table(pages.drop("html"), _BY_PAGE, job)
+    replay_table(pages.drop("html"), REQUEST, job)
     return spark.read.schema(crawls.ANNOUNCEMENTS).parquet(folder)
 
 
@@ -139,7 +146,8 @@ def stream_crawl_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's bursts of requests across runs, which show the load put on its site."""
     table = SnapshotTable(spark, scratch_folder(spark, "sessions"))
     pages, runs = pages_and_runs(spark, data_dir)
-    replay_table(pages.drop("html"), _BY_PAGE, partial(crawls.track_sessions, runs=runs, table=table))
+    job = partial(crawls.track_sessions, runs=runs, table=table)
+    replay_table(pages.drop("html"), REQUEST, job)
     return table.read()
 
 

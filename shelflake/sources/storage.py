@@ -23,14 +23,6 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(self.path).getFileSystem(settings)
 
-    @classmethod
-    def temporary(cls, spark: SparkSession, parent: str, label: str) -> "Folder":
-        """Make a new, uniquely named folder that lasts until the application exits."""
-        folder = cls(spark, f"{parent.rstrip('/')}/{label}-{uuid4().hex}")
-        folder.create()
-        folder._files.deleteOnExit(folder._at(""))
-        return folder
-
     def uri(self) -> str:
         """The absolute path, with its scheme."""
         return self._files.makeQualified(self._at("")).toString()
@@ -94,6 +86,23 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
 
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder that lasts until the application exits.
+
+    It is the only kind of folder that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, join_path(parent, f"{label}-{uuid4().hex}"))
+        self.create()
+        self._files.deleteOnExit(self._at(""))
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._at(""), True)
+        self._files.cancelDeleteOnExit(self._at(""))
+
+
 def join_path(root: str, prefix: str) -> str:
     """``root`` and ``prefix`` with one slash between them and none at the end."""
     return f"{str(root).rstrip('/')}/{prefix.strip('/')}".rstrip("/")

@@ -10,11 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelflake.operators import history, listings
 from shelflake.sources.commits import append_once
-from shelflake.sources.snapshots import KeyedTable
+from shelflake.sources.scratch import materialize, scratch_scope
+from shelflake.sources.snapshots import KeyedTable, SnapshotTable
 from shelflake.streaming.runner import Progress
 
-_SIGHTING = ["detail_url", "seen_at"]
-
 
 def listing_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that :func:`track_listings` keeps, in which the latest sighting wins."""
@@ -35,18 +34,18 @@ class PriceAlerts:
     """Alerts for steep price drops, and the price history that they are judged by.
 
     A late sighting can raise, alter or withdraw an alert, so each batch judges the listings in it
-    anew and stores the differences.
+    anew. The alerts of all other listings stand.
     """
 
     def __init__(self, spark: SparkSession, path: str, min_percent: int = 20):
         self._spark = spark
         self._history = f"{path}/history"
-        self._alerts = KeyedTable(spark, f"{path}/alerts", _SIGHTING)
+        self._alerts = SnapshotTable(spark, f"{path}/alerts")
         self._min_percent = min_percent
 
     def read(self) -> DataFrame:
         """The alerts that stand."""
-        return self._alerts.read().where(F.col("price_gbp").isNotNull())
+        return self._alerts.read()
 
     def watch(self, raw: DataFrame, progress: Progress) -> StreamingQuery:
         """Start keeping the alerts current."""
@@ -54,17 +53,17 @@ class PriceAlerts:
 
     def absorb(self, raw: DataFrame, load_id: str) -> None:
         """Take in one batch of raw records."""
-        points = listings.sightings(raw).groupBy(*_SIGHTING).agg(F.min("price_gbp").alias("price_gbp"))
-        stamped = points.withColumn("load_id", F.lit(load_id))
-        append_once(self._spark, self._history, load_id, stamped.write.partitionBy("load_id").parquet)
-
-        known = self._spark.read.schema(stamped.schema).parquet(self._history)
-        touched = known.where(F.col("load_id") == load_id).select("detail_url").distinct()
-        due = history.price_drops(known.join(touched, "detail_url", "left_semi"), self._min_percent)
-        if self._alerts.exists():
-            standing = self.read().join(touched, "detail_url", "left_semi")
-            prices = F.struct("previous_price", "price_gbp")
-            both = due.join(standing.select(*_SIGHTING, prices.alias("standing")), _SIGHTING, "full")
-            # A withdrawn alert comes out of the join without prices, and is stored that way.
-            due = both.where(~prices.eqNullSafe(F.col("standing"))).drop("standing")
-        self._alerts.upsert(due)
+        seen = listings.sightings(raw).withColumn("load_id", F.lit(load_id))
+        points = seen.select("detail_url", "seen_at", "price_gbp", "load_id")
+        write = points.write.partitionBy("load_id").parquet
+        append_once(self._spark, self._history, load_id, write)
+
+        known = self._spark.read.schema(points.schema).parquet(self._history)
+        arrived = known.where(F.col("load_id") == load_id).select("detail_url").distinct()
+        with scratch_scope(self._spark):
+            touched = materialize(arrived, "touched")
+            affected = known.join(touched, "detail_url", "left_semi")
+            alerts = history.price_drops(affected, self._min_percent, weigh=known)
+            if self._alerts.exists():
+                alerts = alerts.unionByName(self.read().join(touched, "detail_url", "left_anti"))
+            self._alerts.overwrite(alerts)
