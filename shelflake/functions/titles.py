@@ -19,6 +19,11 @@ EDITIONS = (
 )
 STANDARD_EDITION = "standard"
 
+# A shorter note with a letter missing is more likely the end of another word.
+_MIN_LETTERS_TO_LOSE_ONE = 8
+
+_COMBINING_ACCENTS = r"[\u0300-\u036f]"
+
 # A note that a shop adds when it lists the same edition anew.
 _REISSUE = r"\breissue \d+\b"
 
@@ -36,7 +41,8 @@ def _decompose(text: pa.Array) -> pa.Array:
 
 def plain_words(title: Column) -> Column:
     """A title's words in lower case, without accents, punctuation or reissue notes."""
-    unaccented = F.regexp_replace(F.lower(_decompose(repair_encoding(title))), "[̀-ͯ]", "")
+    decomposed = F.lower(_decompose(repair_encoding(title)))
+    unaccented = F.regexp_replace(decomposed, _COMBINING_ACCENTS, "")
     spelled_out = F.replace(unaccented, F.lit("&"), F.lit(" and "))
     words = F.regexp_replace(spelled_out, r"[^\p{L}\p{M}\p{N}]+", " ")
     return F.trim(F.regexp_replace(words, _REISSUE, ""))
@@ -45,14 +51,20 @@ def plain_words(title: Column) -> Column:
 def _with_a_typo(note: str) -> str:
     """A pattern for a note without its spaces, in which a letter may be doubled or missing."""
     letters = [f"{letter}{{1,2}}" for letter in note.replace(" ", "")]
-    droppable = range(len(letters)) if len(letters) >= 8 else ()
-    return "|".join("".join(letters[:gap] + letters[gap + 1 :]) for gap in (len(letters), *droppable))
+    spellings = [letters]
+    if len(letters) >= _MIN_LETTERS_TO_LOSE_ONE:
+        spellings += [letters[:gap] + letters[gap + 1 :] for gap in range(len(letters))]
+    return "|".join(map("".join, spellings))
 
 
 def edition_notes(letters: Column) -> Column:
-    """The edition notes at the end of a title's letters, as written; empty if there are none."""
-    any_note = "|".join(map(_with_a_typo, EDITIONS))
-    return F.regexp_extract(letters, rf"(?<=.)(?:{any_note}){{1,{len(EDITIONS)}}}\z", 0)
+    """The edition notes at the end of a title's letters, as written; empty if there are none.
+
+    The title is read backwards, so the pattern is tried once instead of at every letter.
+    """
+    any_note = "|".join(_with_a_typo(note[::-1]) for note in EDITIONS)
+    leading_notes = rf"\A(?:{any_note}){{1,{len(EDITIONS)}}}(?=.)"
+    return F.reverse(F.regexp_extract(F.reverse(letters), leading_notes, 0))
 
 
 def edition_name(notes: Column) -> Column:

@@ -1,59 +1,59 @@
 """Discovery: making the lake's folders queryable by name, and keeping their schemas current.
 
-The raw zone gets two catalog entries. ``<table>_lines`` is a partitioned table of its lines as they
-are. ``<table>`` is a typed view of the lines that are records, so corrupt lines never show up as
-rows of nulls, and a change of schema replaces only the view, in one step.
+What a raw discovery has learnt is noted in the zone's ``_discoveries`` folder. The next one reads
+only the days that have changed since, and can restore the table in a catalog that has lost it.
 """
 
-import json
 import logging
-import re
-from collections.abc import Mapping
-from itertools import count, groupby
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflake.functions import json_lines
-from shelflake.functions.quoting import quote_name, quote_text
 from shelflake.functions.times import upload_date
 from shelflake.operators import schema_drift
 from shelflake.schemas import DAY_COLUMNS, RAW_FIELDS
-from shelflake.sources import curated_zone, raw_zone
-from shelflake.sources.catalog import CURATED_TABLE, DATABASE, RAW_TABLE, read_by_name, register_folder
+from shelflake.sources import catalog, curated_zone, raw_table, raw_zone
+from shelflake.sources.catalog import CURATED_TABLE, DATABASE, RAW_TABLE
+from shelflake.sources.commits import Journal
+from shelflake.sources.raw_table import KeyTypes
 from shelflake.sources.scratch import materialize
+from shelflake.sources.storage import Folder
 
 log = logging.getLogger(__name__)
 
 # More keys than this mean that records use data as keys, which no table can follow.
 MAX_COLUMNS = 4096
 
-# Nested values keep their members as JSON text, so drift inside them never changes the table.
-_COLUMN_TYPES = {None: "string", "array": "array<string>", "struct": "map<string,string>"}
-
-KeyTypes = dict[str, str | None]
-
-
-def lines_table(table: str) -> str:
-    """The name of the table of lines behind a raw table."""
-    return f"{table}_lines"
+_NOTHING_KNOWN = {"types": {}, "days": {}}
 
 
 def discover_raw(
     spark: SparkSession, zone: str, database: str = DATABASE, table: str = RAW_TABLE
 ) -> KeyTypes:
-    """Register the raw zone with all its partitions and one schema inferred from all its files.
+    """Register the raw zone with all its partitions and one schema that fits all its files.
 
-    New keys become columns and types widen. A key that no file has any more is logged and kept.
-    Returns the type of every key, ``None`` for one that has only ever held null.
+    New keys become columns and types widen. A key that the new files lack is logged and kept.
+    Returns the type of every key.
     """
-    lines = _register_lines(spark, zone, database, table)
-    inferred = schema_drift.key_types(lines).dropna(subset="column_name")
-    rows = inferred.limit(MAX_COLUMNS + 1).collect()
-    found = {row.column_name: row.data_type for row in rows}
-    types = _update_view(spark, database, table, found)
-    for key in sorted(types.keys() - found.keys()):
-        log.warning("key %r of %s.%s is in no file any more; it is kept", key, database, table)
+    lines = raw_table.register_lines(spark, zone, database, table)
+    journal = _discoveries(spark, zone)
+    number, note = journal.latest()
+    known = note or _NOTHING_KNOWN
+
+    storage = Folder(spark, zone)
+    folders = catalog.partition_folders(spark, database, raw_table.lines_table(table))
+    days = {folder: list(storage.usage(folder)) for folder in folders}
+    unchanged = [folder for folder, usage in days.items() if known["days"].get(folder) == usage]
+
+    types = known["types"]
+    if len(unchanged) < len(days):
+        found = _key_types(lines.where(~raw_zone.day_folder().isin(unchanged)))
+        types = _widened(types, found)
+        for key in sorted(types.keys() - found.keys()):
+            log.warning("key %r of %s.%s is in no new file; it is kept", key, database, table)
+        journal.write(number + 1, {"types": types, "days": days})
+    raw_table.register_records(spark, database, table, types)
     return types
 
 
@@ -65,17 +65,24 @@ def evolve_raw_schema(
     All days are profiled in one pass. Added and retyped columns are applied to the table in date
     order; missing ones are only logged.
     """
-    lines = _register_lines(spark, zone, database, table)
+    lines = raw_table.register_lines(spark, zone, database, table)
     counts = schema_drift.key_counts(lines, *DAY_COLUMNS).withColumn("upload_date", upload_date())
-    changes = materialize(schema_drift.schema_changes(materialize(counts, "keys")), "schema-changes")
+    changes = materialize(schema_drift.schema_changes(materialize(counts, "keys")), "changes")
+    journal = _discoveries(spark, zone)
+    number, note = journal.latest()
+    known = note or _NOTHING_KNOWN
 
     is_missing = F.col("change") == "missing"
-    # A column is added once and widens at most twice.
-    applied = changes.where(~is_missing).orderBy("upload_date").limit(3 * MAX_COLUMNS + 1).collect()
+    # A column is added once and widens at most twice, so any more changes mean too many columns.
+    applied = changes.where(~is_missing).orderBy("upload_date").take(3 * MAX_COLUMNS + 1)
+    types = known["types"]
     for _, of_day in groupby(applied, key=lambda change: change.upload_date):
-        _update_view(spark, database, table, {row.column_name: row.data_type for row in of_day})
+        types = _widened(types, {change.column_name: change.data_type for change in of_day})
+        raw_table.register_records(spark, database, table, types)
+    journal.write(number + 1, {**known, "types": types})
+
     for key, days in changes.where(is_missing).groupBy("column_name").count().collect():
-        log.warning("key %r of %s.%s was missing on %d days; it is kept", key, database, table, days)
+        log.warning("key %r of %s.%s is missing on %d days; it is kept", key, database, table, days)
     return changes
 
 
@@ -85,62 +92,24 @@ def discover_curated(
     """Register the curated zone with the schema of its files, and add new partitions."""
     folder = curated_zone.current_folder(spark, zone)
     schema = curated_zone.stored_schema(spark, zone)
-    register_folder(spark, database, table, folder, "parquet", schema, [curated_zone.BAND_COLUMN])
-
-
-def _register_lines(spark: SparkSession, zone: str, database: str, table: str) -> DataFrame:
-    name = lines_table(table)
-    register_folder(spark, database, name, zone, "text", raw_zone.LINES, DAY_COLUMNS, raw_zone.LINE_OPTIONS)
-    return read_by_name(spark, database, name)
-
-
-def _update_view(spark: SparkSession, database: str, table: str, found: KeyTypes) -> KeyTypes:
-    """Widen the view by the keys in ``found``. Each column's comment records its key and type."""
-    name = quote_name(database, table)
-    types = _registered_types(spark, name)
-    for key in sorted(found, key=lambda key: (_place(key), key)):
-        types[key] = schema_drift.widen(types.get(key), found[key])
-    if len(types) > MAX_COLUMNS:
-        raise ValueError(f"the records of {name} have more than {MAX_COLUMNS} different keys")
-
-    columns = [
-        f"{quote_name(column)} COMMENT {quote_text(json.dumps({key: types[key]}))}"
-        for column, key in zip(_column_names(types), types)
-    ]
-    declared = {key: _COLUMN_TYPES.get(kind, kind) for key, kind in types.items()}
-    values = json_lines.record_fields("record", declared)
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {name} ({', '.join([*columns, *DAY_COLUMNS])}) "
-        f"AS SELECT {', '.join([*(f'{v} AS c{i}' for i, v in enumerate(values)), *DAY_COLUMNS])} "
-        f"FROM {quote_name(database, lines_table(table))} "
-        f"LATERAL VIEW explode({json_lines.parsed_record('line', declared)}) parsed AS record "
-        "WHERE record IS NOT NULL"
-    )
-    return types
+    partition_by = [curated_zone.BAND_COLUMN]
+    catalog.register_folder(spark, database, table, folder, "parquet", schema, partition_by)
 
 
-def _registered_types(spark: SparkSession, name: str) -> KeyTypes:
-    if not spark.catalog.tableExists(name):
-        return {}
-    fields = [field for field in spark.table(name).schema if field.name not in DAY_COLUMNS]
-    try:
-        return dict(json.loads(field.metadata["comment"]).popitem() for field in fields)
-    except (KeyError, ValueError) as error:
-        raise ValueError(f"{name} exists and was not made by discovery") from error
+def _discoveries(spark: SparkSession, zone: str) -> Journal:
+    return Journal(spark, f"{zone}/_discoveries")
 
 
-def _place(key: str) -> int:
-    return RAW_FIELDS.index(key) if key in RAW_FIELDS else len(RAW_FIELDS)
+def _key_types(lines: DataFrame) -> KeyTypes:
+    """The keys in ``lines``. One more than a table can have is enough to raise the error."""
+    keys = schema_drift.key_types(lines).dropna(subset="column_name").take(MAX_COLUMNS + 1)
+    return {key.column_name: key.data_type for key in keys}
 
 
-def _column_names(keys: Mapping[str, object]) -> list[str]:
-    """A plain column name per key. One that clashes, case aside, gets a number: ``Title_2``."""
-    taken = {*DAY_COLUMNS, *RAW_FIELDS}
-    names = []
-    for key in keys:
-        name = plain = re.sub(r"\W", "_", key, flags=re.ASCII) or "_"
-        if key not in RAW_FIELDS and plain.lower() in taken:
-            name = next(f"{plain}_{n}" for n in count(2) if f"{plain}_{n}".lower() not in taken)
-        taken.add(name.lower())
-        names.append(name)
-    return names
+def _widened(known: KeyTypes, found: KeyTypes) -> KeyTypes:
+    """Types that fit both. Known keys keep their places; new ones follow, raw fields first."""
+    expected = [key for key in RAW_FIELDS if key in found]
+    keys = dict.fromkeys([*known, *expected, *sorted(found)])
+    if len(keys) > MAX_COLUMNS:
+        raise ValueError(f"the records have more than {MAX_COLUMNS} different keys")
+    return {key: schema_drift.widen(known.get(key), found.get(key)) for key in keys}

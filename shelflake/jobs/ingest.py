@@ -2,14 +2,12 @@
 
 import logging
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.jobs.counting import Counted
-from shelflake.operators.cards import DEFAULT_LAYOUT, CardLayout, preview_runs, raw_records
-from shelflake.operators.crawls import run_outcomes
+from shelflake.operators import cards, crawls
 from shelflake.operators.skew import join_summary
 from shelflake.sources.commits import append_once
 from shelflake.sources.raw_zone import RAW_PREFIX, land_records
@@ -18,10 +16,18 @@ from shelflake.sources.storage import join_path
 
 log = logging.getLogger(__name__)
 
+FAILED_RUNS_PREFIX = "reports/failed_runs/"
+
 
 @dataclass(frozen=True)
 class IngestReport:
-    """The successful runs' records, each failed run's ``page`` and ``reason``, and what landed."""
+    """What an ingest found and did.
+
+    Attributes:
+        records: The raw records of the successful runs, with their place and upload day.
+        failed_runs: The ``run_id`` of each other run, with the ``page`` and ``reason`` to blame.
+        landed: The number of records that this call added to the raw zone.
+    """
 
     records: DataFrame
     failed_runs: DataFrame
@@ -29,7 +35,7 @@ class IngestReport:
 
     def preview(self) -> DataFrame:
         """Each run's first three records as JSON, with its total."""
-        return preview_runs(self.records)
+        return cards.preview_runs(self.records)
 
 
 def ingest(
@@ -37,18 +43,20 @@ def ingest(
     runs: DataFrame,
     target: str | None = None,
     prefix: str = RAW_PREFIX,
+    *,
     dry_run: bool = False,
     strict: bool = False,
-    layout: CardLayout = DEFAULT_LAYOUT,
+    layout: cards.CardLayout = cards.DEFAULT_LAYOUT,
     load_id: str | None = None,
     keep_records: bool = False,
 ) -> IngestReport:
     """Extract the runs' records and append them to ``<target>/<prefix>``.
 
-    A failed run lands nothing and does not stop the others. Runs marked as dry are never landed.
+    A failed run lands nothing and does not stop the others. It is listed, as a JSON line, in
+    ``<target>/reports/failed_runs``. Runs that are marked as dry are never landed.
 
     Args:
-        dry_run: Extract all given runs and land none. Needs no target.
+        dry_run: Extract all given runs and write nothing. Needs no target.
         strict: Also fail the runs that have a malformed card, instead of using stand-in values.
         load_id: Makes the call repeatable: a second one with the same id lands nothing.
         keep_records: Store the records in scratch space, so that using the report's records does
@@ -57,43 +65,35 @@ def ingest(
     if target is None and not dry_run:
         raise ValueError("a target is required unless the run is dry")
 
-    outcomes = run_outcomes(pages, runs if dry_run else runs.where(~F.col("dry_run")))
-    has_failed = F.col("outcome") == "failed"
-    failures = Counted(outcomes, has_failed)
-    reason = F.coalesce(F.concat(F.lit("status_"), "stop_status"), F.lit("no_response"))
-    failed = outcomes.where(has_failed).select(
-        "run_id", F.col("stop_page").alias("page"), reason.alias("reason")
-    )
-
-    records = raw_records(pages, failures.rows, layout)
+    outcomes = crawls.run_outcomes(pages, runs if dry_run else runs.where(~F.col("dry_run")))
+    records, failed = cards.raw_records(pages, outcomes, layout), crawls.failed_runs(outcomes)
     if strict:
-        records, malformed = _without_malformed_runs(materialize(records, "records"))
-        failed = failed.unionByName(malformed)
-    records = records.drop("faults")
-    if keep_records and not strict:
         records = materialize(records, "records")
-    if dry_run:
-        return IngestReport(records, failed)
+        malformed = cards.malformed_runs(records)
+        records = join_summary(records, malformed, ["run_id"], "left_anti")
+        failed = failed.unionByName(malformed)
+    elif keep_records:
+        records = materialize(records.drop("faults"), "records")
+
+    found = IngestReport(records.drop("faults"), failed)
+    return found if dry_run else _land(found, target, prefix, load_id)
+
+
+def _land(found: IngestReport, target: str, prefix: str, load_id: str | None) -> IngestReport:
+    zone, failure_log = join_path(target, prefix), join_path(target, FAILED_RUNS_PREFIX)
+    records, failures = Counted(found.records), Counted(found.failed_runs)
+
+    def write(folder: str) -> None:
+        land_records(records.rows, folder)
+        failures.rows.write.mode("append").json(failure_log)
 
-    zone, written = join_path(target, prefix), Counted(records)
-    write = partial(land_records, written.rows)
     if load_id is None:
         write(zone)
-    elif not append_once(pages.sparkSession, zone, load_id, write):
-        return IngestReport(records, failed)
-
-    report = IngestReport(records, failed, written.count())
-    log.info("landed %d records in %s", report.landed, zone)
-    if count := failures.count():
-        log.warning("%d runs landed nothing because a request failed", count)
-    return report
-
-
-def _without_malformed_runs(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The records of the runs that have no malformed card, and the other runs' first faults."""
-    first = F.min(F.struct("page", "position", F.get("faults", 0).alias("reason"))).alias("first")
-    faulty = records.where(F.size("faults") > 0).groupBy("run_id").agg(first)
-    malformed = faulty.select("run_id", "first.page", "first.reason")
-    if count := malformed.count():
-        log.warning("%d runs landed nothing because a card is malformed", count)
-    return join_summary(records, malformed, ["run_id"], "left_anti"), malformed
+    elif not append_once(found.records.sparkSession, zone, load_id, write):
+        return found
+
+    landed = records.count()
+    log.info("landed %d records in %s", landed, zone)
+    if failed := failures.count():
+        log.warning("%d runs failed and landed nothing; see %s", failed, failure_log)
+    return IngestReport(found.records, found.failed_runs, landed)

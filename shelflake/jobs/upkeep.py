@@ -11,7 +11,7 @@ from shelflake.schemas import DAY_COLUMNS, RAW_FIELDS
 from shelflake.sources import curated_zone
 from shelflake.sources.layout import partitioned_writer
 from shelflake.sources.raw_zone import read_lines
-from shelflake.sources.snapshots import SnapshotTable
+from shelflake.sources.snapshots import AGE, KeyedTable
 
 
 def compact_curated(
@@ -38,16 +38,23 @@ def compact_curated(
     )
 
 
-def upsert_prices(table: SnapshotTable, raw: DataFrame) -> DataFrame:
-    """Merge raw records into the table of current prices, creating it if need be, and return it.
+def price_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table of current prices. Only a strictly later sighting replaces a stored one."""
+    first_stored = -F.col(AGE)
+    precedence = [listings.newest_first("last_seen"), first_stored]
+    return KeyedTable(spark, path, ["detail_url"], precedence)
 
-    Its ``action`` column tells what this merge did to each listing. The table switches in one step,
-    so a stop midway leaves the earlier prices readable.
+
+def upsert_prices(table: KeyedTable, raw: DataFrame) -> DataFrame:
+    """Merge raw records into a :func:`price_table`, and return it with each listing's ``action``.
+
+    Only the batch's own listings are written, and late or repeated batches do no harm. The table
+    switches in one step, so a stop midway leaves the earlier prices readable.
     """
     batch = listings.current_prices(raw)
-    stored = table.read() if table.exists() else batch.limit(0)
-    table.overwrite(listings.merge_prices(stored, batch))
-    return table.read()
+    before = table.read() if table.exists() else batch.limit(0)
+    table.upsert(batch)
+    return listings.merge_actions(before, table.read())
 
 
 def store_daily_sketches(raw: DataFrame, path: str) -> DataFrame:

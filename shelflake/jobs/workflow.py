@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflake.jobs.discover import discover_curated, discover_raw, lines_table
+from shelflake.jobs.discover import discover_curated, discover_raw
 from shelflake.jobs.ingest import ingest
 from shelflake.operators.curation import DEFAULT_RULES, CurationRules
 from shelflake.operators.reports import price_by_rating
 from shelflake.sources.bookmarks import Bookmark
 from shelflake.sources.catalog import CURATED_TABLE, DATABASE, RAW_TABLE, read_by_name
 from shelflake.sources.curated_zone import CURATED_PREFIX
+from shelflake.sources.raw_table import lines_table
 from shelflake.sources.raw_zone import RAW_PREFIX
 from shelflake.sources.storage import join_path
 from shelflake.streaming.curation import curate_lines

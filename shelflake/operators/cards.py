@@ -89,6 +89,13 @@ def raw_records(
     return with_book_fields(cards).select(*CARD, *fields, "year", "month", "day", "faults")
 
 
+def malformed_runs(records: DataFrame) -> DataFrame:
+    """The runs among :func:`raw_records` with a malformed card: its ``page`` and ``reason``."""
+    first = F.min(F.struct("page", "position", F.get("faults", 0).alias("reason"))).alias("first")
+    faulty = records.where(F.size("faults") > 0).groupBy("run_id").agg(first)
+    return faulty.select("run_id", "first.page", "first.reason")
+
+
 def record_json() -> Column:
     """A raw record as the JSON object that would be landed."""
     return F.to_json(F.struct(*RAW_FIELDS), {"ignoreNullFields": "false"}).alias("record_json")

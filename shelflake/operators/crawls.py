@@ -62,6 +62,47 @@ def run_outcomes(pages: DataFrame, runs: DataFrame) -> DataFrame:
     return judged.select(*runs.columns, *verdict)
 
 
+def failed_runs(outcomes: DataFrame) -> DataFrame:
+    """The failures among :func:`run_outcomes`, with the ``page`` and ``reason`` to blame."""
+    reason = F.coalesce(F.concat(F.lit("status_"), "stop_status"), F.lit("no_response"))
+    failed = outcomes.where(F.col("outcome") == "failed")
+    return failed.select("run_id", F.col("stop_page").alias("page"), reason.alias("reason"))
+
+
+def requests_in_range(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """The responses that known runs asked for, without their HTML and with ``max_pages``."""
+    answers = pages.select(*REQUEST, "status", "fetched_at")
+    placed = answers.join(runs.select("run_id", "max_pages"), "run_id")
+    return placed.where(F.col("page").between(1, page_limit()))
+
+
+def completed_runs(arrived: DataFrame) -> DataFrame:
+    """The runs whose pages have all arrived, up to their first error or else their limit.
+
+    ``arrived`` holds each of :func:`requests_in_range` once, so a run has no gap exactly if it has
+    as many pages up to its ``last_page`` as that page's number.
+    """
+    page, last_page, last_status = F.col("page"), F.col("last_page"), F.col("last_status")
+    ends = (
+        arrived.where(stops_crawl(F.col("status")) | (page == page_limit()))
+        .groupBy("run_id")
+        .agg(F.min(page).alias("last_page"), F.min_by("status", page).alias("last_status"))
+    )
+    outcome = (
+        F.when(last_status == NOT_FOUND, "end_of_catalogue")
+        .when(is_failure(last_status), "failed")
+        .otherwise("limit_reached")
+    )
+    return (
+        join_summary(arrived, ends, ["run_id"])
+        .where(page <= last_page)
+        .groupBy("run_id", outcome.alias("outcome"), last_page)
+        .agg(F.max("fetched_at").alias("finished_at"), F.count("*").alias("pages"))
+        .where(F.col("pages") == last_page)
+        .drop("pages")
+    )
+
+
 def _is_kept() -> Column:
     return F.col("page").between(1, F.col("last_kept_page"))
 

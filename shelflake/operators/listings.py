@@ -71,23 +71,16 @@ def current_prices(raw: DataFrame) -> DataFrame:
     return sightings(raw).groupBy("detail_url").agg(latest_price(), F.max("seen_at").alias("last_seen"))
 
 
-def merge_prices(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Two tables of :func:`current_prices` as one, with the ``action`` taken on each listing.
-
-    Only a strictly later sighting replaces a stored one, so late and repeated batches do no harm.
-    """
-    price = F.struct("price_gbp", "last_seen")
-    both = stored.select("detail_url", price.alias("old")).join(
-        batch.select("detail_url", price.alias("new")), "detail_url", "full"
-    )
+def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The :func:`current_prices` after a merge, with the ``action`` it took on each listing."""
+    seen_before = F.col("seen_before")
     action = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(F.col("new.last_seen") > F.col("old.last_seen"), "updated")
+        F.when(seen_before.isNull(), "inserted")
+        .when(F.col("last_seen") > seen_before, "updated")
         .otherwise("kept")
     )
-    survivor = F.when(action == "kept", F.col("old")).otherwise(F.col("new"))
-    decided = both.withColumns({"survivor": survivor, "action": action})
-    return decided.select("detail_url", "survivor.*", "action")
+    earlier = before.select("detail_url", F.col("last_seen").alias("seen_before"))
+    return after.join(earlier, "detail_url", "left").select(*after.columns, action.alias("action"))
 
 
 def dedupe_records(raw: DataFrame) -> DataFrame:

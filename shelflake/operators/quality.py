@@ -104,7 +104,8 @@ def run_verdicts(
     """
     counts = ["run_id", "raw_rows", "dropped_rows"]
     sizes = cleaning_audit(raw.dropna(subset="run_id"), "run_id", rules=rules).select(*counts)
-    placed = sizes.join(runs.select("run_id", "base_url", "started_at"), "run_id", "left")
+    starts = runs.select("run_id", "base_url", "started_at")
+    placed = materialize(sizes.join(starts, "run_id", "left"), "run-sizes")
 
     def with_usual_size(rows: DataFrame, ordering: Ordering) -> DataFrame:
         earlier = F.array_sort("earlier")

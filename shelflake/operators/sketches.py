@@ -7,7 +7,7 @@ from shelflake.functions import times
 from shelflake.operators.curation import finite_prices
 from shelflake.operators.listings import listed, timed
 from shelflake.operators.relational import union_batches
-from shelflake.operators.skew import in_slots, slot_counts
+from shelflake.operators.skew import hash_slot, slot_sizes
 
 # 2**14 HyperLogLog buckets: at most 16 KB per sketch, with a standard error of 0.8 percent.
 SKETCH_BITS = 14
@@ -75,17 +75,15 @@ def price_quantiles(
 def frequent_titles(raw: DataFrame, one_in: int = 1000) -> DataFrame:
     """The titles on at least one in ``one_in`` titled records, with exact counts.
 
-    A first pass counts hash slots, of which at most ``one_in`` can be that full. The second counts
-    only the titles in those, so the long tail of rare titles is never shuffled.
+    A first pass counts hash slots. At most ``one_in`` of them can be that full, which bounds the
+    broadcast. The second pass counts only the titles in those, so rare titles are never shuffled.
     """
     titled = raw.where(F.col("title").isNotNull())
-    counts = slot_counts(titled, ["title"])
-    total = sum(counts.values())
-    full = [slot for slot, size in counts.items() if size * one_in >= total]
+    full_slots = slot_sizes(titled, ["title"]).where(F.col("size") * one_in >= F.col("total"))
     return (
-        titled.where(in_slots(["title"], full))
+        titled.select("title", hash_slot(["title"]))
+        .join(F.broadcast(full_slots), "slot")
         .groupBy("title")
-        .agg(F.count("*").alias("records"))
-        .where(F.col("records") * one_in >= total)
-        .withColumn("total_records", F.lit(total).cast("long"))
+        .agg(F.count("*").alias("records"), F.max("total").alias("total_records"))
+        .where(F.col("records") * one_in >= F.col("total_records"))
     )

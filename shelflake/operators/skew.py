@@ -1,6 +1,6 @@
 """Finding keys that hold too many rows for one task, and joining on such keys."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,39 +16,37 @@ _SLOTS = 2**16
 _TIMES_THE_AVERAGE = 4
 
 
-def _slot_sql(keys: Sequence[str]) -> str:
-    return f"pmod(xxhash64({', '.join(keys)}), {_SLOTS})"
+def hash_slot(keys: Sequence[str]) -> Column:
+    """The ``slot``, one of 65,536, that a row's ``keys`` hash to."""
+    return F.xxhash64(*keys).bitwiseAND(_SLOTS - 1).alias("slot")
 
 
-def slot_counts(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Rows per hash slot of ``keys``: an upper bound on the size of every key in the slot.
+def slot_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``size`` of each :func:`hash_slot` in rows, and the ``total`` over all slots.
 
-    There are 65,536 slots, so each task shuffles, and the caller receives, at most that many
-    numbers, however many keys there are.
+    No key has more rows than its slot. Counting slots instead of keys therefore finds every large
+    key, while each task shuffles at most 65,536 numbers however many keys there are.
     """
-    slots, sizes = rows.groupBy(F.expr(_slot_sql(keys))).count().toArrow().columns
-    return dict(zip(slots.to_pylist(), sizes.to_pylist()))
-
-
-def in_slots(keys: Sequence[str], slots: Iterable[int]) -> Column:
-    """Whether a row's ``keys`` fall in one of the slots of :func:`slot_counts`."""
-    listed = ", ".join(map(str, sorted(slots)))
-    return F.expr(f"{_slot_sql(keys)} IN ({listed})") if listed else F.lit(False)
+    sizes = rows.groupBy(hash_slot(keys)).agg(F.count("*").alias("size"))
+    return sizes.withColumn("total", sizes.agg(F.sum("size")).scalar())
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that all rows of every heavy key meet, or ``None`` if no key is heavy.
 
-    In a huge table every slot is full, so a heavy one must also hold four times the average: a
-    16,384th of all rows. Costs one pass over the key columns.
+    In a huge table every slot is full, so a heavy slot must also hold four times the average,
+    which is a 16,384th of all rows. Costs one pass over the key columns.
     """
-    counts = slot_counts(rows, keys)
-    total = sum(counts.values())
-    usual = min(max(total // _HEAVY_ONE_IN, _NEVER_HEAVY_BELOW), _ALWAYS_HEAVY_FROM)
-    chosen = int(rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(usual)))
-    limit = max(chosen, _TIMES_THE_AVERAGE * total / _SLOTS)
-    heavy = [slot for slot, size in counts.items() if size >= limit]
-    return in_slots(keys, heavy) if heavy else None
+    size, total = F.col("size"), F.col("total")
+    if chosen := rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, None):
+        is_large = size >= int(chosen)
+    else:
+        is_large_share = (size * _HEAVY_ONE_IN >= total) & (size >= _NEVER_HEAVY_BELOW)
+        is_large = is_large_share | (size >= _ALWAYS_HEAVY_FROM)
+    stands_out = size >= total * (_TIMES_THE_AVERAGE / _SLOTS)
+
+    heavy = slot_sizes(rows, keys).where(is_large & stands_out).select("slot").collect()
+    return hash_slot(keys).isin([row.slot for row in heavy]) if heavy else None
 
 
 def join_summary(

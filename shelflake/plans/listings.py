@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflake.jobs.upkeep import upsert_prices
+from shelflake.jobs.upkeep import price_table, upsert_prices
 from shelflake.operators import history, listings
 from shelflake.operators.records import file_records
 from shelflake.plans.reports import VALUE_SCORE
@@ -18,7 +18,6 @@ from shelflake.plans.shared_sql import (
 )
 from shelflake.plans.workspace import raw_books
 from shelflake.sources.scratch import scratch_folder
-from shelflake.sources.snapshots import SnapshotTable
 from shelflake.sources.tables import read_table
 
 _OFFERS = f"""(
@@ -41,7 +40,7 @@ QUALIFY row_number() OVER (listing ORDER BY {LATEST_FIRST}) = 1"""
 
 def upsert_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw table's current prices, merge the newly landed files in, and return the table."""
-    table = SnapshotTable(spark, scratch_folder(spark, "prices"))
+    table = price_table(spark, scratch_folder(spark, "prices"))
     upsert_prices(table, raw_books(spark, data_dir))
     return upsert_prices(table, file_records(read_table(spark, data_dir, "raw_files")))
 

@@ -123,11 +123,10 @@ WHERE 5 * round(100 * price_gbp) <= 4 * round(100 * previous_price)"""
 
 def stream_run_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The announcement of each crawl that is known to have ended or failed."""
-    folder = scratch_folder(spark, "announcements")
     pages, runs = pages_and_runs(spark, data_dir)
-    job = partial(crawls.announce_runs, runs=runs, folder=folder)
-    replay_table(pages.drop("html"), REQUEST, job)
-    return spark.read.schema(crawls.ANNOUNCEMENTS).parquet(folder)
+    announcements = crawls.RunAnnouncements(runs, scratch_folder(spark, "announcements"))
+    replay_table(pages.drop("html"), REQUEST, announcements.watch)
+    return announcements.read()
 
 
 STREAM_RUN_COMPLETION_SQL = f"""

@@ -28,6 +28,12 @@ def read_by_name(spark: SparkSession, database: str, table: str) -> DataFrame:
     return spark.table(quote_name(database, table))
 
 
+def partition_folders(spark: SparkSession, database: str, table: str) -> list[str]:
+    """The registered partitions of a table, as folder names below its location."""
+    partitions = spark.sql(f"SHOW PARTITIONS {quote_name(database, table)}")
+    return [row.partition for row in partitions.collect()]
+
+
 def register_folder(
     spark: SparkSession,
     database: str,

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from shelflake.functions.books import BANDS
 from shelflake.schemas import CURATED
+from shelflake.session import default_settings
 from shelflake.sources.commits import Journal, append_once
 from shelflake.sources.layout import partitioned_writer
 from shelflake.sources.storage import Folder, Usage
@@ -21,6 +22,9 @@ CURATED_PREFIX = "curated/books/"
 BAND_COLUMN = "rating_band"
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# Left to itself Spark runs a union of inputs with one partition each as a single task.
+_KEEP_UNION_TASKS_APART = {"spark.sql.unionOutputPartitioning": "false"}
+
 
 def _compactions(spark: SparkSession, zone: str) -> Journal:
     return Journal(spark, f"{zone}/_compactions")
@@ -86,9 +90,9 @@ def compact(spark: SparkSession, zone: str, target_file_bytes: int = TARGET_FILE
     table = read_curated(spark, zone, stored_schema(spark, zone))
     bands = [table.where(F.col(BAND_COLUMN) == band).coalesce(n) for band, n in wanted.items()]
     copy = f"_compacted/{uuid4().hex}"
-    reduce(DataFrame.union, bands).write.parquet(
-        f"{zone}/{copy}", partitionBy=BAND_COLUMN, compression="snappy"
-    )
+    with default_settings(spark, _KEEP_UNION_TASKS_APART):
+        writer = reduce(DataFrame.union, bands).write.partitionBy(BAND_COLUMN)
+        writer.parquet(f"{zone}/{copy}", compression="snappy")
     if band_usage(spark, zone) != usage:
         raise RuntimeError(f"{zone} received files during compaction and was left as it is")
     journal.write(number + 1, {"folder": copy})

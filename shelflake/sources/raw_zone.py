@@ -1,6 +1,6 @@
 """The raw zone: UTF-8 JSON lines in ``year=/month=/day=`` folders, only ever added to."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -42,6 +42,11 @@ def read_lines(spark: SparkSession, zone: str) -> DataFrame:
     return as_written(lines.withColumn("line", without_ending))
 
 
+def day_folder() -> Column:
+    """The folder of a row's upload day below the zone, such as ``year=2025/month=01/day=06``."""
+    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in DAY_COLUMNS))
+
+
 def as_written(rows: DataFrame) -> DataFrame:
     """Restore empty text in the day columns, which a folder name can only store as null."""
     return rows.fillna("", list(DAY_COLUMNS))

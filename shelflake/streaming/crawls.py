@@ -1,72 +1,50 @@
 """Watching crawls while their responses arrive, in any order and possibly more than once."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelflake.functions.times import MICROS_PER_SECOND, MINUTE, time_slot
-from shelflake.operators.crawls import NOT_FOUND, REQUEST, is_failure, page_limit
+from shelflake.operators.crawls import REQUEST, completed_runs, is_failure, requests_in_range
+from shelflake.sources.commits import append_once
 from shelflake.sources.snapshots import SnapshotTable
-from shelflake.streaming.runner import STATE_ON_DISK, Progress, first_arrivals, thin_out
-
-ANNOUNCEMENTS = "run_id bigint, outcome string, last_page int, finished_at timestamp"
+from shelflake.sources.storage import Folder
+from shelflake.streaming.runner import STATE_ON_DISK, Progress, first_arrivals
 
-_COMPLETION = "run_id bigint, outcome string, last_page int, micros bigint"
-_RUN_STATE = (
-    "next_page int, micros bigint, early array<struct<page: int, outcome: string, micros: bigint>>"
-)
+_ANNOUNCEMENTS = "run_id bigint, outcome string, last_page int, finished_at timestamp"
 
 
-def _advance_run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Move a run's frontier over the pages that have arrived, and announce it at the last one.
+class RunAnnouncements:
+    """One announcement per run, made in the batch that completes its pages.
 
-    The state is the first page still missing, the latest fetch before it, and the pages that came
-    early. An announced run keeps only a null frontier, so that stragglers are ignored.
+    The pages of runs that are not announced yet wait in a table. Partial aggregates decide on them,
+    so even a huge run is never gathered in one task, as it would be in per-run streaming state.
     """
-    next_page, latest, stored = state.get if state.exists else (1, None, [])
-    if next_page is None:
-        return
-    early = {page: (outcome, micros) for page, outcome, micros in stored}
-    for batch in batches:
-        ahead = batch.loc[batch["page"] >= next_page, ["page", "outcome", "micros"]]
-        early.update({page: (outcome, micros) for page, outcome, micros in ahead.values.tolist()})
-    while next_page in early:
-        outcome, micros = early.pop(next_page)
-        latest = micros if latest is None else max(latest, micros)
-        if outcome:
-            state.update((None, None, []))
-            yield pd.DataFrame(
-                {"run_id": key, "outcome": outcome, "last_page": next_page, "micros": latest}
-            )
-            return
-        next_page += 1
-    state.update((next_page, latest, [(page, *arrival) for page, arrival in early.items()]))
-
-
-def announce_runs(pages: DataFrame, progress: Progress, runs: DataFrame, folder: str) -> StreamingQuery:
-    """Announce each run once, in the batch that completes its pages up to its first error or limit."""
-    status, page = F.col("status"), F.col("page")
-    outcome_if_last = (
-        F.when(status == NOT_FOUND, "end_of_catalogue")
-        .when(is_failure(status), "failed")
-        .when(page == page_limit(), "limit_reached")
-        .otherwise("")
-    )
-    arrivals = (
-        thin_out(pages.select(*REQUEST, status, F.unix_micros("fetched_at").alias("micros")), REQUEST)
-        .join(runs.select("run_id", "max_pages"), "run_id")
-        .where(page.between(1, page_limit()))
-        .select(*REQUEST, outcome_if_last.alias("outcome"), "micros")
-    )
-    completed = arrivals.groupBy("run_id").applyInPandasWithState(
-        _advance_run, _COMPLETION, _RUN_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    announcements = completed.withColumn("finished_at", F.timestamp_micros("micros")).drop("micros")
-    return progress.append_to(announcements, folder, STATE_ON_DISK)
+
+    def __init__(self, runs: DataFrame, path: str):
+        self._runs = runs
+        self._spark = runs.sparkSession
+        self._announced = f"{path}/announced"
+        self._waiting = SnapshotTable(self._spark, f"{path}/waiting")
+        Folder(self._spark, self._announced).create()
+
+    def read(self) -> DataFrame:
+        """The ``outcome``, ``last_page`` and ``finished_at`` of every run announced so far."""
+        return self._spark.read.schema(_ANNOUNCEMENTS).parquet(self._announced)
+
+    def watch(self, pages: DataFrame, progress: Progress) -> StreamingQuery:
+        """Start announcing the runs of a stream of fetched pages."""
+        return progress.each_batch(pages, self.absorb)
+
+    def absorb(self, pages: DataFrame, load_id: str) -> None:
+        """Take in one batch of pages. Repeating a batch announces nothing twice."""
+        arrived = requests_in_range(pages, self._runs)
+        if self._waiting.exists():
+            arrived = arrived.unionByName(self._waiting.read())
+        unannounced = arrived.dropDuplicates(REQUEST).join(self.read(), "run_id", "left_anti")
+        self._waiting.overwrite(unannounced)
+        completed = completed_runs(self._waiting.read())
+        append_once(self._spark, self._announced, load_id, completed.write.parquet)
 
 
 def track_sessions(
