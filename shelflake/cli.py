@@ -6,146 +6,110 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflake.functions.prices import PRICE_NOISE
-from shelflake.jobs import curate, discover, upkeep
-from shelflake.jobs.ingest import ingest
-from shelflake.jobs.workflow import curate_new_files, run_workflow
-from shelflake.operators import reports
-from shelflake.operators.curation import CurationRules
+from shelflake import commands
+from shelflake.operators.reports import STANDARD_REPORTS
 from shelflake.plans.registry import named_queries
-from shelflake.plans.workspace import pages_and_runs
 from shelflake.session import build_session
-from shelflake.sources.catalog import CURATED_TABLE, DATABASE, RAW_TABLE, read_by_name
+from shelflake.sources.catalog import DATABASE, RAW_TABLE
 from shelflake.sources.curated_zone import CURATED_PREFIX, TARGET_FILE_BYTES
 from shelflake.sources.exports import export_csv
 from shelflake.sources.raw_zone import RAW_PREFIX
-from shelflake.sources.storage import join_path
+from shelflake.streaming.launch import JOB_NAMES, PAGE_JOBS
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
+# Adds a subcommand from its name, its function and some of the shared options.
+AddCommand = Callable[..., ArgumentParser]
 
-def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Turn fetched pages into JSON lines in the raw zone, and list the runs that failed."""
-    pages, runs = pages_and_runs(spark, args.data)
-    dry = args.dry_run
-    report = ingest(pages, runs, args.target, args.prefix, dry, args.strict, keep_records=dry)
-    return report.preview() if dry else report.failed_runs
-
+_SHARED_OPTIONS = {
+    "--data": {"required": True, "help": "folder of the input tables"},
+    "--lake": {"required": True, "help": "root folder of the lake"},
+    "--database": {"default": DATABASE, "help": "catalog database (default: %(default)s)"},
+    "--table": {"default": RAW_TABLE, "help": "source table (default: %(default)s)"},
+    "--attach": {"metavar": "LAKE", "help": "discover this lake first; needed without a metastore"},
+    "--also-delete": {"default": "", "help": "further characters to delete from price text"},
+    "--results": {"help": "export the result as CSV below this folder instead of showing it"},
+    "--rows": {"type": int, "default": 20, "help": "rows to show (default: %(default)s)"},
+    "--job-name": {"default": "shelflake", "help": "name in logs and on the cluster"},
+}
+_OUTPUT = ("--results", "--rows")
+_CATALOG = ("--database", "--attach")
+_SOURCE_TABLE = (*_CATALOG, "--table")
+_TABLES_INTO_LAKE = ("--data", "--lake", "--also-delete", *_OUTPUT)
 
-def _discover(spark: SparkSession, args: Namespace) -> None:
-    """Register a lake's raw and curated zones in the catalog."""
-    discover.discover_raw(spark, join_path(args.lake, RAW_PREFIX), args.database)
-    discover.discover_curated(spark, join_path(args.lake, CURATED_PREFIX), args.database)
 
+def _add_load_commands(add: AddCommand) -> None:
+    add("workflow", commands.run_workflow, *_TABLES_INTO_LAKE, "--database")
 
-def _curate(spark: SparkSession, args: Namespace) -> None:
-    """Curate a catalog table into Parquet; with a checkpoint, only its new files."""
-    if args.checkpoint:
-        zone = join_path(args.target, args.prefix)
-        curate_new_files(spark, args.database, args.table, zone, args.checkpoint, _rules(args))
-    else:
-        source = (args.database, args.table)
-        curate.curate_table(spark, args.job_name, *source, args.target, args.prefix, _rules(args))
+    ingest = add("ingest", commands.ingest_pages, "--data", *_OUTPUT)
+    ingest.add_argument("--target", help="root folder of the lake; required unless --dry-run")
+    ingest.add_argument("--prefix", default=RAW_PREFIX, help="raw zone below the target")
+    ingest.add_argument("--dry-run", action="store_true", help="preview the records, land none")
+    ingest.add_argument("--strict", action="store_true", help="fail runs with a malformed card")
 
+    add("discover", commands.discover_lake, "--lake", "--database")
 
-def _backfill(spark: SparkSession, args: Namespace) -> None:
-    """Curate a range of upload days again, replacing those days in a dated table."""
-    raw = read_by_name(spark, args.database, args.table)
-    curate.backfill(raw, curate.dated_table(spark, args.target), args.first, args.last, _rules(args))
+    curate = add("curate", commands.curate_table, *_SOURCE_TABLE, "--also-delete")
+    curate.add_argument("--target", required=True, help="root folder of the lake")
+    curate.add_argument("--prefix", default=CURATED_PREFIX, help="curated zone below the target")
+    curate.add_argument("--checkpoint", help="folder that remembers the files already curated")
 
+    add("resume", commands.resume_uploads, *_TABLES_INTO_LAKE)
+    add("gate", commands.gate_runs, *_TABLES_INTO_LAKE)
 
-def _workflow(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run all stages from fetched pages to the prices by rating, loading only what is new."""
-    return run_workflow(*pages_and_runs(spark, args.data), args.lake, args.database, _rules(args))
+    stream = add("stream", commands.run_stream, *_OUTPUT)
+    stream.add_argument("name", choices=JOB_NAMES)
+    stream.add_argument("--source", required=True, help="folder in which the files arrive")
+    stream.add_argument("--target", required=True, help="folder of the job's table")
+    stream.add_argument("--checkpoint", required=True, help="folder of the job's progress")
+    stream.add_argument("--data", help="folder with the crawl runs, for jobs that read pages")
 
 
-def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Merge the curated zone's small files, and point its catalog table at the result."""
-    zone = join_path(args.lake, CURATED_PREFIX)
-    bands = upkeep.compact_curated(spark, zone, args.file_bytes)
-    discover.discover_curated(spark, zone, args.database)
-    return bands
+def _add_upkeep_commands(add: AddCommand) -> None:
+    add("evolve", commands.evolve_schema, "--lake", "--database", *_OUTPUT)
 
+    sweep = add("quarantine", commands.quarantine_bad_input, "--lake", "--also-delete", *_OUTPUT)
+    sweep.add_argument("--target", required=True, help="folder of the quarantine")
 
-def _report(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a standard report on the catalog's tables."""
-    if args.name == "raw_preview":
-        return read_by_name(spark, args.database, RAW_TABLE).transform(reports.raw_preview)
-    return reports.CURATED_REPORTS[args.name](read_by_name(spark, args.database, CURATED_TABLE))
+    backfill = add("backfill", commands.backfill_days, *_SOURCE_TABLE, "--also-delete")
+    backfill.add_argument("--target", required=True, help="folder of the dated table")
+    backfill.add_argument("--first", required=True, help="yyyy, yyyy-MM or yyyy-MM-dd")
+    backfill.add_argument("--last", required=True, help="yyyy, yyyy-MM or yyyy-MM-dd")
 
+    prices = add("prices", commands.merge_prices, *_SOURCE_TABLE, *_OUTPUT)
+    prices.add_argument("--target", required=True, help="folder of the table of current prices")
 
-def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a Spark SQL statement on the catalog's tables."""
-    return spark.sql(args.statement)
+    compact = add("compact", commands.compact_lake, "--lake", "--database", *_OUTPUT)
+    compact.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="target size")
 
 
-def _query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a named query on a folder of input tables."""
-    return named_queries()[args.name](spark, args.data)
+def _add_query_commands(add: AddCommand) -> None:
+    report = add("report", commands.run_report, *_CATALOG, *_OUTPUT)
+    report.add_argument("name", choices=STANDARD_REPORTS)
 
+    sql = add("sql", commands.run_sql, *_CATALOG, *_OUTPUT)
+    sql.add_argument("statement")
 
-def _rules(args: Namespace) -> CurationRules:
-    return CurationRules(price_noise=PRICE_NOISE + args.also_delete)
-
-
-_OPTIONS = {
-    "--data": {"required": True, "help": "folder of the input tables"},
-    "--lake": {"required": True, "help": "root folder of the lake"},
-    "--database": {"default": DATABASE, "help": "catalog database (default: %(default)s)"},
-    "--table": {"default": RAW_TABLE, "help": "source table (default: %(default)s)"},
-    "--attach": {"metavar": "LAKE", "help": "discover this lake first; needed without a metastore"},
-    "--also-delete": {"default": "", "help": "further characters to delete from price text"},
-    "--results": {"help": "export the result as CSV below this folder instead of showing it"},
-    "--rows": {"type": int, "default": 20, "help": "rows to show (default: %(default)s)"},
-    "--job-name": {"default": "shelflake", "help": "name in logs and on the cluster"},
-}
+    query = add("query", commands.run_query, "--data", *_OUTPUT)
+    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
 
 
 def build_parser() -> ArgumentParser:
     """The parser of all subcommands."""
     parser = ArgumentParser(prog="shelflake", description="A Spark lake for book catalogues.")
     parser.set_defaults(attach=None)
-    commands = parser.add_subparsers(dest="command", required=True)
+    subparsers = parser.add_subparsers(dest="command", required=True)
 
     def add(name: str, command: Command, *options: str) -> ArgumentParser:
-        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(run=command)
         for option in (*options, "--job-name"):
-            subparser.add_argument(option, **_OPTIONS[option])
+            subparser.add_argument(option, **_SHARED_OPTIONS[option])
         return subparser
 
-    output, catalog = ("--results", "--rows"), ("--database", "--attach")
-
-    command = add("ingest", _ingest, "--data", *output)
-    command.add_argument("--target", help="root folder of the lake; required unless --dry-run")
-    command.add_argument("--prefix", default=RAW_PREFIX, help="raw zone below the target")
-    command.add_argument("--dry-run", action="store_true", help="preview the records, land none")
-    command.add_argument("--strict", action="store_true", help="fail runs with a malformed card")
-
-    add("discover", _discover, "--lake", "--database")
-
-    command = add("curate", _curate, *catalog, "--table", "--also-delete")
-    command.add_argument("--target", required=True, help="root folder of the lake")
-    command.add_argument("--prefix", default=CURATED_PREFIX, help="curated zone below the target")
-    command.add_argument("--checkpoint", help="folder that remembers the files already curated")
-
-    command = add("backfill", _backfill, *catalog, "--table", "--also-delete")
-    command.add_argument("--target", required=True, help="folder of the dated table")
-    command.add_argument("--first", required=True, help="yyyy, yyyy-MM or yyyy-MM-dd")
-    command.add_argument("--last", required=True, help="yyyy, yyyy-MM or yyyy-MM-dd")
-
-    add("workflow", _workflow, "--data", "--lake", "--database", "--also-delete", *output)
-
-    command = add("compact", _compact, "--lake", "--database", *output)
-    command.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="target size")
-
-    command = add("report", _report, *catalog, *output)
-    command.add_argument("name", choices=["raw_preview", *reports.CURATED_REPORTS])
-
-    add("sql", _sql, *catalog, *output).add_argument("statement")
-
-    command = add("query", _query, "--data", *output)
-    command.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
+    _add_load_commands(add)
+    _add_upkeep_commands(add)
+    _add_query_commands(add)
     return parser
 
 
@@ -155,13 +119,15 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     args = parser.parse_args(argv)
     if args.command == "ingest" and not (args.target or args.dry_run):
         parser.error("ingest needs --target, or --dry-run to land nothing")
+    if args.command == "stream" and args.name in PAGE_JOBS and not args.data:
+        parser.error(f"{args.name} needs --data, to find the crawl runs")
     return args
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run a parsed command, and show or export its result if it has one."""
     if args.attach:
-        _discover(spark, Namespace(lake=args.attach, database=args.database))
+        commands.discover_lake(spark, Namespace(lake=args.attach, database=args.database))
     result = args.run(spark, args)
     if result is None:
         return

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflake.jobs.discover import discover_curated, discover_raw
 from shelflake.jobs.ingest import ingest
+from shelflake.operators.crawls import runs_with_pages
 from shelflake.operators.curation import DEFAULT_RULES, CurationRules
 from shelflake.operators.reports import price_by_rating
 from shelflake.sources.bookmarks import Bookmark
@@ -12,7 +13,7 @@ from shelflake.sources.curated_zone import CURATED_PREFIX
 from shelflake.sources.raw_table import lines_table
 from shelflake.sources.raw_zone import RAW_PREFIX
 from shelflake.sources.storage import join_path
-from shelflake.streaming.curation import curate_lines
+from shelflake.streaming.curation import LineCuration
 from shelflake.streaming.runner import Progress, stream_table
 
 
@@ -26,7 +27,7 @@ def curate_new_files(
 ) -> None:
     """Curate those files of a discovered raw table that the checkpoint has not seen."""
     lines = stream_table(spark, database, lines_table(table))
-    curate_lines(lines, Progress(checkpoint), zone, rules).awaitTermination()
+    LineCuration(spark, zone, rules).watch(lines, Progress(checkpoint)).awaitTermination()
 
 
 def run_workflow(
@@ -48,8 +49,8 @@ def run_workflow(
     def land(keys: DataFrame, load_id: str) -> None:
         ingest(pages, runs.join(keys, "run_id", "left_semi"), lake, load_id=load_id)
 
-    fetched = runs.join(pages.select("run_id").distinct(), "run_id", "left_semi")
-    Bookmark(spark, join_path(lake, "progress/ingest"), "run_id").load_pending(fetched, land)
+    landed_runs = Bookmark(spark, join_path(lake, "progress/ingest"), "run_id")
+    landed_runs.load_pending(runs_with_pages(pages, runs), land)
     discover_raw(spark, raw, database)
     curate_new_files(spark, database, RAW_TABLE, curated, join_path(lake, "progress/curate"), rules)
     discover_curated(spark, curated, database)

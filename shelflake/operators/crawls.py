@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions.times import MICROS_PER_SECOND, MINUTE, time_slot
-from shelflake.operators.relational import union_batches
 from shelflake.operators.sequences import Ordering, previous
 from shelflake.operators.skew import join_summary
 
@@ -37,6 +36,11 @@ def requests(pages: DataFrame, *columns: str | Column) -> DataFrame:
     return pages.select(*REQUEST, *columns).dropDuplicates(REQUEST)
 
 
+def runs_with_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """The runs of which at least one response is among ``pages``."""
+    return runs.join(pages.select("run_id").distinct(), "run_id", "left_semi")
+
+
 def run_outcomes(pages: DataFrame, runs: DataFrame) -> DataFrame:
     """``runs`` with their ``outcome``, ``stop_page``, ``stop_status`` and ``last_kept_page``.
 
@@ -189,31 +193,3 @@ def changed_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
 def catalogue_timeline() -> Ordering:
     """The runs of each catalogue in the order in which they started."""
     return Ordering(("base_url",), ("started_at", "run_id"), time_slot(F.col("started_at"), MINUTE))
-
-
-def reconcile_runs(
-    runs: DataFrame, pages: DataFrame, files: DataFrame, raw: DataFrame
-) -> DataFrame:
-    """Per run found anywhere: how far its data got, and its pages, files and table rows.
-
-    Each input shrinks to partial counts, and one aggregate over their union replaces three joins.
-    """
-    bodies = files.groupBy("run_id", F.sha2("body", 256)).agg(F.count("*").alias("files"))
-    evidence = union_batches(
-        runs.select("run_id", "dry_run"),
-        requests(pages).select("run_id", F.lit(1).alias("pages")),
-        bodies.select("run_id", "files", (F.col("files") - 1).alias("repeated_files")),
-        raw.select("run_id", F.lit(1).alias("table_rows")),
-    )
-    counts = ["pages", "files", "repeated_files", "table_rows"]
-    state = (
-        F.when(F.col("dry_run").isNull(), "unknown_run")
-        .when(F.col("dry_run"), "dry_run")
-        .when(F.col("table_rows") > 0, "in_table")
-        .when(F.col("files") > 0, "landed")
-        .when(F.col("pages") > 0, "fetched")
-        .otherwise("no_data")
-    )
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in counts]
-    totals = evidence.groupBy("run_id").agg(F.max("dry_run").alias("dry_run"), *sums)
-    return totals.select("run_id", state.alias("state"), *counts)

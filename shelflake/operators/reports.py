@@ -121,15 +121,13 @@ def cheapest_in_band(curated: DataFrame, band: str = "high", k: int = 10) -> Dat
     return cheapest(in_band(curated, band), k)
 
 
-CURATED_REPORTS = {
-    report.__name__: report
-    for report in (
-        curated_preview,
-        top_affordable,
-        price_by_rating,
-        band_summary,
-        best_value,
-        data_quality_report,
-        cheapest_in_band,
-    )
+STANDARD_REPORTS = {
+    "raw_preview": raw_preview,
+    "curated_preview": curated_preview,
+    "top_affordable": top_affordable,
+    "price_by_rating": price_by_rating,
+    "band_summary": band_summary,
+    "best_value": best_value,
+    "data_quality_report": data_quality_report,
+    "cheapest_in_band": cheapest_in_band,
 }

@@ -10,14 +10,14 @@ from shelflake.jobs.workflow import run_workflow
 from shelflake.operators import curation
 from shelflake.operators.relational import union_batches
 from shelflake.plans.shared_sql import CURATED, FILE_RECORDS, PRICED, curated_from
-from shelflake.plans.workspace import curated_books, pages_and_runs, raw_books, scratch_database
+from shelflake.plans.workspace import curated_books, raw_books, scratch_database
 from shelflake.schemas import DAY_COLUMNS
 from shelflake.sources import curated_zone
 from shelflake.sources.bookmarks import Bookmark
 from shelflake.sources.catalog import CURATED_TABLE, RAW_TABLE, read_by_name
 from shelflake.sources.raw_zone import as_written
 from shelflake.sources.scratch import scratch_folder
-from shelflake.sources.tables import read_table, register_input
+from shelflake.sources.tables import pages_and_runs, read_table, register_input
 
 AUDIT_COUNTS = """count(*) AS raw_rows, count(*) FILTER (price_gbp > 0) AS clean_rows,
     raw_rows - clean_rows AS dropped_rows"""

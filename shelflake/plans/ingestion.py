@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflake.functions.markup import Field
 from shelflake.jobs.ingest import ingest
-from shelflake.operators import cards, crawls
+from shelflake.operators import accounting, cards, crawls
 from shelflake.operators.extraction import extract_records
 from shelflake.plans.shared_sql import REQUESTS
-from shelflake.plans.workspace import pages_and_runs, raw_books
+from shelflake.plans.workspace import raw_books
 from shelflake.sources.scratch import scratch_folder
-from shelflake.sources.tables import read_table
+from shelflake.sources.tables import pages_and_runs, read_table
 
 ARTICLE_FIELDS = (
     Field("heading", "article > h1"),
@@ -77,6 +77,11 @@ def strict_card_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.card_faults(read_table(spark, data_dir, "fetched_pages"))
 
 
+def strict_ingest_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that a strict ingest would fail, each with the page and the reason to blame."""
+    return ingest(*pages_and_runs(spark, data_dir), dry_run=True, strict=True).failed_runs
+
+
 def selector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signs of a layout change, per shop and day: empty pages and selectors that find nothing."""
     return cards.selector_coverage(*pages_and_runs(spark, data_dir))
@@ -119,7 +124,7 @@ def reconcile_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each run's data lies, which runs left nothing, and which were uploaded twice."""
     pages, runs = pages_and_runs(spark, data_dir)
     files = read_table(spark, data_dir, "raw_files")
-    return crawls.reconcile_runs(runs, pages, files, raw_books(spark, data_dir))
+    return accounting.reconcile_runs(runs, pages, files, raw_books(spark, data_dir))
 
 
 RECONCILE_RUNS_SQL = """
@@ -134,3 +139,17 @@ FULL JOIN (SELECT run_id, count(DISTINCT page) AS n FROM fetched_pages GROUP BY
 FULL JOIN (SELECT run_id, count(*) AS n, count(DISTINCT body) AS bodies
            FROM raw_files GROUP BY 1) f USING (run_id)
 FULL JOIN (SELECT run_id, count(*) AS n FROM raw_books GROUP BY 1) t USING (run_id)"""
+
+
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogues whose latest crawl failed, the page at fault, and whether to just retry."""
+    return accounting.refetch_plan(*pages_and_runs(spark, data_dir))
+
+
+REFETCH_PLAN_SQL = f"""
+SELECT base_url, run_id, base_url || '/page-' || stop_page || '.html' AS page_url,
+       stop_status AS status, coalesce(status IN (408, 429) OR status >= 500, true) AS is_transient
+FROM ({PAGE_RANGE_SCAN_SQL}) JOIN crawl_runs USING (run_id) WHERE NOT dry_run
+QUALIFY row_number() OVER (PARTITION BY base_url ORDER BY started_at DESC, run_id DESC) = 1
+    AND outcome = 'failed'
+"""

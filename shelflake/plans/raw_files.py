@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelflake.jobs.discover import discover_raw, evolve_raw_schema
 from shelflake.jobs.upkeep import scan_raw_zone
-from shelflake.operators import records, relational, schema_drift
+from shelflake.operators import accounting, records, relational, schema_drift
 from shelflake.plans.shared_sql import FILE_RECORDS, LINES, RAW_COLUMNS
 from shelflake.plans.workspace import filled_raw_zone, raw_books, scratch_database
 from shelflake.schemas import DAY_COLUMNS, RAW_FIELDS
@@ -132,3 +132,17 @@ checked AS (
 SELECT file_id, line_no, fault, if(record IS NULL, NULL, name) AS field, line
 FROM checked WHERE fault IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY file_id, line_no ORDER BY fault, place) = 1"""
+
+
+def expiring_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upload days that still have uncurated files, and when storage will expire them."""
+    files = read_table(spark, data_dir, "raw_files")
+    return accounting.expiring_uploads(files, read_table(spark, data_dir, "job_bookmarks"))
+
+
+EXPIRING_UPLOADS_SQL = """
+WITH committed AS (SELECT file_id FROM job_bookmarks WHERE committed_at IS NOT NULL)
+SELECT make_timestamp(epoch_us(uploaded_at))::DATE AS upload_date, count(*) AS files,
+       count(*) FILTER (file_id NOT IN (FROM committed)) AS uncurated_files,
+       upload_date + 30 AS expires_on
+FROM raw_files GROUP BY 1 HAVING uncurated_files > 0"""

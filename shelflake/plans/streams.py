@@ -1,12 +1,9 @@
 """Queries that replay a whole table through a streaming job and return what the job stored."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.operators.crawls import REQUEST
-from shelflake.operators.reports import best_band_first
 from shelflake.plans.curation import AUDIT_COUNTS
 from shelflake.plans.listings import CURRENT_LISTINGS_SQL
 from shelflake.plans.reports import BAND_SUMMARY_SQL
@@ -18,37 +15,32 @@ from shelflake.plans.shared_sql import (
     REQUESTS,
     timed_from,
 )
-from shelflake.plans.workspace import pages_and_runs, raw_books
-from shelflake.schemas import RAW_RECORD
-from shelflake.sources.curated_zone import read_curated
+from shelflake.plans.workspace import raw_books
 from shelflake.sources.scratch import scratch_folder
-from shelflake.sources.snapshots import SnapshotTable
-from shelflake.sources.tables import read_table
+from shelflake.sources.tables import pages_and_runs, read_table
 from shelflake.streaming import crawls, curation, listings, monitors
-from shelflake.streaming.replay import Job, replay_table, replay_uploads
+from shelflake.streaming.replay import replay_table, replay_uploads
+from shelflake.streaming.runner import StreamingJob
 
 _SIGHTING = ("detail_url", "scraped_at", "price_raw")
 
 
-def _replay_records(spark: SparkSession, data_dir: str, job: Job, *fields: str) -> None:
+def _replay_records(data_dir: str, job: StreamingJob, *fields: str) -> DataFrame:
     """Deliver the raw table run by run, with only the fields that the job reads."""
-    replay_table(raw_books(spark, data_dir).select("run_id", *fields), ["run_id"], job)
+    return replay_table(raw_books(job.spark, data_dir).select("run_id", *fields), ["run_id"], job)
 
 
 def incremental_curate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table after each raw file has been loaded exactly once, over several runs."""
-    zone = scratch_folder(spark, "curated")
-    files = read_table(spark, data_dir, "raw_files")
-    replay_uploads(files, partial(curation.curate_lines, zone=zone))
-    return read_curated(spark, zone)
+    job = curation.LineCuration(spark, scratch_folder(spark, "curated"))
+    return replay_uploads(read_table(spark, data_dir, "raw_files"), job)
 
 
 def stream_pages_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Books extracted and curated page by page, without waiting for their run to end."""
-    zone = scratch_folder(spark, "curated")
     pages, runs = pages_and_runs(spark, data_dir)
-    replay_table(pages, REQUEST, partial(curation.curate_pages, runs=runs, zone=zone))
-    return read_curated(spark, zone, curation.CURATED_CARDS).select(
+    job = curation.PageCuration(spark, scratch_folder(spark, "curated"), runs)
+    return replay_table(pages, REQUEST, job).select(
         "run_id",
         F.col("source_page").alias("page"),
         "position",
@@ -64,10 +56,8 @@ def stream_pages_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedupe_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw record passed on once, even if its file is uploaded again much later."""
-    folder = scratch_folder(spark, "records")
-    files = read_table(spark, data_dir, "raw_files")
-    replay_uploads(files, partial(curation.dedupe_lines, folder=folder))
-    return spark.read.schema(RAW_RECORD).parquet(folder)
+    job = curation.RecordDeduplication(spark, scratch_folder(spark, "records"))
+    return replay_uploads(read_table(spark, data_dir, "raw_files"), job)
 
 
 STREAM_DEDUPE_RECORDS_SQL = f"SELECT DISTINCT {RAW_COLUMNS} FROM {FILE_RECORDS}"
@@ -75,10 +65,8 @@ STREAM_DEDUPE_RECORDS_SQL = f"SELECT DISTINCT {RAW_COLUMNS} FROM {FILE_RECORDS}"
 
 def stream_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating band report as published after the last batch."""
-    report = SnapshotTable(spark, scratch_folder(spark, "band-summary"))
-    job = partial(monitors.publish_band_summary, report=report)
-    _replay_records(spark, data_dir, job, "price_raw", "rating", "availability")
-    return best_band_first(report.read())
+    job = monitors.BandSummary(spark, scratch_folder(spark, "band-summary"))
+    return _replay_records(data_dir, job, "price_raw", "rating", "availability")
 
 
 STREAM_BAND_SUMMARY_SQL = BAND_SUMMARY_SQL
@@ -86,10 +74,8 @@ STREAM_BAND_SUMMARY_SQL = BAND_SUMMARY_SQL
 
 def stream_hourly_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read, kept and dropped records per shop and hour of scraping, late records included."""
-    audit = monitors.hourly_audit_table(spark, scratch_folder(spark, "hourly-audit"))
-    job = partial(monitors.audit_hourly, audit=audit)
-    _replay_records(spark, data_dir, job, "shop_id", "price_raw", "scraped_at")
-    return audit.read()
+    job = monitors.HourlyAudit(spark, scratch_folder(spark, "hourly-audit"))
+    return _replay_records(data_dir, job, "shop_id", "price_raw", "scraped_at")
 
 
 STREAM_HOURLY_AUDIT_SQL = f"""
@@ -99,10 +85,8 @@ FROM {timed_from(PRICED)} WHERE seen_at IS NOT NULL GROUP BY 1, 2"""
 
 def stream_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's latest state, kept from records that arrive out of order."""
-    table = listings.listing_table(spark, scratch_folder(spark, "listings"))
-    job = partial(listings.track_listings, table=table)
-    _replay_records(spark, data_dir, job, *_SIGHTING, "title", "rating", "availability")
-    return table.read()
+    job = listings.CurrentListings(spark, scratch_folder(spark, "listings"))
+    return _replay_records(data_dir, job, *_SIGHTING, "title", "rating", "availability")
 
 
 STREAM_CURRENT_LISTINGS_SQL = f"""
@@ -111,9 +95,8 @@ SELECT * EXCLUDE (first_seen, sightings) FROM ({CURRENT_LISTINGS_SQL})"""
 
 def stream_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for prices that fell by a fifth or more, as they stand at the end."""
-    alerts = listings.PriceAlerts(spark, scratch_folder(spark, "price-drops"))
-    _replay_records(spark, data_dir, alerts.watch, *_SIGHTING)
-    return alerts.read()
+    job = listings.PriceAlerts(spark, scratch_folder(spark, "price-drops"))
+    return _replay_records(data_dir, job, *_SIGHTING)
 
 
 STREAM_PRICE_DROPS_SQL = f"""
@@ -124,9 +107,8 @@ WHERE 5 * round(100 * price_gbp) <= 4 * round(100 * previous_price)"""
 def stream_run_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The announcement of each crawl that is known to have ended or failed."""
     pages, runs = pages_and_runs(spark, data_dir)
-    announcements = crawls.RunAnnouncements(runs, scratch_folder(spark, "announcements"))
-    replay_table(pages.drop("html"), REQUEST, announcements.watch)
-    return announcements.read()
+    job = crawls.RunAnnouncements(spark, scratch_folder(spark, "announcements"), runs)
+    return replay_table(pages.drop("html"), REQUEST, job)
 
 
 STREAM_RUN_COMPLETION_SQL = f"""
@@ -143,11 +125,9 @@ FROM looked WHERE page <= last_page GROUP BY run_id, last_page HAVING count(*) =
 
 def stream_crawl_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's bursts of requests across runs, which show the load put on its site."""
-    table = SnapshotTable(spark, scratch_folder(spark, "sessions"))
     pages, runs = pages_and_runs(spark, data_dir)
-    job = partial(crawls.track_sessions, runs=runs, table=table)
-    replay_table(pages.drop("html"), REQUEST, job)
-    return table.read()
+    job = crawls.CrawlSessions(spark, scratch_folder(spark, "sessions"), runs)
+    return replay_table(pages.drop("html"), REQUEST, job)
 
 
 STREAM_CRAWL_SESSIONS_SQL = f"""

@@ -22,11 +22,6 @@ def curated_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return curate(raw_books(spark, data_dir))
 
 
-def pages_and_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The fetched pages and the crawl runs that asked for them."""
-    return read_table(spark, data_dir, "fetched_pages"), read_table(spark, data_dir, "crawl_runs")
-
-
 def filled_raw_zone(spark: SparkSession, data_dir: str) -> str:
     """A new raw zone that holds all uploaded files."""
     zone = scratch_folder(spark, "raw")

@@ -1 +1,4 @@
-"""Structured Streaming jobs that restart from a checkpoint."""
+"""Structured Streaming jobs. Each keeps one table current and restarts from a checkpoint.
+
+None uses a watermark: uploads can be weeks late, and no record may be dropped for that.
+"""

@@ -1,4 +1,9 @@
-"""Watching crawls while their responses arrive, in any order and possibly more than once."""
+"""Watching crawls while their responses arrive, in any order and possibly more than once.
+
+A run must be in ``runs`` by the time its pages are read; the pages of unknown runs are ignored.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,76 +14,81 @@ from shelflake.operators.crawls import REQUEST, completed_runs, is_failure, requ
 from shelflake.sources.commits import append_once
 from shelflake.sources.snapshots import SnapshotTable
 from shelflake.sources.storage import Folder
-from shelflake.streaming.runner import STATE_ON_DISK, Progress, first_arrivals
+from shelflake.streaming.runner import STATE_ON_DISK, Progress, StreamingJob, first_arrivals
 
 _ANNOUNCEMENTS = "run_id bigint, outcome string, last_page int, finished_at timestamp"
 
 
-class RunAnnouncements:
-    """One announcement per run, made in the batch that completes its pages.
+@dataclass
+class RunAnnouncements(StreamingJob):
+    """Announces each run once, in the batch that completes its pages.
 
     The pages of runs that are not announced yet wait in a table. Partial aggregates decide on them,
     so even a huge run is never gathered in one task, as it would be in per-run streaming state.
     """
 
-    def __init__(self, runs: DataFrame, path: str):
-        self._runs = runs
-        self._spark = runs.sparkSession
-        self._announced = f"{path}/announced"
-        self._waiting = SnapshotTable(self._spark, f"{path}/waiting")
-        Folder(self._spark, self._announced).create()
+    runs: DataFrame
+
+    def watch(self, stream: DataFrame, progress: Progress) -> StreamingQuery:
+        Folder(self.spark, self._announced).create()
+        return progress.each_batch(stream, self._absorb)
 
     def read(self) -> DataFrame:
-        """The ``outcome``, ``last_page`` and ``finished_at`` of every run announced so far."""
-        return self._spark.read.schema(_ANNOUNCEMENTS).parquet(self._announced)
+        return self.spark.read.schema(_ANNOUNCEMENTS).parquet(self._announced)
 
-    def watch(self, pages: DataFrame, progress: Progress) -> StreamingQuery:
-        """Start announcing the runs of a stream of fetched pages."""
-        return progress.each_batch(pages, self.absorb)
+    def _absorb(self, pages: DataFrame, load_id: str) -> None:
+        waiting = SnapshotTable(self.spark, f"{self.path}/waiting")
+        arrived = requests_in_range(pages, self.runs)
+        if waiting.exists():
+            arrived = arrived.unionByName(waiting.read())
+        waiting.overwrite(arrived.dropDuplicates(REQUEST).join(self.read(), "run_id", "left_anti"))
+        completed = completed_runs(waiting.read())
+        append_once(self.spark, self._announced, load_id, completed.write.parquet)
 
-    def absorb(self, pages: DataFrame, load_id: str) -> None:
-        """Take in one batch of pages. Repeating a batch announces nothing twice."""
-        arrived = requests_in_range(pages, self._runs)
-        if self._waiting.exists():
-            arrived = arrived.unionByName(self._waiting.read())
-        unannounced = arrived.dropDuplicates(REQUEST).join(self.read(), "run_id", "left_anti")
-        self._waiting.overwrite(unannounced)
-        completed = completed_runs(self._waiting.read())
-        append_once(self._spark, self._announced, load_id, completed.write.parquet)
+    @property
+    def _announced(self) -> str:
+        return f"{self.path}/announced"
 
 
-def track_sessions(
-    pages: DataFrame, progress: Progress, runs: DataFrame, table: SnapshotTable, gap_minutes: int = 10
-) -> StreamingQuery:
-    """Keep a table of each shop's bursts of requests, which end after ``gap_minutes`` of silence.
+@dataclass
+class CrawlSessions(StreamingJob):
+    """Keeps each shop's bursts of requests, which end after ``gap_minutes`` of silence.
 
     Requests within one slot as long as the gap always share a session. So the stream only counts
     slots, which spreads a busy shop over all tasks, and the sessions are chained from those.
     """
-    gap = gap_minutes * MINUTE
-    slots = (
-        first_arrivals(pages.select(*REQUEST, "status", "fetched_at"), REQUEST)
-        .join(runs.select("run_id", "shop_id"), "run_id")
-        .groupBy("shop_id", time_slot(F.col("fetched_at"), gap).alias("slot"))
-        .agg(
-            F.min("fetched_at").alias("first_at"),
-            F.max("fetched_at").alias("last_at"),
-            F.count("*").alias("requests"),
-            F.count_if(is_failure(F.col("status"))).alias("failures"),
+
+    runs: DataFrame
+    gap_minutes: int = 10
+
+    def watch(self, stream: DataFrame, progress: Progress) -> StreamingQuery:
+        slot = time_slot(F.col("fetched_at"), self.gap_minutes * MINUTE).alias("slot")
+        slots = (
+            first_arrivals(stream.select(*REQUEST, "status", "fetched_at"), REQUEST)
+            .join(self.runs.select("run_id", "shop_id"), "run_id")
+            .groupBy("shop_id", slot)
+            .agg(
+                F.min("fetched_at").alias("first_at"),
+                F.max("fetched_at").alias("last_at"),
+                F.count("*").alias("requests"),
+                F.count_if(is_failure(F.col("status"))).alias("failures"),
+            )
         )
-    )
+        return progress.each_batch(slots, self._publish, "complete", STATE_ON_DISK)
 
-    def publish(rows: DataFrame, _: str) -> None:
-        table.overwrite(_chain_slots(rows, gap))
+    def read(self) -> DataFrame:
+        return SnapshotTable(self.spark, self.path).read()
 
-    return progress.each_batch(slots, publish, "complete", STATE_ON_DISK)
+    def _publish(self, slots: DataFrame, _: str) -> None:
+        sessions = _chain_slots(slots, self.gap_minutes * MINUTE)
+        SnapshotTable(self.spark, self.path).overwrite(sessions)
 
 
-def _chain_slots(slots: DataFrame, gap: int) -> DataFrame:
+def _chain_slots(slots: DataFrame, gap_seconds: int) -> DataFrame:
     shop = Window.partitionBy("shop_id").orderBy("slot")
     silence = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(shop))
     return (
-        slots.withColumn("is_break", silence > gap * MICROS_PER_SECOND)
+        slots.withColumn("is_break", silence > gap_seconds * MICROS_PER_SECOND)
         .withColumn("session", F.count_if("is_break").over(shop))
         .groupBy("shop_id", "session")
         .agg(

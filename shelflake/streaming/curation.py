@@ -1,5 +1,7 @@
 """Curating and deduplicating records as they arrive."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,56 +12,75 @@ from shelflake.operators import cards
 from shelflake.operators.crawls import OK, REQUEST
 from shelflake.operators.curation import DEFAULT_RULES, CurationRules, curate
 from shelflake.operators.records import parse_records
-from shelflake.schemas import CURATED, RAW_FIELDS
-from shelflake.sources.curated_zone import append_curated
-from shelflake.streaming.runner import STATE_ON_DISK, Progress, first_arrivals
+from shelflake.schemas import CURATED, RAW_FIELDS, RAW_RECORD
+from shelflake.sources.curated_zone import append_curated, read_curated
+from shelflake.streaming.runner import STATE_ON_DISK, Progress, StreamingJob, first_arrivals
 
 CURATED_CARDS = StructType(
     [StructField("run_id", LongType()), StructField("position", IntegerType()), *CURATED]
 )
 
 
-def curate_lines(
-    lines: DataFrame, progress: Progress, zone: str, rules: CurationRules = DEFAULT_RULES
-) -> StreamingQuery:
-    """Curate each raw file exactly once into the curated zone.
+@dataclass
+class LineCuration(StreamingJob):
+    """Curates a stream of raw lines into the curated zone at ``path``, each file exactly once.
 
     The zone stays a plain Parquet folder, which batch loads, discovery and compaction can share.
     """
-    curated = curate(parse_records(lines.select("line")), rules)
-    return progress.each_batch(curated, lambda rows, load_id: append_curated(rows, zone, load_id))
 
+    rules: CurationRules = DEFAULT_RULES
+
+    def watch(self, stream: DataFrame, progress: Progress) -> StreamingQuery:
+        curated = curate(parse_records(stream.select("line")), self.rules)
+        return progress.each_batch(curated, self._append)
+
+    def read(self) -> DataFrame:
+        return read_curated(self.spark, self.path)
 
-def curate_pages(
-    pages: DataFrame,
-    progress: Progress,
-    runs: DataFrame,
-    zone: str,
-    layout: cards.CardLayout = cards.DEFAULT_LAYOUT,
-    rules: CurationRules = DEFAULT_RULES,
-) -> StreamingQuery:
-    """Extract and curate each good page of a real run once, without waiting for the run to end.
+    def _append(self, curated: DataFrame, load_id: str) -> None:
+        append_curated(curated, self.path, load_id)
+
+
+@dataclass
+class PageCuration(StreamingJob):
+    """Extracts and curates each good page of a real run once, without waiting for the run to end.
 
     The stored rows are curated rows that also have their ``run_id`` and ``position``.
     """
-    real_runs = runs.where(~F.col("dry_run")).select("run_id", "base_url")
-    fetched = pages.where(F.col("status") == OK).select(
-        *REQUEST, "html", format_instant(F.col("fetched_at")).alias("scraped_at")
-    )
-    found = cards.extract_cards(first_arrivals(fetched, REQUEST), layout).join(real_runs, "run_id")
-    curated = curate(cards.with_book_fields(found), rules, keep=["run_id", "position"])
-
-    def append(rows: DataFrame, load_id: str) -> None:
-        if not append_curated(rows, zone, load_id):
+
+    runs: DataFrame
+    layout: cards.CardLayout = cards.DEFAULT_LAYOUT
+    rules: CurationRules = DEFAULT_RULES
+
+    def watch(self, stream: DataFrame, progress: Progress) -> StreamingQuery:
+        real_runs = self.runs.where(~F.col("dry_run")).select("run_id", "base_url")
+        scraped_at = format_instant(F.col("fetched_at")).alias("scraped_at")
+        pages = stream.where(F.col("status") == OK).select(*REQUEST, "html", scraped_at)
+        found = cards.extract_cards(first_arrivals(pages, REQUEST), self.layout)
+        raw = cards.with_book_fields(found.join(real_runs, "run_id"))
+        curated = curate(raw, self.rules, keep=["run_id", "position"])
+        return progress.each_batch(curated, self._append, settings=STATE_ON_DISK)
+
+    def read(self) -> DataFrame:
+        return read_curated(self.spark, self.path, CURATED_CARDS)
+
+    def _append(self, curated: DataFrame, load_id: str) -> None:
+        if not append_curated(curated, self.path, load_id):
             # The rows are stored, but the pages count as seen only once the batch has been read.
-            rows.write.format("noop").mode("append").save()
+            curated.write.format("noop").mode("append").save()
 
-    return progress.each_batch(curated, append, settings=STATE_ON_DISK)
 
+class RecordDeduplication(StreamingJob):
+    """Appends each different record of a stream of raw lines once.
+
+    The state holds a 32-byte digest per record instead of the record itself.
+    """
+
+    def watch(self, stream: DataFrame, progress: Progress) -> StreamingQuery:
+        digest = F.unhex(F.sha2(cards.record_json(), 256))
+        records = parse_records(stream.select("line")).withColumn("digest", digest)
+        unseen = first_arrivals(records, ["digest"]).select(*RAW_FIELDS)
+        return progress.append_to(unseen, self.path, STATE_ON_DISK)
 
-def dedupe_lines(lines: DataFrame, progress: Progress, folder: str) -> StreamingQuery:
-    """Append each different raw record once. The state holds a 32-byte digest per record."""
-    digest = F.unhex(F.sha2(cards.record_json(), 256))
-    records = parse_records(lines.select("line")).withColumn("digest", digest)
-    unseen = first_arrivals(records, ["digest"]).select(*RAW_FIELDS)
-    return progress.append_to(unseen, folder, STATE_ON_DISK)
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(RAW_RECORD).parquet(self.path)

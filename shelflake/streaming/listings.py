@@ -4,7 +4,9 @@ The stored tables are the state. Their merge rules do not depend on arrival orde
 repeats, so a replayed batch changes nothing.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,58 +14,62 @@ from shelflake.operators import history, listings
 from shelflake.sources.commits import append_once
 from shelflake.sources.scratch import materialize, scratch_scope
 from shelflake.sources.snapshots import KeyedTable, SnapshotTable
-from shelflake.streaming.runner import Progress
+from shelflake.streaming.runner import Progress, StreamingJob
 
 
-def listing_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that :func:`track_listings` keeps, in which the latest sighting wins."""
-    return KeyedTable(spark, path, ["detail_url"], listings.state_precedence("last_seen"))
+class CurrentListings(StreamingJob):
+    """Keeps each listing's latest title, price, rating and stock."""
 
+    def watch(self, stream: DataFrame, progress: Progress) -> StreamingQuery:
+        return progress.each_batch(stream, self._upsert)
 
-def track_listings(raw: DataFrame, progress: Progress, table: KeyedTable) -> StreamingQuery:
-    """Keep each listing's latest title, price, rating and stock."""
+    def read(self) -> DataFrame:
+        return self._table().read()
 
-    def upsert(batch: DataFrame, _: str) -> None:
-        latest = listings.current_listings(batch)
-        table.upsert(latest.select("detail_url", *listings.STATE, "last_seen"))
+    def _upsert(self, raw: DataFrame, _: str) -> None:
+        latest = listings.current_listings(raw)
+        self._table().upsert(latest.select("detail_url", *listings.STATE, "last_seen"))
 
-    return progress.each_batch(raw, upsert)
+    def _table(self) -> KeyedTable:
+        latest_wins = listings.state_precedence("last_seen")
+        return KeyedTable(self.spark, self.path, ["detail_url"], latest_wins)
 
 
-class PriceAlerts:
-    """Alerts for steep price drops, and the price history that they are judged by.
+@dataclass
+class PriceAlerts(StreamingJob):
+    """Keeps the alerts for prices that fell by ``min_percent`` or more.
 
     A late sighting can raise, alter or withdraw an alert, so each batch judges the listings in it
-    anew. The alerts of all other listings stand.
+    anew, from a stored history of their prices. The alerts of all other listings stand.
     """
 
-    def __init__(self, spark: SparkSession, path: str, min_percent: int = 20):
-        self._spark = spark
-        self._history = f"{path}/history"
-        self._alerts = SnapshotTable(spark, f"{path}/alerts")
-        self._min_percent = min_percent
+    min_percent: int = 20
 
-    def read(self) -> DataFrame:
-        """The alerts that stand."""
-        return self._alerts.read()
+    def watch(self, stream: DataFrame, progress: Progress) -> StreamingQuery:
+        return progress.each_batch(stream, self._absorb)
 
-    def watch(self, raw: DataFrame, progress: Progress) -> StreamingQuery:
-        """Start keeping the alerts current."""
-        return progress.each_batch(raw, self.absorb)
-
-    def absorb(self, raw: DataFrame, load_id: str) -> None:
-        """Take in one batch of raw records."""
-        seen = listings.sightings(raw).withColumn("load_id", F.lit(load_id))
-        points = seen.select("detail_url", "seen_at", "price_gbp", "load_id")
-        write = points.write.partitionBy("load_id").parquet
-        append_once(self._spark, self._history, load_id, write)
+    def read(self) -> DataFrame:
+        return self._alerts().read()
 
-        known = self._spark.read.schema(points.schema).parquet(self._history)
+    def _absorb(self, raw: DataFrame, load_id: str) -> None:
+        known, alerts = self._add_to_history(raw, load_id), self._alerts()
         arrived = known.where(F.col("load_id") == load_id).select("detail_url").distinct()
-        with scratch_scope(self._spark):
+        with scratch_scope(self.spark):
             touched = materialize(arrived, "touched")
             affected = known.join(touched, "detail_url", "left_semi")
-            alerts = history.price_drops(affected, self._min_percent, weigh=known)
-            if self._alerts.exists():
-                alerts = alerts.unionByName(self.read().join(touched, "detail_url", "left_anti"))
-            self._alerts.overwrite(alerts)
+            standing = history.price_drops(affected, self.min_percent, weigh=known)
+            if alerts.exists():
+                untouched = alerts.read().join(touched, "detail_url", "left_anti")
+                standing = standing.unionByName(untouched)
+            alerts.overwrite(standing)
+
+    def _add_to_history(self, raw: DataFrame, load_id: str) -> DataFrame:
+        """Store a batch's sightings, once, and return those of all batches."""
+        folder = f"{self.path}/history"
+        seen = listings.sightings(raw).withColumn("load_id", F.lit(load_id))
+        points = seen.select("detail_url", "seen_at", "price_gbp", "load_id")
+        append_once(self.spark, folder, load_id, points.write.partitionBy("load_id").parquet)
+        return self.spark.read.schema(points.schema).parquet(folder)
+
+    def _alerts(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.path}/alerts")

@@ -1,38 +1,50 @@
 """Reports that stay current as raw records stream in.
 
-There is no watermark, so no record is too late. The state is one row per band, or per shop and
-hour, and does not grow with the number of records.
+The state is one row per band, or per shop and hour, and does not grow with the number of records.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelflake.functions.times import HOUR, parse_instant, time_slot
 from shelflake.operators.curation import cleaning_audit, curate
 from shelflake.operators.relational import derive_once
-from shelflake.operators.reports import stock_stats
+from shelflake.operators.reports import best_band_first, stock_stats
 from shelflake.sources.snapshots import KeyedTable, SnapshotTable
-from shelflake.streaming.runner import Progress
+from shelflake.streaming.runner import Progress, StreamingJob
 
 
-def publish_band_summary(raw: DataFrame, progress: Progress, report: SnapshotTable) -> StreamingQuery:
-    """Publish the size, mean price and stock of each rating band after every batch."""
-    summary = stock_stats(curate(raw), "rating_band")
-    return progress.each_batch(summary, lambda rows, _: report.overwrite(rows), "complete")
+class BandSummary(StreamingJob):
+    """Publishes the size, mean price and stock of each rating band after every batch."""
 
+    def watch(self, stream: DataFrame, progress: Progress) -> StreamingQuery:
+        report = self._table()
+        summary = stock_stats(curate(stream), "rating_band")
+        return progress.each_batch(summary, lambda bands, _: report.overwrite(bands), "complete")
 
-def hourly_audit_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that :func:`audit_hourly` keeps."""
-    return KeyedTable(spark, path, ["shop_id", "window_start"])
+    def read(self) -> DataFrame:
+        return best_band_first(self._table().read())
 
+    def _table(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, self.path)
 
-def audit_hourly(raw: DataFrame, progress: Progress, audit: KeyedTable) -> StreamingQuery:
-    """Count read, kept and dropped records per shop and hour of scraping.
+
+class HourlyAudit(StreamingJob):
+    """Counts read, kept and dropped records per shop and hour of scraping.
 
     Each batch stores the new totals of only the hours that it touched.
     """
-    hour = F.timestamp_seconds(time_slot(parse_instant(F.col("scraped_at")), HOUR) * HOUR)
-    timed = derive_once(raw, window_start=hour).where(F.col("window_start").isNotNull())
-    counts = cleaning_audit(timed, "shop_id", "window_start")
-    return progress.each_batch(counts, lambda rows, _: audit.upsert(rows), "update")
+
+    def watch(self, stream: DataFrame, progress: Progress) -> StreamingQuery:
+        audit = self._table()
+        hour = F.timestamp_seconds(time_slot(parse_instant(F.col("scraped_at")), HOUR) * HOUR)
+        timed = derive_once(stream, window_start=hour).where(F.col("window_start").isNotNull())
+        counts = cleaning_audit(timed, "shop_id", "window_start")
+        return progress.each_batch(counts, lambda hours, _: audit.upsert(hours), "update")
+
+    def read(self) -> DataFrame:
+        return self._table().read()
+
+    def _table(self) -> KeyedTable:
+        return KeyedTable(self.spark, self.path, ["shop_id", "window_start"])

@@ -1,58 +1,62 @@
-"""Feeding stored tables to streaming jobs, to bootstrap a job or rebuild its output from history.
+"""Feeding stored tables to streaming jobs, to build or rebuild a job's table from history.
 
 The rows are delivered unchanged, in several loads. The job runs after each load and then stops, so
 every load after the first is a restart from the job's checkpoint.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from shelflake.functions.times import day_columns
 from shelflake.schemas import DAY_COLUMNS
 from shelflake.sources.layout import partitioned_writer
 from shelflake.sources.scratch import scratch_folder
 from shelflake.sources.storage import Folder
-from shelflake.streaming.runner import Progress, stream_lines, stream_parquet
+from shelflake.streaming.runner import Progress, StreamingJob, stream_lines, stream_parquet
 
 LOADS = 3
 
-Job = Callable[[DataFrame, Progress], StreamingQuery]
+_OpenStream = Callable[[SparkSession, str], DataFrame]
 
 
-def replay_table(rows: DataFrame, unit: list[str], job: Job, loads: int = LOADS) -> None:
-    """Stream a table through ``job``. Rows equal in ``unit`` arrive together, in no order of time."""
-    spark = rows.sparkSession
-    home = scratch_folder(spark, "replay")
-    rows.withColumn("load", _load(unit, loads)).write.partitionBy("load").parquet(f"{home}/waiting")
-    if not any(Folder(spark, f"{home}/waiting").data_files()):
-        rows.limit(0).write.parquet(f"{home}/waiting/load=0")
-    _deliver(spark, home, loads, lambda inbox: stream_parquet(spark, inbox, rows.schema), job)
+def replay_table(
+    rows: DataFrame, unit: Sequence[str], job: StreamingJob, loads: int = LOADS
+) -> DataFrame:
+    """Stream ``rows`` through ``job`` and return its table.
 
+    Rows that are equal in ``unit`` arrive together, and the units in no order of time.
+    """
+    home = scratch_folder(job.spark, "replay")
+    waiting = Folder(job.spark, f"{home}/waiting")
+    rows.select("*", _load(unit, loads)).write.partitionBy("load").parquet(waiting.path)
+    if not any(waiting.data_files()):
+        # Without a single file there would be no batch, and so no table to return.
+        rows.limit(0).write.parquet(f"{waiting.path}/load=0")
+    return _deliver(home, loads, partial(stream_parquet, schema=rows.schema), job)
 
-def replay_uploads(files: DataFrame, job: Job, loads: int = LOADS) -> None:
-    """Land uploaded bodies in a raw zone, in no order of date, and stream its lines through ``job``."""
-    spark = files.sparkSession
-    home = scratch_folder(spark, "replay")
-    bodies = files.select("body", _load(["file_id"], loads).alias("load"), *day_columns(F.col("uploaded_at")))
+
+def replay_uploads(files: DataFrame, job: StreamingJob, loads: int = LOADS) -> DataFrame:
+    """Land uploads in a raw zone, in no order of date, for ``job`` to read; return its table."""
+    home = scratch_folder(job.spark, "replay")
+    bodies = files.select("body", _load(["file_id"], loads), *day_columns(F.col("uploaded_at")))
     partitioned_writer(bodies, ["load", *DAY_COLUMNS]).text(f"{home}/waiting")
-    _deliver(spark, home, loads, lambda inbox: stream_lines(spark, inbox), job)
+    return _deliver(home, loads, stream_lines, job)
 
 
-def _load(unit: list[str], loads: int) -> Column:
-    return F.pmod(F.xxhash64(*unit), F.lit(loads))
+def _load(unit: Sequence[str], loads: int) -> Column:
+    return F.pmod(F.xxhash64(*unit), F.lit(loads)).alias("load")
 
 
-def _deliver(
-    spark: SparkSession, home: str, loads: int, open_stream: Callable[[str], DataFrame], job: Job
-) -> None:
-    inbox = Folder(spark, f"{home}/inbox")
+def _deliver(home: str, loads: int, open_stream: _OpenStream, job: StreamingJob) -> DataFrame:
+    inbox, progress = Folder(job.spark, f"{home}/inbox"), Progress(f"{home}/checkpoint")
     inbox.create()
     for load in range(loads):
-        waiting = Folder(spark, f"{home}/waiting/load={load}")
+        waiting = Folder(job.spark, f"{home}/waiting/load={load}")
         for name in waiting.data_files():
             folder, slash, file = name.rpartition("/")
             waiting.move(name, f"{inbox.path}/{folder}{slash}load-{load}-{file}")
-        job(open_stream(inbox.path), Progress(f"{home}/checkpoint")).awaitTermination()
+        job.watch(open_stream(job.spark, inbox.path), progress).awaitTermination()
+    return job.read()

@@ -1,5 +1,6 @@
-"""What all streaming jobs share: file sources, checkpoints and deduplication."""
+"""What all streaming jobs share: their interface, file sources, checkpoints and deduplication."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
@@ -91,6 +92,22 @@ class Progress:
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
 
+@dataclass
+class StreamingJob(ABC):
+    """A job that keeps the table at ``path`` current from a stream."""
+
+    spark: SparkSession
+    path: str
+
+    @abstractmethod
+    def watch(self, stream: DataFrame, progress: Progress) -> StreamingQuery:
+        """Start reading the stream from where ``progress`` left off."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table as the latest batch left it."""
+
+
 def thin_out(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop repeats of ``keys`` within each Arrow batch, before any shuffle.
 
