@@ -9,7 +9,6 @@ import re
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from html import unescape
-from html.entities import html5
 from typing import NamedTuple
 
 # HTML's void elements, which never have content or an end tag.
@@ -29,7 +28,6 @@ _MARKUP = re.compile(
 )
 _TAG = re.compile(rf"(/?)([^\s/>]++)({_BODY})(/?)>", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
-_ENTITY = re.compile(r"&(\#[0-9]+;?|\#x[0-9a-f]+;?|[a-z][a-z0-9]*[;=]?)", _FLAGS)
 _STEP = re.compile(r"([a-z][\w-]*)((?:\.[\w-]+)*)", re.IGNORECASE)
 
 _Step = tuple[str, frozenset[str]]
@@ -74,7 +72,10 @@ class RecordScanner:
         closes = bool(end or slash or name in _VOID)
         if end or name not in self._names:
             return name, not end, closes, None, ()
-        attributes = {key.lower(): _decode(a or b or c) for key, a, b, c in _ATTRIBUTE.findall(body)}
+        attributes = {
+            key.lower(): unescape(double_quoted or single_quoted or bare)
+            for key, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(body)
+        }
         ends = [
             (selector, steps[:-1])
             for selector, steps in self._steps.items()
@@ -110,7 +111,7 @@ def _locate(tags: Iterable[tuple]) -> tuple[list[dict], dict[int, int]]:
         if opens:
             names.append(name)
             elements.append((index, attributes))
-        if closes and names and (names[-1] == name or name in names):
+        if closes and names and (names[-1] == name or name in reversed(names)):
             closed_at[elements.pop()[0]] = index
             while names.pop() != name:
                 closed_at[elements.pop()[0]] = index
@@ -130,12 +131,6 @@ def _fits(step: _Step, name: str, attributes: dict[str, str]) -> bool:
 
 def _are_innermost(steps: list[_Step], names: list[str], elements: list[tuple]) -> bool:
     return len(steps) <= len(names) and all(
-        _fits(step, names[depth], elements[depth][1]) for depth, step in enumerate(steps, -len(steps))
+        _fits(step, names[depth], elements[depth][1])
+        for depth, step in enumerate(steps, -len(steps))
     )
-
-
-def _decode(value: str) -> str:
-    """In an attribute only a complete entity counts, so ``?a=1&copy=2`` stays as it is."""
-    if "&" not in value:
-        return value
-    return _ENTITY.sub(lambda e: unescape(e[0]) if e[1][0] == "#" or e[1] in html5 else e[0], value)

@@ -1,12 +1,15 @@
 """Reducing a shop's spelling of a title to the book and the edition that it means."""
 
+import re
+from collections.abc import Sequence
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# Notes at the end of a title that name an edition of the book.
+# Notes at the end of a title that name an edition of the book, as plain words.
 EDITIONS = (
     "2nd ed",
     "hardback",
@@ -49,32 +52,31 @@ def plain_words(title: Column) -> Column:
 
 
 def _with_a_typo(note: str) -> str:
-    """A pattern for a note without its spaces, in which a letter may be doubled or missing."""
-    letters = [f"{letter}{{1,2}}" for letter in note.replace(" ", "")]
+    """A pattern for a note in which a character may be doubled or missing."""
+    letters = [f"{re.escape(letter)}{{1,2}}" for letter in note]
     spellings = [letters]
     if len(letters) >= _MIN_LETTERS_TO_LOSE_ONE:
         spellings += [letters[:gap] + letters[gap + 1 :] for gap in range(len(letters))]
     return "|".join(map("".join, spellings))
 
 
-def edition_notes(letters: Column) -> Column:
-    """The edition notes at the end of a title's letters, as written; empty if there are none.
+def edition_notes(words: Column, editions: Sequence[str] = EDITIONS) -> Column:
+    """The edition notes that end a title's :func:`plain_words`, each with the space before it.
 
     The title is read backwards, so the pattern is tried once instead of at every letter.
     """
-    any_note = "|".join(_with_a_typo(note[::-1]) for note in EDITIONS)
-    leading_notes = rf"\A(?:{any_note}){{1,{len(EDITIONS)}}}(?=.)"
-    return F.reverse(F.regexp_extract(F.reverse(letters), leading_notes, 0))
+    any_note = "|".join(_with_a_typo(note[::-1]) for note in editions)
+    leading_notes = rf"\A(?:(?:{any_note}) ){{0,{len(editions)}}}"
+    return F.reverse(F.regexp_extract(F.reverse(words), leading_notes, 0))
 
 
-def edition_name(notes: Column) -> Column:
-    """The proper spelling of :func:`edition_notes`, or ``standard``."""
-    named = F.concat_ws(", ", *(F.when(notes.rlike(_with_a_typo(note)), note) for note in EDITIONS))
-    return F.when(notes == "", STANDARD_EDITION).otherwise(named)
+def edition_name(notes: Column, editions: Sequence[str] = EDITIONS) -> Column:
+    """The proper spelling of :func:`edition_notes`, or ``standard`` if there are none."""
+    found = (F.when(notes.rlike(_with_a_typo(note)), note) for note in editions)
+    return F.when(notes == "", STANDARD_EDITION).otherwise(F.concat_ws(", ", *found))
 
 
-def numbering(letters: Column, words: Column) -> Column:
-    """The numbers among a title's letters and its words in Roman numerals, which tell volumes apart."""
-    arabic = F.regexp_extract_all(letters, F.lit(r"\d+"), 0)
-    roman = F.regexp_extract_all(words, F.lit(r"(?<!\S)[ivx]+(?!\S)"), 0)
-    return F.array_join(F.concat(arabic, roman), " ")
+def numbering(words: Column) -> Column:
+    """A title's numbers, Arabic and Roman. They tell volumes apart, so they are never typos."""
+    numbers = F.regexp_extract_all(words, F.lit(r"\d+|(?<!\S)[ivx]+(?!\S)"), 0)
+    return F.array_join(numbers, " ")

@@ -1,5 +1,7 @@
 """Recognising the same book behind different links and titles."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,68 +16,67 @@ from shelflake.sources.scratch import materialize
 MIN_LETTERS_FOR_TYPOS = 12
 
 
-def _namings(raw: DataFrame) -> DataFrame:
-    """The ``records`` of each shop, listing and title; the title is null where it is no real one."""
-    title = F.when(books.names_book(F.col("title")), F.col("title")).alias("title")
-    counts = listed(raw).groupBy("shop_id", "detail_url", title).agg(F.count("*").alias("records"))
-    return materialize(counts, "namings")
-
-
 def listing_lineage(raw: DataFrame) -> DataFrame:
     """Each link with the least link and the size of its lineage.
 
     Links belong together if a shop showed the same title under both, and so on through any chain.
     """
     namings = _namings(raw)
-    links = star_links(namings.where(F.col("title").isNotNull()), ["shop_id", "title"], "detail_url")
+    links = star_links(namings.dropna(subset="title"), ["shop_id", "title"], "detail_url")
     lineages = connected_components(links).withColumnRenamed("node", "detail_url")
-    return namings.select("detail_url").distinct().join(lineages, "detail_url", "left").select(
+    every_link = namings.select("detail_url").distinct()
+    return every_link.join(lineages, "detail_url", "left").select(
         "detail_url",
         F.coalesce("root", "detail_url").alias("lineage_url"),
         F.coalesce("size", F.lit(1)).alias("lineage_size"),
     )
 
 
-def match_books(raw: DataFrame) -> DataFrame:
+def match_books(raw: DataFrame, editions: Sequence[str] = titles.EDITIONS) -> DataFrame:
     """Each listing with the ``book_id``, ``book_title`` and ``edition`` of what it sells.
 
-    Titles are one book if they agree apart from encoding, case, accents, punctuation and edition
-    notes, if they differ by one typo but not in their numbering, or if one listing bore both.
-    ``book_title`` is the spelling of the most listings, preferring those without an edition note.
-    A listing that never showed a title has nulls.
+    Titles are one book if they agree apart from encoding, case, accents, punctuation and a note
+    from ``editions``, if they differ by one typo but not in their numbering, or if one listing
+    bore both. A listing that never showed a title has nulls.
     """
     namings = _namings(raw)
-    spellings = materialize(_spellings(namings), "spellings")
+    spellings = materialize(_spellings(namings, editions), "spellings")
     named = namings.join(spellings.select("title", "work"), "title")
-    links = _typo_links(spellings).union(star_links(named, ["shop_id", "detail_url"], "work"))
-    roots = connected_components(links).withColumnRenamed("node", "work")
-
-    identified = spellings.join(roots, "work", "left").withColumn("book_id", F.coalesce("root", "work"))
-    preference = F.struct(F.col("edition") != titles.STANDARD_EDITION, -F.col("listings"), "title")
-    book_titles = identified.groupBy("book_id").agg(
-        titles.repair_encoding(F.min(preference)["title"]).alias("book_title")
+    renamings = star_links(named, ["shop_id", "detail_url"], "work")
+    same_book = connected_components(_typo_links(spellings).union(renamings))
+
+    most_shown = F.struct(F.col("title").isNull(), -F.col("records"), "title")
+    return (
+        namings.groupBy("shop_id", "detail_url")
+        .agg(F.min(most_shown)["title"].alias("title"))
+        .join(_with_books(spellings, same_book), "title", "left")
+        .select("shop_id", "detail_url", "title", "book_id", "book_title", "edition")
     )
-    catalogue = join_summary(identified, book_titles, ["book_id"])
 
-    usual = F.min(F.struct(F.col("title").isNull(), -F.col("records"), "title"))["title"]
-    listings = namings.groupBy("shop_id", "detail_url").agg(usual.alias("title"))
-    matched = listings.join(catalogue, "title", "left")
-    return matched.select("shop_id", "detail_url", "title", "book_id", "book_title", "edition")
 
+def _namings(raw: DataFrame) -> DataFrame:
+    """The ``records`` of each shop, listing and title; a stand-in title becomes null."""
+    title = F.when(books.names_book(F.col("title")), F.col("title")).alias("title")
+    counts = listed(raw).groupBy("shop_id", "detail_url", title).agg(F.count("*").alias("records"))
+    return materialize(counts, "namings")
 
-def _spellings(namings: DataFrame) -> DataFrame:
+
+def _spellings(namings: DataFrame, editions: Sequence[str]) -> DataFrame:
     """Each title with its ``edition``, its other ``letters``, and their hash as ``work``."""
     distinct = namings.dropna(subset="title").groupBy("title").agg(F.count("*").alias("listings"))
-    worded = derive_once(distinct, words=titles.plain_words(F.col("title")))
-    unspaced = F.when(F.col("words") == "", F.col("title")).otherwise(F.replace("words", F.lit(" ")))
-    noted = derive_once(worded, unspaced=unspaced, notes=titles.edition_notes(F.col("unspaced")))
-    letters = F.left("unspaced", F.length("unspaced") - F.length("notes"))
-    return noted.withColumn("letters", letters).select(
+    worded = derive_once(
+        distinct,
+        words=titles.plain_words(F.col("title")),
+        notes=titles.edition_notes(F.col("words"), editions),
+    )
+    name = F.left("words", F.length("words") - F.length("notes"))
+    letters = F.when(name == "", F.col("title")).otherwise(F.replace(name, F.lit(" ")))
+    return worded.withColumn("letters", letters).select(
         "title",
         "listings",
         "letters",
-        titles.edition_name(F.col("notes")).alias("edition"),
-        titles.numbering(F.col("letters"), F.col("words")).alias("numbering"),
+        titles.edition_name(F.col("notes"), editions).alias("edition"),
+        titles.numbering(name).alias("numbering"),
         F.xxhash64("letters").alias("work"),
     )
 
@@ -86,12 +87,23 @@ def _typo_links(spellings: DataFrame) -> DataFrame:
     That covers a missing, extra or wrong letter and two swapped ones, with one row per letter
     instead of one per pair of titles.
     """
-    letters, gap = F.col("letters"), F.col("gap")
+    letters = F.col("letters")
+    with_gap = F.overlay(letters, F.lit(""), F.col("gap"), 1)
     variants = (
         spellings.where(F.length(letters) >= MIN_LETTERS_FOR_TYPOS)
         .select("work", letters, "numbering")
         .distinct()
         .withColumn("gap", F.explode(F.sequence(F.lit(1), F.length(letters) + 1)))
-        .select("work", F.xxhash64(F.overlay(letters, F.lit(""), gap, 1), "numbering").alias("variant"))
+        .select("work", F.xxhash64(with_gap, "numbering").alias("variant"))
     )
     return star_links(variants, ["variant"], "work")
+
+
+def _with_books(spellings: DataFrame, same_book: DataFrame) -> DataFrame:
+    """Add ``book_id`` and ``book_title``: the spelling of most listings, ideally without a note."""
+    identified = spellings.join(same_book, F.col("work") == F.col("node"), "left")
+    identified = identified.withColumn("book_id", F.coalesce("root", "work"))
+    has_note = F.col("edition") != titles.STANDARD_EDITION
+    preferred = F.min(F.struct(has_note, -F.col("listings"), "title"))["title"]
+    names = identified.groupBy("book_id").agg(titles.repair_encoding(preferred).alias("book_title"))
+    return join_summary(identified, names, ["book_id"])

@@ -1,5 +1,6 @@
 """Comparing results as bags of rows."""
 
+from collections import Counter
 from collections.abc import Iterable
 from datetime import datetime
 from math import isclose, isnan
@@ -28,6 +29,16 @@ def rows_of(result: DataFrame | pa.Table | Iterable) -> list[tuple]:
     return [tuple(map(_plain, row)) for row in result]
 
 
+def values_of(result: DataFrame, column: str) -> list:
+    """The values of one column, sorted."""
+    return sorted(value for (value,) in rows_of(result.select(column)))
+
+
+def assert_among(actual, allowed) -> None:
+    """No row comes more often than it does in ``allowed``."""
+    assert not Counter(map(repr, rows_of(actual))) - Counter(map(repr, rows_of(allowed)))
+
+
 def assert_same_rows(actual, expected, ordered: bool = False) -> None:
     """Both have the same rows equally often. Floats may differ in their last digits."""
     actual, expected = rows_of(actual), rows_of(expected)

@@ -3,6 +3,7 @@
 import json
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -84,6 +85,15 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def put_lines(zone: Path | str, date: str, *lines: str) -> Path:
+    """Add a file to the folder of a date in a raw zone."""
+    year, month, day = date.split("-")
+    file = Path(zone, f"year={year}", f"month={month}", f"day={day}", f"{uuid4().hex}.json")
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_bytes("\n".join(lines).encode())
+    return file
+
+
 def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
