@@ -50,7 +50,7 @@ def record_fields(record: str, types: Mapping[str, str]) -> list[str]:
 
 
 def _typed(value: str, data_type: str) -> str:
-    if data_type == "string":
+    if data_type in ("string", "variant"):
         return value
     converted = f"try_variant_get({value}, '$', {quote_text(data_type)})"
     if data_type in _INTEGER_TYPES:

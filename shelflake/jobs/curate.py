@@ -2,12 +2,13 @@
 
 import logging
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from operator import gt, lt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflake.functions.quoting import quote_text
 from shelflake.jobs.counting import Counted
 from shelflake.operators.curation import DEFAULT_RULES, CurationRules, cleaning_audit, curate
 from shelflake.operators.quality import run_verdicts
@@ -92,7 +93,10 @@ def curate_pending(
 def curate_passed_runs(
     raw: DataFrame, runs: DataFrame, zone: str, holding: str, rules: CurationRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Publish the runs that pass the quality gate, hold the others' raw rows, and return the verdicts."""
+    """Publish the runs that pass the quality gate, and return every run's verdict.
+
+    The raw rows of the other runs go to ``holding``, each with its run's verdict.
+    """
     verdicts = materialize(run_verdicts(raw, runs, rules=rules), "verdicts")
     held = verdicts.where(F.col("verdict") != "passed").select("run_id", "verdict")
     append_curated(curate(raw.join(held, "run_id", "left_anti"), rules), zone)
@@ -106,23 +110,35 @@ def dated_table(spark: SparkSession, path: str) -> SnapshotTable:
 
 
 def backfill(
-    raw: DataFrame, table: SnapshotTable, first: str, last: str, rules: CurationRules = DEFAULT_RULES
+    raw: DataFrame,
+    table: SnapshotTable,
+    first: str,
+    last: str,
+    rules: CurationRules = DEFAULT_RULES,
 ) -> None:
     """Replace the rows uploaded from ``first`` through ``last`` by a new curation of those days.
 
     The limits are ``yyyy``, ``yyyy-MM`` or ``yyyy-MM-dd``. Only the range is read and written, all
     its days switch at once, and a day that no longer has any rows is emptied.
     """
-    in_range = f"{_compare_day('>=', first)} AND {_compare_day('<=', last)}"
-    table.replace_where(curate(raw, rules, keep=DAY_COLUMNS), in_range)
+    start, end = _date_parts(first), _date_parts(last)
+
+    def is_in_range(day: list[str]) -> bool:
+        return day[: len(start)] >= start and day[: len(end)] <= end
 
+    of_range = raw.where(_on_or_beyond(start, gt) & _on_or_beyond(end, lt))
+    table.replace_partitions(curate(of_range, rules, keep=DAY_COLUMNS), is_in_range)
 
-def _compare_day(operator: str, limit: str) -> str:
-    """A comparison of the day columns with ``limit``, in a form that prunes partitions."""
+
+def _date_parts(limit: str) -> list[str]:
     if not re.fullmatch(r"[0-9]{4}(-[0-9]{2}){0,2}", limit):
         raise ValueError(f"expected yyyy, yyyy-MM or yyyy-MM-dd, not {limit!r}")
-    *leading, (column, value) = zip(DAY_COLUMNS, map(quote_text, limit.split("-")))
-    condition = f"{column} {operator} {value}"
-    for column, value in reversed(leading):
-        condition = f"({column} {operator[0]} {value} OR {column} = {value} AND {condition})"
+    return limit.split("-")
+
+
+def _on_or_beyond(limit: list[str], is_beyond: Callable[[Column, str], Column]) -> Column:
+    """Compare the day columns with ``limit`` one by one, which a scan can use to skip files."""
+    condition = F.lit(True)
+    for name, value in reversed(list(zip(DAY_COLUMNS, limit))):
+        condition = is_beyond(F.col(name), value) | ((F.col(name) == value) & condition)
     return condition

@@ -11,7 +11,7 @@ from shelflake.schemas import DAY_COLUMNS, RAW_FIELDS
 from shelflake.sources import curated_zone
 from shelflake.sources.layout import partitioned_writer
 from shelflake.sources.raw_zone import read_lines
-from shelflake.sources.snapshots import AGE, KeyedTable
+from shelflake.sources.snapshots import KeyedTable, write_number
 
 
 def compact_curated(
@@ -40,8 +40,7 @@ def compact_curated(
 
 def price_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of current prices. Only a strictly later sighting replaces a stored one."""
-    first_stored = -F.col(AGE)
-    precedence = [listings.newest_first("last_seen"), first_stored]
+    precedence = [listings.newest_first("last_seen"), write_number()]
     return KeyedTable(spark, path, ["detail_url"], precedence)
 
 
@@ -67,7 +66,9 @@ def store_daily_sketches(raw: DataFrame, path: str) -> DataFrame:
     return raw.sparkSession.read.schema(daily.schema).parquet(path)
 
 
-def quarantine_rejected(raw: DataFrame, path: str, rules: CurationRules = DEFAULT_RULES) -> DataFrame:
+def quarantine_rejected(
+    raw: DataFrame, path: str, rules: CurationRules = DEFAULT_RULES
+) -> DataFrame:
     """Append the records that curation drops, with their reasons, and return the quarantine."""
     rejected = rejected_rows(raw, rules)
     partitioned_writer(rejected, ["reason"]).parquet(path)

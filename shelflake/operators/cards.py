@@ -126,7 +126,8 @@ def records_per_page(pages: DataFrame, layout: CardLayout = DEFAULT_LAYOUT) -> D
 
 def card_faults(pages: DataFrame, layout: CardLayout = DEFAULT_LAYOUT) -> DataFrame:
     """One row per malformed card and ``fault``. A strict ingest fails the runs of these cards."""
-    return extract_cards(_answered(pages), layout).select(*CARD, F.explode(_faults()).alias("fault"))
+    cards = extract_cards(_answered(pages), layout)
+    return cards.select(*CARD, F.explode(_faults()).alias("fault"))
 
 
 def selector_coverage(

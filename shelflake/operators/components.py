@@ -1,15 +1,21 @@
 """Connected components by repeated contraction of the graph."""
 
+from collections.abc import Iterator, Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.operators.skew import join_summary
 from shelflake.sources.scratch import materialize
 
+# Once no more links than this are left, one task finishes faster than further steps would.
+FEW_LINKS = 100_000
 
-def star_links(rows: DataFrame, keys: list[str], node: str) -> DataFrame:
+
+def star_links(rows: DataFrame, keys: Sequence[str], node: str) -> DataFrame:
     """Links ``a``, ``b`` that connect all values of ``node`` which share ``keys``.
 
     Each is linked to the least one only, so a group of n needs n - 1 links instead of all pairs.
@@ -23,45 +29,71 @@ def star_links(rows: DataFrame, keys: list[str], node: str) -> DataFrame:
     return spokes.where(F.col("a") != F.col("b"))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, few_links: int = FEW_LINKS) -> DataFrame:
     """Each linked ``node`` with the least node of its component as ``root``, and the ``size``.
 
     In each step every node merges into a leader among itself and its neighbours, and the links
     inside a merged group vanish, so the stored graph shrinks geometrically. Chains of any length
-    take a logarithmic number of steps, and no component is ever gathered in one task.
+    take a logarithmic number of steps, and no task ever gathers more than ``few_links`` links.
     """
-    steps = []
+    merges = []
     for step in count():
-        ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-        links = materialize(links.where(F.col("a") != F.col("b")).select(*ends).distinct(), "links")
-        if links.isEmpty():
+        links = materialize(_distinct_links(links), "links")
+        if links.count() <= few_links:
             break
-        leaders = _leaders(links, step)
-        steps.append(leaders)
-        for end, other in (("a", "b"), ("b", "a")):
-            renamed = join_summary(links, leaders.withColumnRenamed("node", end), [end])
-            links = renamed.select(other, F.col("leader").alias(end))
-
-    labels = steps.pop() if steps else links.toDF("node", "leader")
-    for leaders in reversed(steps):
+        merges.append(materialize(_leaders(links, step), "leaders"))
+        links = _contract(links, merges[-1])
+
+    labels = links.coalesce(1).mapInArrow(_label_in_memory, links.schema).toDF("node", "leader")
+    for leaders in reversed(merges):
         merged = join_summary(leaders, labels.toDF("leader", "final"), ["leader"], "left")
         labels = merged.select("node", F.coalesce("final", "leader").alias("leader"))
+
     labels = materialize(labels, "components")
     groups = labels.groupBy("leader").agg(F.min("node").alias("root"), F.count("*").alias("size"))
     return join_summary(labels, groups, ["leader"]).drop("leader")
 
 
+def _distinct_links(links: DataFrame) -> DataFrame:
+    proper = links.where(F.col("a") != F.col("b"))
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def _leaders(links: DataFrame, step: int) -> DataFrame:
     """Each node's ``leader``: by name in even steps, and by a fresh random order in odd ones.
 
     Names collapse a star at once but crawl along a sorted chain, which a random order cuts short.
     """
-    both_ways = F.stack(F.lit(2), F.col("a"), F.col("b"), F.col("b"), F.col("a"))
 
-    def ranked(name: str):
+    def ranked(name: str) -> Column:
         luck = F.xxhash64(name, F.lit(step)) if step % 2 else F.lit(0)
         return F.struct(luck.alias("luck"), F.col(name).alias("name"))
 
+    both_ways = F.stack(F.lit(2), F.col("a"), F.col("b"), F.col("b"), F.col("a"))
     best = F.least(F.min(ranked("neighbour")), ranked("node"))
     neighbours = links.select(both_ways.alias("node", "neighbour"))
     return neighbours.groupBy("node").agg(best["name"].alias("leader"))
+
+
+def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The links with both ends replaced by their leaders."""
+    for end, other in (("a", "b"), ("b", "a")):
+        led = links.join(leaders.withColumnRenamed("node", end), end)
+        links = led.select(other, F.col("leader").alias(end))
+    return links
+
+
+def _label_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From links ``a``, ``b``: each node as ``a``, with one node of its component as ``b``."""
+    batches = list(batches)
+    if not batches:
+        return
+    ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
+    nodes, (a, b) = ends.dictionary, np.split(ends.indices.to_numpy(), 2)
+    leader = np.arange(len(nodes))
+    while (leader[a] != leader[b]).any():
+        # Hook each tree to the least one that it touches, then flatten the trees.
+        np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
+        while (leader != leader[leader]).any():
+            leader = leader[leader]
+    yield pa.record_batch({"a": nodes, "b": nodes.take(leader)})

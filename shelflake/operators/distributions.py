@@ -3,13 +3,12 @@
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shelflake.functions import books
 from shelflake.operators.curation import finite_prices
-from shelflake.operators.ranks import mean_rank, percentile, price_counts, price_ladder
-from shelflake.operators.skew import join_summary
+from shelflake.operators.ranks import percentile, price_counts, price_ladder
 from shelflake.sources.scratch import materialize
 
 
@@ -74,68 +73,10 @@ def price_rank_in_shop(raw: DataFrame) -> DataFrame:
     )
     decile = F.expr("cast(1 + 10 * cheaper_rows div shop_rows AS int)").alias("decile")
     own = ["shop_id", "run_id", "detail_url", "scraped_at", "price_gbp"]
-    ranked = finite_prices(raw).join(materialize(places, "places"), ["shop_id", "price_gbp"], "left")
-    return ranked.select(*own, "cheaper_rows", "shop_rows", decile)
-
-
-def price_rating_correlation(raw: DataFrame) -> DataFrame:
-    """Pearson's and Spearman's correlation of rating and price, and the price of one more star.
-
-    One row per shop, and one over all shops with a null ``shop_id``. The moments are taken around
-    the means, which keeps them accurate where raw sums of squares would cancel.
-    """
-    stars = range(1, len(books.RATING_WORDS) + 1)
-    price, rows, size = F.col("price_gbp"), F.col("rows"), F.col("key_rows")
-    scopes = F.array(F.struct("shop_id"), F.struct(F.lit(None).cast("long").alias("shop_id")))
-    rated = finite_prices(raw.where(books.is_rated(F.col("rating"))))
-    by_star = {f"stars_{star}": F.count_if(F.col("rating") == star) for star in stars}
-    counts = (
-        rated.groupBy("shop_id", price)
-        .agg(F.count("*").alias("rows"), *(count.alias(name) for name, count in by_star.items()))
-        .withColumn("scope", F.explode(scopes))
-        .groupBy("scope", price)
-        .agg(*(F.sum(name).alias(name) for name in ["rows", *by_star]))
-    )
-    ladder = price_ladder(counts, "scope")
-    here = dict(zip(stars, map(F.col, by_star)))
-    totals = ladder.groupBy("scope").agg(
-        (F.sum(price * rows) / F.sum(rows)).alias("mean_price"),
-        *(F.sum(count).alias(f"rated_{star}") for star, count in here.items()),
-    )
-
-    overall = {star: F.col(f"rated_{star}") for star in stars}
-    mean_star = sum(star * count for star, count in overall.items()) / size
-    star_offset = {star: star - mean_star for star in stars}
-    rank_offset = {
-        star: sum(overall[lower] for lower in range(1, star)) + (overall[star] - size) / 2
-        for star in stars
-    }
-
-    def moments(x: dict[int, Column], y: Column) -> Column:
-        return F.struct(
-            F.sum(sum(here[star] * x[star] * x[star] for star in stars)).alias("xx"),
-            F.sum(sum(here[star] * x[star] for star in stars) * y).alias("xy"),
-            F.sum(rows * y * y).alias("yy"),
-        )
-
-    sums = join_summary(ladder, totals, ["scope"]).groupBy("scope").agg(
-        F.sum(rows).alias("books"),
-        F.bool_and(F.greatest(*overall.values()) < size).alias("ratings_vary"),
-        (F.count("*") > 1).alias("prices_vary"),
-        moments(star_offset, price - F.col("mean_price")).alias("values"),
-        moments(rank_offset, mean_rank() - (size + 1) / 2).alias("ranks"),
-    )
-
-    def correlation(of: Column) -> Column:
-        is_defined = F.col("ratings_vary") & F.col("prices_vary")
-        return F.when(is_defined, F.try_divide(of["xy"], F.sqrt(of["xx"]) * F.sqrt(of["yy"])))
-
-    return sums.select(
-        "scope.shop_id",
-        "books",
-        correlation(F.col("values")).alias("pearson"),
-        correlation(F.col("ranks")).alias("spearman"),
-        F.when(F.col("ratings_vary"), F.col("values.xy") / F.col("values.xx")).alias("slope_gbp"),
+    return (
+        finite_prices(raw)
+        .join(materialize(places, "places"), ["shop_id", "price_gbp"], "left")
+        .select(*own, "cheaper_rows", "shop_rows", decile)
     )
 
 
@@ -145,29 +86,35 @@ def price_tiers(raw: DataFrame) -> DataFrame:
     The records are read once. Each iteration then sums a table with one row per different price,
     and returns one row per tier.
     """
-    price, log_price, rows = F.col("price_gbp"), F.log("price_gbp"), F.col("rows")
     counts = materialize(price_counts(finite_prices(raw)), "price-counts")
-
-    def summarise(tier: Column) -> DataFrame:
-        return counts.groupBy(tier.alias("tier")).agg(
-            F.sum(rows).alias("books"),
-            (F.sum(log_price * rows) / F.sum(rows)).alias("centre"),
-            F.min(price).alias("min_price_gbp"),
-            F.max(price).alias("max_price_gbp"),
-        )
-
-    tiers = summarise(books.price_category(price))
+    tier = books.price_category(F.col("price_gbp"))
     splits_seen = set()
     while True:
-        found = sorted(tiers.collect(), key=lambda tier: tier.min_price_gbp)
+        tiers = _summarise_tiers(counts, tier)
+        found = sorted(tiers.collect(), key=lambda row: row.min_price_gbp)
         # Tiers are ranges of prices, so their sizes tell exactly which rows they hold.
-        split = tuple((tier.tier, tier.books) for tier in found)
+        split = tuple((row.tier, row.books) for row in found)
         if len(found) < 2 or split in splits_seen:
             break
         splits_seen.add(split)
-        limits = F.lit([(a.centre + b.centre) / 2 for a, b in pairwise(found)])
-        limits_passed = F.size(F.filter(limits, lambda limit: limit < log_price))
-        tiers = summarise(F.get(F.lit([tier.tier for tier in found]), limits_passed))
-    return tiers.select(
-        "tier", "books", F.exp("centre").alias("centre_gbp"), "min_price_gbp", "max_price_gbp"
+        tier = _nearest_tier(found)
+    centre = F.exp("centre").alias("centre_gbp")
+    return tiers.select("tier", "books", centre, "min_price_gbp", "max_price_gbp")
+
+
+def _summarise_tiers(counts: DataFrame, tier: Column) -> DataFrame:
+    return counts.groupBy(tier.alias("tier")).agg(
+        F.sum("rows").alias("books"),
+        (F.sum(F.log("price_gbp") * F.col("rows")) / F.sum("rows")).alias("centre"),
+        F.min("price_gbp").alias("min_price_gbp"),
+        F.max("price_gbp").alias("max_price_gbp"),
     )
+
+
+def _nearest_tier(cheapest_first: Sequence[Row]) -> Column:
+    """The tier whose centre is nearest to a price's logarithm, the cheaper on a tie."""
+    up_to_midpoint = [
+        F.when(F.log("price_gbp") <= (cheaper.centre + dearer.centre) / 2, cheaper.tier)
+        for cheaper, dearer in pairwise(cheapest_first)
+    ]
+    return F.coalesce(*up_to_midpoint, F.lit(cheapest_first[-1].tier))

@@ -14,6 +14,7 @@ from shelflake.operators.reports import with_value_score
 from shelflake.schemas import RAW_FIELDS
 
 STATE = ("title", "price_gbp", "rating", "in_stock")
+_OFFER = ("detail_url", "title", "price_gbp", "rating")
 
 
 def listed(raw: DataFrame) -> DataFrame:
@@ -68,7 +69,8 @@ def current_listings(raw: DataFrame) -> DataFrame:
 
 def current_prices(raw: DataFrame) -> DataFrame:
     """Each listing's latest ``price_gbp`` and the time it was ``last_seen``."""
-    return sightings(raw).groupBy("detail_url").agg(latest_price(), F.max("seen_at").alias("last_seen"))
+    last_seen = F.max("seen_at").alias("last_seen")
+    return sightings(raw).groupBy("detail_url").agg(latest_price(), last_seen)
 
 
 def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -89,10 +91,11 @@ def dedupe_records(raw: DataFrame) -> DataFrame:
     Records that name no listing cannot be told apart, so they all stay.
     """
     values = ["page", "price_raw", "title", "rating", "availability", "scraped_at"]
+    earliest = F.min(F.struct(*nulls_last("seen_at", *values)))
     merged = (
         derive_once(listed(raw), seen_at=times.parse_instant(F.col("scraped_at")))
         .groupBy("run_id", "detail_url")
-        .agg(F.min(F.struct(*nulls_last("seen_at", *values))).alias("kept"), F.count("*").alias("copies"))
+        .agg(earliest.alias("kept"), F.count("*").alias("copies"))
         .withColumns({name: F.col("kept")[name] for name in values})
     )
     unnamed = raw.where(~books.names_listing(F.col("detail_url"))).withColumn("copies", F.lit(1))
@@ -109,7 +112,7 @@ def best_value_per_shop(raw: DataFrame, k: int = 15) -> DataFrame:
     """Each shop's ``k`` offers with the most stars per pound."""
     scored = with_value_score(offers(raw).where(F.col("rating").isNotNull()))
     best = top_k_per_group(scored, ["shop_id"], [F.desc("value_score"), F.asc("detail_url")], k)
-    return best.select("shop_id", "place", "detail_url", "title", "price_gbp", "rating", "value_score")
+    return best.select("shop_id", "place", *_OFFER, "value_score")
 
 
 def price_rating_frontier(raw: DataFrame) -> DataFrame:
@@ -119,6 +122,7 @@ def price_rating_frontier(raw: DataFrame) -> DataFrame:
     That leaves at most five points per shop to look up, and no offer is compared with another.
     """
     point = ["shop_id", "rating", "price_gbp"]
+    # The join adds this filter to one side. With it on both, they share one scan and shuffle.
     rated = offers(raw.where(F.col("shop_id").isNotNull())).where(books.is_rated(F.col("rating")))
     better = Window.partitionBy("shop_id").orderBy(F.desc("rating"))
     to_undercut = F.min("price_gbp").over(better.rowsBetween(Window.unboundedPreceding, -1))
@@ -129,4 +133,4 @@ def price_rating_frontier(raw: DataFrame) -> DataFrame:
         .where("unbeaten")
     )
     unbeaten = rated.join(frontier, point, "left_semi")
-    return unbeaten.select("shop_id", "detail_url", "title", "price_gbp", "rating")
+    return unbeaten.select("shop_id", *_OFFER)

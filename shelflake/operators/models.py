@@ -4,6 +4,7 @@ Each model keeps about a fifth of its rows out of training, marked ``held_out``,
 is also its own evaluation.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from math import log
 
@@ -14,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions import books, prices
-from shelflake.functions.text import title_key
 from shelflake.operators.curation import with_price
 from shelflake.operators.listings import timed
 from shelflake.operators.ranks import percentile, price_counts, price_ladder
@@ -22,47 +22,12 @@ from shelflake.operators.skew import join_summary
 from shelflake.sources.scratch import materialize
 
 # The commonest terms get a weight each. So few let least squares be solved in a single pass.
-VOCABULARY_SIZE = 512
+COMMON_TERMS = 512
 
 STOCKOUT_CUTOFF = datetime(2025, 1, 12, tzinfo=UTC)
 
-
-def _held_out(name: str) -> Column:
-    """A split that depends on nothing but the row's own name, and so is the same on every run."""
-    return (F.length(name) % 5 == 0).alias("held_out")
-
-
-def _words(title: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(title), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
-
-
-def _estimate(examples: DataFrame, default: float) -> DataFrame:
-    """Add an ``estimate`` of ``label`` to rows with ``title``, ``terms`` and ``held_out``.
-
-    A ridge regression on the terms is corrected by the title's mean residual, shrunk towards zero.
-    Both are learnt from labelled rows that are not held out; without any, ``default`` is used.
-    """
-    examples = materialize(examples, "examples")
-    is_training = ~F.col("held_out") & F.col("label").isNotNull()
-    training = examples.where(is_training)
-    rows, least, most = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
-    if least == most:
-        return examples.withColumn("estimate", F.lit(default if least is None else least))
-
-    terms = training.select(F.explode("terms").alias("term")).groupBy("term").count()
-    commonest = terms.orderBy(F.desc("count"), "term").limit(VOCABULARY_SIZE).collect()
-    vocabulary = [row.term for row in commonest] or [""]
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-    regression = LinearRegression(solver="normal", regParam=1 / rows, standardization=False)
-    scored = regression.fit(encoder.transform(training)).transform(encoder.transform(examples))
-
-    scored = scored.drop("terms", "features").withColumn("title_key", title_key(F.col("title")))
-    correction = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + 1)
-    corrections = scored.where(is_training).groupBy("title_key").agg(correction.alias("correction"))
-    estimate = F.col("prediction") + F.zeroifnull("correction")
-    return join_summary(scored, corrections, ["title_key"], "left").withColumn(
-        "estimate", F.least(F.greatest(estimate, F.lit(least)), F.lit(most))
-    )
+# A mean residual is shrunk as if this many further examples had had none.
+_PRIOR_EXAMPLES = 0.25
 
 
 def price_model(raw: DataFrame) -> DataFrame:
@@ -70,81 +35,128 @@ def price_model(raw: DataFrame) -> DataFrame:
     offer, price = ("shop_id", "title"), F.col("price_gbp")
     named = with_price(raw.where(books.names_book(F.col("title"))))
     priced = named.withColumn("price_gbp", F.when(prices.is_finite(price), price))
-    shop_term = F.concat(F.lit("shop "), "shop_id")
     examples = (
         price_ladder(price_counts(priced, *offer), *offer)
         .groupBy(*offer)
         .agg(percentile(price, 50).alias("actual_price"))
-        .select(
-            "*",
-            _held_out("title"),
-            F.log("actual_price").alias("label"),
-            F.array_append(_words(F.col("title")), shop_term).alias("terms"),
-        )
+        .withColumns({"held_out": _is_held_out("title"), "label": F.log("actual_price")})
     )
-    return _estimate(examples, default=log(books.BUDGET_UNDER)).select(
+    shop_term = F.concat(F.lit("shop "), "shop_id")
+    return _estimate(examples, [shop_term], default=log(books.BUDGET_UNDER)).select(
         *offer, "held_out", "actual_price", F.exp("estimate").alias("predicted_price")
     )
 
 
 def rating_imputation(raw: DataFrame) -> DataFrame:
-    """Per title: its mean ``known_rating``, if it has one, and the rating that its words suggest."""
+    """Per title: its mean ``known_rating``, if any, and the rating that its words suggest."""
     rating = F.col("rating")
     examples = (
         raw.where(books.names_book(F.col("title")))
         .groupBy("title")
-        .agg(F.avg(F.when(books.is_rated(rating), rating)).alias("label"))
-        .select("*", _held_out("title"), _words(F.col("title")).alias("terms"))
+        .agg(F.avg(F.when(books.is_rated(rating), rating)).alias("known_rating"))
+        .withColumns({"held_out": _is_held_out("title"), "label": F.col("known_rating")})
     )
-    return _estimate(examples, default=float(books.MEDIUM_FROM)).select(
-        "title",
-        "held_out",
-        F.col("label").alias("known_rating"),
-        F.col("estimate").alias("predicted_rating"),
+    return _estimate(examples, [], default=float(books.MEDIUM_FROM)).select(
+        "title", "held_out", "known_rating", F.col("estimate").alias("predicted_rating")
     )
 
 
-def stockout_prediction(raw: DataFrame, cutoff: datetime = STOCKOUT_CUTOFF, days: int = 14) -> DataFrame:
+def stockout_prediction(
+    raw: DataFrame, cutoff: datetime = STOCKOUT_CUTOFF, days: int = 14
+) -> DataFrame:
     """The ``probability`` that a listing is seen out of stock in the ``days`` from ``cutoff``.
 
     A logistic regression on the listing's stock record before the cutoff, for listings that were
     seen both before and after it. ``went_out`` is what really happened.
     """
     seen_at, horizon = F.col("seen_at"), timedelta(days=days)
-    is_out = (~books.in_stock(F.col("availability"))).cast("int")
-    is_past = seen_at < cutoff
-    is_recent = is_past & (seen_at >= cutoff - horizon)
-    last_out, last_seen = (F.max(F.when(rows, seen_at)) for rows in (is_past & (is_out == 1), is_past))
+    is_out, is_past = ~books.in_stock(F.col("availability")), seen_at < cutoff
+    last_seen = F.max(F.when(is_past, seen_at))
+    last_seen_out = F.max(F.when(is_past & is_out, seen_at))
     features = {
-        "share_out": F.avg(F.when(is_past, is_out)),
-        "ever_out": F.max(F.when(is_past, is_out)),
-        "out_when_last_seen": last_out.eqNullSafe(last_seen).cast("int"),
+        "share_out": F.avg(F.when(is_past, is_out.cast("int"))),
+        "ever_out": last_seen_out.isNotNull(),
+        "out_when_last_seen": last_seen_out.eqNullSafe(last_seen),
         "log_sightings": F.log1p(F.count_if(is_past)),
-        "log_recent_sightings": F.log1p(F.count_if(is_recent)),
+        "log_recent_sightings": F.log1p(F.count_if(is_past & (seen_at >= cutoff - horizon))),
     }
     examples = materialize(
         timed(raw)
         .where(seen_at < cutoff + horizon)
         .groupBy("detail_url")
-        .agg(F.max(F.when(~is_past, is_out)).alias("label"), *(f.alias(n) for n, f in features.items()))
-        .dropna(subset=["label", "share_out"])
-        .select("*", _held_out("detail_url")),
+        .agg(
+            F.bool_or(F.when(~is_past, is_out)).alias("went_out"),
+            *(feature.cast("double").alias(name) for name, feature in features.items()),
+        )
+        .dropna(subset=["went_out", "share_out"])
+        .withColumn("held_out", _is_held_out("detail_url")),
         "examples",
     )
     training = examples.where(~F.col("held_out"))
-    rows, went_out = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if 0 < went_out < rows:
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
-        model = LogisticRegression(regParam=1 / rows, tol=1e-4).fit(vectors)
-        # Scored as a column expression: the model object holds on to the session, which cannot
-        # always be sent to executors.
-        terms = [F.col(name) * weight for name, weight in zip(features, model.coefficients.toArray().tolist())]
-        probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
-    else:
-        probability = F.lit((went_out + 1) / (rows + 2))
-    return examples.select(
-        "detail_url",
-        "held_out",
-        (F.col("label") == 1).alias("went_out"),
-        probability.alias("probability"),
-    )
+    probability = _fit_probability(training, F.col("went_out"), list(features))
+    return examples.select("detail_url", "held_out", "went_out", probability.alias("probability"))
+
+
+def _is_held_out(name: str) -> Column:
+    """A split that depends on nothing but the row's own name, and so is the same on every run."""
+    return F.length(name) % 5 == 0
+
+
+def _is_training() -> Column:
+    return ~F.col("held_out") & F.col("label").isNotNull()
+
+
+def _estimate(examples: DataFrame, other_terms: Sequence[Column], default: float) -> DataFrame:
+    """Add an ``estimate`` of ``label`` from the words of the ``title`` and ``other_terms``.
+
+    Common terms, such as genres and shops, enter a ridge regression. A title's remaining words tend
+    to name the book itself, so the mean residual of titles with the same rare words corrects the
+    result. Only labelled rows that are not held out teach either; without any, ``default`` is used.
+    """
+    words = F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    examples = materialize(examples.withColumn("words", F.array_distinct(words)), "examples")
+    labels = examples.where(_is_training())
+    rows, least, most = labels.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    if least == most:
+        return examples.withColumn("estimate", F.lit(default if least is None else least))
+
+    examples = examples.withColumn("terms", F.concat("words", F.array(*other_terms)))
+    common = _common_terms(examples.where(_is_training()))
+    rare_words = F.sort_array(F.filter("words", lambda word: ~word.isin(common)))
+    scored = _regress(examples, common, penalty=1 / rows).withColumn("book", F.xxhash64(rare_words))
+
+    residual = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + _PRIOR_EXAMPLES)
+    residuals = scored.where(_is_training()).groupBy("book").agg(residual.alias("residual"))
+    estimate = F.col("prediction") + F.zeroifnull("residual")
+    within_labels = F.least(F.greatest(estimate, F.lit(least)), F.lit(most))
+    return join_summary(scored, residuals, ["book"], "left").withColumn("estimate", within_labels)
+
+
+def _common_terms(training: DataFrame) -> list[str]:
+    counts = training.select(F.explode("terms").alias("term")).groupBy("term").count()
+    commonest = counts.orderBy(F.desc("count"), "term").take(COMMON_TERMS)
+    # The encoder refuses an empty vocabulary.
+    return [row.term for row in commonest] or [""]
+
+
+def _regress(examples: DataFrame, vocabulary: list[str], penalty: float) -> DataFrame:
+    """Add the ``prediction`` of a ridge regression on the ``terms`` that are in the vocabulary."""
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
+    encoded = encoder.transform(examples)
+    regression = LinearRegression(solver="normal", regParam=penalty, standardization=False)
+    return regression.fit(encoded.where(_is_training())).transform(encoded)
+
+
+def _fit_probability(training: DataFrame, outcome: Column, features: list[str]) -> Column:
+    """The probability of ``outcome`` as an expression of ``features``, by logistic regression."""
+    rows, positives = training.agg(F.count("*"), F.count_if(outcome)).first()
+    if positives in (0, rows):
+        return F.lit((positives + 1) / (rows + 2))
+
+    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(training)
+    labelled = vectors.withColumn("label", outcome.cast("double"))
+    model = LogisticRegression(regParam=1 / rows, tol=1e-4).fit(labelled)
+    # Only the weights are used, because the model object drags its session along to the executors.
+    weights = dict(zip(features, model.coefficients.toArray().tolist()))
+    log_odds = model.intercept + sum(F.col(name) * weight for name, weight in weights.items())
+    return 1 / (1 + F.exp(-log_odds))

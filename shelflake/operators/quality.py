@@ -80,6 +80,7 @@ def availability_breakdown(raw: DataFrame) -> DataFrame:
     Texts are counted as they are first, so each is normalised once instead of once per record.
     """
     availability, rows = F.col("availability"), F.col("count")
+    # The join adds this filter to one side. With it on both, they share one scan and shuffle.
     texts = raw.where(F.col("shop_id").isNotNull()).groupBy("shop_id", availability).count()
     wordings = texts.groupBy("shop_id", text.wording(availability).alias("wording")).agg(
         F.sum(rows).alias("records"),

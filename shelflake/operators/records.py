@@ -13,7 +13,7 @@ RAW_TYPES = {field.name: field.dataType.simpleString() for field in RAW_RECORD}
 
 
 def split_lines(files: DataFrame, *keep: str | Column) -> DataFrame:
-    """One row per ``line`` of each ``body``, with its ``line_no`` from 1 and the ``keep`` columns."""
+    """Each ``line`` of each ``body``, with its ``line_no`` from 1 and the ``keep`` columns."""
     lines = F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), "\n")
     numbered = files.select(*keep, F.posexplode(lines).alias("line_no", "line"))
     return numbered.withColumn("line_no", F.col("line_no") + 1)
@@ -55,24 +55,29 @@ def map_lines(lines: DataFrame, mappings: Sequence[FieldMapping] = BOOK_MAPPINGS
 
 
 def line_faults(lines: DataFrame) -> DataFrame:
-    """The lines that break the raw schema, each with its first ``fault`` and the ``field`` at fault."""
+    """The lines that break the raw schema, each with its first ``fault`` and that ``field``."""
     others = [name for name in lines.columns if name != "line"]
-    values = {name: F.col(f"_record.f{position}") for position, name in enumerate(RAW_FIELDS)}
+    # As a variant, an absent key is null and JSON null is not.
+    as_found = dict.fromkeys(RAW_FIELDS, "variant")
+    values = dict(zip(RAW_FIELDS, map(F.expr, json_lines.record_fields("_record", as_found))))
+    first_fault = F.coalesce(
+        _finding(F.col("_record").isNull(), "not_an_object", None),
+        *(_finding(value.isNull(), "missing_key", key) for key, value in values.items()),
+        *(_finding(~_fits(value, key), "wrong_type", key) for key, value in values.items()),
+    )
+    return _with_record(lines, as_found).select(*others, F.inline(first_fault), "line")
 
-    def fits(name: str) -> Column:
-        value = values[name]
-        if RAW_TYPES[name] == "string":
-            return F.schema_of_variant(value).isin("STRING", "VOID")
-        is_small = F.try_variant_get(value, "$", RAW_TYPES[name]).isNotNull()
-        return F.is_variant_null(value) | ((F.schema_of_variant(value) == "BIGINT") & is_small)
 
-    def finding(fault: str, field: str | None) -> Column:
-        return F.array(F.struct(F.lit(fault).alias("fault"), F.lit(field).cast("string").alias("field")))
+def _fits(value: Column, key: str) -> Column:
+    """Whether a variant is JSON null or has the type that the raw schema gives to ``key``."""
+    kind = F.schema_of_variant(value)
+    if RAW_TYPES[key] == "string":
+        return kind.isin("STRING", "VOID")
+    is_in_range = F.try_variant_get(value, "$", RAW_TYPES[key]).isNotNull()
+    return F.is_variant_null(value) | ((kind == "BIGINT") & is_in_range)
 
-    first_fault = F.coalesce(
-        F.when(F.col("_record").isNull(), finding("not_an_object", None)),
-        *(F.when(values[name].isNull(), finding("missing_key", name)) for name in RAW_FIELDS),
-        *(F.when(~fits(name), finding("wrong_type", name)) for name in RAW_FIELDS),
-    )
-    checked = _with_record(lines, dict.fromkeys(RAW_FIELDS, "variant"))
-    return checked.select(*others, F.inline(first_fault), "line")
+
+def _finding(applies: Column, fault: str, field: str | None) -> Column:
+    """One row to explode if the fault applies, else null, which explodes to none."""
+    row = F.struct(F.lit(fault).alias("fault"), F.lit(field).cast("string").alias("field"))
+    return F.when(applies, F.array(row))

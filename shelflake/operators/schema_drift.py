@@ -40,24 +40,29 @@ def _kind(variant_type: Column) -> Column:
     )
 
 
+def _last_entries(record: Column) -> Column:
+    """The entries of a map, of which JSON lets several have one key; then only the last counts."""
+    keys, entries = F.map_keys(record), F.map_entries(record)
+
+    def is_last(entry: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
+
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
+
+
 def key_counts(lines: DataFrame, *by: str) -> DataFrame:
     """Per group of ``by``, ``column_name`` and ``kind`` of value: how many ``values`` there are.
 
     ``records`` counts each record under its first key only, so its sum is the number of records.
-    A record without keys has a null ``column_name``. Of a repeated key the last value counts.
+    A record without keys has a null ``column_name``.
     """
-    record = F.col("record")
-    keys, entries = F.map_keys(record), F.map_entries(record)
-    last_of_each = F.filter(
-        entries, lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"])
-    )
-    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-    members = F.posexplode_outer(F.when(has_repeats, last_of_each).otherwise(entries))
+    record = F.explode(F.expr(parsed_line("line", "map<string,variant>")))
     variant_type = F.substring_index(F.schema_of_variant("entry.value"), "<", 1)
     return (
-        lines.select(*by, F.explode(F.expr(parsed_line("line", "map<string,variant>"))).alias("record"))
-        .where(record.isNotNull())
-        .select(*by, members.alias("index", "entry"))
+        lines.select(*by, record.alias("record"))
+        .where(F.col("record").isNotNull())
+        .select(*by, F.posexplode_outer(_last_entries(F.col("record"))).alias("index", "entry"))
         .groupBy(*by, F.col("entry.key").alias("column_name"), variant_type.alias("variant_type"))
         .agg(F.count("*").alias("values"), F.count_if(F.zeroifnull("index") == 0).alias("records"))
         .select(*by, "column_name", _kind(F.col("variant_type")).alias("kind"), "values", "records")

@@ -3,6 +3,11 @@
 A plain window sorts all rows of a key in one task. A sliced :class:`Ordering` cuts each key into
 stretches, such as minutes, and runs the window within each stretch. An extra row at either end of
 a stretch stands in for everything beyond it, so the answer is exactly that of the plain window.
+
+For example, this adds each sighting's previous price and the number of sightings before it::
+
+    timeline = Ordering(keys=("detail_url",), order=("seen_at",), stretch=minute_of_seen_at)
+    timeline.annotate(rows, previous_price=previous(price), earlier=total_before(F.lit(1)))
 """
 
 from collections.abc import Callable, Mapping
@@ -132,20 +137,8 @@ class Ordering:
     def annotate(self, rows: DataFrame, **looks: Look) -> DataFrame:
         """Add one column per look."""
         valued = rows.withColumns({name: look.value for name, look in looks.items()})
-        if self.stretch is None:
-            return self._scan(valued, looks)
-
-        stretches, place = (*self.keys, _STRETCH), F.struct(*self.order)
-        valued = materialize(valued.withColumn(_STRETCH, self.stretch), "stretches")
-        summaries = valued.groupBy(*stretches).agg(
-            *(look.summary(F.col(name), place).alias(name) for name, look in looks.items())
-        )
-        beyond = Ordering(self.keys, (_STRETCH,))._scan(summaries, looks)
-        padded = valued.withColumn(_SIDE, F.lit(0)).unionByName(
-            beyond.withColumn(_SIDE, F.explode(F.lit([-1, 1]))), allowMissingColumns=True
-        )
-        scanned = Ordering(stretches, (_SIDE, *self.order))._scan(padded, looks)
-        return scanned.where(F.col(_SIDE) == 0).drop(_STRETCH, _SIDE)
+        scan = self._scan if self.stretch is None else self._scan_by_stretch
+        return scan(valued, looks)
 
     def window(self, backwards: bool = False) -> WindowSpec:
         """The plain window over each key's rows."""
@@ -155,3 +148,19 @@ class Ordering:
     def _scan(self, valued: DataFrame, looks: Mapping[str, Look]) -> DataFrame:
         scans = {name: look.scan(F.col(name), self) for name, look in looks.items()}
         return valued.withColumns(scans)
+
+    def _scan_by_stretch(self, valued: DataFrame, looks: Mapping[str, Look]) -> DataFrame:
+        stretches, place = (*self.keys, _STRETCH), F.struct(*self.order)
+        valued = materialize(valued.withColumn(_STRETCH, self.stretch), "stretches")
+
+        # With one summary row per stretch, the plain window tells what lies beyond each stretch.
+        summaries = valued.groupBy(*stretches).agg(
+            *(look.summary(F.col(name), place).alias(name) for name, look in looks.items())
+        )
+        beyond = Ordering(self.keys, (_STRETCH,))._scan(summaries, looks)
+
+        # That answer is put before and after the stretch's own rows, where their looks find it.
+        padding = beyond.withColumn(_SIDE, F.explode(F.lit([-1, 1])))
+        padded = valued.withColumn(_SIDE, F.lit(0)).unionByName(padding, allowMissingColumns=True)
+        scanned = Ordering(stretches, (_SIDE, *self.order))._scan(padded, looks)
+        return scanned.where(F.col(_SIDE) == 0).drop(_STRETCH, _SIDE)

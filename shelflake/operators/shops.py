@@ -5,6 +5,7 @@ does not grow with the crawls, bounds every group here.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +18,11 @@ from shelflake.operators.listings import latest_price, sightings
 from shelflake.operators.relational import derive_once, top_k_per_group
 from shelflake.sources.scratch import materialize
 
-# Up to this many pairs of shops, some 30 MB, their equations are solved in memory.
+# Up to this many pairs of shops, some 30 MB, one task solves their equations in memory.
 MAX_LOCAL_PAIRS = 1_000_000
 
 _TITLES_PER_PRODUCT = 1024
+_EFFECTS = "shop_id long, titles long, effect double"
 
 
 def by_title_key(rows: DataFrame) -> DataFrame:
@@ -52,6 +54,7 @@ def cross_shop_prices(raw: DataFrame, shops: DataFrame) -> DataFrame:
 
 
 def _sum_outer_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch: ``sells.T @ sells`` for its titles-by-shops matrix, each title weighted."""
     for batch in batches:
         shops = np.unique(batch["shops"].flatten().to_numpy())
         shared = np.zeros((len(shops), len(shops)))
@@ -110,46 +113,56 @@ def shop_price_levels(
     means and ``mixing`` depends only on who sells what. So one pass over the data serves all
     sweeps, which run on a table of shops by shops.
     """
-    log_price = F.sum("log_total") / F.sum("rows")
-    titles = materialize(
-        by_title_key(
-            finite_prices(raw)
-            .groupBy("shop_id", "title")
-            .agg(F.sum(F.log("price_gbp")).alias("log_total"), F.count("*").alias("rows"))
-        )
+    equations = materialize(_shop_equations(_shared_titles(raw)), "shop-equations")
+    if equations.count() <= max_local_pairs:
+        effects = equations.coalesce(1).mapInArrow(partial(_sweep_in_memory, sweeps), _EFFECTS)
+    else:
+        effects = _sweep_by_joins(equations, sweeps)
+    return effects.select("shop_id", "titles", F.exp("effect").alias("price_level"))
+
+
+def _shared_titles(raw: DataFrame) -> DataFrame:
+    """Per title in several shops: each one's mean log price ``y`` in ``sold``, and their mean."""
+    spellings = (
+        finite_prices(raw)
+        .groupBy("shop_id", "title")
+        .agg(F.sum(F.log("price_gbp")).alias("log_total"), F.count("*").alias("rows"))
+    )
+    titles = (
+        by_title_key(spellings)
         .groupBy("title_key", "shop_id")
-        .agg(log_price.alias("y"))
+        .agg((F.sum("log_total") / F.sum("rows")).alias("y"))
         .groupBy("title_key")
         .agg(F.collect_list(F.struct("shop_id", "y")).alias("sold"), F.avg("y").alias("mean"))
         .where(F.size("sold") >= 2)
-        .drop("title_key"),
-        "shared-titles",
     )
+    return materialize(titles.drop("title_key"), "shared-titles")
+
+
+def _shop_equations(titles: DataFrame) -> DataFrame:
+    """The ``mixing`` of every two shops that share a title, with the first one's ``gap``."""
     gaps = (
         titles.select(F.inline("sold"), "mean")
         .groupBy("shop_id")
         .agg(F.count("*").alias("titles"), F.avg(F.col("y") - F.col("mean")).alias("gap"))
     )
-    weights = titles.select(F.col("sold.shop_id").alias("shops"), (1 / F.size("sold")).alias("weight"))
-    equations = shared_weight(weights).join(gaps, "shop_id")
-    equations = equations.withColumn("mixing", F.col("weight") / F.col("titles")).drop("weight")
-
-    local = equations.limit(max_local_pairs + 1).toArrow()
-    if len(local) <= max_local_pairs:
-        effects = raw.sparkSession.createDataFrame(_sweep_in_memory(local, sweeps))
-    else:
-        effects = _sweep_by_joins(materialize(equations, "shop-equations"), sweeps)
-    return effects.select("shop_id", "titles", F.exp("effect").alias("price_level"))
+    weighted = titles.withColumns({"shops": F.col("sold.shop_id"), "weight": 1 / F.size("sold")})
+    pairs = shared_weight(weighted).join(gaps, "shop_id")
+    return pairs.withColumn("mixing", F.col("weight") / F.col("titles")).drop("weight")
 
 
-def _sweep_in_memory(equations: pa.Table, sweeps: int) -> pa.Table:
+def _sweep_in_memory(sweeps: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    batches = list(batches)
+    if not batches:
+        return
+    equations = pa.Table.from_batches(batches)
     column = {name: equations[name].to_numpy() for name in equations.column_names}
     shops, first, own = np.unique(column["shop_id"], return_index=True, return_inverse=True)
     other = np.searchsorted(shops, column["other_shop_id"])
     effects = np.zeros(len(shops))
     for _ in range(sweeps):
         effects = column["gap"][first] + np.bincount(own, column["mixing"] * effects[other])
-    return pa.table({"shop_id": shops, "titles": column["titles"][first], "effect": effects})
+    yield pa.record_batch({"shop_id": shops, "titles": column["titles"][first], "effect": effects})
 
 
 def _sweep_by_joins(equations: DataFrame, sweeps: int) -> DataFrame:

@@ -29,14 +29,16 @@ def minhash_buckets(hashes: Column, bands: int, band_rows: int) -> Column:
 
     Sets of Jaccard similarity s share a bucket with probability ``1 - (1 - s**band_rows)**bands``.
     """
+    # Multiplying by an odd number shuffles the 64-bit values, so each gives a hash function.
+    scramblers = np.random.default_rng(0).integers(2**64, size=(bands, band_rows), dtype=np.uint64)
+    scramblers |= np.uint64(1)
 
     @F.arrow_udf("array<long>")
     def buckets_of(sets: pa.Array) -> pa.Array:
         members = sets.flatten().to_numpy().view(np.uint64)
         starts = sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
-        scramblers = np.random.default_rng(0).integers(2**64, size=(bands, band_rows), dtype=np.uint64)
         buckets = np.zeros((bands, len(sets)), np.uint64)
-        for bucket, band in zip(buckets, scramblers | np.uint64(1)):
+        for bucket, band in zip(buckets, scramblers):
             for scrambler in band:
                 bucket += np.minimum.reduceat(members * scrambler, starts)
                 bucket *= scrambler
@@ -53,39 +55,39 @@ def similar_titles(
     band_rows: int = 8,
     crowded_above: int = CROWDED_ABOVE,
 ) -> DataFrame:
-    """Pairs of title keys whose trigram sets have a Jaccard ``similarity`` of ``threshold`` or more.
+    """Pairs of title keys whose trigram sets have a Jaccard ``similarity`` from ``threshold`` up.
 
     The default bands find 99.7 percent of the pairs at 0.8, and more of those above it.
     """
-    keys = by_title_key(raw.select("title").distinct()).select("title_key").distinct()
-    titles = materialize(
-        keys.where(F.length("title_key") >= 3)
-        .withColumn("hashes", F.transform(trigrams(F.col("title_key")), lambda gram: F.xxhash64(gram)))
-        .select(
-            F.monotonically_increasing_id().alias("id"),
-            "title_key",
-            F.size("hashes").alias("grams"),
-            minhash_buckets(F.col("hashes"), bands, band_rows).alias("buckets"),
-        ),
-        "titles",
-    )
+    titles = _numbered_titles(raw, bands, band_rows)
     members = _shared_buckets(titles.select("id", "grams", F.explode("buckets").alias("bucket")))
     is_crowded = F.col("members") > crowded_above
     if not members.where(is_crowded).isEmpty():
         split = _split_by_rare_trigrams(members.where(is_crowded), titles, threshold)
         members = members.where(~is_crowded).unionByName(_shared_buckets(split))
+    pairs = _with_similarity(_candidates(members, threshold, crowded_above), titles)
+    return pairs.where(F.col("similarity") >= threshold)
 
-    pairs = _candidates(members, threshold, crowded_above)
-    for end in ("a", "b"):
-        named = titles.select(F.col("id").alias(end), F.col("title_key").alias(f"key_{end}"))
-        pairs = pairs.join(named, end).withColumn(f"set_{end}", trigrams(F.col(f"key_{end}")))
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    scored = derive_once(pairs, similarity=common / (F.size("set_a") + F.size("set_b") - common))
-    return scored.where(F.col("similarity") >= threshold).select(
-        F.least("key_a", "key_b").alias("title_a"),
-        F.greatest("key_a", "key_b").alias("title_b"),
-        "similarity",
+
+def _numbered_titles(raw: DataFrame, bands: int, band_rows: int) -> DataFrame:
+    """Each ``title_key`` with an ``id``, its number of ``grams`` and its ``buckets``.
+
+    The table is stored, so the ids stay the same even if a task is run again.
+    """
+    key = F.col("title_key")
+    hashes = F.transform(trigrams(key), lambda gram: F.xxhash64(gram))
+    keys = by_title_key(raw.select("title").distinct()).select(key).distinct()
+    titles = (
+        keys.where(F.length(key) >= 3)
+        .withColumn("hashes", hashes)
+        .select(
+            F.monotonically_increasing_id().alias("id"),
+            key,
+            F.size("hashes").alias("grams"),
+            minhash_buckets(F.col("hashes"), bands, band_rows).alias("buckets"),
+        )
     )
+    return materialize(titles, "titles")
 
 
 def _shared_buckets(entries: DataFrame) -> DataFrame:
@@ -110,7 +112,8 @@ def _split_by_rare_trigrams(entries: DataFrame, titles: DataFrame, threshold: fl
         .where((F.col("grams") - F.col("rarer")) / F.col("grams") >= threshold)
         .select("id", "gram")
     )
-    return entries.join(rarest, "id").select("id", "grams", F.xxhash64("bucket", "gram").alias("bucket"))
+    finer_bucket = F.xxhash64("bucket", "gram").alias("bucket")
+    return entries.join(rarest, "id").select("id", "grams", finer_bucket)
 
 
 def _candidates(members: DataFrame, threshold: float, tile_width: int) -> DataFrame:
@@ -120,13 +123,28 @@ def _candidates(members: DataFrame, threshold: float, tile_width: int) -> DataFr
     different tasks compare with the bucket's members.
     """
     tiles = F.ceil(F.col("members") / tile_width)
-    in_own_tile = members.withColumn("tile", F.pmod(F.xxhash64("id"), tiles)).alias("one")
-    in_every_tile = members.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1))).alias("other")
+    in_own_tile = members.withColumn("tile", F.pmod(F.xxhash64("id"), tiles))
+    in_every_tile = members.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     lengths = (F.col("one.grams"), F.col("other.grams"))
     return (
-        in_own_tile.join(in_every_tile, ["bucket", "tile"])
+        in_own_tile.alias("one")
+        .join(in_every_tile.alias("other"), ["bucket", "tile"])
         .where(F.col("one.id") < F.col("other.id"))
         .where(F.least(*lengths) / F.greatest(*lengths) >= threshold)
         .select(F.col("one.id").alias("a"), F.col("other.id").alias("b"))
         .distinct()
     )
+
+
+def _with_similarity(pairs: DataFrame, titles: DataFrame) -> DataFrame:
+    """The titles of each pair of ids, in order, and their exact ``similarity``."""
+    for end in ("a", "b"):
+        named = titles.select(F.col("id").alias(end), F.col("title_key").alias(f"key_{end}"))
+        pairs = pairs.join(named, end).withColumn(f"set_{end}", trigrams(F.col(f"key_{end}")))
+    common = F.size(F.array_intersect("set_a", "set_b"))
+    in_either = F.size("set_a") + F.size("set_b") - common
+    return derive_once(pairs, similarity=common / in_either).select(
+        F.least("key_a", "key_b").alias("title_a"),
+        F.greatest("key_a", "key_b").alias("title_b"),
+        "similarity",
+    )

@@ -81,7 +81,7 @@ def frequent_titles(raw: DataFrame, one_in: int = 1000) -> DataFrame:
     titled = raw.where(F.col("title").isNotNull())
     full_slots = slot_sizes(titled, ["title"]).where(F.col("size") * one_in >= F.col("total"))
     return (
-        titled.select("title", hash_slot(["title"]))
+        titled.select("title", hash_slot(["title"]).alias("slot"))
         .join(F.broadcast(full_slots), "slot")
         .groupBy("title")
         .agg(F.count("*").alias("records"), F.max("total").alias("total_records"))

@@ -17,8 +17,8 @@ _TIMES_THE_AVERAGE = 4
 
 
 def hash_slot(keys: Sequence[str]) -> Column:
-    """The ``slot``, one of 65,536, that a row's ``keys`` hash to."""
-    return F.xxhash64(*keys).bitwiseAND(_SLOTS - 1).alias("slot")
+    """The slot, one of 65,536, that a row's ``keys`` hash to."""
+    return F.xxhash64(*keys).bitwiseAND(_SLOTS - 1)
 
 
 def slot_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,7 +27,7 @@ def slot_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     No key has more rows than its slot. Counting slots instead of keys therefore finds every large
     key, while each task shuffles at most 65,536 numbers however many keys there are.
     """
-    sizes = rows.groupBy(hash_slot(keys)).agg(F.count("*").alias("size"))
+    sizes = rows.groupBy(hash_slot(keys).alias("slot")).agg(F.count("*").alias("size"))
     return sizes.withColumn("total", sizes.agg(F.sum("size")).scalar())
 
 

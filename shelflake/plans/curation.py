@@ -41,11 +41,12 @@ CLEANING_AUDIT_SQL = f"SELECT {AUDIT_COUNTS} FROM {PRICED}"
 
 
 def resume_from_bookmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curate the files that no attempt has committed, advance the bookmark, and list those files."""
+    """Curate the files that no attempt has committed, advance the bookmark, and list them."""
     lake = scratch_folder(spark, "lake")
     bookmark = Bookmark(spark, f"{lake}/bookmark", "file_id")
     bookmark.adopt(read_table(spark, data_dir, "job_bookmarks"))
-    return jobs.curate_pending(read_table(spark, data_dir, "raw_files"), bookmark, f"{lake}/curated")
+    files = read_table(spark, data_dir, "raw_files")
+    return jobs.curate_pending(files, bookmark, f"{lake}/curated")
 
 
 RESUME_FROM_BOOKMARK_SQL = f"""
@@ -60,7 +61,7 @@ WHERE committed IS NULL"""
 
 
 def discover_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the high band and then the others, discovering after each, and describe the partitions."""
+    """Load the high band, then the others, discover after each, and describe the partitions."""
     database, zone = scratch_database(spark), scratch_folder(spark, "curated")
     curated, is_high = curated_books(spark, data_dir), F.col("rating_band") == "high"
     for load in (curated.where(is_high), curated.where(~is_high)):

@@ -39,7 +39,7 @@ QUALIFY row_number() OVER (listing ORDER BY {LATEST_FIRST}) = 1"""
 
 
 def upsert_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the raw table's current prices, merge the newly landed files in, and return the table."""
+    """Store the raw table's current prices, merge the new files in, and return the result."""
     table = price_table(spark, scratch_folder(spark, "prices"))
     upsert_prices(table, raw_books(spark, data_dir))
     return upsert_prices(table, file_records(read_table(spark, data_dir, "raw_files")))

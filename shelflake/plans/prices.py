@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflake.operators import distributions, shops
+from shelflake.operators import correlation, distributions, shops
 from shelflake.plans.shared_sql import FINITE, LATEST_FIRST, SIGHTINGS, TITLE_KEY
 from shelflake.plans.workspace import raw_books
 from shelflake.sources.tables import read_table
@@ -61,7 +61,7 @@ FROM {FINITE}"""
 
 def price_rating_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How price moves with rating, in each shop and overall."""
-    return distributions.price_rating_correlation(raw_books(spark, data_dir))
+    return correlation.price_rating_correlation(raw_books(spark, data_dir))
 
 
 PRICE_RATING_CORRELATION_SQL = f"""

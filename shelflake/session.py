@@ -5,34 +5,58 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # HTML and JSON compress some twentyfold, so a few stored kilobytes are already worth a task.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Recording the Python call site of every expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. The master and the cluster's size come from ``spark-submit``."""
-    settings = {**SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    """Start or reuse a session. What ``spark-submit`` or ``overrides`` set beats the defaults."""
+    settings = {**_STARTUP_SETTINGS, **(overrides or {})}
+    spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    for key, value in unless_chosen(spark, {**_DEFAULTS, **local_partitions(spark)}).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def local_partitions(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core for a local session, and no setting for a cluster."""
+    cores = spark.sparkContext.defaultParallelism
+    return {SHUFFLE_PARTITIONS: str(cores)} if is_local(spark) else {}
+
+
+def unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``settings`` for which the user has not chosen a value."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the user has not chosen."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of the block."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -7,6 +7,7 @@ before that file exists leaves nothing visible. They assume one writer per folde
 import json
 from bisect import bisect_left
 from collections.abc import Callable
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -14,14 +15,21 @@ from pyspark.sql import SparkSession
 from shelflake.sources.storage import Folder
 
 
+class Entry(NamedTuple):
+    """A note of a journal and its number, from 1."""
+
+    number: int
+    note: dict | None
+
+
 class Journal:
     """Numbered JSON notes in a folder, of which the last is the current state."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
 
-    def latest(self) -> tuple[int, dict | None]:
-        """The last note and its number, or ``(0, None)``.
+    def latest(self) -> Entry:
+        """The last entry. An empty journal gives number 0 and no note.
 
         Numbers have no gaps, so a binary search finds the end without listing the folder.
         """
@@ -29,7 +37,7 @@ class Journal:
         while self._has(bound):
             bound *= 2
         last = bisect_left(range(1, bound), True, key=lambda number: not self._has(number))
-        return last, json.loads(self._folder.read_text(self._name(last))) if last else None
+        return Entry(last, json.loads(self._folder.read_text(self._name(last))) if last else None)
 
     def write(self, number: int, note: dict) -> None:
         """Add the note that follows ``number - 1``. Fails if another writer already did."""

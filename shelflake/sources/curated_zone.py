@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from shelflake.functions.books import BANDS
 from shelflake.schemas import CURATED
-from shelflake.session import default_settings
+from shelflake.session import temporary_settings
 from shelflake.sources.commits import Journal, append_once
 from shelflake.sources.layout import partitioned_writer
 from shelflake.sources.storage import Folder, Usage
@@ -90,7 +90,7 @@ def compact(spark: SparkSession, zone: str, target_file_bytes: int = TARGET_FILE
     table = read_curated(spark, zone, stored_schema(spark, zone))
     bands = [table.where(F.col(BAND_COLUMN) == band).coalesce(n) for band, n in wanted.items()]
     copy = f"_compacted/{uuid4().hex}"
-    with default_settings(spark, _KEEP_UNION_TASKS_APART):
+    with temporary_settings(spark, _KEEP_UNION_TASKS_APART):
         writer = reduce(DataFrame.union, bands).write.partitionBy(BAND_COLUMN)
         writer.parquet(f"{zone}/{copy}", compression="snappy")
     if band_usage(spark, zone) != usage:

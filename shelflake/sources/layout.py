@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 _MEGABYTE = 1024 * 1024
 
 # The input that a task needs to fill a few files by itself, and the most that it is given.
-_MIN_TASK_BYTES = 32 * _MEGABYTE
+_MIN_TASK_BYTES = 16 * _MEGABYTE
 _MAX_TASK_BYTES = 512 * _MEGABYTE
 
 # What Spark reports for a source whose size it does not know.

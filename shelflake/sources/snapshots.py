@@ -1,10 +1,10 @@
 """Parquet tables that change in one step, so that readers never see half of an update.
 
-Every write goes to a new folder, and a journal note lists the folders that make up the table.
+Every write goes to a new folder, and a journal note then lists the folders that make up the table.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,75 +13,80 @@ from pyspark.sql.types import StructType
 
 from shelflake.sources.commits import Journal
 from shelflake.sources.layout import partitioned_writer
+from shelflake.sources.storage import Folder
 
-# In a precedence: how many writes ago a row was stored, from 0 for the newest.
-AGE = "_age"
+_VERSION = "snapshot_version"
+
+# The folder name that Spark gives to a null or empty partition value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def write_number() -> Column:
+    """For the precedence of a :class:`KeyedTable`: which write, from 1, stored a row."""
+    return F.substring_index(_VERSION, "_", 1).cast("long")
 
 
 class SnapshotTable:
-    """A table that is replaced as a whole, or in the part that a condition describes."""
+    """A table that is replaced as a whole, or partition by partition."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self._spark = spark
-        self._path = path
+        self._home = Folder(spark, path)
         self._partition_by = partition_by
         self._journal = Journal(spark, f"{path}/_snapshots")
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
-        return self._journal.latest()[1] is not None
+        return self._journal.latest().note is not None
 
     def read(self) -> DataFrame:
         """The table as of now. Later writes do not affect the returned rows."""
-        return self._rows(self._current()).drop(AGE)
+        return self._rows_of(self._current()).drop(_VERSION)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(self._journal.latest()[0], [], rows)
+        self._commit(rows, keeps=lambda folder: False)
 
-    def replace_where(self, rows: DataFrame, condition: str) -> None:
-        """Replace the rows that meet a SQL ``condition`` by those of ``rows`` that do.
+    def replace_partitions(self, rows: DataFrame, is_replaced: Callable[[list[str]], bool]) -> None:
+        """Add ``rows``, and drop the partitions whose values, as text, meet ``is_replaced``.
 
-        Other rows' files are neither read nor rewritten. If the condition is on partition columns,
-        later reads skip the replaced files.
+        The other partitions are neither read nor rewritten.
         """
-        number, note = self._journal.latest()
-        earlier = [
-            {**part, "replaced": sorted({*part["replaced"], condition})}
-            for part in (note["parts"] if note else [])
-            if part["covers"] != condition
-        ]
-        self._commit(number, earlier, rows.where(condition), covers=condition)
+        self._commit(rows, keeps=lambda folder: not is_replaced(_partition_values(folder)))
+
+    def _folders(self) -> list[str]:
+        note = self._journal.latest().note
+        return note["folders"] if note else []
 
     def _current(self) -> dict:
-        _, note = self._journal.latest()
+        note = self._journal.latest().note
         if note is None:
-            raise FileNotFoundError(f"no table has been written to {self._path}")
+            raise FileNotFoundError(f"no table has been written to {self._home.path}")
         return note
 
-    def _rows(self, note: dict) -> DataFrame:
-        schema = StructType.fromJson(note["schema"])
-        parts = []
-        for age, part in enumerate(reversed(note["parts"])):
-            rows = self._spark.read.schema(schema).parquet(f"{self._path}/{part['folder']}")
-            for condition in part["replaced"]:
-                rows = rows.where(f"({condition}) IS NOT TRUE")
-            parts.append(rows.select(*schema.names, F.lit(age).alias(AGE)))
-        return reduce(DataFrame.union, parts)
-
-    def _commit(self, after: int, earlier: list, rows: DataFrame, covers: str | None = None) -> None:
-        part = {"folder": f"part-{uuid4().hex}", "covers": covers, "replaced": []}
+    def _rows_of(self, note: dict) -> DataFrame:
+        schema = StructType.fromJson(note["schema"]).add(_VERSION, "string")
+        paths = [f"{self._home.path}/{folder}" for folder in note["folders"]]
+        reader = self._spark.read.schema(schema).option("basePath", self._home.path)
+        return reader.parquet(*paths).select(schema.names)
+
+    def _commit(self, rows: DataFrame, keeps: Callable[[str], bool]) -> None:
+        number = self._journal.latest().number + 1
+        version = f"{_VERSION}={number}_{uuid4().hex}"
         writer = partitioned_writer(rows, self._partition_by) if self._partition_by else rows.write
-        writer.parquet(f"{self._path}/{part['folder']}", compression="snappy")
-        self._journal.write(after + 1, {"schema": rows.schema.jsonValue(), "parts": [*earlier, part]})
+        writer.parquet(f"{self._home.path}/{version}", compression="snappy")
+
+        kept = list(filter(keeps, self._folders()))
+        added = self._home.subfolders(version, depth=len(self._partition_by))
+        self._journal.write(number, {"schema": rows.schema.jsonValue(), "folders": kept + added})
 
 
 class KeyedTable(SnapshotTable):
     """A table with one row per key, whose upserts cost the size of the batch, not of the table.
 
     An upsert only stores its own rows. Reading picks, per key, the row that sorts first by
-    ``precedence``, by default the newest. Once ``max_parts`` writes have piled up, the next upsert
-    folds them into one.
+    ``precedence``, by default the one written last. Once ``max_parts`` writes have piled up, they
+    are folded into one.
     """
 
     def __init__(
@@ -89,32 +94,32 @@ class KeyedTable(SnapshotTable):
         spark: SparkSession,
         path: str,
         keys: Sequence[str],
-        precedence: Sequence[Column | str] = (AGE,),
+        precedence: Sequence[Column] = (),
         max_parts: int = 16,
     ):
         super().__init__(spark, path)
         self._keys = keys
-        self._precedence = precedence
+        self._precedence = precedence or [-write_number()]
         self._max_parts = max_parts
 
     def read(self) -> DataFrame:
         """The winning row of each key, as of now."""
         note = self._current()
-        rows = self._rows(note)
-        return rows.drop(AGE) if len(note["parts"]) == 1 else self._winners(rows)
+        rows = self._rows_of(note)
+        columns = [name for name in rows.columns if name != _VERSION]
+        if len(note["folders"]) > 1:
+            values = F.struct(*(name for name in columns if name not in self._keys))
+            winner = F.min_by(values, F.struct(*self._precedence)).alias("winner")
+            rows = rows.groupBy(*self._keys).agg(winner).select(*self._keys, "winner.*")
+        return rows.select(columns)
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge in ``rows``, which hold each key at most once."""
-        number, note = self._journal.latest()
-        parts = note["parts"] if note else []
-        if len(parts) < self._max_parts:
-            self._commit(number, parts, rows)
-        else:
-            together = rows.withColumn(AGE, F.lit(-1)).unionByName(self._rows(note))
-            self._commit(number, [], self._winners(together))
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        columns = [name for name in rows.columns if name != AGE]
-        values = F.struct(*(name for name in columns if name not in self._keys))
-        winner = F.min_by(values, F.struct(*self._precedence)).alias("winner")
-        return rows.groupBy(*self._keys).agg(winner).select(*self._keys, "winner.*").select(columns)
+        self._commit(rows, keeps=lambda folder: True)
+        if len(self._folders()) > self._max_parts:
+            self.overwrite(self.read())
+
+
+def _partition_values(folder: str) -> list[str]:
+    values = [unquote(name.partition("=")[2]) for name in folder.split("/")[1:]]
+    return ["" if value == _NO_VALUE else value for value in values]

@@ -55,6 +55,18 @@ class Folder:
             else:
                 yield below + name
 
+    def subfolders(self, name: str, depth: int) -> list[str]:
+        """The names of the folders that lie exactly ``depth`` levels below an entry."""
+        names = [name]
+        for _ in range(depth):
+            names = [
+                f"{parent}/{status.getPath().getName()}"
+                for parent in names
+                for status in self._files.listStatus(self._at(parent))
+                if status.isDirectory()
+            ]
+        return names
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._at(name))

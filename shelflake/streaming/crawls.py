@@ -14,7 +14,7 @@ from shelflake.operators.crawls import REQUEST, completed_runs, is_failure, requ
 from shelflake.sources.commits import append_once
 from shelflake.sources.snapshots import SnapshotTable
 from shelflake.sources.storage import Folder
-from shelflake.streaming.runner import STATE_ON_DISK, Progress, StreamingJob, first_arrivals
+from shelflake.streaming.runner import Progress, StreamingJob, first_arrivals, large_state
 
 _ANNOUNCEMENTS = "run_id bigint, outcome string, last_page int, finished_at timestamp"
 
@@ -74,7 +74,7 @@ class CrawlSessions(StreamingJob):
                 F.count_if(is_failure(F.col("status"))).alias("failures"),
             )
         )
-        return progress.each_batch(slots, self._publish, "complete", STATE_ON_DISK)
+        return progress.each_batch(slots, self._publish, "complete", large_state(self.spark))
 
     def read(self) -> DataFrame:
         return SnapshotTable(self.spark, self.path).read()

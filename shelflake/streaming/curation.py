@@ -14,7 +14,7 @@ from shelflake.operators.curation import DEFAULT_RULES, CurationRules, curate
 from shelflake.operators.records import parse_records
 from shelflake.schemas import CURATED, RAW_FIELDS, RAW_RECORD
 from shelflake.sources.curated_zone import append_curated, read_curated
-from shelflake.streaming.runner import STATE_ON_DISK, Progress, StreamingJob, first_arrivals
+from shelflake.streaming.runner import Progress, StreamingJob, first_arrivals, large_state
 
 CURATED_CARDS = StructType(
     [StructField("run_id", LongType()), StructField("position", IntegerType()), *CURATED]
@@ -59,7 +59,7 @@ class PageCuration(StreamingJob):
         found = cards.extract_cards(first_arrivals(pages, REQUEST), self.layout)
         raw = cards.with_book_fields(found.join(real_runs, "run_id"))
         curated = curate(raw, self.rules, keep=["run_id", "position"])
-        return progress.each_batch(curated, self._append, settings=STATE_ON_DISK)
+        return progress.each_batch(curated, self._append, settings=large_state(self.spark))
 
     def read(self) -> DataFrame:
         return read_curated(self.spark, self.path, CURATED_CARDS)
@@ -80,7 +80,7 @@ class RecordDeduplication(StreamingJob):
         digest = F.unhex(F.sha2(cards.record_json(), 256))
         records = parse_records(stream.select("line")).withColumn("digest", digest)
         unseen = first_arrivals(records, ["digest"]).select(*RAW_FIELDS)
-        return progress.append_to(unseen, self.path, STATE_ON_DISK)
+        return progress.append_to(unseen, self.path, large_state(self.spark))
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(RAW_RECORD).parquet(self.path)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelflake.operators import history, listings
+from shelflake.operators.skew import hash_slot
 from shelflake.sources.commits import append_once
-from shelflake.sources.scratch import materialize, scratch_scope
+from shelflake.sources.scratch import scratch_scope
 from shelflake.sources.snapshots import KeyedTable, SnapshotTable
 from shelflake.streaming.runner import Progress, StreamingJob
 
@@ -40,7 +41,8 @@ class PriceAlerts(StreamingJob):
     """Keeps the alerts for prices that fell by ``min_percent`` or more.
 
     A late sighting can raise, alter or withdraw an alert, so each batch judges the listings in it
-    anew, from a stored history of their prices. The alerts of all other listings stand.
+    anew, from a stored history of their prices. Those listings are looked up by hash slot. There
+    are at most 65,536 slots, so they can be broadcast, and no join gathers a heavy listing.
     """
 
     min_percent: int = 20
@@ -53,13 +55,15 @@ class PriceAlerts(StreamingJob):
 
     def _absorb(self, raw: DataFrame, load_id: str) -> None:
         known, alerts = self._add_to_history(raw, load_id), self._alerts()
-        arrived = known.where(F.col("load_id") == load_id).select("detail_url").distinct()
+        slot = hash_slot(["detail_url"])
+        arrived = known.where(F.col("load_id") == load_id).select(slot.alias("touched")).distinct()
+        is_touched = slot == F.col("touched")
         with scratch_scope(self.spark):
-            touched = materialize(arrived, "touched")
-            affected = known.join(touched, "detail_url", "left_semi")
+            touched = F.broadcast(arrived)
+            affected = known.join(touched, is_touched, "left_semi")
             standing = history.price_drops(affected, self.min_percent, weigh=known)
             if alerts.exists():
-                untouched = alerts.read().join(touched, "detail_url", "left_anti")
+                untouched = alerts.read().join(touched, is_touched, "left_anti")
                 standing = standing.unionByName(untouched)
             alerts.overwrite(standing)
 

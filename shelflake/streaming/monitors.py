@@ -12,22 +12,21 @@ from shelflake.operators.curation import cleaning_audit, curate
 from shelflake.operators.relational import derive_once
 from shelflake.operators.reports import best_band_first, stock_stats
 from shelflake.sources.snapshots import KeyedTable, SnapshotTable
-from shelflake.streaming.runner import Progress, StreamingJob
+from shelflake.streaming.runner import Progress, StreamingJob, small_state
 
 
 class BandSummary(StreamingJob):
     """Publishes the size, mean price and stock of each rating band after every batch."""
 
     def watch(self, stream: DataFrame, progress: Progress) -> StreamingQuery:
-        report = self._table()
         summary = stock_stats(curate(stream), "rating_band")
-        return progress.each_batch(summary, lambda bands, _: report.overwrite(bands), "complete")
+        return progress.each_batch(summary, self._publish, "complete", small_state(partitions=1))
 
     def read(self) -> DataFrame:
-        return best_band_first(self._table().read())
+        return best_band_first(SnapshotTable(self.spark, self.path).read())
 
-    def _table(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, self.path)
+    def _publish(self, bands: DataFrame, _: str) -> None:
+        SnapshotTable(self.spark, self.path).overwrite(bands)
 
 
 class HourlyAudit(StreamingJob):
@@ -37,14 +36,16 @@ class HourlyAudit(StreamingJob):
     """
 
     def watch(self, stream: DataFrame, progress: Progress) -> StreamingQuery:
-        audit = self._table()
         hour = F.timestamp_seconds(time_slot(parse_instant(F.col("scraped_at")), HOUR) * HOUR)
         timed = derive_once(stream, window_start=hour).where(F.col("window_start").isNotNull())
         counts = cleaning_audit(timed, "shop_id", "window_start")
-        return progress.each_batch(counts, lambda hours, _: audit.upsert(hours), "update")
+        return progress.each_batch(counts, self._upsert, "update", small_state(partitions=4))
 
     def read(self) -> DataFrame:
         return self._table().read()
 
+    def _upsert(self, hours: DataFrame, _: str) -> None:
+        self._table().upsert(hours)
+
     def _table(self) -> KeyedTable:
         return KeyedTable(self.spark, self.path, ["shop_id", "window_start"])

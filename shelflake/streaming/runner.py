@@ -12,15 +12,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from shelflake.functions.quoting import quote_name
-from shelflake.session import default_settings
+from shelflake.session import (
+    SHUFFLE_PARTITIONS,
+    local_partitions,
+    temporary_settings,
+    unless_chosen,
+)
 from shelflake.sources import raw_zone
 from shelflake.sources.storage import Folder
 
 # By default Spark silently skips a file that is a week older than the newest one it has seen.
 _ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
-# State that grows with the data belongs on the executors' disks, not in their heaps.
-STATE_ON_DISK = {
+_ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -28,6 +32,16 @@ STATE_ON_DISK = {
 }
 
 
+def large_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for state that grows with the data, and so belongs on disk instead of the heap."""
+    return unless_chosen(spark, {**_ROCKSDB, **local_partitions(spark)})
+
+
+def small_state(partitions: int) -> dict[str, str]:
+    """Settings for state that does not. Every partition costs a checkpoint file in every batch."""
+    return {SHUFFLE_PARTITIONS: str(partitions)}
+
+
 def stream_lines(spark: SparkSession, zone: str) -> DataFrame:
     """The raw zone's lines as a stream, each file once, however old it is."""
     options = {**_ANY_FILE_AGE, **raw_zone.LINE_OPTIONS}
@@ -88,7 +102,7 @@ class Progress:
         self, spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str] | None
     ) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with default_settings(spark, settings or {}):
+        with temporary_settings(spark, settings or {}):
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
 

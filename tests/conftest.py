@@ -7,7 +7,7 @@ from uuid import uuid4
 import pytest
 
 from shelflake.operators.skew import HEAVY_ROWS_SETTING
-from shelflake.session import build_session, default_settings
+from shelflake.session import build_session, temporary_settings
 from tests.odd_rows import odd_tables
 from tests.rows import read_rows, write_tables
 
@@ -62,5 +62,5 @@ def database() -> str:
 @pytest.fixture
 def few_rows_are_heavy(spark):
     """Treat keys of a dozen rows as heavy, so that both ways of ordering are at work."""
-    with default_settings(spark, {HEAVY_ROWS_SETTING: "12"}):
+    with temporary_settings(spark, {HEAVY_ROWS_SETTING: "12"}):
         yield

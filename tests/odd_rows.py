@@ -26,7 +26,7 @@ AVAILABILITIES = [
     *["  In stock ", "\nIn stock", "in stock", "In\xa0stock", "In stock (12 available)"],
     *["Out of stock", "Sold out", "Unknown", "", None],
 ]
-URLS = [*(f"https://odd.example/{name}" for name in "aaaabbcdeA📖￮"), "https://odd.example/", "", None]
+URLS = [*(f"https://odd.example/{name}" for name in [*"aaaabbcdeA📖￮", ""]), "", None]
 TIMES = [
     *(iso(at(days=days)) for days in (-31, -30, -8, -7, -1, 0, 0, 1, 9, 29, 30, 31, 61, 62)),
     *(iso(at(microseconds=micros)) for micros in (-1, 1, 500_000, 59_999_999, 60_000_000)),
@@ -135,15 +135,16 @@ def odd_tables() -> dict[str, list[dict]]:
     files += [upload(FIRST_ID + 10, "only noise", uploaded_at=at(days=3))]
     files += [upload(FIRST_ID + 11, "{}", uploaded_at=at(days=4))]
 
+    attempts = [(0, 1, None), (0, 2, None), (1, 1, None), (1, 3, at()), (77, 1, at())]
     bookmarks = [
         {"file_id": FIRST_ID + file, "attempt_id": attempt, "read_at": at(), "committed_at": done}
-        for file, attempt, done in [(0, 1, None), (0, 2, None), (1, 1, None), (1, 3, at()), (77, 1, at())]
+        for file, attempt, done in attempts
     ]
 
     article = (
         "<body><li><b><a href=deep></a></b><a href=' /x '>1</a><div class='Ad'>no</div><div class="
-        "'big ad'>\xa0Buy <i>now<script>x = '</div>'</script></div></span><article><h1></h1><footer>"
-        "&copy; us\n two"
+        "'big ad'>\xa0Buy <i>now<script>x = '</div>'</script></div></span><article><h1></h1>"
+        "<footer>&copy; us\n two"
     )
     sites = [None, "<h1>no body</h1>", article, "<BODY></BODY><body><footer>2</footer></body>"]
     return {

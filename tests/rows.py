@@ -48,7 +48,8 @@ def line(**values) -> str:
 
 
 def upload(file_id: int, *lines: str, **values) -> dict:
-    return {"file_id": file_id, "run_id": 1, "uploaded_at": START, "body": "\n".join(lines)} | values
+    usual = {"run_id": 1, "uploaded_at": START, "body": "\n".join(lines)}
+    return {"file_id": file_id, **usual} | values
 
 
 def run(run_id: int, **values) -> dict:

@@ -100,7 +100,8 @@ def test_price_tiers(spark, mixed_dir, priced):
     while tiers != earlier:
         members = {t: [p for p, tier in zip(pounds, tiers) if tier == t] for t in set(tiers)}
         centres = sorted((fmean(map(log, held)), tier) for tier, held in members.items())
-        earlier, tiers = tiers, [min((abs(c - log(p)), c, t) for c, t in centres)[2] for p in pounds]
+        earlier = tiers
+        tiers = [min((abs(c - log(p)), c, tier) for c, tier in centres)[2] for p in pounds]
     expected = [(t, len(members[t]), exp(c), min(members[t]), max(members[t])) for c, t in centres]
     assert_same_rows(prices.price_tiers(spark, mixed_dir), expected)
 
@@ -108,7 +109,8 @@ def test_price_tiers(spark, mixed_dir, priced):
 def price_levels(priced: list[dict], sweeps: int) -> list[tuple]:
     offers = grouped(priced, lambda row: (brute_force.title_key(row["title"]), row["shop_id"]))
     cells = [(*key, fmean(log(row["price_gbp"]) for row in rows)) for key, rows in offers.items()]
-    by_title = {t: sold for t, sold in grouped(cells, lambda c: c[0]).items() if t and len(sold) > 1}
+    by_title = grouped(cells, lambda cell: cell[0])
+    by_title = {title: sold for title, sold in by_title.items() if title and len(sold) > 1}
     by_shop = grouped((cell for sold in by_title.values() for cell in sold), lambda cell: cell[1])
     of_shop = dict.fromkeys(by_shop, 0.0)
     for _ in range(sweeps):

@@ -15,8 +15,8 @@ FIELDS = [
 ]
 FRAGMENTS = [
     *["<article class=card>", "<ARTICLE CLASS='x card'>", '<article class="cards">', "</article>"],
-    *["<h3>", "</H3>", "<a>", '<a title="a &amp; b">', "<a title='>' href=x/>", "<a title>", "</a>"],
-    *["<p class=price>", '<p class=" big\nprice">', "<p class=price />", "<p>", "</p>"],
+    *["<h3>", "</H3>", "<a>", '<a title="a &amp; b">', "<a title='>' href=x/>", "<a title>"],
+    *["</a>", "<p class=price>", '<p class=" big\nprice">', "<p class=price />", "<p>", "</p>"],
     *["<div>", "</div>", "<br>", "</br>", "<img src=x />", "</span>"],
     *["text", " ", "1 < 2", "&pound;5", "&#x41;", "&amp;lt;"],
     *["<!-- <article class=card> -->", "<script>'</p><h3>'</script>", "<!DOCTYPE html>"],

@@ -43,11 +43,12 @@ def test_splitting_buckets_that_boilerplate_has_crowded_loses_no_pair(spark):
     assert_same_rows(split, similar_titles(raw, crowded_above=1000))
 
 
-def test_long_chains_and_large_stars_each_become_one_component(spark):
+@pytest.mark.parametrize("few_links", [0, 100, 1000])
+def test_long_chains_and_large_stars_each_become_one_component(spark, few_links):
     ordered, shuffled, star = ([f"{name}{n:03}" for n in range(200)] for name in "abc")
     Random(5).shuffle(shuffled)
     links = [*pairwise(ordered), *pairwise(shuffled), *((star[-1], node) for node in star)]
-    components = connected_components(spark.createDataFrame(links * 2, ["a", "b"]))
+    components = connected_components(spark.createDataFrame(links * 2, ["a", "b"]), few_links)
     expected = [(node, f"{node[0]}000", 200) for node in ordered + shuffled + star]
     assert_same_rows(components.select("node", "root", "size"), expected)
 

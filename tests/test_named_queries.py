@@ -7,6 +7,7 @@ from tests.compare import assert_matches_sql, assert_same_rows, connect
 
 QUERIES = named_queries()
 STATEMENTS = stated_in_sql()
+WHOLE_QUERIES = [name for name, query in QUERIES.items() if not query.__module__.endswith("steps")]
 
 ORDERED = [
     "curated_preview",
@@ -44,7 +45,7 @@ def test_slicing_heavy_keys_changes_no_result(spark, mixed_dir, name):
     assert_matches_sql(QUERIES[name](spark, mixed_dir), STATEMENTS[name], mixed_dir)
 
 
-@pytest.mark.parametrize("name", [n for n, query in QUERIES.items() if "steps" not in query.__module__])
+@pytest.mark.parametrize("name", WHOLE_QUERIES)
 def test_empty_tables_are_no_error(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)
     if name in STATEMENTS:

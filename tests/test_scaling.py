@@ -13,7 +13,7 @@ from shelflake.operators import reports, sequences
 from shelflake.operators.skew import heavy_keys, join_summary
 from shelflake.plans import listings
 from shelflake.plans.workspace import curated_books, filled_curated_zone
-from shelflake.session import default_settings
+from shelflake.session import temporary_settings
 from shelflake.sources import layout
 from shelflake.sources.curated_zone import append_curated, read_curated
 from tests.compare import assert_same_rows, values_of
@@ -71,7 +71,7 @@ def test_a_large_scan_is_written_without_a_shuffle(spark, tmp_path, monkeypatch)
 
 
 def test_a_key_with_a_third_of_the_rows_is_heavy_and_even_keys_are_not(spark):
-    rows = spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id % 500) AS hot", "id % 500 AS even")
+    rows = spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id % 50) AS hot", "id % 50 AS even")
     assert values_of(rows.where(heavy_keys(rows, ["hot"])).select("hot").distinct(), "hot") == [-1]
     assert heavy_keys(rows, ["even"]) is None
 
@@ -101,7 +101,7 @@ def test_a_join_to_a_summary_splits_a_hot_key(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     rows = spark.range(0, 50_000, 1, 8).selectExpr("if(id % 50 = 0, id, -1) AS key", "xxhash64(id)")
-    with default_settings(spark, at_this_size):
+    with temporary_settings(spark, at_this_size):
         joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 50_000
         assert "skew=true" in plan_of(joined)
