@@ -15,6 +15,7 @@ from typing import NamedTuple
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE
+# What follows a tag's name. A ">" inside a quoted value does not end the tag.
 _BODY = r"""(?:[^>=/]++|/(?!>)|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+))*+"""
 _MARKUP = re.compile(
     rf"""<(?:
@@ -30,8 +31,6 @@ _TAG = re.compile(rf"(/?)([^\s/>]++)({_BODY})(/?)>", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
 _STEP = re.compile(r"([a-z][\w-]*)((?:\.[\w-]+)*)", re.IGNORECASE)
 
-_Step = tuple[str, frozenset[str]]
-
 
 class Field(NamedTuple):
     """A value of a record: an attribute of the first match of ``selector``, or else its text."""
@@ -41,6 +40,24 @@ class Field(NamedTuple):
     attribute: str | None = None
 
 
+class _Step(NamedTuple):
+    """One ``tag.class`` of a selector."""
+
+    name: str
+    classes: frozenset[str]
+
+
+class _Tag(NamedTuple):
+    """A tag, with the selector ``steps`` that it fits and the selectors that it ``could_match``."""
+
+    name: str = ""
+    opens: bool = False
+    closes: bool = False
+    attributes: dict[str, str] | None = None
+    steps: Sequence[_Step] = ()
+    could_match: Sequence[str | None] = ()
+
+
 class RecordScanner:
     """Reads the fields of every element that matches ``record_selector``.
 
@@ -49,88 +66,89 @@ class RecordScanner:
 
     def __init__(self, record_selector: str, fields: Sequence[Field]):
         self._fields = [(field.selector, (field.attribute or "").lower()) for field in fields]
-        self._steps = {field.selector: _steps(field.selector) for field in fields}
+        self._paths = {field.selector: _parse_selector(field.selector) for field in fields}
         # The record's own selector goes last: an element is no field of the record that it opens.
-        self._steps[None] = _steps(record_selector)
-        self._names = {name for steps in self._steps.values() for name, _ in steps}
+        self._paths[None] = _parse_selector(record_selector)
+        self._steps = {step for path in self._paths.values() for step in path}
 
     def scan(self, pages: Iterable[str | None]) -> Iterator[list[tuple]]:
         """Each page's records in document order, with ``None`` for whatever is absent."""
-        read_tag = lru_cache(maxsize=1024)(self._read_tag)
+        # A site repeats most of its tags letter for letter, so each is taken apart only once.
+        read_tag = lru_cache(maxsize=4096)(self._read_tag)
         for html in pages:
             parts = _MARKUP.split(html or "")
-            records, closed_at = _locate(map(read_tag, parts[2::3]))
-            texts = parts[3::3]
-            yield [tuple(self._values(record, texts, closed_at)) for record in records]
+            tags, text_after = parts[2::3], parts[3::3]
+            records, closed_at = self._locate(map(read_tag, tags))
+            yield [tuple(self._values(record, text_after, closed_at)) for record in records]
 
-    def _read_tag(self, text: str | None) -> tuple:
-        """A tag's name, whether it opens and closes, its attributes and the selectors it ends."""
+    def _read_tag(self, text: str | None) -> _Tag:
         if text is None:
-            return "", False, False, None, ()
-        end, name, body, slash = _TAG.match(text).groups()
+            return _Tag()
+        is_end, name, body, self_closing = _TAG.match(text).groups()
         name = name.lower()
-        closes = bool(end or slash or name in _VOID)
-        if end or name not in self._names:
-            return name, not end, closes, None, ()
+        if is_end:
+            return _Tag(name, closes=True)
         attributes = {
             key.lower(): unescape(double_quoted or single_quoted or bare)
             for key, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(body)
         }
-        ends = [
-            (selector, steps[:-1])
-            for selector, steps in self._steps.items()
-            if _fits(steps[-1], name, attributes)
-        ]
-        return name, True, closes, attributes, ends
-
-    def _values(self, record: dict, texts: list[str], closed_at: dict) -> Iterator[str | None]:
+        classes = set(attributes.get("class", "").split())
+        steps = [step for step in self._steps if step.name == name and step.classes <= classes]
+        could_match = [selector for selector, path in self._paths.items() if path[-1] in steps]
+        return _Tag(name, True, bool(self_closing) or name in _VOID, attributes, steps, could_match)
+
+    def _locate(self, tags: Iterable[_Tag]) -> tuple[list[dict], dict[int, int]]:
+        """Each record's first match per selector, and the index at which each element ends."""
+        records, open_records, closed_at = [], [], {}
+        open_tags, opened_at = [], []
+        for index, tag in enumerate(tags):
+            for selector in tag.could_match:
+                if not _has_parents(self._paths[selector], open_tags):
+                    continue
+                while open_records and open_records[-1][0] in closed_at:
+                    open_records.pop()
+                if selector is None:
+                    records.append({})
+                    open_records.append((index, records[-1]))
+                else:
+                    for _, record in open_records:
+                        record.setdefault(selector, (index, tag))
+            if tag.opens:
+                open_tags.append(tag)
+                opened_at.append(index)
+            if tag.closes and _is_open(tag.name, open_tags):
+                closed_at[opened_at.pop()] = index
+                while open_tags.pop().name != tag.name:
+                    closed_at[opened_at.pop()] = index
+        return records, closed_at
+
+    def _values(self, record: dict, text_after: list[str], closed_at: dict) -> Iterator[str | None]:
         for selector, attribute in self._fields:
-            index, attributes = record.get(selector, (None, {}))
-            if attribute or index is None:
-                yield attributes.get(attribute)
-            else:
-                yield "".join(map(unescape, texts[index : closed_at.get(index)]))
-
-
-def _locate(tags: Iterable[tuple]) -> tuple[list[dict], dict[int, int]]:
-    """Each record's first match per selector, and the tag at which each element ends."""
-    records, open_records, closed_at = [], [], {}
-    names, elements = [], []
-    for index, (name, opens, closes, attributes, ends) in enumerate(tags):
-        for selector, parents in ends:
-            if parents and not _are_innermost(parents, names, elements):
-                continue
-            while open_records and open_records[-1][0] in closed_at:
-                open_records.pop()
-            if selector is None:
-                records.append({})
-                open_records.append((index, records[-1]))
+            index, tag = record.get(selector, (None, None))
+            if tag is None:
+                yield None
+            elif attribute:
+                yield tag.attributes.get(attribute)
             else:
-                for _, record in open_records:
-                    record.setdefault(selector, (index, attributes))
-        if opens:
-            names.append(name)
-            elements.append((index, attributes))
-        if closes and names and (names[-1] == name or name in reversed(names)):
-            closed_at[elements.pop()[0]] = index
-            while names.pop() != name:
-                closed_at[elements.pop()[0]] = index
-    return records, closed_at
-
-
-def _steps(selector: str) -> list[_Step]:
+                yield "".join(map(unescape, text_after[index : closed_at.get(index)]))
+
+
+def _parse_selector(selector: str) -> list[_Step]:
     steps = [_STEP.fullmatch(step.strip()) for step in selector.split(">")]
     if not all(steps):
         raise ValueError(f"unsupported selector {selector!r}: use tag, tag.class or parent > child")
-    return [(step[1].lower(), frozenset(step[2].split(".")[1:])) for step in steps]
+    return [_Step(step[1].lower(), frozenset(step[2].split(".")[1:])) for step in steps]
 
 
-def _fits(step: _Step, name: str, attributes: dict[str, str]) -> bool:
-    return step[0] == name and step[1].issubset(attributes.get("class", "").split())
+def _has_parents(path: list[_Step], open_tags: list[_Tag]) -> bool:
+    """Whether the innermost open elements fit the steps of ``path`` before its last."""
+    for distance in range(1, len(path)):
+        if distance > len(open_tags) or path[-1 - distance] not in open_tags[-distance].steps:
+            return False
+    return True
 
 
-def _are_innermost(steps: list[_Step], names: list[str], elements: list[tuple]) -> bool:
-    return len(steps) <= len(names) and all(
-        _fits(step, names[depth], elements[depth][1])
-        for depth, step in enumerate(steps, -len(steps))
+def _is_open(name: str, open_tags: list[_Tag]) -> bool:
+    return bool(open_tags) and (
+        open_tags[-1].name == name or name in (tag.name for tag in reversed(open_tags))
     )

@@ -38,6 +38,9 @@ class CurationReport:
         """The rows without a usable price."""
         return self.raw_rows - self.clean_rows
 
+    def __str__(self) -> str:
+        return f"read {self.raw_rows} rows, kept {self.clean_rows}, dropped {self.dropped_rows}"
+
 
 def curate_table(
     spark: SparkSession,
@@ -59,8 +62,7 @@ def curate_table(
     append_curated(kept.rows, zone)
 
     report = CurationReport(zone, read.count(), kept.count())
-    counts = (report.raw_rows, report.clean_rows, report.dropped_rows)
-    log.info("%s: read %d rows, kept %d, dropped %d", job_name, *counts)
+    log.info("%s: %s", job_name, report)
     sample_preview(curate(raw, rules)).show(truncate=False)
     return report
 

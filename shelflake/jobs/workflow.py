@@ -1,7 +1,10 @@
 """The whole flow from fetched pages to a report, as one restartable application."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shelflake.jobs.curate import CurationReport
 from shelflake.jobs.discover import discover_curated, discover_raw
 from shelflake.jobs.ingest import ingest
 from shelflake.operators.crawls import runs_with_pages
@@ -13,9 +16,11 @@ from shelflake.sources.curated_zone import CURATED_PREFIX
 from shelflake.sources.raw_table import lines_table
 from shelflake.sources.raw_zone import RAW_PREFIX
 from shelflake.sources.storage import join_path
-from shelflake.streaming.curation import LineCuration
+from shelflake.streaming.curation import CLEAN_METRIC, RAW_METRIC, LineCuration
 from shelflake.streaming.runner import Progress, stream_table
 
+log = logging.getLogger(__name__)
+
 
 def curate_new_files(
     spark: SparkSession,
@@ -24,10 +29,19 @@ def curate_new_files(
     zone: str,
     checkpoint: str,
     rules: CurationRules = DEFAULT_RULES,
-) -> None:
+) -> CurationReport:
     """Curate those files of a discovered raw table that the checkpoint has not seen."""
     lines = stream_table(spark, database, lines_table(table))
-    LineCuration(spark, zone, rules).watch(lines, Progress(checkpoint)).awaitTermination()
+    query = LineCuration(spark, zone, rules).watch(lines, Progress(checkpoint))
+    query.awaitTermination()
+
+    def total(metric: str) -> int:
+        batches = [progress.observedMetrics for progress in query.recentProgress]
+        return sum(batch[metric].rows for batch in batches if metric in batch)
+
+    report = CurationReport(zone, total(RAW_METRIC), total(CLEAN_METRIC))
+    log.info("new files of %s.%s: %s", database, table, report)
+    return report
 
 
 def run_workflow(
@@ -47,7 +61,8 @@ def run_workflow(
     raw, curated = join_path(lake, RAW_PREFIX), join_path(lake, CURATED_PREFIX)
 
     def land(keys: DataFrame, load_id: str) -> None:
-        ingest(pages, runs.join(keys, "run_id", "left_semi"), lake, load_id=load_id)
+        new_pages, new_runs = (rows.join(keys, "run_id", "left_semi") for rows in (pages, runs))
+        ingest(new_pages, new_runs, lake, load_id=load_id)
 
     landed_runs = Bookmark(spark, join_path(lake, "progress/ingest"), "run_id")
     landed_runs.load_pending(runs_with_pages(pages, runs), land)

@@ -10,14 +10,20 @@ from shelflake.jobs.workflow import run_workflow
 from shelflake.operators import curation
 from shelflake.operators.relational import union_batches
 from shelflake.plans.shared_sql import CURATED, FILE_RECORDS, PRICED, curated_from
-from shelflake.plans.workspace import curated_books, raw_books, scratch_database
+from shelflake.plans.workspace import (
+    curated_books,
+    input_table,
+    pages_and_runs,
+    raw_books,
+    scratch_database,
+)
 from shelflake.schemas import DAY_COLUMNS
 from shelflake.sources import curated_zone
 from shelflake.sources.bookmarks import Bookmark
 from shelflake.sources.catalog import CURATED_TABLE, RAW_TABLE, read_by_name
 from shelflake.sources.raw_zone import as_written
 from shelflake.sources.scratch import scratch_folder
-from shelflake.sources.tables import pages_and_runs, read_table, register_input
+from shelflake.sources.tables import register_input
 
 AUDIT_COUNTS = """count(*) AS raw_rows, count(*) FILTER (price_gbp > 0) AS clean_rows,
     raw_rows - clean_rows AS dropped_rows"""
@@ -44,8 +50,8 @@ def resume_from_bookmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate the files that no attempt has committed, advance the bookmark, and list them."""
     lake = scratch_folder(spark, "lake")
     bookmark = Bookmark(spark, f"{lake}/bookmark", "file_id")
-    bookmark.adopt(read_table(spark, data_dir, "job_bookmarks"))
-    files = read_table(spark, data_dir, "raw_files")
+    bookmark.adopt(input_table(spark, data_dir, "job_bookmarks"))
+    files = input_table(spark, data_dir, "raw_files")
     return jobs.curate_pending(files, bookmark, f"{lake}/curated")
 
 

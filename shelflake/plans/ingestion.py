@@ -7,9 +7,8 @@ from shelflake.jobs.ingest import ingest
 from shelflake.operators import accounting, cards, crawls
 from shelflake.operators.extraction import extract_records
 from shelflake.plans.shared_sql import REQUESTS
-from shelflake.plans.workspace import raw_books
+from shelflake.plans.workspace import input_table, pages_and_runs, raw_books
 from shelflake.sources.scratch import scratch_folder
-from shelflake.sources.tables import pages_and_runs, read_table
 
 ARTICLE_FIELDS = (
     Field("heading", "article > h1"),
@@ -57,24 +56,24 @@ FROM runs"""
 
 def extract_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product card of every fetched page, with its fields as found."""
-    pages = crawls.requests(read_table(spark, data_dir, "fetched_pages"), "html")
+    pages = crawls.requests(input_table(spark, data_dir, "fetched_pages"), "html")
     return cards.extract_cards(pages).select(*cards.CARD, *cards.FOUND_FIELDS)
 
 
 def extract_with_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same extractor on another site's pages: heading, advert, first link and footer."""
-    pages = read_table(spark, data_dir, "pages").select("page_id", "html")
+    pages = input_table(spark, data_dir, "pages").select("page_id", "html")
     return extract_records(pages, "body", ARTICLE_FIELDS)
 
 
 def records_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of cards on each page that came without an error."""
-    return cards.records_per_page(read_table(spark, data_dir, "fetched_pages"))
+    return cards.records_per_page(input_table(spark, data_dir, "fetched_pages"))
 
 
 def strict_card_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The malformed cards for which a strict ingest fails a run."""
-    return cards.card_faults(read_table(spark, data_dir, "fetched_pages"))
+    return cards.card_faults(input_table(spark, data_dir, "fetched_pages"))
 
 
 def strict_ingest_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +102,7 @@ WINDOW fetches AS (PARTITION BY base_url, page ORDER BY fetched_at, run_id)"""
 
 def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shop: failed requests, and requests made sooner than the crawl's pause allows."""
-    shops = read_table(spark, data_dir, "shops")
+    shops = input_table(spark, data_dir, "shops")
     return crawls.fetch_health(*pages_and_runs(spark, data_dir), shops)
 
 
@@ -123,7 +122,7 @@ FROM shops LEFT JOIN timed USING (shop_id) GROUP BY ALL"""
 def reconcile_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each run's data lies, which runs left nothing, and which were uploaded twice."""
     pages, runs = pages_and_runs(spark, data_dir)
-    files = read_table(spark, data_dir, "raw_files")
+    files = input_table(spark, data_dir, "raw_files")
     return accounting.reconcile_runs(runs, pages, files, raw_books(spark, data_dir))
 
 

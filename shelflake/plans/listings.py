@@ -16,9 +16,8 @@ from shelflake.plans.shared_sql import (
     TIMED,
     sightings_from,
 )
-from shelflake.plans.workspace import raw_books
+from shelflake.plans.workspace import input_table, raw_books
 from shelflake.sources.scratch import scratch_folder
-from shelflake.sources.tables import read_table
 
 _OFFERS = f"""(
     SELECT * FROM {SIGHTINGS}
@@ -42,7 +41,7 @@ def upsert_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw table's current prices, merge the new files in, and return the result."""
     table = price_table(spark, scratch_folder(spark, "prices"))
     upsert_prices(table, raw_books(spark, data_dir))
-    return upsert_prices(table, file_records(read_table(spark, data_dir, "raw_files")))
+    return upsert_prices(table, file_records(input_table(spark, data_dir, "raw_files")))
 
 
 UPSERT_CURRENT_PRICES_SQL = f"""
@@ -182,7 +181,7 @@ FROM links"""
 
 def run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings added, removed and repriced since the catalogue's previous crawl."""
-    return history.run_diff(raw_books(spark, data_dir), read_table(spark, data_dir, "crawl_runs"))
+    return history.run_diff(raw_books(spark, data_dir), input_table(spark, data_dir, "crawl_runs"))
 
 
 RUN_DIFF_SQL = f"""

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflake.operators import correlation, distributions, shops
 from shelflake.plans.shared_sql import FINITE, LATEST_FIRST, SIGHTINGS, TITLE_KEY
-from shelflake.plans.workspace import raw_books
-from shelflake.sources.tables import read_table
+from shelflake.plans.workspace import input_table, raw_books
 
 
 def band_category_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +88,8 @@ def price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_shop_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's latest prices across shops, and its cheapest shop."""
-    return shops.cross_shop_prices(raw_books(spark, data_dir), read_table(spark, data_dir, "shops"))
+    hosts = input_table(spark, data_dir, "shops")
+    return shops.cross_shop_prices(raw_books(spark, data_dir), hosts)
 
 
 CROSS_SHOP_PRICES_SQL = f"""

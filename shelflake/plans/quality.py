@@ -7,10 +7,9 @@ from shelflake.jobs.upkeep import quarantine_rejected
 from shelflake.operators import listings, quality
 from shelflake.plans.curation import AUDIT_COUNTS
 from shelflake.plans.shared_sql import FINITE, NAMES_LISTING, PRICED, RAW_COLUMNS, timed_from
-from shelflake.plans.workspace import raw_books
+from shelflake.plans.workspace import input_table, raw_books
 from shelflake.schemas import RAW_FIELDS
 from shelflake.sources.scratch import scratch_folder
-from shelflake.sources.tables import read_table
 
 
 def quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +108,7 @@ UNION ALL SELECT run_id, {RAW_COLUMNS}, 1 FROM raw_books WHERE ({NAMES_LISTING})
 
 def run_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the runs of usual size with readable prices, hold back the rest, and tell why."""
-    lake, runs = scratch_folder(spark, "lake"), read_table(spark, data_dir, "crawl_runs")
+    lake, runs = scratch_folder(spark, "lake"), input_table(spark, data_dir, "crawl_runs")
     return curate_passed_runs(raw_books(spark, data_dir), runs, f"{lake}/curated", f"{lake}/held")
 
 

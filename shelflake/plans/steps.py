@@ -11,6 +11,7 @@ from shelflake.plans.shared_sql import CURATED, CURATED_COLUMNS, PRICED, RAW_COL
 from shelflake.plans.workspace import (
     curated_books,
     filled_curated_zone,
+    pages_and_runs,
     raw_books,
     scratch_database,
 )
@@ -18,7 +19,6 @@ from shelflake.schemas import DAY_COLUMNS, RAW_FIELDS
 from shelflake.sources import curated_zone, raw_zone
 from shelflake.sources.catalog import RAW_TABLE, read_by_name
 from shelflake.sources.scratch import scratch_folder
-from shelflake.sources.tables import pages_and_runs
 
 
 def _card_fields(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -15,9 +15,8 @@ from shelflake.plans.shared_sql import (
     REQUESTS,
     timed_from,
 )
-from shelflake.plans.workspace import raw_books
+from shelflake.plans.workspace import input_table, pages_and_runs, raw_books
 from shelflake.sources.scratch import scratch_folder
-from shelflake.sources.tables import pages_and_runs, read_table
 from shelflake.streaming import crawls, curation, listings, monitors
 from shelflake.streaming.replay import replay_table, replay_uploads
 from shelflake.streaming.runner import StreamingJob
@@ -33,7 +32,7 @@ def _replay_records(data_dir: str, job: StreamingJob, *fields: str) -> DataFrame
 def incremental_curate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table after each raw file has been loaded exactly once, over several runs."""
     job = curation.LineCuration(spark, scratch_folder(spark, "curated"))
-    return replay_uploads(read_table(spark, data_dir, "raw_files"), job)
+    return replay_uploads(input_table(spark, data_dir, "raw_files"), job)
 
 
 def stream_pages_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +56,7 @@ def stream_pages_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedupe_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw record passed on once, even if its file is uploaded again much later."""
     job = curation.RecordDeduplication(spark, scratch_folder(spark, "records"))
-    return replay_uploads(read_table(spark, data_dir, "raw_files"), job)
+    return replay_uploads(input_table(spark, data_dir, "raw_files"), job)
 
 
 STREAM_DEDUPE_RECORDS_SQL = f"SELECT DISTINCT {RAW_COLUMNS} FROM {FILE_RECORDS}"

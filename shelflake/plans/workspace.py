@@ -5,6 +5,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflake.operators.curation import curate
+from shelflake.session import tuned
 from shelflake.sources.catalog import DATABASE, create_database
 from shelflake.sources.curated_zone import append_curated
 from shelflake.sources.raw_zone import land_uploads
@@ -12,9 +13,19 @@ from shelflake.sources.scratch import scratch_folder
 from shelflake.sources.tables import read_table
 
 
+def input_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table. A named query is a whole job, so it also tunes the session it is given."""
+    return read_table(tuned(spark), data_dir, name)
+
+
+def pages_and_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The fetched pages and the crawl runs that asked for them."""
+    return input_table(spark, data_dir, "fetched_pages"), input_table(spark, data_dir, "crawl_runs")
+
+
 def raw_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table."""
-    return read_table(spark, data_dir, "raw_books")
+    return input_table(spark, data_dir, "raw_books")
 
 
 def curated_books(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +36,7 @@ def curated_books(spark: SparkSession, data_dir: str) -> DataFrame:
 def filled_raw_zone(spark: SparkSession, data_dir: str) -> str:
     """A new raw zone that holds all uploaded files."""
     zone = scratch_folder(spark, "raw")
-    land_uploads(read_table(spark, data_dir, "raw_files"), zone)
+    land_uploads(input_table(spark, data_dir, "raw_files"), zone)
     return zone
 
 

@@ -9,11 +9,13 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+
+# These change how work is spread over tasks, never a result.
+_TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # HTML and JSON compress some twentyfold, so a few stored kilobytes are already worth a task.
     "spark.sql.files.openCostInBytes": "256k",
@@ -22,10 +24,17 @@ _DEFAULTS = {
 
 
 def build_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. What ``spark-submit`` or ``overrides`` set beats the defaults."""
+    """Start or reuse a session. The master and the cluster's size come from ``spark-submit``."""
     settings = {**_STARTUP_SETTINGS, **(overrides or {})}
-    spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
-    for key, value in unless_chosen(spark, {**_DEFAULTS, **local_partitions(spark)}).items():
+    return tuned(SparkSession.builder.appName(name).config(map=settings).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Give the session this library's performance settings, where its user has chosen none."""
+    settings = dict(_TUNING)
+    if is_local(spark):
+        settings[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    for key, value in unless_chosen(spark, settings).items():
         spark.conf.set(key, value)
     return spark
 
@@ -35,12 +44,6 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def local_partitions(spark: SparkSession) -> dict[str, str]:
-    """One shuffle partition per core for a local session, and no setting for a cluster."""
-    cores = spark.sparkContext.defaultParallelism
-    return {SHUFFLE_PARTITIONS: str(cores)} if is_local(spark) else {}
-
-
 def unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     """Those of ``settings`` for which the user has not chosen a value."""
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

@@ -12,11 +12,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def pages_and_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The fetched pages and the crawl runs that asked for them."""
-    return read_table(spark, data_dir, "fetched_pages"), read_table(spark, data_dir, "crawl_runs")
-
-
 def register_input(spark: SparkSession, data_dir: str, name: str, database: str) -> None:
     """Make an input table available, where it lies, as ``<database>.<name>``."""
     path = Folder(spark, f"{data_dir}/{name}.parquet").uri()

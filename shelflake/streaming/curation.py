@@ -16,6 +16,10 @@ from shelflake.schemas import CURATED, RAW_FIELDS, RAW_RECORD
 from shelflake.sources.curated_zone import append_curated, read_curated
 from shelflake.streaming.runner import Progress, StreamingJob, first_arrivals, large_state
 
+# The names under which a line curation's progress reports hold each batch's ``rows``.
+RAW_METRIC = "raw"
+CLEAN_METRIC = "clean"
+
 CURATED_CARDS = StructType(
     [StructField("run_id", LongType()), StructField("position", IntegerType()), *CURATED]
 )
@@ -31,7 +35,9 @@ class LineCuration(StreamingJob):
     rules: CurationRules = DEFAULT_RULES
 
     def watch(self, stream: DataFrame, progress: Progress) -> StreamingQuery:
-        curated = curate(parse_records(stream.select("line")), self.rules)
+        rows = F.count("*").alias("rows")
+        raw = parse_records(stream.select("line")).observe(RAW_METRIC, rows)
+        curated = curate(raw, self.rules).observe(CLEAN_METRIC, rows)
         return progress.each_batch(curated, self._append)
 
     def read(self) -> DataFrame:

@@ -12,12 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from shelflake.functions.quoting import quote_name
-from shelflake.session import (
-    SHUFFLE_PARTITIONS,
-    local_partitions,
-    temporary_settings,
-    unless_chosen,
-)
+from shelflake.session import SHUFFLE_PARTITIONS, temporary_settings, unless_chosen
 from shelflake.sources import raw_zone
 from shelflake.sources.storage import Folder
 
@@ -34,7 +29,7 @@ _ROCKSDB = {
 
 def large_state(spark: SparkSession) -> dict[str, str]:
     """Settings for state that grows with the data, and so belongs on disk instead of the heap."""
-    return unless_chosen(spark, {**_ROCKSDB, **local_partitions(spark)})
+    return unless_chosen(spark, _ROCKSDB)
 
 
 def small_state(partitions: int) -> dict[str, str]:

@@ -5,7 +5,7 @@ import pytest
 from shelflake.jobs import workflow
 from shelflake.streaming import curation
 from tests.failures import stopped_at
-from tests.rows import at, card, frame, response, run
+from tests.rows import at, card, frame, line, put_lines, response, run
 
 
 @pytest.fixture
@@ -24,6 +24,20 @@ def test_a_rerun_loads_only_the_runs_whose_pages_are_new(report_on):
     assert report_on(1, 2) == [(4, 2, 1.5, 1.0, 2.0)]
 
 
+def test_curating_new_files_reports_what_it_read_and_dropped(spark, tmp_path, database):
+    def load(*lines: str) -> tuple[int, int]:
+        if lines:
+            put_lines(tmp_path / "raw", "2025-01-06", *lines)
+        workflow.discover_raw(spark, f"{tmp_path}/raw", database)
+        folders = f"{tmp_path}/curated", f"{tmp_path}/seen"
+        report = workflow.curate_new_files(spark, database, "raw_books", *folders)
+        return report.raw_rows, report.dropped_rows
+
+    assert load(line(), line(), line(price_raw="n/a"), "not a record") == (3, 1)
+    assert load() == (0, 0)
+    assert load(line(price_raw="n/a")) == (1, 1)
+
+
 @pytest.mark.parametrize(
     ("module", "stage"),
     [(workflow, "ingest"), (curation, "append_curated"), (workflow, "curate_new_files")],
