@@ -61,7 +61,8 @@ def gate_runs(spark: SparkSession, args: Namespace) -> DataFrame:
     """Curate the runs that pass the quality gate, and hold back and list the others."""
     raw, runs = (read_table(spark, args.data, name) for name in ("raw_books", "crawl_runs"))
     zone, holding = join_path(args.lake, CURATED_PREFIX), join_path(args.lake, "quarantine/runs")
-    verdicts = curate.curate_passed_runs(raw, runs, zone, holding, _rules(args))
+    bookmark = Bookmark(spark, join_path(args.lake, "progress/gate"), "run_id")
+    verdicts = curate.curate_passed_runs(raw, runs, zone, holding, _rules(args), bookmark)
     return verdicts.where("verdict != 'passed'")
 
 

@@ -25,6 +25,7 @@ def class_tokens(classes: Column) -> Column:
 def title_key(title: Column) -> Column:
     """A title in lower case with single spaces; null if it is missing or a stand-in."""
     key = F.trim(F.regexp_replace(F.lower(title), r"\s+", " "))
+    # Unlike a conditional, this mentions the costly key only once.
     return F.get(F.array_except(F.array(key), F.lit(["", UNKNOWN.lower()])), 0)
 
 

@@ -17,6 +17,7 @@ from shelflake.operators.reports import sample_preview
 from shelflake.schemas import DAY_COLUMNS
 from shelflake.sources.bookmarks import Bookmark
 from shelflake.sources.catalog import read_by_name
+from shelflake.sources.commits import append_once
 from shelflake.sources.curated_zone import CURATED_PREFIX, append_curated
 from shelflake.sources.scratch import materialize
 from shelflake.sources.snapshots import SnapshotTable
@@ -93,16 +94,33 @@ def curate_pending(
 
 
 def curate_passed_runs(
-    raw: DataFrame, runs: DataFrame, zone: str, holding: str, rules: CurationRules = DEFAULT_RULES
+    raw: DataFrame,
+    runs: DataFrame,
+    zone: str,
+    holding: str,
+    rules: CurationRules = DEFAULT_RULES,
+    bookmark: Bookmark | None = None,
 ) -> DataFrame:
     """Publish the runs that pass the quality gate, and return every run's verdict.
 
-    The raw rows of the other runs go to ``holding``, each with its run's verdict.
+    The raw rows of the other runs go to ``holding``, each with its run's verdict. With a
+    ``bookmark`` on ``run_id``, runs that an earlier call has published or held are left alone.
     """
     verdicts = materialize(run_verdicts(raw, runs, rules=rules), "verdicts")
     held = verdicts.where(F.col("verdict") != "passed").select("run_id", "verdict")
-    append_curated(curate(raw.join(held, "run_id", "left_anti"), rules), zone)
-    raw.join(held, "run_id").write.mode("append").parquet(holding)
+
+    def sort_out(rows: DataFrame, load_id: str | None = None) -> None:
+        append_curated(curate(rows.join(held, "run_id", "left_anti"), rules), zone, load_id)
+        hold = rows.join(held, "run_id").write.mode("append").parquet
+        append_once(raw.sparkSession, holding, load_id, hold)
+
+    def sort_out_runs(keys: DataFrame, load_id: str) -> None:
+        sort_out(raw.join(keys, "run_id", "left_semi"), load_id)
+
+    if bookmark is None:
+        sort_out(raw)
+    else:
+        bookmark.load_pending(verdicts, sort_out_runs)
     return verdicts
 
 

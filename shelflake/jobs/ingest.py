@@ -87,9 +87,7 @@ def _land(found: IngestReport, target: str, prefix: str, load_id: str | None) ->
         land_records(records.rows, folder)
         failures.rows.write.mode("append").json(failure_log)
 
-    if load_id is None:
-        write(zone)
-    elif not append_once(found.records.sparkSession, zone, load_id, write):
+    if not append_once(found.records.sparkSession, zone, load_id, write):
         return found
 
     landed = records.count()

@@ -10,7 +10,7 @@ from shelflake.sources.exports import export_csv, read_export
 from shelflake.sources.scratch import scratch_folder
 
 VALUE_SCORE = """CASE WHEN pence IS NULL THEN rating / price_gbp
-    ELSE sign(rating) * floor((abs(rating) * 200000.0::DOUBLE + pence) / (2 * pence)) / 1000 END"""
+    ELSE sign(rating) * floor((abs(rating::DOUBLE) * 200000 + pence) / (2 * pence)) / 1000 END"""
 
 
 def raw_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,8 +59,6 @@ class Bookmark:
         self.pending(inputs).write.parquet(self._list_of(attempt))
         keys = self._keys_of(attempt)
         if not keys.isEmpty():
-            highest = self.entries().agg(F.max("attempt_id")).first()[0]
-            attempt["attempt_id"] = (highest or 0) + 1
             self._note(attempt, committed=False)
             self._finish(attempt, load)
         return keys.union(self._keys_of(resumed)) if resumed else keys
@@ -70,7 +68,7 @@ class Bookmark:
         load(keys, attempt["load_id"])
         entries = keys.select(
             self._key,
-            F.lit(attempt["attempt_id"]).cast("bigint").alias("attempt_id"),
+            F.xxhash64(F.lit(attempt["load_id"])).alias("attempt_id"),
             F.lit(attempt["read_at"]).cast("timestamp").alias("read_at"),
             F.current_timestamp().alias("committed_at"),
         )

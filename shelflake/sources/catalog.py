@@ -4,7 +4,7 @@ import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from shelflake.functions.quoting import quote_name, quote_text
 from shelflake.sources.storage import Folder
@@ -50,35 +50,52 @@ def register_folder(
     kept. Only catalog entries change; no file is touched.
     """
     create_database(spark, database)
-    name = quote_name(database, table)
-    storage = Folder(spark, folder)
+    name, storage = quote_name(database, table), Folder(spark, folder)
     storage.create()
-    columns = {field.name: field for field in schema}
-
+    columns = _column_types(schema)
     if spark.catalog.tableExists(name):
-        details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
-        if details.get("Type") != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table")
-        known = {field.name: field for field in spark.table(name).schema}
-        for missing in sorted(known.keys() - columns.keys()):
-            log.warning("column %s of %s is in no file any more; it is kept", missing, name)
-        columns = known | columns
-        retyped = any(_ddl([columns[column]]) != _ddl([field]) for column, field in known.items())
-        added = [field for column, field in columns.items() if column not in known]
-        if retyped or details["Location"].replace(":///", ":/") != storage.uri():
-            # Spark can neither retype a file table's column nor move its partitions along with it.
-            spark.sql(f"DROP TABLE {name}")
-        elif added:
-            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_ddl(added)})")
+        columns = _alter_or_drop(spark, name, columns, storage.uri())
 
     settings = {**(options or {}), "path": storage.uri()}
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(list(columns.values()))}) USING {file_format} "
-        f"OPTIONS ({', '.join(f'{key} {quote_text(value)}' for key, value in settings.items())}) "
-        f"PARTITIONED BY ({', '.join(map(quote_name, partition_by))})"
+        f"""
+        CREATE TABLE IF NOT EXISTS {name} ({_column_list(columns)})
+        USING {file_format}
+        OPTIONS ({", ".join(f"{key} {quote_text(value)}" for key, value in settings.items())})
+        PARTITIONED BY ({", ".join(map(quote_name, partition_by))})
+        """
     )
     spark.catalog.recoverPartitions(name)
 
 
-def _ddl(fields: Sequence[StructField]) -> str:
-    return ", ".join(f"{quote_name(f.name)} {f.dataType.simpleString()}" for f in fields)
+def _alter_or_drop(
+    spark: SparkSession, name: str, found: dict[str, str], location: str
+) -> dict[str, str]:
+    """Add new columns to an external table, and return all the columns that it should have.
+
+    Spark can neither retype a file table's column nor move its partitions along with it. In those
+    cases the catalog entry is dropped, for the caller to create anew.
+    """
+    details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+    if details.get("Type") != "EXTERNAL":
+        raise ValueError(f"{name} exists and is not an external table")
+
+    known = _column_types(spark.table(name).schema)
+    for missing in sorted(known.keys() - found.keys()):
+        log.warning("column %s of %s is in no file any more; it is kept", missing, name)
+
+    is_retyped = any(known[column] != found[column] for column in known.keys() & found.keys())
+    has_moved = Folder(spark, details["Location"]).uri() != location
+    if is_retyped or has_moved:
+        spark.sql(f"DROP TABLE {name}")
+    elif added := {column: kind for column, kind in found.items() if column not in known}:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_column_list(added)})")
+    return known | found
+
+
+def _column_types(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
+def _column_list(columns: Mapping[str, str]) -> str:
+    return ", ".join(f"{quote_name(column)} {kind}" for column, kind in columns.items())

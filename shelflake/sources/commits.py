@@ -7,6 +7,7 @@ before that file exists leaves nothing visible. They assume one writer per folde
 import json
 from bisect import bisect_left
 from collections.abc import Callable
+from contextlib import suppress
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -54,16 +55,21 @@ class Journal:
 def append_once(
     spark: SparkSession,
     zone: str,
-    load_id: str,
+    load_id: str | None,
     write: Callable[[str], None],
     destination: str | None = None,
 ) -> bool:
     """Add the files of one load to ``destination``, by default the zone, however often it is tried.
 
     ``write`` fills a staging folder, a receipt fixes that folder as the load's content, and its
-    files move into place. A retry that finds the receipt only moves what is left. Returns whether
-    ``write`` was called.
+    files move into place. A retry that finds the receipt only moves what is left. A load without
+    an id cannot be recognised again, so it is written in place. Returns whether ``write`` ran.
     """
+    destination = destination or zone
+    if load_id is None:
+        write(destination)
+        return True
+
     folder = Folder(spark, zone)
     receipt = f"_loads/{load_id}"
     is_new = not folder.exists(receipt)
@@ -73,10 +79,7 @@ def append_once(
         folder.create_text(receipt, staged)
     staging = Folder(spark, f"{folder.path}/{folder.read_text(receipt)}")
     for name in staging.data_files():
-        target = f"{destination or folder.path}/{name}"
-        try:
-            staging.move(name, target)
-        except FileExistsError:
-            # An object store moves by copying, and may have stopped with both copies in place.
-            continue
+        # An object store moves by copying, and may have stopped with both copies in place.
+        with suppress(FileExistsError):
+            staging.move(name, f"{destination}/{name}")
     return is_new

@@ -4,6 +4,7 @@ Compaction writes a complete new copy below the zone and switches to it in one s
 writers therefore ask :func:`current_folder` where the table is.
 """
 
+import logging
 from functools import partial, reduce
 from uuid import uuid4
 
@@ -18,6 +19,8 @@ from shelflake.sources.commits import Journal, append_once
 from shelflake.sources.layout import partitioned_writer
 from shelflake.sources.storage import Folder, Usage
 
+log = logging.getLogger(__name__)
+
 CURATED_PREFIX = "curated/books/"
 BAND_COLUMN = "rating_band"
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -44,11 +47,7 @@ def _write(curated: DataFrame, folder: str) -> None:
 def append_curated(curated: DataFrame, zone: str, load_id: str | None = None) -> bool:
     """Append curated rows. With a ``load_id`` a repeated call adds nothing and returns false."""
     spark = curated.sparkSession
-    folder = current_folder(spark, zone)
-    if load_id is not None:
-        return append_once(spark, zone, load_id, partial(_write, curated), folder)
-    _write(curated, folder)
-    return True
+    return append_once(spark, zone, load_id, partial(_write, curated), current_folder(spark, zone))
 
 
 def read_curated(spark: SparkSession, zone: str, schema: StructType = CURATED) -> DataFrame:
@@ -95,5 +94,7 @@ def compact(spark: SparkSession, zone: str, target_file_bytes: int = TARGET_FILE
         writer.parquet(f"{zone}/{copy}", compression="snappy")
     if band_usage(spark, zone) != usage:
         raise RuntimeError(f"{zone} received files during compaction and was left as it is")
+    superseded = current_folder(spark, zone)
     journal.write(number + 1, {"folder": copy})
+    log.info("the %s folders in %s are no longer used and can be removed", BAND_COLUMN, superseded)
     return True

@@ -1,5 +1,7 @@
 """The raw zone: UTF-8 JSON lines in ``year=/month=/day=`` folders, only ever added to."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -23,13 +25,18 @@ def land_records(records: DataFrame, zone: str) -> None:
     partitioned_writer(rows, DAY_COLUMNS).json(zone, ignoreNullFields=False)
 
 
-def land_uploads(files: DataFrame, zone: str) -> None:
+def land_uploads(files: DataFrame, zone: str, outer_folders: Sequence[str] = ()) -> None:
     """Append each uploaded ``body``, line for line, to the folder of its ``uploaded_at`` date.
 
     Bodies of one day share files, which keeps the file count tied to bytes instead of uploads.
+    Columns in ``outer_folders`` split the output into several zones.
     """
-    rows = files.select("body", *day_columns(F.col("uploaded_at")))
-    partitioned_writer(rows, DAY_COLUMNS).text(zone)
+    # Readers drop a byte order mark only at the start of a file. A blank line keeps it from there,
+    # so that a line reads the same whichever body comes first.
+    body = F.col("body")
+    body = F.when(body.startswith("\ufeff"), F.concat(F.lit("\n"), body)).otherwise(body)
+    rows = files.select(body.alias("body"), *outer_folders, *day_columns(F.col("uploaded_at")))
+    partitioned_writer(rows, [*outer_folders, *DAY_COLUMNS]).text(zone)
 
 
 def read_lines(spark: SparkSession, zone: str) -> DataFrame:

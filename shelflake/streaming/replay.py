@@ -10,9 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflake.functions.times import day_columns
-from shelflake.schemas import DAY_COLUMNS
-from shelflake.sources.layout import partitioned_writer
+from shelflake.sources.raw_zone import land_uploads
 from shelflake.sources.scratch import scratch_folder
 from shelflake.sources.storage import Folder
 from shelflake.streaming.runner import Progress, StreamingJob, stream_lines, stream_parquet
@@ -41,8 +39,7 @@ def replay_table(
 def replay_uploads(files: DataFrame, job: StreamingJob, loads: int = LOADS) -> DataFrame:
     """Land uploads in a raw zone, in no order of date, for ``job`` to read; return its table."""
     home = scratch_folder(job.spark, "replay")
-    bodies = files.select("body", _load(["file_id"], loads), *day_columns(F.col("uploaded_at")))
-    partitioned_writer(bodies, ["load", *DAY_COLUMNS]).text(f"{home}/waiting")
+    land_uploads(files.select("*", _load(["file_id"], loads)), f"{home}/waiting", ["load"])
     return _deliver(home, loads, stream_lines, job)
 
 

@@ -2,7 +2,9 @@
 
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from math import isclose, isnan
 
 import duckdb
@@ -20,6 +22,13 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable) -> list[tuple]:
     """A result as tuples, with times in UTC and without their zone."""
     if isinstance(result, DataFrame):

@@ -133,9 +133,10 @@ def odd_tables() -> dict[str, list[dict]]:
     ]
     files += [files[0] | {"file_id": FIRST_ID + 8}, upload(FIRST_ID + 9)]
     files += [upload(FIRST_ID + 10, "only noise", uploaded_at=at(days=3))]
+    files += [upload(FIRST_ID + 12, "\ufeff" + line(), line(), uploaded_at=at(days=5))]
     files += [upload(FIRST_ID + 11, "{}", uploaded_at=at(days=4))]
 
-    attempts = [(0, 1, None), (0, 2, None), (1, 1, None), (1, 3, at()), (77, 1, at())]
+    attempts = [(0, 1, None), (0, 2**63 - 1, None), (1, 1, None), (1, 3, at()), (77, 1, at())]
     bookmarks = [
         {"file_id": FIRST_ID + file, "attempt_id": attempt, "read_at": at(), "committed_at": done}
         for file, attempt, done in attempts

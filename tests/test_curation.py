@@ -18,7 +18,7 @@ from shelflake.sources.tables import register_input
 from tests import brute_force
 from tests.compare import assert_among, assert_same_rows, values_of
 from tests.failures import stopped_at
-from tests.rows import at, book, data_files, frame, line, read_rows, run, upload
+from tests.rows import at, book, data_files, frame, line, read_rows, run, upload, write_tables
 
 
 def assert_is_curation_of(result, raw: list[dict]) -> None:
@@ -68,6 +68,17 @@ def test_the_job_counts_shows_and_writes_one_snappy_file_per_band(
     assert all(len(cell) <= 40 for row in shown for cell in row.split("|"))
 
 
+def test_all_rows_of_one_curation_share_its_clock(spark, mixed_dir, mixed_tables):
+    stamps = values_of(steps.stamp_processed_at(spark, mixed_dir), "processed_at")
+    assert stamps == stamps[:1] * len(brute_force.curated(mixed_tables["raw_books"]))
+
+
+def test_the_logged_sample_cuts_long_cells(spark, tmp_path):
+    tables = write_tables(tmp_path, raw_books=[book(title="x" * 41)] * 6)
+    shown = ("x" * 37 + "...", "18.25", "budget", "4", "high", "true")
+    assert_same_rows(steps.sample_preview(spark, tables), [shown] * 5)
+
+
 def test_rules_and_clock_are_parameters(spark):
     rules = CurationRules("$", "Yes", high_from=5, medium_from=4, budget_under=5, mid_through=6)
     raw = frame(spark, "raw_books", [book(price_raw="$7", availability="Yes"), book()])
@@ -112,12 +123,16 @@ class TestResumingFromABookmark:
         assert resume(1, 2, 3) == ([1, 2, 3], [1, 2, 3])
 
 
-def test_the_gate_publishes_passed_runs_and_holds_the_others(spark, tmp_path):
+@pytest.mark.parametrize("arrivals", [[12], [10, 12]], ids=["at once", "from a bookmark"])
+def test_the_gate_publishes_passed_runs_and_holds_the_others(spark, tmp_path, arrivals):
     prices = {1: ["£1"] * 4 + ["n/a"], 2: ["£2"] * 3 + ["n/a"] * 2, 3: ["£3"] * 2}
     books = [book(run_id=n, price_raw=price) for n, texts in prices.items() for price in texts]
     runs = frame(spark, "crawl_runs", [run(n, started_at=at(hours=n)) for n in prices])
     zone, holding = f"{tmp_path}/zone", f"{tmp_path}/held"
-    jobs.curate_passed_runs(frame(spark, "raw_books", books), runs, zone, holding)
+    bookmark = Bookmark(spark, f"{tmp_path}/bookmark", "run_id") if len(arrivals) > 1 else None
+    for rows_so_far in arrivals:
+        raw = frame(spark, "raw_books", books[:rows_so_far])
+        jobs.curate_passed_runs(raw, runs, zone, holding, bookmark=bookmark)
 
     assert values_of(read_curated(spark, zone), "price_gbp") == [1.0] * 4
     held = spark.read.parquet(holding).groupBy("run_id", "verdict").count()

@@ -1,9 +1,12 @@
 """Every named query against its SQL statement, on odd rows and on none."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from shelflake.plans.registry import named_queries, stated_in_sql
-from tests.compare import assert_matches_sql, assert_same_rows, connect
+from tests.compare import assert_matches_sql, assert_same_rows, connect, plan_of
 
 QUERIES = named_queries()
 STATEMENTS = stated_in_sql()
@@ -17,6 +20,12 @@ ORDERED = [
     "best_value",
     "cheapest_in_band",
 ]
+RANKING_PRICES = [
+    "price_outliers",
+    "price_rank_in_shop",
+    "price_rating_correlation",
+    "shop_price_percentiles",
+]
 FOLLOWING_KEYS_THROUGH_TIME = [
     "band_transitions",
     "changed_pages",
@@ -25,12 +34,20 @@ FOLLOWING_KEYS_THROUGH_TIME = [
     "run_diff",
     "run_quality_gate",
     "stockout_spells",
+    "stream_price_drops",
 ]
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_result_equals_its_sql_statement(spark, mixed_dir, name):
-    assert_matches_sql(QUERIES[name](spark, mixed_dir), STATEMENTS[name], mixed_dir)
+    result = QUERIES[name](spark, mixed_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, STATEMENTS[name], mixed_dir)
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs/queries.md").read_text("utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == QUERIES.keys()
 
 
 @pytest.mark.parametrize("name", ORDERED)
@@ -40,7 +57,7 @@ def test_reports_come_in_order(spark, small_dir, name):
 
 
 @pytest.mark.usefixtures("few_rows_are_heavy")
-@pytest.mark.parametrize("name", FOLLOWING_KEYS_THROUGH_TIME)
+@pytest.mark.parametrize("name", RANKING_PRICES + FOLLOWING_KEYS_THROUGH_TIME)
 def test_slicing_heavy_keys_changes_no_result(spark, mixed_dir, name):
     assert_matches_sql(QUERIES[name](spark, mixed_dir), STATEMENTS[name], mixed_dir)
 

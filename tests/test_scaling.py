@@ -1,9 +1,7 @@
 """What makes the queries hold up on large tables: pruning, few shuffles, and split hot keys."""
 
 import re
-from contextlib import redirect_stdout
 from dataclasses import replace
-from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,19 +11,13 @@ from shelflake.operators import reports, sequences
 from shelflake.operators.skew import heavy_keys, join_summary
 from shelflake.plans import listings
 from shelflake.plans.workspace import curated_books, filled_curated_zone
-from shelflake.session import temporary_settings
+from shelflake.session import temporary_settings, tuned
 from shelflake.sources import layout
 from shelflake.sources.curated_zone import append_curated, read_curated
-from tests.compare import assert_same_rows, values_of
+from tests.compare import assert_same_rows, plan_of, values_of
 from tests.rows import data_files
 
 
-def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
-
-
 def scan_detail(rows: DataFrame, label: str) -> str:
     return re.search(rf"{label}: (.*)", plan_of(rows))[1]
 
@@ -105,3 +97,10 @@ def test_a_join_to_a_summary_splits_a_hot_key(spark):
         joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 50_000
         assert "skew=true" in plan_of(joined)
+
+
+def test_tuning_a_session_keeps_the_settings_that_its_user_chose(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "9m")
+    assert tuned(session).conf.get("spark.sql.files.openCostInBytes") == "9m"
+    assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"

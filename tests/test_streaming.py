@@ -35,8 +35,7 @@ class Feed:
 
     def forget_commit(self, batch: int) -> None:
         """Leave things as a stop between the batch's write and its commit would."""
-        for name in (str(batch), f".{batch}.crc"):
-            (self.home / "checkpoint/commits" / name).unlink()
+        (self.home / f"checkpoint/commits/{batch}").unlink()
 
 
 @pytest.fixture
