@@ -14,7 +14,7 @@ from shelflake.sources.bookmarks import Bookmark
 from shelflake.sources.catalog import CURATED_TABLE, RAW_TABLE, read_by_name
 from shelflake.sources.curated_zone import CURATED_PREFIX
 from shelflake.sources.raw_zone import RAW_PREFIX
-from shelflake.sources.storage import join_path
+from shelflake.sources.storage import Folder, join_path
 from shelflake.sources.tables import read_table
 from shelflake.streaming.launch import catch_up
 
@@ -29,13 +29,14 @@ def ingest_pages(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def discover_lake(spark: SparkSession, args: Namespace) -> None:
     """Register a lake's raw and curated zones in the catalog."""
-    discover.discover_raw(spark, join_path(args.lake, RAW_PREFIX), args.database)
-    discover.discover_curated(spark, join_path(args.lake, CURATED_PREFIX), args.database)
+    discover.discover_raw(spark, _zone_of(spark, args.lake, RAW_PREFIX), args.database)
+    discover.discover_curated(spark, _zone_of(spark, args.lake, CURATED_PREFIX), args.database)
 
 
 def evolve_schema(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply the raw files' schema changes day by day, and list them."""
-    changes = discover.evolve_raw_schema(spark, join_path(args.lake, RAW_PREFIX), args.database)
+    zone = _zone_of(spark, args.lake, RAW_PREFIX)
+    changes = discover.evolve_raw_schema(spark, zone, args.database)
     return changes.orderBy("upload_date", "column_name")
 
 
@@ -68,7 +69,7 @@ def gate_runs(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def quarantine_bad_input(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy the raw zone's corrupt lines and unusable records to a folder, and count the latter."""
-    zone = join_path(args.lake, RAW_PREFIX)
+    zone = _zone_of(spark, args.lake, RAW_PREFIX)
     raw = upkeep.scan_raw_zone(spark, zone, join_path(args.target, "lines"))
     rejected = upkeep.quarantine_rejected(raw, join_path(args.target, "records"), _rules(args))
     return rejected.groupBy("reason").count()
@@ -96,7 +97,7 @@ def run_workflow(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def compact_lake(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge the curated zone's small files, and point its catalog table at the result."""
-    zone = join_path(args.lake, CURATED_PREFIX)
+    zone = _zone_of(spark, args.lake, CURATED_PREFIX)
     bands = upkeep.compact_curated(spark, zone, args.file_bytes)
     discover.discover_curated(spark, zone, args.database)
     return bands
@@ -124,5 +125,12 @@ def run_query(spark: SparkSession, args: Namespace) -> DataFrame:
     return named_queries()[args.name](spark, args.data)
 
 
+def _zone_of(spark: SparkSession, lake: str, prefix: str) -> str:
+    """A zone of an existing lake. A mistyped path must not pass for an empty lake."""
+    if not Folder(spark, lake).exists():
+        raise FileNotFoundError(f"there is no lake at {lake}")
+    return join_path(lake, prefix)
+
+
 def _rules(args: Namespace) -> CurationRules:
     return CurationRules(price_noise=PRICE_NOISE + args.also_delete)

@@ -20,7 +20,8 @@ class BandSummary(StreamingJob):
 
     def watch(self, stream: DataFrame, progress: Progress) -> StreamingQuery:
         summary = stock_stats(curate(stream), "rating_band")
-        return progress.each_batch(summary, self._publish, "complete", small_state(partitions=1))
+        settings = small_state(self.spark, max_partitions=1)
+        return progress.each_batch(summary, self._publish, "complete", settings)
 
     def read(self) -> DataFrame:
         return best_band_first(SnapshotTable(self.spark, self.path).read())
@@ -39,7 +40,8 @@ class HourlyAudit(StreamingJob):
         hour = F.timestamp_seconds(time_slot(parse_instant(F.col("scraped_at")), HOUR) * HOUR)
         timed = derive_once(stream, window_start=hour).where(F.col("window_start").isNotNull())
         counts = cleaning_audit(timed, "shop_id", "window_start")
-        return progress.each_batch(counts, self._upsert, "update", small_state(partitions=4))
+        settings = small_state(self.spark, max_partitions=200)
+        return progress.each_batch(counts, self._upsert, "update", settings)
 
     def read(self) -> DataFrame:
         return self._table().read()

@@ -16,8 +16,12 @@ from shelflake.session import SHUFFLE_PARTITIONS, temporary_settings, unless_cho
 from shelflake.sources import raw_zone
 from shelflake.sources.storage import Folder
 
-# By default Spark silently skips a file that is a week older than the newest one it has seen.
-_ANY_FILE_AGE = {"maxFileAge": "36500d"}
+_SOURCE_OPTIONS = {
+    # By default Spark silently skips a file that is a week older than the newest one it has seen.
+    "maxFileAge": "36500d",
+    # A huge backlog is committed 4 TiB at a time, so that a stop does not undo all of it.
+    "maxBytesPerTrigger": str(4 * 2**40),
+}
 
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,25 +36,26 @@ def large_state(spark: SparkSession) -> dict[str, str]:
     return unless_chosen(spark, _ROCKSDB)
 
 
-def small_state(partitions: int) -> dict[str, str]:
+def small_state(spark: SparkSession, max_partitions: int) -> dict[str, str]:
     """Settings for state that does not. Every partition costs a checkpoint file in every batch."""
+    partitions = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), max_partitions)
     return {SHUFFLE_PARTITIONS: str(partitions)}
 
 
 def stream_lines(spark: SparkSession, zone: str) -> DataFrame:
     """The raw zone's lines as a stream, each file once, however old it is."""
-    options = {**_ANY_FILE_AGE, **raw_zone.LINE_OPTIONS}
+    options = {**_SOURCE_OPTIONS, **raw_zone.LINE_OPTIONS}
     return spark.readStream.options(**options).text(zone, recursiveFileLookup=True).toDF("line")
 
 
 def stream_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The Parquet files that appear in a folder as a stream, each once, however old it is."""
-    return spark.readStream.schema(schema).options(**_ANY_FILE_AGE).parquet(folder)
+    return spark.readStream.schema(schema).options(**_SOURCE_OPTIONS).parquet(folder)
 
 
 def stream_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     """The files of a catalog table as a stream, each once, however old it is."""
-    return spark.readStream.options(**_ANY_FILE_AGE).table(quote_name(database, table))
+    return spark.readStream.options(**_SOURCE_OPTIONS).table(quote_name(database, table))
 
 
 @dataclass(frozen=True)

@@ -66,6 +66,11 @@ def test_jobs_on_input_tables(shell):
     assert "|2|failed|1|" in shell("stream run-completion --data {data} " + places)
 
 
+def test_a_mistyped_lake_is_an_error(shell):
+    with pytest.raises(FileNotFoundError, match="no lake"):
+        shell("report band_summary --attach {tmp}/laek")
+
+
 @pytest.mark.parametrize(
     "command",
     ["ingest --data x", "stream curate-pages --source a --target b --checkpoint c", "query nope"],

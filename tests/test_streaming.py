@@ -7,7 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from shelflake.schemas import INPUT_TABLES
 from shelflake.streaming import launch
+from shelflake.streaming.monitors import BandSummary
+from shelflake.streaming.runner import Progress, stream_parquet
 from tests.compare import assert_same_rows, values_of
 from tests.rows import as_arrow, at, book, frame, iso, line, put_lines, response, run
 
@@ -83,6 +86,22 @@ def test_a_rerun_adds_nothing_and_a_very_old_file_is_still_loaded(feed):
     assert values_of(job.catch_up(), "source_page") == [1, 2]
 
 
+def test_with_an_interval_a_job_keeps_running_and_publishes_after_each_batch(spark, tmp_path):
+    (tmp_path / "source").mkdir()
+    job = BandSummary(spark, f"{tmp_path}/table")
+    stream = stream_parquet(spark, f"{tmp_path}/source", INPUT_TABLES["raw_books"])
+    query = job.watch(stream, Progress(f"{tmp_path}/checkpoint", interval="100 milliseconds"))
+    try:
+        for books_so_far in (1, 2):
+            frame(spark, "raw_books", [book()]).write.mode("append").parquet(f"{tmp_path}/source")
+            # The first wait may end with a look at the folder that began before the write.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert values_of(job.read(), "total_books") == [books_so_far]
+    finally:
+        query.stop()
+
+
 def test_an_older_sighting_never_replaces_a_newer_one(feed):
     job = feed("current-listings")
     job.deliver(sighting(5, "£5"))
