@@ -1,6 +1,11 @@
 """Registering the zones in the catalog as their files come and drift."""
 
+import json
+from collections import defaultdict
+from contextlib import suppress
+from functools import reduce
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,12 +13,15 @@ from pyspark.sql import functions as F
 from shelflake.jobs import discover
 from shelflake.jobs.upkeep import scan_raw_zone
 from shelflake.operators.curation import curate
+from shelflake.operators.schema_drift import infer_schema, widen
 from shelflake.schemas import CURATED, DAY_COLUMNS, RAW_FIELDS
 from shelflake.sources.curated_zone import append_curated
 from shelflake.sources.raw_table import column_names
 from tests.compare import assert_same_rows, values_of
 from tests.rows import book, data_files, frame, line, put_lines
 
+JSON_TYPES = {str: "string", int: "bigint", float: "double", list: "array", dict: "struct"}
+
 
 @pytest.fixture
 def zone(tmp_path) -> str:
@@ -66,6 +74,24 @@ def test_schema_evolution_retypes_the_table_and_keeps_old_files_readable(spark,
     assert_same_rows(table, [("3", True, None), ("Three", None, "x")])
 
 
+def test_inference_agrees_with_a_json_parser_on_randomly_damaged_lines(spark):
+    # The damaged lines are made up for the test.
+    whole = r'{"a": "x\":\u00a3:", "b:" : -120, "c\\": ["y", {"d": "\\"}], "e": 10.25e10}'
+    random, lines, kinds = Random(2), [], defaultdict(list)
+    for _ in range(4000):
+        characters = list(whole)
+        for _ in range(random.randint(1, 3)):
+            characters[random.randrange(len(whole))] = random.choice([*'"\\:, \t01', ""])
+        lines.append("".join(characters))
+        with suppress(ValueError):
+            for key, value in json.loads(lines[-1]).items():
+                kinds[key].append(JSON_TYPES[type(value)])
+
+    expected = [(key, reduce(widen, found), len(found)) for key, found in kinds.items()]
+    inferred = infer_schema(spark.createDataFrame(zip(lines), "line string"))
+    assert_same_rows(inferred.drop("unfilled"), expected)
+
+
 def test_keys_become_distinct_plain_column_names():
     keys = ["Title", "title", "year", "a.b", "a b", ""]
     assert column_names(keys) == ["Title_2", "title", "year_2", "a_b", "a_b_2", "_"]
