@@ -41,6 +41,7 @@ def discover_raw(
     number, note = journal.latest()
     known = note or _NOTHING_KNOWN
 
+    # The zone is only added to, so a day with as many files and bytes as before has not changed.
     storage = Folder(spark, zone)
     folders = catalog.partition_folders(spark, database, raw_table.lines_table(table))
     days = {folder: list(storage.usage(folder)) for folder in folders}

@@ -14,6 +14,7 @@ from shelflake.operators.extraction import extract_records, find_records
 from shelflake.operators.relational import top_k_per_group
 from shelflake.schemas import RAW_FIELDS
 
+# The columns that identify a card, and those that hold what was found on it.
 CARD = [*REQUEST, "position"]
 FOUND_FIELDS = ["title", "href", "price_text", "rating_word", "availability_text"]
 

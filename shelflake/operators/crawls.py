@@ -11,8 +11,11 @@ from shelflake.operators.skew import join_summary
 DEFAULT_MAX_PAGES = 5
 DEFAULT_DELAY_S = 1.0
 
+# HTTP statuses.
 OK = 200
 NOT_FOUND = 404
+
+# The columns that identify a request. Rows that agree in them are copies.
 REQUEST = ["run_id", "page"]
 
 

@@ -7,7 +7,10 @@ from shelflake.functions import books, prices
 from shelflake.operators.relational import clip_cells, count_matches, in_label_order, top_k
 from shelflake.schemas import DAY_COLUMNS, RAW_FIELDS
 
+# What decides between records that a ranking puts level.
 TIE_BREAKERS = ("detail_url", "scraped_at")
+
+# The columns of the sample that the curation job logs.
 SAMPLE_COLUMNS = ("title", "price_gbp", "price_category", "rating", "rating_band", "in_stock")
 
 

@@ -25,6 +25,7 @@ def stratified_sample(
     """
     others = [name for name in rows.columns if name not in strata]
     identity = [*strata, _FINGERPRINT]
+    # The hash skips nulls, so it is also told where they are.
     fingerprint = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))
     marked = rows.withColumn(_FINGERPRINT, fingerprint)
 
@@ -54,7 +55,11 @@ def _race(counted: DataFrame, strata: Sequence[str], size: int) -> DataFrame:
 
 
 def _wait(finished: int) -> Column:
-    """The time until the next of a row's remaining copies finishes; null if none remain."""
+    """The time until the next of a row's remaining copies finishes; null if none remain.
+
+    The least of n exponential times is one exponential time divided by n. So a row with millions of
+    copies gets its fair chance without its copies ever being listed.
+    """
     uniform = (F.shiftrightunsigned(F.xxhash64(_FINGERPRINT, F.lit(finished)), 11) + 1) / 2**53
     remaining = F.col(_COPIES) - finished
     return F.when(remaining > 0, -F.log(uniform) / remaining)

@@ -24,6 +24,7 @@ def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
+# The fields of a raw record, of its folder, and of a curated row, in their stored order.
 RAW_RECORD = _schema(
     title=_TEXT,
     price_raw=_TEXT,

@@ -21,8 +21,10 @@ from shelflake.sources.storage import Folder, Usage
 
 log = logging.getLogger(__name__)
 
+# Where the zone lies below the root of a lake, and the column that names its folders.
 CURATED_PREFIX = "curated/books/"
 BAND_COLUMN = "rating_band"
+
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 # Left to itself Spark runs a union of inputs with one partition each as a single task.

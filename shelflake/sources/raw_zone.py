@@ -11,6 +11,7 @@ from shelflake.schemas import DAY_COLUMNS, RAW_FIELDS, UPLOAD_DAY
 from shelflake.sources.layout import partitioned_writer
 from shelflake.sources.storage import Folder
 
+# Where the zone lies below the root of a lake.
 RAW_PREFIX = "raw/books/"
 
 LINES = StructType([StructField("line", StringType()), *UPLOAD_DAY])

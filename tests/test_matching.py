@@ -11,7 +11,7 @@ from shelflake.operators.similarity import similar_titles
 from shelflake.plans import matching
 from tests.brute_force import grouped, title_key
 from tests.compare import assert_same_rows, rows_of
-from tests.rows import book, frame
+from tests.rows import book, frame, write_tables
 
 
 def assert_finds_the_similar_pairs(result, books: list[dict]) -> None:
@@ -96,3 +96,33 @@ def test_a_book_takes_its_commonest_spelling_and_keeps_its_editions_apart(matche
     assert {matched[title]["book_title"] for title in BOOKS["cafe"]} == {"The Café at Salt & Stone"}
     for spellings in BOOKS.values():
         assert {title: matched[title]["edition"] for title in spellings} == spellings
+
+
+def test_book_matching_recovers_books_from_random_damage(spark, tmp_path):
+    random = Random(11)
+
+    def word() -> str:
+        return "".join(random.choices("abdeéghklmnoøprstu", k=random.randint(4, 9))).title()
+
+    def damaged(title: str) -> str:
+        place = random.randrange(len(title) - 1)
+        before, (one, other), after = title[:place], title[place : place + 2], title[place + 2 :]
+        typos = [before + middle + after for middle in (other, one + one + other, other + one)]
+        misread = title.encode().decode("latin-1")
+        return random.choice([*typos, misread, title.upper(), f"{title} (Paperback)"])
+
+    originals = [f"The {word()} Atlas of {word()}" for _ in range(300)]
+    books = [
+        book(shop_id=shop, title=damaged(title) if shop else title, detail_url=f"{shop}/{number}")
+        for number, title in enumerate(originals)
+        for shop in range(4)
+    ]
+    result = matching.book_matching(spark, write_tables(tmp_path, raw_books=books))
+    listings = sorted(rows_of(result.select("detail_url", "book_id")))
+
+    def pairs_by(key) -> set:
+        return {pair for rows in grouped(listings, key).values() for pair in combinations(rows, 2)}
+
+    found, true = pairs_by(lambda row: row[1]), pairs_by(lambda row: row[0].split("/")[1])
+    assert found <= true
+    assert len(found) >= 0.98 * len(true)
