@@ -82,6 +82,9 @@ def _add_upkeep_commands(add: AddCommand) -> None:
     compact = add("compact", commands.compact_lake, "--lake", "--database", *_OUTPUT)
     compact.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="target size")
 
+    superseded = add("superseded", commands.list_superseded)
+    superseded.add_argument("folder", help="a folder that holds _snapshots")
+
 
 def _add_query_commands(add: AddCommand) -> None:
     report = add("report", commands.run_report, *_CATALOG, *_OUTPUT)

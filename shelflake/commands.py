@@ -14,6 +14,7 @@ from shelflake.sources.bookmarks import Bookmark
 from shelflake.sources.catalog import CURATED_TABLE, RAW_TABLE, read_by_name
 from shelflake.sources.curated_zone import CURATED_PREFIX
 from shelflake.sources.raw_zone import RAW_PREFIX
+from shelflake.sources.snapshots import SnapshotTable
 from shelflake.sources.storage import Folder, join_path
 from shelflake.sources.tables import read_table
 from shelflake.streaming.launch import catch_up
@@ -103,6 +104,12 @@ def compact_lake(spark: SparkSession, args: Namespace) -> DataFrame:
     return bands
 
 
+def list_superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders that a dated, price or stream table no longer uses. None is removed."""
+    for path in SnapshotTable(spark, args.folder).superseded_folders():
+        print(path)
+
+
 def run_stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a streaming job on the files that have arrived since it last ran, and show its table."""
     runs = read_table(spark, args.data, "crawl_runs") if args.data else None

@@ -3,6 +3,7 @@
 Every write goes to a new folder, and a journal note then lists the folders that make up the table.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 from uuid import uuid4
@@ -54,6 +55,17 @@ class SnapshotTable:
         """
         self._commit(rows, keeps=lambda folder: not is_replaced(_partition_values(folder)))
 
+    def superseded_folders(self) -> list[str]:
+        """The paths of earlier writes that the table no longer uses, for their owner to remove.
+
+        A write that may still be under way is not among them.
+        """
+        number, note = self._journal.latest()
+        used = {folder.partition("/")[0] for folder in note["folders"]} if note else set()
+        writes = [re.fullmatch(rf"{_VERSION}=(\d+)_\w+", name) for name in self._home.subfolders()]
+        done = {write[0] for write in writes if write and int(write[1]) <= number}
+        return [f"{self._home.path}/{name}" for name in sorted(done - used)]
+
     def _folders(self) -> list[str]:
         note = self._journal.latest().note
         return note["folders"] if note else []

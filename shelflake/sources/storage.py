@@ -55,12 +55,12 @@ class Folder:
             else:
                 yield below + name
 
-    def subfolders(self, name: str, depth: int) -> list[str]:
+    def subfolders(self, name: str = "", depth: int = 1) -> list[str]:
         """The names of the folders that lie exactly ``depth`` levels below an entry."""
         names = [name]
         for _ in range(depth):
             names = [
-                f"{parent}/{status.getPath().getName()}"
+                f"{parent}/{status.getPath().getName()}".lstrip("/")
                 for parent in names
                 for status in self._files.listStatus(self._at(parent))
                 if status.isDirectory()

@@ -46,8 +46,10 @@ def test_the_stages_one_by_one(spark, shell, tmp_path):
     assert "|rating|added|bigint|" in shell("evolve --lake {lake} --database {db}")
     assert "|unreadable|1|" in shell("quarantine --lake {lake} --target {tmp}/bad")
     assert "|inserted|1|" in shell("prices --database {db} --target {tmp}/prices")
-    shell("backfill --database {db} --target {tmp}/dated --first 2025 --last 2025-01")
+    for _ in range(2):
+        shell("backfill --database {db} --target {tmp}/dated --first 2025 --last 2025-01")
     assert dated_table(spark, f"{tmp_path}/dated").read().count() == 1
+    assert len(shell("superseded {tmp}/dated").splitlines()) == 1
 
 
 def test_the_workflow_and_an_export_from_a_fresh_catalog(shell):

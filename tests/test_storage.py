@@ -11,7 +11,7 @@ from shelflake.operators.curation import curate
 from shelflake.sources import curated_zone, scratch
 from shelflake.sources.commits import Journal, append_once
 from shelflake.sources.exports import export_csv, read_export
-from shelflake.sources.snapshots import KeyedTable
+from shelflake.sources.snapshots import KeyedTable, SnapshotTable
 from shelflake.sources.storage import Folder
 from tests.compare import assert_same_rows, values_of
 from tests.failures import stopped_at
@@ -44,6 +44,16 @@ def test_a_keyed_table_folds_its_parts_without_changing_its_rows(spark, tmp_path
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
 
 
+def test_only_replaced_writes_are_listed_as_superseded(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path))
+    table.overwrite(spark.range(1))
+    assert table.superseded_folders() == []
+    table.overwrite(spark.range(2))
+    with stopped_at(Journal, "write"):
+        table.overwrite(spark.range(3))
+    assert [spark.read.parquet(path).count() for path in table.superseded_folders()] == [1]
+
+
 def test_only_later_prices_win_and_a_stopped_merge_changes_nothing(spark, tmp_path):
     table = upkeep.price_table(spark, str(tmp_path))
 
