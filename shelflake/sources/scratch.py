@@ -1,17 +1,20 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflake.session import is_local
+from shelflake.session import is_local, temporary_settings
 from shelflake.sources.storage import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Nothing reads a stored table's shuffles again, so their files can go once it is written.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -44,11 +47,25 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table, free the shuffle files that took, and read it back."""
+    with temporary_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that.
 
     This cuts the lineage, survives the loss of executors, and tells the planner the true size.
     """
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return store(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
+
+
+def materialize_result(
+    spark: SparkSession, label: str, compute: Callable[[], DataFrame]
+) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the scratch tables it made on the way."""
+    path = f"{scratch_folder(spark, label)}/rows"
+    with scratch_scope(spark):
+        return store(compute(), path)
