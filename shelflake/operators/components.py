@@ -1,19 +1,14 @@
 """Connected components by repeated contraction of the graph."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.operators.skew import join_summary
 from shelflake.sources.scratch import materialize
 
-# Once no more links than this are left, one task finishes faster than further steps would.
-FEW_LINKS = 100_000
-
 
 def star_links(rows: DataFrame, keys: Sequence[str], node: str) -> DataFrame:
     """Links ``a``, ``b`` that connect all values of ``node`` which share ``keys``.
@@ -29,27 +24,26 @@ def star_links(rows: DataFrame, keys: Sequence[str], node: str) -> DataFrame:
     return spokes.where(F.col("a") != F.col("b"))
 
 
-def connected_components(links: DataFrame, few_links: int = FEW_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with the least node of its component as ``root``, and the ``size``.
 
     In each step every node merges into a leader among itself and its neighbours, and the links
-    inside a merged group vanish, so the stored graph shrinks geometrically. Chains of any length
-    take a logarithmic number of steps, and no task ever gathers more than ``few_links`` links.
+    inside a merged group vanish, until none is left. The stored graph shrinks geometrically, so
+    chains of any length take a logarithmic number of steps, and no task gathers a component.
     """
+    links = materialize(_distinct_links(links), "links")
     merges = []
     for step in count():
-        links = materialize(_distinct_links(links), "links")
-        if links.count() <= few_links:
-            break
         merges.append(materialize(_leaders(links, step), "leaders"))
-        links = _contract(links, merges[-1])
+        links = materialize(_distinct_links(_contract(links, merges[-1])), "links")
+        if links.isEmpty():
+            break
 
-    labels = links.coalesce(1).mapInArrow(_label_in_memory, links.schema).toDF("node", "leader")
+    labels = merges.pop()
     for leaders in reversed(merges):
-        merged = join_summary(leaders, labels.toDF("leader", "final"), ["leader"], "left")
+        merged = leaders.join(labels.toDF("leader", "final"), "leader", "left")
         labels = merged.select("node", F.coalesce("final", "leader").alias("leader"))
 
-    labels = materialize(labels, "components")
     groups = labels.groupBy("leader").agg(F.min("node").alias("root"), F.count("*").alias("size"))
     return join_summary(labels, groups, ["leader"]).drop("leader")
 
@@ -81,19 +75,3 @@ def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
         led = links.join(leaders.withColumnRenamed("node", end), end)
         links = led.select(other, F.col("leader").alias(end))
     return links
-
-
-def _label_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From links ``a``, ``b``: each node as ``a``, with one node of its component as ``b``."""
-    batches = list(batches)
-    if not batches:
-        return
-    ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
-    nodes, (a, b) = ends.dictionary, np.split(ends.indices.to_numpy(), 2)
-    leader = np.arange(len(nodes))
-    while (leader[a] != leader[b]).any():
-        # Hook each tree to the least one that it touches, then flatten the trees.
-        np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
-        while (leader != leader[leader]).any():
-            leader = leader[leader]
-    yield pa.record_batch({"a": nodes, "b": nodes.take(leader)})
