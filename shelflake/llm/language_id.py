@@ -203,16 +203,16 @@ def _sample_runs(labelled: DataFrame, training: Training) -> pa.Table:
     sizes = labelled.select("lang").groupBy("lang").count().take(training.max_languages + 1)
     if len(sizes) > training.max_languages:
         raise ValueError(f"more than max_languages={training.max_languages} languages")
-    shares = [F.lit(x) for lang, size in sizes for x in (lang, training.documents_per_language / size)]
+    size = F.create_map(*(F.lit(value) for row in sizes for value in row)).cast("map<string, long>")
+    share = training.documents_per_language / size[F.col("lang")]
     luck = F.pmod(F.xxhash64("text", F.lit(training.seed)), F.lit(2**32))
-    chosen = labelled.withColumn("luck", luck)
-    chosen = chosen.where(F.col("luck") < F.create_map(*shares)[F.col("lang")] * 2**32)
+    chosen = labelled.withColumn("luck", luck).where(F.col("luck") < share * 2**32).distinct()
 
     cut = partial(_cut_runs, longest=training.run_words)
     runs = chosen.mapInArrow(cut, "lang string, run string")
     by_luck = Window.partitionBy("lang").orderBy(F.xxhash64("run", F.lit(training.seed)))
-    runs = runs.withColumn("place", F.dense_rank().over(by_luck))
-    runs = runs.where(F.col("place") <= training.runs_per_language).distinct()
+    runs = runs.withColumn("place", F.row_number().over(by_luck))
+    runs = runs.where(F.col("place") <= training.runs_per_language)
     return runs.toArrow().sort_by([("lang", "ascending"), ("place", "ascending")])
 
 

@@ -17,8 +17,6 @@ from shelflake.sources.scratch import materialize, scratch_scope
 MAX_TRAINING_ROWS = 50_000
 ACCEPT_FROM = 0.3
 
-_ID_SLOTS = 2**22
-
 
 def train_quality_model(
     docs: DataFrame,
