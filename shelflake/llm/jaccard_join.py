@@ -25,8 +25,8 @@ from shelflake.operators.components import connected_components
 from shelflake.operators.skew import join_summary
 from shelflake.sources.scratch import materialize, materialize_result
 
-# A subset is a row that is shuffled twice; a list entry is one comparison inside a task.
-_ENTRIES_PER_SUBSET = 16
+# Relative costs: shuffling a row, scanning a list entry, and a pair's cell in a tile's matrix.
+_ROW_COST, _ENTRY_COST, _CELL_COST = 16, 1, 1 / 64
 
 
 @dataclass(frozen=True)
@@ -122,11 +122,13 @@ def shared_postings(sets: DataFrame) -> DataFrame:
 
 def cheapest_boundary(postings: DataFrame, limits: TaskLimits = TaskLimits()) -> int:
     """The largest size that counts as small, such that subsets and scans together cost least."""
+    entries = F.col("entries")
+    scan = F.when(entries <= limits.list_entries, entries * _ENTRY_COST)
     per_set = postings.groupBy("doc_id", "size").agg(
-        (F.count("*") * (F.count("*") - 1) / 2).alias("subsets"),
-        F.sum(F.least("entries", F.lit(limits.list_entries))).alias("entries"),
+        (F.count("*") * (F.count("*") - 1) / 2 * _ROW_COST).alias("if_small"),
+        F.sum(scan.otherwise(_ROW_COST + entries * _CELL_COST)).alias("if_large"),
     )
-    saved = F.sum(F.col("entries") - F.col("subsets") * _ENTRIES_PER_SUBSET)
+    saved = F.sum(F.col("if_large") - F.col("if_small"))
     # Four classes to each doubling of the size: 128 rows at most.
     by_size = per_set.groupBy(F.floor(F.log2("size") * 4)).agg(F.max("size"), saved).collect()
     boundary, best, total = 0, 0.0, 0.0
