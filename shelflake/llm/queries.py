@@ -1,5 +1,7 @@
 """Named queries: each corpus operator applied to its whole table in a folder of tables."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +49,27 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
+_WORDS = r"coalesce(regexp_extract_all(text, '[^\x20\x09-\x0D]+'), [])"
+
+SUBSTRING_DEDUP_SQL = f"""
+WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
+places AS (
+    SELECT doc_id, n, words[n] AS word,
+           if(n + 19 <= len(words), array_to_string(words[n:n + 19], ' '), NULL) AS passage
+    FROM docs, unnest(range(1, len(words) + 1)) t(n)),
+judged AS (
+    SELECT *, passage IS NOT NULL
+              AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, n) > 1 AS repeats
+    FROM places),
+covered AS (
+    SELECT doc_id, n, word,
+           bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY n ROWS 19 PRECEDING) AS removed
+    FROM judged)
+SELECT doc_id, count(n) AS n_words, count(n) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY n) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id"""
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, counts and a digest of its strong findings, and the spans of all findings."""
 
@@ -72,6 +95,18 @@ def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_search(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+EXACT_TOP_K_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scored AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_dot_product(q.vector, v.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id WHERE q.vec_id % 50 = 0)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+       vec_id, score
+FROM scored QUALIFY rank <= 5"""
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, and report each record as it is read back."""
     archive = scratch_folder(spark, "archive")
@@ -115,3 +150,25 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class under links of 90 percent shared three-word shingles."""
     classes = near_duplicate_classes(_texts(spark, data_dir), Resemblance(words=3, percent=90))
     return classes.select("doc_id", "n_shingles", "component_id")
+
+
+JACCARD_JOIN_SQL = f"""
+WITH RECURSIVE docs AS (
+    SELECT doc_id, {_WORDS} AS words
+    FROM (SELECT doc_id, translate(text, '{ascii_uppercase}', '{ascii_lowercase}') AS text
+          FROM documents)),
+shingles AS (
+    SELECT DISTINCT doc_id, array_to_string(words[n:n + 2], ' ') AS shingle
+    FROM docs, unnest(range(1, greatest(len(words) - 1, 2))) t(n) WHERE len(words) > 0),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+links AS (
+    SELECT a, b
+    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
+          FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
+    JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * common >= 90 * (x.n + y.n - common)),
+reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM docs UNION SELECT doc_id, b FROM reached JOIN links ON a = other)
+SELECT doc_id, n AS n_shingles, min(other) AS component_id
+FROM sizes JOIN reached USING (doc_id) GROUP BY ALL"""
