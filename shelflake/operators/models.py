@@ -4,12 +4,12 @@ Each model keeps about a fifth of its rows out of training, marked ``held_out``,
 is also its own evaluation.
 """
 
-from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from math import log
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,16 +18,13 @@ from shelflake.functions import books, prices
 from shelflake.operators.curation import with_price
 from shelflake.operators.listings import timed
 from shelflake.operators.ranks import percentile, price_counts, price_ladder
-from shelflake.operators.skew import join_summary
 from shelflake.sources.scratch import materialize
 
-# The commonest terms get a weight each. So few let least squares be solved in a single pass.
-COMMON_TERMS = 512
-
 STOCKOUT_CUTOFF = datetime(2025, 1, 12, tzinfo=UTC)
 
-# A mean residual is shrunk as if this many further examples had had none.
-_PRIOR_EXAMPLES = 0.25
+# Every word of every title is hashed to one of this many weights.
+_WORD_SLOTS = 2**16
+_SOLVER_STEPS = 30
 
 
 def price_model(raw: DataFrame) -> DataFrame:
@@ -41,8 +38,7 @@ def price_model(raw: DataFrame) -> DataFrame:
         .agg(percentile(price, 50).alias("actual_price"))
         .withColumns({"held_out": _is_held_out("title"), "label": F.log("actual_price")})
     )
-    shop_term = F.concat(F.lit("shop "), "shop_id")
-    return _estimate(examples, [shop_term], default=log(books.BUDGET_UNDER)).select(
+    return _estimate(examples, default=log(books.BUDGET_UNDER), category="shop_id").select(
         *offer, "held_out", "actual_price", F.exp("estimate").alias("predicted_price")
     )
 
@@ -56,7 +52,7 @@ def rating_imputation(raw: DataFrame) -> DataFrame:
         .agg(F.avg(F.when(books.is_rated(rating), rating)).alias("known_rating"))
         .withColumns({"held_out": _is_held_out("title"), "label": F.col("known_rating")})
     )
-    return _estimate(examples, [], default=float(books.MEDIUM_FROM)).select(
+    return _estimate(examples, default=float(books.MEDIUM_FROM)).select(
         "title", "held_out", "known_rating", F.col("estimate").alias("predicted_rating")
     )
 
@@ -106,45 +102,36 @@ def _is_training() -> Column:
     return ~F.col("held_out") & F.col("label").isNotNull()
 
 
-def _estimate(examples: DataFrame, other_terms: Sequence[Column], default: float) -> DataFrame:
-    """Add an ``estimate`` of ``label`` from the words of the ``title`` and ``other_terms``.
+def _estimate(examples: DataFrame, default: float, category: str | None = None) -> DataFrame:
+    """Add an ``estimate`` of ``label``, by ridge regression on all words of the ``title``.
 
-    Common terms, such as genres and shops, enter a ridge regression. A title's remaining words tend
-    to name the book itself, so the mean residual of titles with the same rare words corrects the
-    result. Only labelled rows that are not held out teach either; without any, ``default`` is used.
+    Each value of ``category`` gets a weight of its own, apart from the words. Only labelled rows
+    that are not held out teach the model; without any, ``default`` is used.
     """
     words = F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     examples = materialize(examples.withColumn("words", F.array_distinct(words)), "examples")
-    labels = examples.where(_is_training())
-    rows, least, most = labels.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    training = examples.where(_is_training())
+    rows, least, most = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if least == most:
         return examples.withColumn("estimate", F.lit(default if least is None else least))
 
-    examples = examples.withColumn("terms", F.concat("words", F.array(*other_terms)))
-    common = _common_terms(examples.where(_is_training()))
-    rare_words = F.sort_array(F.filter("words", lambda word: ~word.isin(common)))
-    scored = _regress(examples, common, penalty=1 / rows).withColumn("book", F.xxhash64(rare_words))
-
-    residual = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + _PRIOR_EXAMPLES)
-    residuals = scored.where(_is_training()).groupBy("book").agg(residual.alias("residual"))
-    estimate = F.col("prediction") + F.zeroifnull("residual")
-    within_labels = F.least(F.greatest(estimate, F.lit(least)), F.lit(most))
-    return join_summary(scored, residuals, ["book"], "left").withColumn("estimate", within_labels)
-
-
-def _common_terms(training: DataFrame) -> list[str]:
-    counts = training.select(F.explode("terms").alias("term")).groupBy("term").count()
-    commonest = counts.orderBy(F.desc("count"), "term").take(COMMON_TERMS)
-    # The encoder refuses an empty vocabulary.
-    return [row.term for row in commonest] or [""]
-
-
-def _regress(examples: DataFrame, vocabulary: list[str], penalty: float) -> DataFrame:
-    """Add the ``prediction`` of a ridge regression on the ``terms`` that are in the vocabulary."""
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    encoded = encoder.transform(examples)
-    regression = LinearRegression(solver="normal", regParam=penalty, standardization=False)
-    return regression.fit(encoded.where(_is_training())).transform(encoded)
+    stages = [HashingTF(inputCol="words", outputCol="by_word", numFeatures=_WORD_SLOTS)]
+    if category:
+        stages += [
+            StringIndexer(inputCol=category, outputCol="number", handleInvalid="keep"),
+            OneHotEncoder(inputCol="number", outputCol="by_category"),
+            VectorAssembler(inputCols=["by_category", "by_word"], outputCol="by_both"),
+        ]
+    regression = LinearRegression(
+        featuresCol=stages[-1].getOutputCol(),
+        solver="l-bfgs",
+        maxIter=_SOLVER_STEPS,
+        regParam=1 / rows,
+        standardization=False,
+    )
+    scored = Pipeline(stages=[*stages, regression]).fit(training).transform(examples)
+    within_labels = F.least(F.greatest("prediction", F.lit(least)), F.lit(most))
+    return scored.select(*examples.columns, within_labels.alias("estimate"))
 
 
 def _fit_probability(training: DataFrame, outcome: Column, features: list[str]) -> Column:
