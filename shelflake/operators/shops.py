@@ -18,9 +18,6 @@ from shelflake.operators.listings import latest_price, sightings
 from shelflake.operators.relational import derive_once, top_k_per_group
 from shelflake.sources.scratch import materialize
 
-# Up to this many pairs of shops, some 30 MB, one task solves their equations in memory.
-MAX_LOCAL_PAIRS = 1_000_000
-
 _TITLES_PER_PRODUCT = 1024
 _EFFECTS = "shop_id long, titles long, effect double"
 
@@ -103,21 +100,16 @@ def shop_overlap(raw: DataFrame, k: int = 5) -> DataFrame:
     return closest.select(shop, "place", other, shared, "jaccard")
 
 
-def shop_price_levels(
-    raw: DataFrame, sweeps: int = 20, max_local_pairs: int = MAX_LOCAL_PAIRS
-) -> DataFrame:
+def shop_price_levels(raw: DataFrame, sweeps: int = 20) -> DataFrame:
     """How dear each shop is for the same books: log price as a title effect plus a shop effect.
 
     The fit alternates between the two kinds of effect. Substituting one step into the other gives
     ``effects = gap + mixing @ effects``, where ``gap`` is a shop's mean distance from its titles'
     means and ``mixing`` depends only on who sells what. So one pass over the data serves all
-    sweeps, which run on a table of shops by shops.
+    sweeps, which one task runs on a table of shops by shops: a size that no crawl adds to.
     """
-    equations = materialize(_shop_equations(_shared_titles(raw)), "shop-equations")
-    if equations.count() <= max_local_pairs:
-        effects = equations.coalesce(1).mapInArrow(partial(_sweep_in_memory, sweeps), _EFFECTS)
-    else:
-        effects = _sweep_by_joins(equations, sweeps)
+    equations = _shop_equations(_shared_titles(raw))
+    effects = equations.repartition(1).mapInArrow(partial(_sweep, sweeps), _EFFECTS)
     return effects.select("shop_id", "titles", F.exp("effect").alias("price_level"))
 
 
@@ -151,7 +143,7 @@ def _shop_equations(titles: DataFrame) -> DataFrame:
     return pairs.withColumn("mixing", F.col("weight") / F.col("titles")).drop("weight")
 
 
-def _sweep_in_memory(sweeps: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sweep(sweeps: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     batches = list(batches)
     if not batches:
         return
@@ -163,13 +155,3 @@ def _sweep_in_memory(sweeps: int, batches: Iterator[pa.RecordBatch]) -> Iterator
     for _ in range(sweeps):
         effects = column["gap"][first] + np.bincount(own, column["mixing"] * effects[other])
     yield pa.record_batch({"shop_id": shops, "titles": column["titles"][first], "effect": effects})
-
-
-def _sweep_by_joins(equations: DataFrame, sweeps: int) -> DataFrame:
-    effects = equations.select("shop_id", "titles", F.lit(0.0).alias("effect")).distinct()
-    for _ in range(sweeps):
-        others = effects.select(F.col("shop_id").alias("other_shop_id"), "effect")
-        effect = F.first("gap") + F.sum(F.col("mixing") * F.col("effect"))
-        pulled = equations.join(others, "other_shop_id").groupBy("shop_id", "titles")
-        effects = materialize(pulled.agg(effect.alias("effect")), "shop-effects")
-    return effects

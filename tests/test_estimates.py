@@ -123,6 +123,6 @@ def test_shop_price_levels(spark, mixed_dir, priced):
     assert_same_rows(prices.shop_price_levels(spark, mixed_dir), price_levels(priced, 20))
 
 
-def test_too_many_shops_for_memory_are_fitted_by_joins(spark, mixed_dir, priced):
-    levels = shops.shop_price_levels(raw_books(spark, mixed_dir), sweeps=3, max_local_pairs=1)
+def test_the_number_of_sweeps_is_a_parameter(spark, mixed_dir, priced):
+    levels = shops.shop_price_levels(raw_books(spark, mixed_dir), sweeps=3)
     assert_same_rows(levels, price_levels(priced, 3))
