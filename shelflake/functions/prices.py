@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 PRICE_NOISE = "£, \t\n\x0b\f\r"
 
 _PLAIN_PRICE = r"\A£[0-9]{1,12}\.[0-9]{2}\z"
-_NEVER_IN_A_NUMBER = r"[$\P{ASCII}]"
+_NUMBER = r"\A[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN|Infinity)\z"
 _NUMERAL = r"[0-9](?:[0-9,.]*[0-9])?"
 _DECIMAL_COMMA = r"\A[0-9]+,[0-9]{2}\z"
 
-# Below this a double tells neighbouring pennies apart with room to spare.
-_EXACT_BELOW = 1e13
+# Below the first of these prices, pence add up fast in a long; below the second, in a decimal.
+_FITS_LONG_SUMS = 1e4
+_FITS_DECIMAL_SUMS = 1e20
 
 
 def without_noise(text: Column, noise: str = PRICE_NOISE) -> Column:
@@ -23,11 +24,11 @@ def without_noise(text: Column, noise: str = PRICE_NOISE) -> Column:
 def parse_price(text: Column, noise: str = PRICE_NOISE) -> Column:
     """The number left once ``noise`` is deleted, rounded half up to pence; null if there is none.
 
-    Two short cuts halve the cost without changing a result. Text like ``£18.25`` needs neither
-    cleaning nor rounding, and text with a foreign symbol skips a cast that would fail slowly.
+    A number is decimal, with an optional sign and exponent, or ``NaN`` or ``Infinity``. Text like
+    ``£18.25`` needs neither cleaning nor rounding, and takes a short cut that halves the cost.
     """
     cleaned = without_noise(text, noise)
-    price = F.round(F.when(~cleaned.rlike(_NEVER_IN_A_NUMBER), cleaned).try_cast("double"), 2)
+    price = F.round(F.when(cleaned.rlike(_NUMBER), cleaned).try_cast("double"), 2)
     if set(noise) & set("£.0123456789") != {"£"}:
         return price
     return F.when(text.rlike(_PLAIN_PRICE), text.substr(2, 15).try_cast("double")).otherwise(price)
@@ -56,14 +57,16 @@ def total_price(price: Column) -> Column:
 def mean_price(price: Column) -> Column:
     """Aggregate: the exact mean of positive prices, rounded half up to pence.
 
-    Whole pence add up to the same total in any order, which doubles do not. A group with NaN,
-    infinite or astronomic prices has no such total and gets the floating-point mean.
+    Whole pence add up to the same total in any order, which doubles do not. Only a group with a
+    price that no decimal can hold, such as NaN or Infinity, gets the floating-point mean.
     """
-    total = F.try_sum(F.when(price < _EXACT_BELOW, pence(price)).try_cast("long"))
-    rows = F.count(price)
-    half_up = F.call_function("div", total.cast("decimal(20,0)") * 2 + rows, F.nullifzero(rows) * 2)
-    exact = F.when(F.max(price) < _EXACT_BELOW, half_up / 100)
-    return F.coalesce(exact, F.round(F.avg(price), 2))
+    small = F.when(price < _FITS_LONG_SUMS, pence(price)).try_cast("long")
+    large = F.when(price.between(_FITS_LONG_SUMS, _FITS_DECIMAL_SUMS), price).cast("decimal(23,2)")
+    total = F.zeroifnull(F.sum(small)) + F.zeroifnull(F.sum((large * 100).cast("decimal(23,0)")))
+    rows = F.nullifzero(F.count(price))
+    raised, step = total * 2 + rows, rows * 2
+    half_up = ((raised - raised % step) / (step * 100)).cast("double")
+    return F.when(F.max(price) <= _FITS_DECIMAL_SUMS, half_up).otherwise(F.round(F.avg(price), 2))
 
 
 def value_score(rating: Column, price: Column) -> Column:

@@ -31,6 +31,18 @@ def test_price_text_loses_only_pound_signs_commas_and_ascii_space(check):
     check(prices.parse_price, readable | special | unreadable)
 
 
+def test_number_forms_of_programming_languages_are_no_prices(check):
+    check(prices.parse_price, dict.fromkeys(["£6d", "12f", "0x1p3", "inf", "nan"]))
+
+
+def test_the_mean_price_rounds_half_up_at_any_magnitude(spark):
+    groups = [[0.01, 0.02], [9999.99, 10000.0], [2e13, 0.01], [9e16] * 3, [1.0, inf], [1.0, nan]]
+    rows = spark.createDataFrame([(n, p) for n, group in enumerate(groups) for p in group], ["n", "p"])
+    expected = [0.02, 10000.0, 10000000000000.01, 9e16, inf, nan]
+    means = rows.groupBy("n").agg(prices.mean_price(F.col("p"))).collect()
+    assert [repr(mean) for _, mean in sorted(means)] == list(map(repr, expected))
+
+
 def test_prices_round_half_up_as_written(check):
     random = Random(1)
     texts = [f"£{random.randrange(10**7) / 1000:.3f}" for _ in range(2000)] + ["£1.005", "£19.995"]
