@@ -1,7 +1,4 @@
-"""Reducing a shop's spelling of a title to the book and the edition that it means."""
-
-import re
-from collections.abc import Sequence
+"""Reducing a shop's spelling of a title to plain words that can be compared."""
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,26 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# Notes at the end of a title that name an edition of the book, as plain words.
-EDITIONS = (
-    "2nd ed",
-    "hardback",
-    "hardcover",
-    "large print",
-    "paperback",
-    "pocket edition",
-    "second printing",
-    "signed folio",
-)
-STANDARD_EDITION = "standard"
+_COMBINING_ACCENTS = r"[̀-ͯ]"
 
-# A shorter note with a letter missing is more likely the end of another word.
-_MIN_LETTERS_TO_LOSE_ONE = 8
+_WORD = r"[\p{L}\p{M}\p{N}]+"
 
-_COMBINING_ACCENTS = r"[\u0300-\u036f]"
+# Signs that are read aloud, as in "Salt & Stone", "C++" and "C#".
+_SPOKEN_SIGNS = {"&": " and ", r"(?<=[\p{L}+])\+": " plus ", r"(?<=\p{L})#(?!\d)": " sharp "}
 
-# A note that a shop adds when it lists the same edition anew.
-_REISSUE = r"\breissue \d+\b"
+# All up to the last bracket, comma, colon, tab or free-standing dash.
+_BEFORE_THE_ENDING = r"(?s)\A.*(?:[(\[,:\t]|\s\p{Pd}\s)"
 
 
 def repair_encoding(text: Column) -> Column:
@@ -42,38 +28,34 @@ def _decompose(text: pa.Array) -> pa.Array:
     return pc.utf8_normalize(text, "NFKD")
 
 
-def plain_words(title: Column) -> Column:
-    """A title's words in lower case, without accents, punctuation or reissue notes."""
+def folded(title: Column) -> Column:
+    """A title in lower case, without accents, and with spoken signs spelled out."""
     decomposed = F.lower(_decompose(repair_encoding(title)))
-    unaccented = F.regexp_replace(decomposed, _COMBINING_ACCENTS, "")
-    spelled_out = F.replace(unaccented, F.lit("&"), F.lit(" and "))
-    words = F.regexp_replace(spelled_out, r"[^\p{L}\p{M}\p{N}]+", " ")
-    return F.trim(F.regexp_replace(words, _REISSUE, ""))
+    text = F.regexp_replace(decomposed, _COMBINING_ACCENTS, "")
+    for sign, word in _SPOKEN_SIGNS.items():
+        text = F.regexp_replace(text, sign, word)
+    return text
 
 
-def _with_a_typo(note: str) -> str:
-    """A pattern for a note in which a character may be doubled or missing."""
-    letters = [f"{re.escape(letter)}{{1,2}}" for letter in note]
-    spellings = [letters]
-    if len(letters) >= _MIN_LETTERS_TO_LOSE_ONE:
-        spellings += [letters[:gap] + letters[gap + 1 :] for gap in range(len(letters))]
-    return "|".join(map("".join, spellings))
+def words_of(text: Column) -> Column:
+    """The words of a :func:`folded` title, as an array."""
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
-def edition_notes(words: Column, editions: Sequence[str] = EDITIONS) -> Column:
-    """The edition notes that end a title's :func:`plain_words`, each with the space before it.
+def set_off_ending(text: Column) -> Column:
+    """The last words of a :func:`folded` title, if punctuation sets them off from the others."""
+    ending = F.regexp_replace(text, _BEFORE_THE_ENDING, "")
+    return F.when(ending != text, words_of(ending))
 
-    The title is read backwards, so the pattern is tried once instead of at every letter.
-    """
-    any_note = "|".join(_with_a_typo(note[::-1]) for note in editions)
-    leading_notes = rf"\A(?:(?:{any_note}) ){{0,{len(editions)}}}"
-    return F.reverse(F.regexp_extract(F.reverse(words), leading_notes, 0))
 
+def one_letter_less(letters: Column) -> Column:
+    """Hashes of a text as it is and without each one letter.
 
-def edition_name(notes: Column, editions: Sequence[str] = EDITIONS) -> Column:
-    """The proper spelling of :func:`edition_notes`, or ``standard`` if there are none."""
-    found = (F.when(notes.rlike(_with_a_typo(note)), note) for note in editions)
-    return F.when(notes == "", STANDARD_EDITION).otherwise(F.concat_ws(", ", *found))
+    Two texts share one of these if a letter is missing, extra or wrong, or two are swapped.
+    """
+    gaps = F.sequence(F.lit(1), F.length(letters) + 1)
+    variants = F.transform(gaps, lambda gap: F.xxhash64(F.overlay(letters, F.lit(""), gap, 1)))
+    return F.array_distinct(variants)
 
 
 def numbering(words: Column) -> Column:

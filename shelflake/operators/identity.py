@@ -1,19 +1,23 @@
 """Recognising the same book behind different links and titles."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflake.functions import books, titles
+from shelflake.functions import books, prices, times, titles
 from shelflake.operators.components import connected_components, star_links
+from shelflake.operators.curation import with_price
+from shelflake.operators.editions import STANDARD_EDITION, split_editions
 from shelflake.operators.listings import listed
-from shelflake.operators.relational import derive_once
 from shelflake.operators.skew import join_summary
 from shelflake.sources.scratch import materialize
 
-# In a shorter title one different letter is more likely another word than a typo.
-MIN_LETTERS_FOR_TYPOS = 12
+# A word that is this many times rarer than its near twin is taken for a typo of it.
+TYPO_RARITY = 3
+
+# A listing that changes its title keeps its book only if its price stays within this share.
+RENAMING_PRICE_CHANGE = 0.25
+
+_LISTING = ["shop_id", "detail_url"]
 
 
 def listing_lineage(raw: DataFrame) -> DataFrame:
@@ -32,78 +36,129 @@ def listing_lineage(raw: DataFrame) -> DataFrame:
     )
 
 
-def match_books(raw: DataFrame, editions: Sequence[str] = titles.EDITIONS) -> DataFrame:
+def match_books(raw: DataFrame) -> DataFrame:
     """Each listing with the ``book_id``, ``book_title`` and ``edition`` of what it sells.
 
-    Titles are one book if they agree apart from encoding, case, accents, punctuation and a note
-    from ``editions``, if they differ by one typo but not in their numbering, or if one listing
-    bore both. A listing that never showed a title has nulls.
+    Titles are one *work* if they agree apart from encoding, case, accents, punctuation and notes.
+    A typo or a renamed listing suggests that two works are one book, but each such link must find
+    support before it counts, as one false link would spoil the result of every shop. A listing that
+    never showed a title has nulls.
     """
-    namings = _namings(raw)
-    spellings = materialize(_spellings(namings, editions), "spellings")
+    price, seen_at = F.col("price_gbp"), times.parse_instant(F.col("scraped_at"))
+    namings = _namings(
+        with_price(raw).withColumn("seen_at", seen_at),
+        F.min(F.when(prices.is_finite(price), price)).alias("price"),
+        F.min("seen_at").alias("first_seen"),
+        F.max("seen_at").alias("last_seen"),
+    )
+    letters = F.coalesce(F.nullif(F.array_join("name", ""), F.lit("")), "title")
+    spellings = split_editions(namings).withColumn("work", F.xxhash64(letters))
+    spellings = materialize(spellings, "spellings")
     named = namings.join(spellings.select("title", "work"), "title")
-    renamings = star_links(named, ["shop_id", "detail_url"], "work")
-    same_book = connected_components(_typo_links(spellings).union(renamings))
+    works = materialize(_works(spellings, named), "works")
+    same_book = connected_components(_typo_links(works).union(_renaming_links(named, works)))
 
     most_shown = F.struct(F.col("title").isNull(), -F.col("records"), "title")
     return (
-        namings.groupBy("shop_id", "detail_url")
+        namings.groupBy(*_LISTING)
         .agg(F.min(most_shown)["title"].alias("title"))
         .join(_with_books(spellings, same_book), "title", "left")
-        .select("shop_id", "detail_url", "title", "book_id", "book_title", "edition")
+        .select(*_LISTING, "title", "book_id", "book_title", "edition")
     )
 
 
-def _namings(raw: DataFrame) -> DataFrame:
+def _namings(raw: DataFrame, *measures: Column) -> DataFrame:
     """The ``records`` of each shop, listing and title; a stand-in title becomes null."""
     title = F.when(books.names_book(F.col("title")), F.col("title")).alias("title")
-    counts = listed(raw).groupBy("shop_id", "detail_url", title).agg(F.count("*").alias("records"))
+    counts = listed(raw).groupBy(*_LISTING, title).agg(F.count("*").alias("records"), *measures)
     return materialize(counts, "namings")
 
 
-def _spellings(namings: DataFrame, editions: Sequence[str]) -> DataFrame:
-    """Each title with its ``edition``, its other ``letters``, and their hash as ``work``."""
-    distinct = namings.dropna(subset="title").groupBy("title").agg(F.count("*").alias("listings"))
-    worded = derive_once(
-        distinct,
-        words=titles.plain_words(F.col("title")),
-        notes=titles.edition_notes(F.col("words"), editions),
+def _works(spellings: DataFrame, named: DataFrame) -> DataFrame:
+    """Each work's ``name``, ``listings`` and ``shops``, and its ``words`` with their ``uses``."""
+    usual = F.min(F.struct(-F.col("listings"), "name"))["name"].alias("name")
+    sold = named.select("work", *_LISTING).distinct().groupBy("work")
+    sold = sold.agg(F.count("*").alias("listings"), F.collect_set("shop_id").alias("shops"))
+    names = spellings.groupBy("work").agg(usual)
+    uses = spellings.select(F.explode("name").alias("word"), "listings").groupBy("word")
+    uses = uses.agg(F.sum("listings").alias("uses"))
+    return (
+        join_summary(names.withColumn("word", F.explode_outer("name")), uses, ["word"], "left")
+        .groupBy("work", "name")
+        .agg(F.collect_list(F.struct("word", "uses")).alias("words"))
+        .join(sold, "work")
     )
-    name = F.left("words", F.length("words") - F.length("notes"))
-    letters = F.when(name == "", F.col("title")).otherwise(F.replace(name, F.lit(" ")))
-    return worded.withColumn("letters", letters).select(
-        "title",
-        "listings",
-        "letters",
-        titles.edition_name(F.col("notes"), editions).alias("edition"),
-        titles.numbering(name).alias("numbering"),
-        F.xxhash64("letters").alias("work"),
+
+
+def _typo_links(works: DataFrame) -> DataFrame:
+    """Links from each work to the most listed work within one letter of it, if that is a typo."""
+    variant = F.explode(titles.one_letter_less(F.col("letters"))).alias("variant")
+    numbering = titles.numbering(F.array_join("name", " ")).alias("numbering")
+    spelled = works.where(F.size("name") > 0).withColumn("letters", F.array_join("name", ""))
+    variants = spelled.select("work", "listings", numbering, variant)
+    hubs = (
+        variants.groupBy("numbering", "variant")
+        .agg(F.max(F.struct("listings", "work"))["work"].alias("a"), F.count("*").alias("works"))
+        .where(F.col("works") > 1)
     )
+    pairs = join_summary(variants, hubs, ["numbering", "variant"])
+    pairs = pairs.select("a", F.col("work").alias("b")).where(F.col("a") != F.col("b")).distinct()
+    for end, name in (("a", "usual"), ("b", "other")):
+        pairs = pairs.join(spelled.select(F.col("work").alias(end), F.struct("*").alias(name)), end)
+    return pairs.where(_is_typo(F.col("usual"), F.col("other"))).select("a", "b")
+
+
+def _is_typo(usual: Column, other: Column) -> Column:
+    """Whether two works a letter apart are one book, by the words in which they differ.
+
+    A letter that is missing, doubled or out of place is a slip in a longer word, or where one of
+    the words is much rarer. A different letter often makes another word, so it needs both. Works
+    that are about equally common stay apart if one shop sells both or several shops sell each.
+    """
+    own, others = (F.array_except(a["words"], b["words"]) for a, b in ((usual, other), (other, usual)))
+    uses = F.array_min(own["uses"]), F.array_min(others["uses"])
+    is_rarer = F.greatest(*uses) >= TYPO_RARITY * F.least(*uses)
+    longest = F.array_max(F.transform(F.concat(own, others)["word"], lambda word: F.length(word)))
+    letters = [F.sort_array(F.split(work["letters"], "")) for work in (usual, other)]
+    is_slip = (F.size(letters[0]) != F.size(letters[1])) | (letters[0] == letters[1])
+
+    is_attested = (F.size(other["shops"]) > 1) | F.arrays_overlap(usual["shops"], other["shops"])
+    both_stand = is_attested & ~is_rarer & (usual["listings"] < TYPO_RARITY * other["listings"])
+    is_likely = F.when(is_slip, (longest >= 4) | is_rarer).otherwise((longest >= 5) & is_rarer)
+    return (F.size(own) > 0) & (F.size(others) > 0) & is_likely & ~both_stand
 
 
-def _typo_links(spellings: DataFrame) -> DataFrame:
-    """Links between works that become equal when each loses at most one letter.
+def _renaming_links(named: DataFrame, works: DataFrame) -> DataFrame:
+    """Links from a listing's first work to one that it showed later, unless the link was reused.
 
-    That covers a missing, extra or wrong letter and two swapped ones, with one row per letter
-    instead of one per pair of titles.
+    Either several shops made the same change, for half the listings of one of the works; or the
+    new title is known from nowhere else and simply took over, at about the old price.
     """
-    letters = F.col("letters")
-    with_gap = F.overlay(letters, F.lit(""), F.col("gap"), 1)
-    variants = (
-        spellings.where(F.length(letters) >= MIN_LETTERS_FOR_TYPOS)
-        .select("work", letters, "numbering")
-        .distinct()
-        .withColumn("gap", F.explode(F.sequence(F.lit(1), F.length(letters) + 1)))
-        .select("work", F.xxhash64(with_gap, "numbering").alias("variant"))
+    shown = F.struct("first_seen", "work", "last_seen", "price")
+    firsts = named.groupBy(*_LISTING).agg(F.min(shown).alias("first"))
+    keeps_price = F.abs(F.col("price") / F.col("first.price") - 1) <= RENAMING_PRICE_CHANGE
+    takes_over = keeps_price & (F.col("first_seen") >= F.col("first.last_seen"))
+    changes = (
+        join_summary(named, firsts, _LISTING)
+        .where(F.col("work") != F.col("first.work"))
+        .groupBy(F.col("first.work").alias("a"), F.col("work").alias("b"))
+        .agg(
+            F.count("*").alias("changes"),
+            F.size(F.collect_set("shop_id")).alias("shops"),
+            F.count_if(takes_over).alias("takeovers"),
+        )
     )
-    return star_links(variants, ["variant"], "work")
+    for end, name in (("a", "old"), ("b", "new")):
+        changes = changes.join(works.select("work", "listings").toDF(end, name), end)
+    is_agreed = (F.col("shops") > 1) & (2 * F.col("changes") >= F.least("old", "new"))
+    return changes.where(is_agreed | (F.col("takeovers") >= F.col("new"))).select("a", "b")
 
 
 def _with_books(spellings: DataFrame, same_book: DataFrame) -> DataFrame:
     """Add ``book_id`` and ``book_title``: the spelling of most listings, ideally without a note."""
     identified = spellings.join(same_book, F.col("work") == F.col("node"), "left")
     identified = identified.withColumn("book_id", F.coalesce("root", "work"))
-    has_note = F.col("edition") != titles.STANDARD_EDITION
+    has_note = F.col("edition") != STANDARD_EDITION
     preferred = F.min(F.struct(has_note, -F.col("listings"), "title"))["title"]
     names = identified.groupBy("book_id").agg(titles.repair_encoding(preferred).alias("book_title"))
     return join_summary(identified, names, ["book_id"])

@@ -11,7 +11,7 @@ from shelflake.operators.similarity import similar_titles
 from shelflake.plans import matching
 from tests.brute_force import grouped, title_key
 from tests.compare import assert_same_rows, rows_of
-from tests.rows import book, frame, write_tables
+from tests.rows import at, book, frame, iso, write_tables
 
 
 def assert_finds_the_similar_pairs(result, books: list[dict]) -> None:
@@ -62,25 +62,47 @@ BOOKS = {
         "The Café at Salt & Stone (Hardback)": "hardback",
         "The Café at Salt & Stone - Pocket Editon": "pocket edition",
     },
-    "first volume": {"Chronicle of the Tides, Volume 1": "standard"},
-    "second volume": {"Chronicle of the Tides, Volume 2": "standard"},
+    "atlas": {"Atlas": "standard", "Atlas (Hardback)": "hardback", "ATLAS HARDBCK": "hardback"},
+    "moby": {
+        "Moby Dick": "standard",
+        "Moby Dik": "standard",
+        "Moby Dick [Hardback]": "hardback",
+        "Moby Dick (2nd edition)": "2nd edition",
+        "Moby Dick (3rd ed.)": "3rd ed",
+        "Moby Dick (Deluxe Edition)": "deluxe edition",
+        "Moby Dick, Pocket Edition": "pocket edition",
+    },
+    "pocket only": {"Tides (Pocket Edition)": "pocket edition"},
     "rain": {"Rain": "standard", "rain.": "standard"},
-    "ruin": {"Ruin": "standard"},
-    "emoji": {"📖": "standard"},
-    "only a note": {"Paperback": "standard"},
     "renamed": {"Winter Orchard": "standard", "Apples in the Snow": "standard"},
 }
+DIFFERENT_BOOKS = [
+    *(f"Chronicle of the Tides{volume}" for volume in ("", ", Volume 1", ", Volume 2")),
+    *(f"Programming in {language}" for language in ("C", "C++", "C#", "R")),
+    *(f"The {animal} in the Garden" for animal in ("Cat", "Rat", "Mouse", "Moose")),
+    *("Ruin", "📖", "Hardback", "War and Peace", "Pride and Prejudice"),
+]
+BOOKS |= {title: {title: "standard"} for title in DIFFERENT_BOOKS}
+
+
+def retitled(link: str, *titles: str, shop_id: int = 1) -> list[dict]:
+    times = [iso(at(days=day)) for day in range(len(titles))]
+    listing = {"shop_id": shop_id, "detail_url": link}
+    return [book(title=title, scraped_at=time, **listing) for title, time in zip(titles, times)]
 
 
 @pytest.fixture(scope="module")
 def matched(spark) -> dict[str, dict]:
     titles = [title for spellings in BOOKS.values() for title in spellings]
-    books = [book(shop_id=n, title=title, detail_url=title) for n, title in enumerate(titles)]
-    books += [book(title=title, detail_url="bore both titles") for title in BOOKS["renamed"]]
-    books += [book(title=title, detail_url="never named") for title in ("Unknown", "", None)]
+    books = [book(shop_id=n, title=title, detail_url=title) for n, title in enumerate(titles, 10)]
+    for shop in (1, 2):
+        books += retitled(f"renamed by shop {shop}", *BOOKS["renamed"], shop_id=shop)
+    books += retitled("reused", "War and Peace", "Pride and Prejudice")
+    books += retitled("new title", "Ruin", "Rubble", "Rubble")
+    books += retitled("never named", "Unknown", "", None)
     books += [book(title="The Café at Salt & Stone", detail_url="second offer")]
     rows = match_books(frame(spark, "raw_books", books)).toArrow().to_pylist()
-    assert len(rows) == len(titles) + 3
+    assert len(rows) == len(titles) + 6
     return {row["detail_url"]: row for row in rows}
 
 
@@ -89,6 +111,7 @@ def test_spellings_of_one_book_match_and_different_books_do_not(matched):
     found = grouped(titles, lambda title: matched[title]["book_id"])
     assert list(found.values()) == [list(spellings) for spellings in BOOKS.values()]
     assert matched["never named"]["book_id"] is None
+    assert matched["new title"]["book_id"] == matched["Ruin"]["book_id"]
 
 
 def test_a_book_takes_its_commonest_spelling_and_keeps_its_editions_apart(matched):
@@ -116,6 +139,14 @@ def test_book_matching_recovers_books_from_random_damage(spark, tmp_path):
         for number, title in enumerate(originals)
         for shop in range(4)
     ]
+    # Different books one letter apart, each sold by two shops.
+    for number in range(300, 400):
+        stem = f"The {word()} Guide to {word()}"
+        books += [
+            book(shop_id=shop, title=stem + last, detail_url=f"{shop}/{number}{last}")
+            for last in ("", "x", "y")
+            for shop in range(2)
+        ]
     result = matching.book_matching(spark, write_tables(tmp_path, raw_books=books))
     listings = sorted(rows_of(result.select("detail_url", "book_id")))
 
