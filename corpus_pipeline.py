@@ -5,6 +5,7 @@ tables. All but the last return the columns that they were given. What a stage d
 and repeated rows is stated by the operator that it calls; an empty corpus stays empty.
 """
 
+from argparse import ArgumentParser
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from shelflake.llm.mixing import mix_documents
 from shelflake.llm.queries import STANDARD_MIX, corpus_table
 from shelflake.llm.secret_scan import redact_secrets
 from shelflake.llm.shingles import Resemblance
+from shelflake.session import build_session
 from shelflake.sources.scratch import materialize_result
 
 
@@ -60,3 +62,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize_result(spark, name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline in a session of its own and store the mix as Parquet."""
+    parser = ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("--data", required=True, help="folder with documents and benchmark")
+    parser.add_argument("--results", required=True, help="new folder for the mix")
+    args = parser.parse_args()
+    with build_session("corpus-pipeline") as spark:
+        run(spark, args.data).write.parquet(args.results)
+
+
+if __name__ == "__main__":
+    main()
