@@ -203,13 +203,16 @@ def _sample_runs(labelled: DataFrame, training: Training) -> pa.Table:
     sizes = labelled.select("lang").groupBy("lang").count().take(training.max_languages + 1)
     if len(sizes) > training.max_languages:
         raise ValueError(f"more than max_languages={training.max_languages} languages")
-    size = F.create_map(*(F.lit(value) for row in sizes for value in row)).cast("map<string, long>")
-    share = training.documents_per_language / size[F.col("lang")]
+    by_lang = F.create_map(*(F.lit(value) for row in sizes for value in row))
+    size = by_lang.cast("map<string, long>")[F.col("lang")]
+    share = F.least(training.documents_per_language / size, F.lit(1))
     luck = F.pmod(F.xxhash64("text", F.lit(training.seed)), F.lit(2**32))
     chosen = labelled.withColumn("luck", luck).where(F.col("luck") < share * 2**32).distinct()
 
+    # Each text offers a few times its even share of runs, since short ones have fewer to give.
+    quota = F.ceil(4 * training.runs_per_language / (size * share))
     cut = partial(_cut_runs, longest=training.run_words)
-    runs = chosen.mapInArrow(cut, "lang string, run string")
+    runs = chosen.withColumn("quota", quota).mapInArrow(cut, "lang string, run string")
     by_luck = Window.partitionBy("lang").orderBy(F.xxhash64("run", F.lit(training.seed)))
     runs = runs.withColumn("place", F.row_number().over(by_luck))
     runs = runs.where(F.col("place") <= training.runs_per_language)
@@ -217,13 +220,14 @@ def _sample_runs(labelled: DataFrame, training: Training) -> pa.Table:
 
 
 def _cut_runs(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
-    """Each whole text in runs of words, whose length is drawn once for the text."""
+    """Up to ``quota`` runs, spread evenly over each whole text. Their length is drawn per text."""
     for piece in words.pieces(batches):
         found = _lowered_words(piece["text"])
         widths = 1 + piece["luck"].to_numpy() % longest
-        counts = -(-found.counts() // widths)
+        counts = np.minimum(-(-found.counts() // widths), piece["quota"].to_numpy())
         rows = np.repeat(np.arange(len(piece)), counts)
-        firsts = found.bounds[rows] + arrays.ranges(np.zeros_like(counts), counts) * widths[rows]
+        numbers = arrays.ranges(np.zeros_like(counts), counts)
+        firsts = found.bounds[rows] + numbers * found.counts()[rows] // counts[rows]
         lasts = np.minimum(firsts + widths[rows], found.bounds[rows + 1]) - 1
         starts = found.starts[firsts]
         # A run's bytes are bounded too, against endless words and separators.
@@ -233,19 +237,29 @@ def _cut_runs(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.Re
 
 
 def _fit(model: LanguageModel, runs: pa.Array, labels: np.ndarray, training: Training) -> None:
-    """Raise the conditional likelihood of spliced sequences by AdaGrad, in place."""
+    """Raise the conditional likelihood of spliced sequences, in place."""
     random = np.random.default_rng(training.seed)
-    squares = [np.ones_like(model.weights), np.ones_like(model.transitions)]
+    by_feature = _AdaGrad(model.weights, _LEARNING_RATE)
+    by_transition = _AdaGrad(model.transitions, _TRANSITION_LEARNING_RATE)
     size = _RUNS_PER_SEQUENCE * _SEQUENCES_PER_STEP
     for _ in range(training.epochs):
         order = _balanced(labels, training.runs_per_language, random)
         for first in range(0, len(order), size):
             chosen = order[first : first + size]
-            gradients = _gradients(model, runs.take(chosen), labels[chosen])
-            rates = _LEARNING_RATE, _TRANSITION_LEARNING_RATE
-            for values, gradient, square, rate in zip(model[2:], gradients, squares, rates):
-                square += gradient**2
-                values += rate * gradient / np.sqrt(square)
+            slots, of_slots, of_transitions = _gradients(model, runs.take(chosen), labels[chosen])
+            by_feature.climb(slots, of_slots)
+            by_transition.climb(slice(None), of_transitions)
+
+
+class _AdaGrad:
+    """Gradient ascent in place, with steps that shrink for each value as its gradients add up."""
+
+    def __init__(self, values: np.ndarray, rate: float):
+        self._values, self._rate, self._squares = values, rate, np.ones_like(values)
+
+    def climb(self, rows: np.ndarray | slice, gradient: np.ndarray) -> None:
+        self._squares[rows] += gradient**2
+        self._values[rows] += self._rate * gradient / np.sqrt(self._squares[rows])
 
 
 def _balanced(labels: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
@@ -256,8 +270,8 @@ def _balanced(labels: np.ndarray, size: int, random: np.random.Generator) -> np.
 
 def _gradients(
     model: LanguageModel, runs: pa.Array, labels: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Observed less expected counts of all features and transitions."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The slots that the runs touch, and observed less expected counts of them and transitions."""
     found, languages = _lowered_words(runs), len(model.languages)
     bounds = np.append(found.bounds[:-1:_RUNS_PER_SEQUENCE], found.bounds[-1])
     truth = np.repeat(labels, found.counts())
@@ -265,12 +279,12 @@ def _gradients(
     posterior = forward_backward(_scores(features, model.weights), bounds, model.transitions)
 
     errors = np.eye(languages, dtype=np.float32)[truth] - posterior.marginals
-    by_feature = np.zeros_like(model.weights)
-    for slots, lengths in features:
-        shares = errors if lengths is None else np.repeat(errors, lengths, axis=0)
-        for language in range(languages):
-            np.add.at(by_feature[:, language], slots, shares[:, language])
+    each = np.arange(len(truth))
+    slots = np.concatenate([slots for slots, _ in features])
+    owners = np.concatenate([each if n is None else each.repeat(n) for _, n in features])
+    codes, examples = arrays.factorize(slots)
+    by_slot = np.column_stack([np.bincount(codes, column[owners]) for column in errors.T])
     by_transition = -posterior.transitions
     follows = np.setdiff1d(np.arange(len(truth)), bounds)
     np.add.at(by_transition, (truth[follows - 1], truth[follows]), 1)
-    return by_feature, by_transition
+    return slots[examples], by_slot, by_transition
