@@ -28,7 +28,10 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _LABELS = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""(?i)\shidden(?=\s*(?:$|=|[\w-]+=))|aria-hidden=["']?true|display:\s*none""")
+_HIDDEN = re.compile(
+    r"""\shidden(?=\s*(?:$|=|[\w-]+=))|aria-hidden=["']?true|display:\s*none""", re.IGNORECASE
+)
+_SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""")
 
 # Words by which class names, ids and roles announce page furniture.
 _FURNITURE_LABEL = re.compile(
@@ -83,6 +86,7 @@ class _Element(NamedTuple):
     standing: int = 0
     is_link: bool = False
     is_furniture: bool = False
+    declaration: object | None = None
 
 
 _STANDING = {"main": 1, "article": 2}
@@ -131,19 +135,23 @@ def surges(lengths: list[int], rule: LineBlocks) -> list[tuple[int, int]]:
 def strip_markup(html: str) -> list[Line]:
     """The page's blocks as lines, without furniture.
 
-    Outside a declared article, each container left or entered between two blocks is an empty line.
+    Each container left or entered between two blocks is an empty line, except within one declared
+    article. The edge of an article adds one more.
     """
     lines, stack, open_names = [], [_Element("")], {}
-    parts, linked, depth, lowest = [], 0, 0, 0
+    parts, linked, lowest = [], 0, 0
+    owner = previous = stack[0]
 
     def end_line() -> None:
-        nonlocal linked, depth, lowest
+        nonlocal linked, lowest, previous
         if text := " ".join(unescape("".join(parts)).split()):
-            if not (owner.standing and lines and lines[-1].standing == owner.standing):
-                lines.extend([_EMPTY] * (depth + owner.depth - 2 * min(lowest, owner.depth)))
+            is_apart = owner.declaration is not previous.declaration
+            if is_apart or not owner.declaration:
+                steps = previous.depth + owner.depth - 2 * min(lowest, owner.depth)
+                lines.extend([_EMPTY] * (steps + is_apart))
             length = len(text) if owner.standing else max(len(text) - 2 * linked, 0)
             lines.append(Line(text, length, owner.standing))
-            depth = lowest = owner.depth
+            previous, lowest = owner, owner.depth
         parts.clear()
         linked = 0
 
@@ -171,7 +179,7 @@ def strip_markup(html: str) -> list[Line]:
                 break
         if name == "br" and parts:
             parts.append(" ")
-        elif not (closing or name in _VOID or attributes.endswith((" /", '"/', "'/"))):
+        elif not (closing or name in _VOID or attributes and _SELF_CLOSING.search(attributes)):
             stack.append(_opened(stack[-1], name, attributes))
             open_names[name] = open_names.get(name, 0) + 1
     if parts:
@@ -192,6 +200,7 @@ def _opened(parent: _Element, name: str, attributes: str) -> _Element:
         max(parent.standing, _STANDING.get(name, 0)),
         parent.is_link or name == "a",
         is_furniture,
+        object() if name in _STANDING else parent.declaration,
     )
 
 

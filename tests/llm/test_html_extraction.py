@@ -28,6 +28,11 @@ PAGES = {
         <div>Yes.</div><div>{SECOND}</div></div></div>{MENU}<div>All rights reserved</div>""",
         ["Headline", FIRST, "Yes.", SECOND],
     ),
+    "teasers": (
+        f"""<article><p>Read me</p></article><article><p>{FIRST}<svg/> More.</p></article>
+        <article><h2><a href=/next>Next story</a></h2></article>""",
+        [f"{FIRST} More."],
+    ),
     "references and white space": (
         "<ARTICLE><P title='a>b'>a&amp;b &lt;p&gt;\n\t&#x1F600;&nbsp; x<b>y</b><br>z 1 < 2</P>",
         ["a&b <p> 😀 xy z 1 < 2"],
