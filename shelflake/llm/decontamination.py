@@ -24,7 +24,6 @@ from shelflake.llm.alignment import MATCH, smith_waterman
 from shelflake.llm.arrays import hash_lists, ranges
 from shelflake.llm.frames import DOCUMENT_KEY, beside, document_key, keyed_texts, unpacked
 from shelflake.llm.words import Words, lettered_words, ngram_hashes, pieces, text_function
-from shelflake.operators.skew import join_summary
 from shelflake.sources.scratch import materialize, materialize_result
 
 # The two tables that tasks hold have this many slots, whatever the size of the benchmark.
@@ -53,7 +52,7 @@ class LeakRule:
     min_seeds: int = 2
     similarity: float = 0.4
     min_words: int = 7
-    sure_words: int = 20
+    sure_words: int = 13
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:

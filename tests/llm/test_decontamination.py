@@ -46,6 +46,7 @@ def texts() -> dict[int, list[str]]:
     texts = {n: planted(n, edited(item(n), n, len(item(n)) // 5)) for n in range(15)}
     texts |= {n: planted(n, TEMPLATE) for n in range(20, 60)}
     texts |= {n: planted(n, edited(item(15), 0, 12)) for n in range(100, 160)}
+    texts |= {198: planted(198, item(19)[30:42]), 199: planted(199, item(19)[30:43])}
     return texts | {200: planted(200, item(16)), 201: prose(7, 200_000) + item(17)}
 
 
@@ -54,7 +55,8 @@ def leaks(spark, texts) -> dict[tuple, dict]:
     items = [(n, " ".join(item(n))) for n in [*range(20), 16]]
     items += [(None, "Die große Straße führt “hinaus”."), (50, None), (51, ""), (52, "two words")]
     docs = [(n, " ".join(words)) for n, words in texts.items()]
-    docs += [docs[-2], (None, docs[0][1]), (300, "JA! DIE GROSSE, STRASSE\nFÜHRT HINAUS"), *ODD_DOCS]
+    docs += [docs[-2], (None, docs[0][1]), *ODD_DOCS]
+    docs += [(300, "JA! DIE GROSSE, STRASSE\nFÜHRT HINAUS")]
     found = find_leaks(corpus(spark, docs), with_clashes(spark.createDataFrame(items, ITEMS)))
     rows = found.toArrow().to_pylist()
     by_pair = {(row["doc_id"], row["item_id"]): row for row in rows}
@@ -64,7 +66,7 @@ def leaks(spark, texts) -> dict[tuple, dict]:
 
 def test_exactly_the_planted_copies_are_found_however_often_they_recur(leaks):
     expected = {(n, n) for n in range(15)} | {(n, 15) for n in range(100, 160)}
-    assert set(leaks) == expected | {(200, 16), (201, 17), (300, None)}
+    assert set(leaks) == expected | {(199, 19), (200, 16), (201, 17), (300, None)}
 
 
 def test_scores_equal_an_alignment_with_the_whole_text(leaks, texts):
