@@ -31,7 +31,7 @@ class Forest(NamedTuple):
     bias: float
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
-        """Each row's probability of label 1. All rows descend all trees together, level by level."""
+        """Each row's probability of label 1. All rows descend all trees together."""
         trees, inner = self.features.shape
         roots, nodes = np.arange(trees) * inner, np.zeros((len(rows), trees), np.int64)
         for _ in range(inner.bit_length()):
@@ -94,7 +94,8 @@ def _best_splits(
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each node of a level, the feature to split on and the last bin that goes left."""
     cells, size = binned + nodes * boosting.bins, width * boosting.bins
-    histograms = [[np.bincount(c, sums, size) for c in cells] for sums in (slopes, curvatures, None)]
+    summed = slopes, curvatures, None
+    histograms = [[np.bincount(column, values, size) for column in cells] for values in summed]
     left = np.array(histograms).reshape(3, len(binned), width, boosting.bins).cumsum(axis=3)
     whole = left[..., -1:]
     right = whole - left

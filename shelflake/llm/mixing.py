@@ -102,8 +102,9 @@ def mix_documents(docs: DataFrame, recipe: Recipe, sources: Column | None = None
     Repeated rows pool their copies, which are then taken from one of them.
     """
     planned = plan_mix(docs, recipe, sources).groupBy("key", "source")
-    planned = planned.agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
-    chosen = planned.groupBy("key").agg(F.sum("copies").alias("copies"), F.max("rows").alias("rows"))
+    copies = F.sum("copies").alias("copies")
+    planned = planned.agg(copies, F.count("*").alias("rows"))
+    chosen = planned.groupBy("key").agg(copies, F.max("rows").alias("rows"))
     chosen = materialize(chosen.where(F.col("copies") > 0), "chosen")
 
     joined, is_repeated = beside(docs, chosen, key=_key(sources)), F.col("rows") > 1

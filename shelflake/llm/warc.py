@@ -125,11 +125,11 @@ def _write(headers: DataFrame, payloads: DataFrame, path: str) -> None:
 
     Copies merge before the shuffle, and an independent checksum verifies that they are copies.
     """
-    checksum = F.col("checksum")
+    same = (F.min("checksum") == F.max("checksum")).alias("same")
     distinct = (
         payloads.withColumn("checksum", F.xxhash64("payload"))
         .groupBy("digest")
-        .agg(F.first("payload").alias("payload"), (F.min(checksum) == F.max(checksum)).alias("same"))
+        .agg(F.first("payload").alias("payload"), same)
     )
     verified = _checked("payload", F.col("same"), "different payloads share the digest ")
     store(distinct.select("digest", verified), f"{path}/payloads")

@@ -40,7 +40,8 @@ def families() -> list[Doc]:
         texts += [edited(base, seed, 1 + seed % (2 + size // 30)) for seed in range(size // 3 % 31)]
     drifting = prose(1, 400)
     texts += [drifting[start : start + 100] for start in range(0, 120, 4)]
-    texts += [prose(2, 60_000), edited(prose(2, 60_000), 0, 300), ["É"], ["é"], ["x", "y"], ["X", "Y"]]
+    texts += [prose(2, 60_000), edited(prose(2, 60_000), 0, 300)]
+    texts += [["É"], ["é"], ["x", "y"], ["X", "Y"]]
     docs = [(number * 7919 % 1009, " ".join(text)) for number, text in enumerate(texts)]
     return [*docs, docs[0], (docs[1][0], docs[-1][1]), (None, docs[0][1]), *ODD_DOCS]
 
@@ -73,7 +74,8 @@ def test_the_boundary_follows_the_costs(spark):
 def test_one_document_of_each_class_stays(spark):
     base = prose(3, 200)
     text, near = " ".join(base), " ".join(edited(base, 0, 1))
-    docs = [(5, text), (2, near), (2, near), (7, text), (8, "other"), (9, ""), (10, ""), (None, text)]
+    docs = [(5, text), (2, near), (2, near), (7, text), (8, "other")]
+    docs += [(9, ""), (10, ""), (None, text)]
     kept = [row["doc_id"] for row in rows_of(drop_near_duplicates(corpus(spark, docs)))]
     assert Counter(kept) == Counter([2, 8, 9, 10, None])
 

@@ -45,14 +45,15 @@ def test_result_equals_its_sql_statement(spark, medium_dir, query, statement):
     for name in ("documents", "embeddings"):
         database.execute(f"CREATE VIEW {name} AS FROM '{medium_dir}/{name}.parquet'")
     found, expected = query(spark, medium_dir).toArrow(), database.sql(statement).to_arrow_table()
-    assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
+    assert found.column_names == expected.column_names
+    assert found.schema.types == expected.schema.types
     assert_same_rows(found, expected)
 
 
 def test_the_leaks_are_the_documents_that_quote_an_item(spark, medium_dir, docs):
-    items = read_rows(medium_dir, "benchmark")
+    items = {row["item_id"]: row["text"].casefold() for row in read_rows(medium_dir, "benchmark")}
     texts = {doc_id: doc["text"].casefold() for doc_id, doc in docs.items()}
-    quoted = [(n, item["item_id"]) for item in items for n in texts if item["text"].casefold() in texts[n]]
+    quoted = [(doc, item) for doc in texts for item in items if items[item] in texts[doc]]
     assert quoted
     assert_same_rows(queries.benchmark_leaks(spark, medium_dir).select("doc_id", "item_id"), quoted)
 

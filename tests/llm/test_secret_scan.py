@@ -15,6 +15,7 @@ ACCESS = "AKIA" + "MADEUP23" * 2
 RANDOM = "MadeUp0Key/" * 3 + "ForTest"
 
 ASSIGN = r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)"""
+STRONG = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
 
 LINKED = {
     f"{ACCESS} {RANDOM}": ["access", "random"],
@@ -32,10 +33,9 @@ LINKED = {
 
 
 def strong_spans(text: str | None) -> list[tuple[str, int, int]]:
-    kinds = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
         (kind, *match.span())
-        for kind, pattern, group, least in kinds
+        for kind, pattern, group, least in STRONG
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
     ]

@@ -71,7 +71,8 @@ def test_foreign_records_are_restored_byte_for_byte(spark, tmp_path):
     (tmp_path / "in.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
     archive = str(tmp_path / "archive")
     warc.archive_records(warc.read_warc(spark, str(tmp_path / "in.warc.gz")), archive)
-    assert sorted(row.record for row in warc.read_archive(spark, archive).collect()) == sorted(records)
+    restored = warc.read_archive(spark, archive).collect()
+    assert sorted(row.record for row in restored) == sorted(records)
     assert spark.read.parquet(f"{archive}/payloads").count() == 2
 
 
