@@ -7,17 +7,17 @@ is also its own evaluation.
 from datetime import UTC, datetime, timedelta
 from math import log
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflake.functions import books, prices
+from shelflake.functions import books, prices, titles
 from shelflake.operators.curation import with_price
 from shelflake.operators.listings import timed
 from shelflake.operators.ranks import percentile, price_counts, price_ladder
+from shelflake.operators.skew import join_summary
 from shelflake.sources.scratch import materialize
 
 STOCKOUT_CUTOFF = datetime(2025, 1, 12, tzinfo=UTC)
@@ -105,33 +105,31 @@ def _is_training() -> Column:
 def _estimate(examples: DataFrame, default: float, category: str | None = None) -> DataFrame:
     """Add an ``estimate`` of ``label``, by ridge regression on all words of the ``title``.
 
-    Each value of ``category`` gets a weight of its own, apart from the words. Only labelled rows
-    that are not held out teach the model; without any, ``default`` is used.
+    A ``category`` enters as one more term, and each of its values also gets an offset of its own,
+    which no clash of hashes can blur. Only labelled rows that are not held out teach the model;
+    without any, ``default`` is used.
     """
-    words = F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    examples = materialize(examples.withColumn("words", F.array_distinct(words)), "examples")
-    training = examples.where(_is_training())
-    rows, least, most = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    terms = F.array_distinct(titles.words_of(F.lower("title")))
+    if category:
+        terms = F.array_append(terms, F.concat(F.lit(f"{category} "), category))
+    examples = materialize(examples.withColumn("terms", terms), "examples")
+    labels = examples.where(_is_training())
+    rows, least, most = labels.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if least == most:
         return examples.withColumn("estimate", F.lit(default if least is None else least))
 
-    stages = [HashingTF(inputCol="words", outputCol="by_word", numFeatures=_WORD_SLOTS)]
-    if category:
-        stages += [
-            StringIndexer(inputCol=category, outputCol="number", handleInvalid="keep"),
-            OneHotEncoder(inputCol="number", outputCol="by_category"),
-            VectorAssembler(inputCols=["by_category", "by_word"], outputCol="by_both"),
-        ]
-    regression = LinearRegression(
-        featuresCol=stages[-1].getOutputCol(),
-        solver="l-bfgs",
-        maxIter=_SOLVER_STEPS,
-        regParam=1 / rows,
-        standardization=False,
+    encoder = HashingTF(inputCol="terms", outputCol="features", numFeatures=_WORD_SLOTS)
+    encoded = encoder.transform(examples)
+    ridge = LinearRegression(
+        solver="l-bfgs", maxIter=_SOLVER_STEPS, regParam=1 / rows, standardization=False
     )
-    scored = Pipeline(stages=[*stages, regression]).fit(training).transform(examples)
-    within_labels = F.least(F.greatest("prediction", F.lit(least)), F.lit(most))
-    return scored.select(*examples.columns, within_labels.alias("estimate"))
+    scored = ridge.fit(encoded.where(_is_training())).transform(encoded).drop("features")
+    estimate = F.col("prediction")
+    if category:
+        offset = F.avg(F.when(_is_training(), F.col("label") - estimate)).alias("offset")
+        scored = join_summary(scored, scored.groupBy(category).agg(offset), [category], "left")
+        estimate += F.zeroifnull("offset")
+    return scored.withColumn("estimate", F.least(F.greatest(estimate, F.lit(least)), F.lit(most)))
 
 
 def _fit_probability(training: DataFrame, outcome: Column, features: list[str]) -> Column:
