@@ -13,8 +13,8 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 # Signs that are read aloud, as in "Salt & Stone", "C++" and "C#".
 _SPOKEN_SIGNS = {"&": " and ", r"(?<=[\p{L}+])\+": " plus ", r"(?<=\p{L})#(?!\d)": " sharp "}
 
-# All up to the last bracket, comma, colon, tab or free-standing dash.
-_BEFORE_THE_ENDING = r"(?s)\A.*(?:[(\[,:\t]|\s\p{Pd}\s)"
+# All up to the last bracket, comma, colon, tab, line break or free-standing dash.
+_BEFORE_THE_ENDING = r"(?s)\A.*(?:[(\[,:\t\n]|\s\p{Pd}\s)"
 
 
 def repair_encoding(text: Column) -> Column:
@@ -38,7 +38,7 @@ def folded(title: Column) -> Column:
 
 
 def words_of(text: Column) -> Column:
-    """The words of a :func:`folded` title, as an array."""
+    """The runs of letters and digits in a title, as an array."""
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 

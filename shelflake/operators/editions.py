@@ -55,7 +55,8 @@ def _any_number(note: Column) -> Column:
 
 def _tally(noted: DataFrame, bare: DataFrame) -> DataFrame:
     """Per note: its ``bearers``, and whether enough of them also occur in ``bare``."""
-    witnessed = noted.distinct().join(bare.distinct().withColumn("met", F.lit(1)), bare.columns, "left")
+    met = bare.distinct().withColumn("met", F.lit(1))
+    witnessed = noted.distinct().join(met, bare.columns, "left")
     needed = F.greatest(F.lit(MIN_WITNESSES), F.count("*") * MIN_SHARE)
     return witnessed.groupBy("note").agg(
         F.count("*").alias("bearers"), (F.count("met") >= needed).alias("is_witnessed")
@@ -64,7 +65,8 @@ def _tally(noted: DataFrame, bare: DataFrame) -> DataFrame:
 
 def _relisting_notes(namings: DataFrame, worded: DataFrame, noted: DataFrame) -> DataFrame:
     listing = ["shop_id", "detail_url", "name"]
-    with_note = namings.join(noted, "title").select(*listing, _any_number(F.col("note")).alias("note"))
+    note = _any_number(F.col("note")).alias("note")
+    with_note = namings.join(noted, "title").select(*listing, note)
     return _tally(with_note, namings.join(worded, "title").select(listing)).where("is_witnessed")
 
 
@@ -101,4 +103,4 @@ def _without(worded: DataFrame, notes: DataFrame, any_number: bool) -> DataFrame
         .agg(F.min(F.struct(*rank)).alias("best"))
     )
     name = F.slice("name", 1, F.size("name") - F.zeroifnull("best.cut")).alias("name")
-    return join_summary(worded, best, ["title"], "left").select("title", "listings", name, "best.note")
+    return worded.join(best, "title", "left").select("title", "listings", name, "best.note")

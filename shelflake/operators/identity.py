@@ -115,7 +115,8 @@ def _is_typo(usual: Column, other: Column) -> Column:
     the words is much rarer. A different letter often makes another word, so it needs both. Works
     that are about equally common stay apart if one shop sells both or several shops sell each.
     """
-    own, others = (F.array_except(a["words"], b["words"]) for a, b in ((usual, other), (other, usual)))
+    own = F.array_except(usual["words"], other["words"])
+    others = F.array_except(other["words"], usual["words"])
     uses = F.array_min(own["uses"]), F.array_min(others["uses"])
     is_rarer = F.greatest(*uses) >= TYPO_RARITY * F.least(*uses)
     longest = F.array_max(F.transform(F.concat(own, others)["word"], lambda word: F.length(word)))
