@@ -2,29 +2,36 @@
 
 These helpers return SQL text, because the raw table's catalog view stores the same expressions
 that DataFrame readers evaluate.
+
+Every value is first read as text, which cannot fail, so that a bad value spoils only its own field.
+To tell ``"4"`` from ``4``, a space is put at the start of each string value before parsing. A value
+in that form is called *marked*.
 """
 
 from collections.abc import Mapping
 
 from shelflake.functions.quoting import quote_name, quote_text
 
-_INTEGER_TYPES = ("int", "bigint")
-
 
 def parsed_line(line: str, shape: str) -> str:
     """An array of one element: ``line`` read as ``shape``, or null unless it is one JSON object.
 
+    ``shape`` is a struct or map of strings, which come back marked. A quote after a colon either
+    opens a value or closes a string, and in the second case the added space changes nothing.
+
     ``from_json`` stops after the first value and so accepts two records glued together. Placed
-    inside an envelope, the line has to end exactly where the envelope goes on. Exploding the array
-    parses each line once, however many filters and fields use the result.
+    inside an envelope, the line has to end exactly where the envelope goes on, with a hash of the
+    line that the line itself cannot hold. Exploding the array parses each line once, however many
+    filters and fields use the result.
     """
-    envelope = f"""concat('{{"found":[', {line}, '],"line_ended":true}}')"""
-    schema = quote_text(f"found array<{shape}>, line_ended boolean, damage string")
+    marked = rf"""regexp_replace({line}, r':\s*+"', '$0 ')"""
+    envelope = f"""concat('{{"found":[', {marked}, '],"seal":', string(xxhash64({line})), '}}')"""
+    schema = quote_text(f"found array<{shape}>, seal bigint, damage string")
     options = (
         "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
         "'columnNameOfCorruptRecord', 'damage')"
     )
-    whole = "e.line_ended AND e.damage IS NULL AND size(e.found) = 1"
+    whole = f"e.seal = xxhash64({line}) AND e.damage IS NULL AND size(e.found) = 1"
     return (
         f"transform(array(from_json({envelope}, {schema}, {options})), "
         f"e -> if({whole}, get(e.found, 0), NULL))"
@@ -34,25 +41,49 @@ def parsed_line(line: str, shape: str) -> str:
 def parsed_record(line: str, types: Mapping[str, str]) -> str:
     """:func:`parsed_line` for the keys of ``types``, to be unpacked by :func:`record_fields`.
 
-    Text fields take any value as its JSON text. The others are held as variants, so that a value
-    of the wrong type spoils only its own field. Fields are renamed by position, because JSON keys
-    may differ in case alone and column names may not.
+    Fields are renamed by position, because JSON keys may differ in case alone and column names may
+    not.
     """
-    held = ["string" if data_type == "string" else "variant" for data_type in types.values()]
-    by_key = ", ".join(f"{quote_name(key)}: {kind}" for key, kind in zip(types, held))
-    by_position = ", ".join(f"f{position}: {kind}" for position, kind in enumerate(held))
+    by_key = ", ".join(f"{quote_name(key)}: string" for key in types)
+    by_position = ", ".join(f"f{position}: string" for position in range(len(types)))
     return f"cast({parsed_line(line, f'struct<{by_key}>')} AS array<struct<{by_position}>>)"
 
 
 def record_fields(record: str, types: Mapping[str, str]) -> list[str]:
     """One expression per key of ``types``: its value in that type, or null if it does not fit."""
-    return [_typed(f"{record}.f{position}", kind) for position, kind in enumerate(types.values())]
+    return [typed(f"{record}.f{position}", kind) for position, kind in enumerate(types.values())]
+
+
+def kind_of(marked: str) -> str:
+    """The narrowest column type for a marked value; null for JSON null."""
+    return f"""CASE left({marked}, 1)
+        WHEN ' ' THEN 'string' WHEN '{{' THEN 'struct' WHEN '[' THEN 'array'
+        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
+        ELSE CASE {_is_integer(marked)} WHEN true THEN 'bigint' WHEN false THEN 'double' END END"""
+
+
+def members_of(marked: str) -> str:
+    """The ``key`` and marked ``value`` of each member of an object, or element of an array."""
+    elements = f"from_json({marked}, 'array<string>')"
+    # No colon precedes an element, so a second reading with all quotes marked finds the strings.
+    probes = f"""from_json(replace({marked}, '"', '" '), 'array<string>')"""
+    element = "named_struct('key', string(NULL), 'value', if(startswith(p, ' '), ' ' || e, e))"
+    return f"""if(startswith({marked}, '['),
+        zip_with({elements}, {probes}, (e, p) -> {element}),
+        map_entries(from_json({marked}, 'map<string,string>')))"""
+
+
+def typed(marked: str, data_type: str) -> str:
+    """A marked value as ``data_type``, or null if it does not fit. Text takes any value's JSON."""
+    is_string = f"startswith({marked}, ' ')"
+    as_json = f"""replace({marked}, ':" ', ':"')"""
+    if data_type == "string":
+        return f"if({is_string}, substr({marked}, 2), {as_json})"
+    if "<" in data_type:
+        return f"from_json(if({is_string}, NULL, {as_json}), {quote_text(data_type)})"
+    fits = _is_integer(marked) if data_type in ("int", "bigint") else f"NOT {is_string}"
+    return f"if({fits}, try_cast({marked} AS {data_type}), NULL)"
 
 
-def _typed(value: str, data_type: str) -> str:
-    if data_type in ("string", "variant"):
-        return value
-    converted = f"try_variant_get({value}, '$', {quote_text(data_type)})"
-    if data_type in _INTEGER_TYPES:
-        return f"if(schema_of_variant({value}) = 'BIGINT', {converted}, NULL)"
-    return converted
+def _is_integer(marked: str) -> str:
+    return f"({marked} RLIKE '^-?[0-9]+$')"

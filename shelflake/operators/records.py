@@ -19,21 +19,27 @@ def split_lines(files: DataFrame, *keep: str | Column) -> DataFrame:
     return numbered.withColumn("line_no", F.col("line_no") + 1)
 
 
+def _is_written() -> Column:
+    return F.col("line").rlike(r"\S")
+
+
 def _with_record(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """The lines that are not blank, each with its ``_record``, which is null for a corrupt line."""
     parsed = F.explode(F.expr(json_lines.parsed_record("line", types)))
-    return lines.where(F.col("line").rlike(r"\S")).withColumn("_record", parsed)
+    return lines.where(_is_written()).withColumn("_record", parsed)
 
 
-def parse_records(lines: DataFrame, types: Mapping[str, str] = RAW_TYPES) -> DataFrame:
-    """One row per record: the other columns of ``lines``, then the keys of ``types``.
+def parse_records(
+    lines: DataFrame, types: Mapping[str, str] = RAW_TYPES, names: Sequence[str] = ()
+) -> DataFrame:
+    """One row per record: the other columns of ``lines``, then the keys of ``types`` or ``names``.
 
     An absent key or a value of the wrong type gives null, except that a text field takes any value
     as its JSON text. Blank and corrupt lines give no row.
     """
     others = [name for name in lines.columns if name != "line"]
     values = json_lines.record_fields("_record", types)
-    fields = [F.expr(value).alias(name) for name, value in zip(types, values)]
+    fields = [F.expr(value).alias(name) for name, value in zip(names or types, values)]
     return _with_record(lines, types).where(F.col("_record").isNotNull()).select(*others, *fields)
 
 
@@ -57,24 +63,28 @@ def map_lines(lines: DataFrame, mappings: Sequence[FieldMapping] = BOOK_MAPPINGS
 def line_faults(lines: DataFrame) -> DataFrame:
     """The lines that break the raw schema, each with its first ``fault`` and that ``field``."""
     others = [name for name in lines.columns if name != "line"]
-    # As a variant, an absent key is null and JSON null is not.
-    as_found = dict.fromkeys(RAW_FIELDS, "variant")
-    values = dict(zip(RAW_FIELDS, map(F.expr, json_lines.record_fields("_record", as_found))))
+    record = F.explode(F.expr(json_lines.parsed_line("line", "map<string,string>")))
+    parsed = lines.where(_is_written()).withColumn("_record", record)
+    # Where a line repeats a key, the last value counts.
+    values = {
+        f"_{key}": F.expr(
+            f"try_element_at(filter(map_entries(_record), e -> e.key = '{key}'), -1).value"
+        )
+        for key in RAW_FIELDS
+    }
     first_fault = F.coalesce(
         _finding(F.col("_record").isNull(), "not_an_object", None),
-        *(_finding(value.isNull(), "missing_key", key) for key, value in values.items()),
-        *(_finding(~_fits(value, key), "wrong_type", key) for key, value in values.items()),
+        *(_finding(~F.map_contains_key("_record", key), "missing_key", key) for key in RAW_FIELDS),
+        *(_finding(~_fits(f"_{key}", key), "wrong_type", key) for key in RAW_FIELDS),
     )
-    return _with_record(lines, as_found).select(*others, F.inline(first_fault), "line")
+    return parsed.withColumns(values).select(*others, F.inline(first_fault), "line")
 
 
-def _fits(value: Column, key: str) -> Column:
-    """Whether a variant is JSON null or has the type that the raw schema gives to ``key``."""
-    kind = F.schema_of_variant(value)
+def _fits(marked: str, key: str) -> Column:
+    """Whether a marked value is JSON null or has the type that the raw schema gives to ``key``."""
     if RAW_TYPES[key] == "string":
-        return kind.isin("STRING", "VOID")
-    is_in_range = F.try_variant_get(value, "$", RAW_TYPES[key]).isNotNull()
-    return F.is_variant_null(value) | ((kind == "BIGINT") & is_in_range)
+        return F.col(marked).isNull() | (F.expr(json_lines.kind_of(marked)) == "string")
+    return F.col(marked).isNull() | F.expr(json_lines.typed(marked, RAW_TYPES[key])).isNotNull()
 
 
 def _finding(applies: Column, fault: str, field: str | None) -> Column:

@@ -7,7 +7,7 @@ key, or per key and day.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflake.functions.json_lines import parsed_line
+from shelflake.functions.json_lines import kind_of, members_of, parsed_line
 from shelflake.sources.scratch import materialize
 
 _NUMBERS = ("bigint", "double")
@@ -29,17 +29,6 @@ def _widest(kinds: Column) -> Column:
     )
 
 
-def _kind(variant_type: Column) -> Column:
-    """The column type for a value of a variant type; null for JSON null."""
-    beyond_64_bits = variant_type.rlike(r"\ADECIMAL\((19|[23]\d),0\)")
-    return (
-        F.when((variant_type == "BIGINT") | beyond_64_bits, "bigint")
-        .when(variant_type.startswith("DECIMAL"), "double")
-        .when(variant_type == "OBJECT", "struct")
-        .when(variant_type != "VOID", F.lower(variant_type))
-    )
-
-
 def _last_entries(record: Column) -> Column:
     """The entries of a map, of which JSON lets several have one key; then only the last counts."""
     keys, entries = F.map_keys(record), F.map_entries(record)
@@ -57,15 +46,14 @@ def key_counts(lines: DataFrame, *by: str) -> DataFrame:
     ``records`` counts each record under its first key only, so its sum is the number of records.
     A record without keys has a null ``column_name``.
     """
-    record = F.explode(F.expr(parsed_line("line", "map<string,variant>")))
-    variant_type = F.substring_index(F.schema_of_variant("entry.value"), "<", 1)
+    record = F.explode(F.expr(parsed_line("line", "map<string,string>")))
+    kind = F.expr(kind_of("entry.value")).alias("kind")
     return (
         lines.select(*by, record.alias("record"))
         .where(F.col("record").isNotNull())
         .select(*by, F.posexplode_outer(_last_entries(F.col("record"))).alias("index", "entry"))
-        .groupBy(*by, F.col("entry.key").alias("column_name"), variant_type.alias("variant_type"))
+        .groupBy(*by, F.col("entry.key").alias("column_name"), kind)
         .agg(F.count("*").alias("values"), F.count_if(F.zeroifnull("index") == 0).alias("records"))
-        .select(*by, "column_name", _kind(F.col("variant_type")).alias("kind"), "values", "records")
     )
 
 
@@ -120,3 +108,24 @@ def schema_changes(daily_counts: DataFrame) -> DataFrame:
         .select("upload_date", "column_name", change.alias("change"), "data_type")
         .where(F.col("change").isNotNull())
     )
+
+
+def nested_types(lines: DataFrame) -> dict[tuple[str | None, ...], str | None]:
+    """The type at every path into the records; ``None`` in a path stands for an array's elements.
+
+    Each level of nesting is one pass over the distinct objects and arrays of the level above.
+    """
+    record = F.explode(F.expr(parsed_line("line", "map<string,string>"))).alias("record")
+    members = lines.select(record).select(F.inline(_last_entries(F.col("record"))))
+    values, types = members.select(F.array("key").alias("path"), "value"), {}
+    while True:
+        kind = F.expr(kind_of("value"))
+        inside = F.when(kind.isin("struct", "array"), F.col("value"))
+        level = values.select("path", kind.alias("kind"), inside.alias("value")).distinct()
+        level = materialize(level, "nested-values")
+        found = level.groupBy("path").agg(_widest(F.collect_set("kind"))).collect()
+        types |= {tuple(path): data_type for path, data_type in found}
+        if not any(data_type in ("struct", "array") for _, data_type in found):
+            return types
+        members = level.select("path", F.inline(F.expr(members_of("value"))))
+        values = members.select(F.array_append("path", F.col("key")).alias("path"), "value")
