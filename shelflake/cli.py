@@ -7,11 +7,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflake import commands
+from shelflake.operators.accounting import RAW_RETENTION_DAYS
 from shelflake.operators.reports import STANDARD_REPORTS
 from shelflake.plans.registry import named_queries
 from shelflake.session import build_session
-from shelflake.sources.catalog import DATABASE, RAW_TABLE
-from shelflake.sources.curated_zone import CURATED_PREFIX, TARGET_FILE_BYTES
+from shelflake.sources.catalog import DATABASE, DATED_TABLE, RAW_TABLE
+from shelflake.sources.compaction import TARGET_FILE_BYTES
+from shelflake.sources.curated_zone import CURATED_PREFIX
 from shelflake.sources.exports import export_csv
 from shelflake.sources.raw_zone import RAW_PREFIX
 from shelflake.streaming.launch import JOB_NAMES, PAGE_JOBS
@@ -52,7 +54,8 @@ def _add_load_commands(add: AddCommand) -> None:
     curate = add("curate", commands.curate_table, *_SOURCE_TABLE, "--also-delete")
     curate.add_argument("--target", required=True, help="root folder of the lake")
     curate.add_argument("--prefix", default=CURATED_PREFIX, help="curated zone below the target")
-    curate.add_argument("--checkpoint", help="folder that remembers the files already curated")
+    curate.add_argument("--checkpoint", help="remembers the curated files (default: in the zone)")
+    curate.add_argument("--all", action="store_true", help="append the whole table, seen or not")
 
     add("resume", commands.resume_uploads, *_TABLES_INTO_LAKE)
     add("gate", commands.gate_runs, *_TABLES_INTO_LAKE)
@@ -73,6 +76,7 @@ def _add_upkeep_commands(add: AddCommand) -> None:
 
     backfill = add("backfill", commands.backfill_days, *_SOURCE_TABLE, "--also-delete")
     backfill.add_argument("--target", required=True, help="folder of the dated table")
+    backfill.add_argument("--as-table", default=DATED_TABLE, help="its name (default: %(default)s)")
     backfill.add_argument("--first", required=True, help="yyyy, yyyy-MM or yyyy-MM-dd")
     backfill.add_argument("--last", required=True, help="yyyy, yyyy-MM or yyyy-MM-dd")
 
@@ -82,6 +86,12 @@ def _add_upkeep_commands(add: AddCommand) -> None:
     compact = add("compact", commands.compact_lake, "--lake", "--database", *_OUTPUT)
     compact.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="target size")
 
+    expire = add("expire", commands.expire_raw, "--lake", "--database")
+    expire.add_argument("--keep-days", type=int, default=RAW_RETENTION_DAYS, help="days to keep")
+
+    add("typed-raw", commands.publish_typed_raw, "--lake", "--database")
+    add("mart", commands.publish_mart, "--data", "--lake", "--database")
+
     superseded = add("superseded", commands.list_superseded)
     superseded.add_argument("folder", help="a folder that holds _snapshots")
 

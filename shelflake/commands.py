@@ -5,7 +5,7 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflake.functions.prices import PRICE_NOISE
-from shelflake.jobs import curate, discover, ingest, upkeep, workflow
+from shelflake.jobs import curate, discover, ingest, publish, upkeep, workflow
 from shelflake.operators import reports
 from shelflake.operators.curation import CurationRules
 from shelflake.plans.registry import named_queries
@@ -42,13 +42,13 @@ def evolve_schema(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def curate_table(spark: SparkSession, args: Namespace) -> None:
-    """Curate a catalog table into Parquet; with a checkpoint, only its new files."""
+    """Curate the files of a catalog table that have not been curated yet into Parquet."""
     source, rules = (args.database, args.table), _rules(args)
-    if args.checkpoint:
+    if args.all:
+        curate.curate_table(spark, args.job_name, *source, args.target, args.prefix, rules)
+    else:
         zone = join_path(args.target, args.prefix)
         workflow.curate_new_files(spark, *source, zone, args.checkpoint, rules)
-    else:
-        curate.curate_table(spark, args.job_name, *source, args.target, args.prefix, rules)
 
 
 def resume_uploads(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -77,10 +77,11 @@ def quarantine_bad_input(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def backfill_days(spark: SparkSession, args: Namespace) -> None:
-    """Curate a range of upload days again, replacing those days in a dated table."""
+    """Curate a range of upload days again, replacing those days in a dated catalog table."""
     raw = read_by_name(spark, args.database, args.table)
     table = curate.dated_table(spark, args.target)
     curate.backfill(raw, table, args.first, args.last, _rules(args))
+    table.register(args.database, args.as_table)
 
 
 def merge_prices(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -97,13 +98,32 @@ def run_workflow(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def compact_lake(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Merge the curated zone's small files, and point its catalog table at the result."""
+    """Merge the curated zone's small files, and refresh its catalog table."""
     zone = _zone_of(spark, args.lake, CURATED_PREFIX)
     bands = upkeep.compact_curated(spark, zone, args.file_bytes)
     discover.discover_curated(spark, zone, args.database)
     return bands
 
 
+def expire_raw(spark: SparkSession, args: Namespace) -> None:
+    """Take old days out of the raw table and list them. Their files are set aside, not deleted."""
+    zone = _zone_of(spark, args.lake, RAW_PREFIX)
+    for folder in upkeep.expire_raw_days(spark, zone, args.database, args.keep_days):
+        print(folder)
+
+
+def publish_typed_raw(spark: SparkSession, args: Namespace) -> None:
+    """Store the raw zone as a typed Parquet table, nested columns included, and register it."""
+    zone, target = _zone_of(spark, args.lake, RAW_PREFIX), join_path(args.lake, "typed/books")
+    publish.publish_typed_raw(spark, zone, target, args.database)
+
+
+def publish_mart(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild and register the dashboards' fact table and its three dimensions."""
+    raw, shops = (read_table(spark, args.data, name) for name in ("raw_books", "shops"))
+    publish.publish_mart(raw, shops, join_path(args.lake, "mart"), args.database)
+
+
 def list_superseded(spark: SparkSession, args: Namespace) -> None:
     """Print the folders that a dated, price or stream table no longer uses. None is removed."""
     for path in SnapshotTable(spark, args.folder).superseded_folders():

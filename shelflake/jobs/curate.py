@@ -111,8 +111,7 @@ def curate_passed_runs(
 
     def sort_out(rows: DataFrame, load_id: str | None = None) -> None:
         append_curated(curate(rows.join(held, "run_id", "left_anti"), rules), zone, load_id)
-        hold = rows.join(held, "run_id").write.mode("append").parquet
-        append_once(raw.sparkSession, holding, load_id, hold)
+        append_once(rows.join(held, "run_id"), holding, load_id)
 
     def sort_out_runs(keys: DataFrame, load_id: str) -> None:
         sort_out(raw.join(keys, "run_id", "left_semi"), load_id)

@@ -1,14 +1,16 @@
 """Discovery: making the lake's folders queryable by name, and keeping their schemas current.
 
-What a raw discovery has learnt is noted in the zone's ``_discoveries`` folder. The next one reads
-only the days that have changed since, and can restore the table in a catalog that has lost it.
+What a discovery has learnt is noted in the zone's ``_discoveries`` folder. The next one reads only
+what has changed since, and can restore the table in a catalog that has lost it.
 """
 
 import logging
+from datetime import UTC, datetime, timedelta
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelflake.functions.times import upload_date
 from shelflake.operators import schema_drift
@@ -16,14 +18,15 @@ from shelflake.schemas import DAY_COLUMNS, RAW_FIELDS
 from shelflake.sources import catalog, curated_zone, raw_table, raw_zone
 from shelflake.sources.catalog import CURATED_TABLE, DATABASE, RAW_TABLE
 from shelflake.sources.commits import Journal
+from shelflake.sources.compaction import finish_compaction
 from shelflake.sources.raw_table import KeyTypes
 from shelflake.sources.scratch import materialize
 from shelflake.sources.storage import Folder
 
 log = logging.getLogger(__name__)
 
-# More keys than this mean that records use data as keys, which no table can follow.
-MAX_COLUMNS = 4096
+# A file can be this much older than the commit that makes it visible.
+_LONGEST_WRITE = timedelta(days=1)
 
 _NOTHING_KNOWN = {"types": {}, "days": {}}
 
@@ -74,8 +77,8 @@ def evolve_raw_schema(
     known = note or _NOTHING_KNOWN
 
     is_missing = F.col("change") == "missing"
-    # A column is added once and widens at most twice, so any more changes mean too many columns.
-    applied = changes.where(~is_missing).orderBy("upload_date").take(3 * MAX_COLUMNS + 1)
+    # A column is added once and widens at most twice, so these rows are no more than the schema.
+    applied = changes.where(~is_missing).orderBy("upload_date").collect()
     types = known["types"]
     for _, of_day in groupby(applied, key=lambda change: change.upload_date):
         types = _widened(types, {change.column_name: change.data_type for change in of_day})
@@ -91,10 +94,17 @@ def discover_curated(
     spark: SparkSession, zone: str, database: str = DATABASE, table: str = CURATED_TABLE
 ) -> None:
     """Register the curated zone with the schema of its files, and add new partitions."""
-    folder = curated_zone.current_folder(spark, zone)
-    schema = curated_zone.stored_schema(spark, zone)
+    Folder(spark, zone).create()
+    finish_compaction(spark, zone)
+    journal, now = _discoveries(spark, zone), datetime.now(UTC)
+    number, note = journal.latest()
+    known = StructType.fromJson(note["schema"]) if note else StructType()
+    since = datetime.fromisoformat(note["at"]) - _LONGEST_WRITE if note else None
+    found = curated_zone.stored_schema(spark, zone, since)
+    schema = StructType(list({field.name: field for field in [*known, *found]}.values()))
+    journal.write(number + 1, {"schema": schema.jsonValue(), "at": now.isoformat()})
     partition_by = [curated_zone.BAND_COLUMN]
-    catalog.register_folder(spark, database, table, folder, "parquet", schema, partition_by)
+    catalog.register_folder(spark, database, table, zone, "parquet", schema, partition_by)
 
 
 def _discoveries(spark: SparkSession, zone: str) -> Journal:
@@ -102,8 +112,8 @@ def _discoveries(spark: SparkSession, zone: str) -> Journal:
 
 
 def _key_types(lines: DataFrame) -> KeyTypes:
-    """The keys in ``lines``. One more than a table can have is enough to raise the error."""
-    keys = schema_drift.key_types(lines).dropna(subset="column_name").take(MAX_COLUMNS + 1)
+    """The schema of ``lines``, which the catalog needs whole: one name and type per key."""
+    keys = schema_drift.key_types(lines).dropna(subset="column_name").collect()
     return {key.column_name: key.data_type for key in keys}
 
 
@@ -111,6 +121,4 @@ def _widened(known: KeyTypes, found: KeyTypes) -> KeyTypes:
     """Types that fit both. Known keys keep their places; new ones follow, raw fields first."""
     expected = [key for key in RAW_FIELDS if key in found]
     keys = dict.fromkeys([*known, *expected, *sorted(found)])
-    if len(keys) > MAX_COLUMNS:
-        raise ValueError(f"the records have more than {MAX_COLUMNS} different keys")
     return {key: schema_drift.widen(known.get(key), found.get(key)) for key in keys}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelflake.jobs.counting import Counted
 from shelflake.operators import cards, crawls
 from shelflake.operators.skew import join_summary
-from shelflake.sources.commits import append_once
+from shelflake.sources.commits import FileLayout, append_once
 from shelflake.sources.raw_zone import RAW_PREFIX, land_records
 from shelflake.sources.scratch import materialize
 from shelflake.sources.storage import join_path
@@ -49,6 +49,7 @@ def ingest(
     layout: cards.CardLayout = cards.DEFAULT_LAYOUT,
     load_id: str | None = None,
     keep_records: bool = False,
+    only: DataFrame | None = None,
 ) -> IngestReport:
     """Extract the runs' records and append them to ``<target>/<prefix>``.
 
@@ -61,12 +62,16 @@ def ingest(
         load_id: Makes the call repeatable: a second one with the same id lands nothing.
         keep_records: Store the records in scratch space, so that using the report's records does
             not parse the pages again.
+        only: The distinct ``run_id`` and ``page`` to land or blame. All pages still decide how
+            their runs ended.
     """
     if target is None and not dry_run:
         raise ValueError("a target is required unless the run is dry")
 
     outcomes = crawls.run_outcomes(pages, runs if dry_run else runs.where(~F.col("dry_run")))
-    records, failed = cards.raw_records(pages, outcomes, layout), crawls.failed_runs(outcomes)
+    records, failed = cards.raw_records(pages, outcomes, layout, only), crawls.failed_runs(outcomes)
+    if only is not None:
+        failed = failed.join(only, crawls.REQUEST, "left_semi")
     if strict:
         records = materialize(records, "records")
         malformed = cards.malformed_runs(records)
@@ -82,16 +87,9 @@ def ingest(
 def _land(found: IngestReport, target: str, prefix: str, load_id: str | None) -> IngestReport:
     zone, failure_log = join_path(target, prefix), join_path(target, FAILED_RUNS_PREFIX)
     records, failures = Counted(found.records), Counted(found.failed_runs)
-
-    def write(folder: str) -> None:
-        land_records(records.rows, folder)
-        failures.rows.write.mode("append").json(failure_log)
-
-    if not append_once(found.records.sparkSession, zone, load_id, write):
-        return found
-
-    landed = records.count()
+    landed = records.count() if land_records(records.rows, zone, load_id) else 0
     log.info("landed %d records in %s", landed, zone)
-    if failed := failures.count():
-        log.warning("%d runs failed and landed nothing; see %s", failed, failure_log)
+    if append_once(failures.rows, failure_log, load_id, FileLayout("json")):
+        if failed := failures.count():
+            log.warning("%d runs failed and landed nothing; see %s", failed, failure_log)
     return IngestReport(found.records, found.failed_runs, landed)

@@ -1,4 +1,8 @@
-"""Housekeeping jobs: compaction, current prices, daily sketches and quarantines."""
+"""Housekeeping jobs: compaction, expiry, current prices, daily sketches and quarantines."""
+
+from contextlib import suppress
+from datetime import datetime, timedelta
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,16 +10,20 @@ from pyspark.sql import functions as F
 from shelflake.functions.books import BANDS
 from shelflake.functions.prices import total_price
 from shelflake.operators import listings, records, sketches
+from shelflake.operators.accounting import RAW_RETENTION_DAYS
 from shelflake.operators.curation import DEFAULT_RULES, CurationRules, rejected_rows
 from shelflake.schemas import DAY_COLUMNS, RAW_FIELDS
-from shelflake.sources import curated_zone
+from shelflake.sources import catalog, compaction, curated_zone, raw_table
 from shelflake.sources.layout import partitioned_writer
 from shelflake.sources.raw_zone import read_lines
 from shelflake.sources.snapshots import KeyedTable, write_number
+from shelflake.sources.storage import Folder
+
+_DAY_FOLDER = "year=%Y/month=%m/day=%d"
 
 
 def compact_curated(
-    spark: SparkSession, zone: str, target_file_bytes: int = curated_zone.TARGET_FILE_BYTES
+    spark: SparkSession, zone: str, target_file_bytes: int = compaction.TARGET_FILE_BYTES
 ) -> DataFrame:
     """Merge the curated zone's small files, and return each band's totals and file counts."""
 
@@ -24,8 +32,9 @@ def compact_curated(
         counts = F.lit([usage[band].files if band in usage else 0 for band in BANDS])
         return F.map_from_arrays(F.lit(list(BANDS)), counts)[F.col("rating_band")].cast("long")
 
+    compaction.finish_compaction(spark, zone)
     files_before = files_now()
-    curated_zone.compact(spark, zone, target_file_bytes)
+    compaction.compact(spark, zone, target_file_bytes)
     return (
         curated_zone.read_curated(spark, zone)
         .groupBy("rating_band")
@@ -38,6 +47,32 @@ def compact_curated(
     )
 
 
+def expire_raw_days(
+    spark: SparkSession, zone: str, database: str, keep_days: int = RAW_RETENTION_DAYS
+) -> list[str]:
+    """Take the days that lie ``keep_days`` or more before the newest out of the raw table.
+
+    Their partitions leave the catalog, and their folders are kept in the zone's ``_expired`` for
+    its owner to remove. Folders without a valid date stay. Returns the folders that expired.
+    """
+    raw_table.register_lines(spark, zone, database, catalog.RAW_TABLE)
+    storage, dated = Folder(spark, zone), {}
+    for folder in storage.subfolders(depth=len(DAY_COLUMNS)):
+        with suppress(ValueError):
+            day = datetime.strptime(folder, _DAY_FOLDER)
+            if f"{day:{_DAY_FOLDER}}" == folder:
+                dated[folder] = day
+    newest = max(dated.values(), default=None)
+    expired = sorted(name for name, day in dated.items() if newest - day >= timedelta(keep_days))
+
+    partitions = [dict(part.split("=") for part in folder.split("/")) for folder in expired]
+    catalog.drop_partitions(spark, database, raw_table.lines_table(catalog.RAW_TABLE), partitions)
+    aside = f"{storage.path}/_expired/{uuid4().hex}"
+    for folder in expired:
+        storage.move(folder, f"{aside}/{folder}")
+    return expired
+
+
 def price_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of current prices. Only a strictly later sighting replaces a stored one."""
     precedence = [listings.newest_first("last_seen"), write_number()]

@@ -4,19 +4,21 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelflake.functions.quoting import quote_name
+from shelflake.jobs.counting import Counted
 from shelflake.jobs.curate import CurationReport
 from shelflake.jobs.discover import discover_curated, discover_raw
 from shelflake.jobs.ingest import ingest
-from shelflake.operators.crawls import runs_with_pages
-from shelflake.operators.curation import DEFAULT_RULES, CurationRules
+from shelflake.operators.crawls import REQUEST
+from shelflake.operators.curation import DEFAULT_RULES, CurationRules, curate
+from shelflake.operators.records import parse_records
 from shelflake.operators.reports import price_by_rating
 from shelflake.sources.bookmarks import Bookmark
 from shelflake.sources.catalog import CURATED_TABLE, DATABASE, RAW_TABLE, read_by_name
-from shelflake.sources.curated_zone import CURATED_PREFIX
+from shelflake.sources.curated_zone import CURATED_PREFIX, append_curated
 from shelflake.sources.raw_table import lines_table
 from shelflake.sources.raw_zone import RAW_PREFIX
 from shelflake.sources.storage import join_path
-from shelflake.streaming.curation import CLEAN_METRIC, RAW_METRIC, LineCuration
 from shelflake.streaming.runner import Progress, stream_table
 
 log = logging.getLogger(__name__)
@@ -27,19 +29,27 @@ def curate_new_files(
     database: str,
     table: str,
     zone: str,
-    checkpoint: str,
+    checkpoint: str | None = None,
     rules: CurationRules = DEFAULT_RULES,
 ) -> CurationReport:
-    """Curate those files of a discovered raw table that the checkpoint has not seen."""
-    lines = stream_table(spark, database, lines_table(table))
-    query = LineCuration(spark, zone, rules).watch(lines, Progress(checkpoint))
-    query.awaitTermination()
+    """Curate those files of a catalog table that the checkpoint has not seen.
 
-    def total(metric: str) -> int:
-        batches = [progress.observedMetrics for progress in query.recentProgress]
-        return sum(batch[metric].rows for batch in batches if metric in batch)
+    By default the zone keeps a checkpoint for each source table, so a rerun adds nothing.
+    """
+    holds_lines = spark.catalog.tableExists(quote_name(database, lines_table(table)))
+    stream = stream_table(spark, database, lines_table(table) if holds_lines else table)
+    raw_rows = clean_rows = 0
+
+    def load(batch: DataFrame, load_id: str) -> None:
+        nonlocal raw_rows, clean_rows
+        read = Counted(parse_records(batch.select("line")) if holds_lines else batch)
+        kept = Counted(curate(read.rows, rules))
+        if append_curated(kept.rows, zone, load_id):
+            raw_rows, clean_rows = raw_rows + read.count(), clean_rows + kept.count()
 
-    report = CurationReport(zone, total(RAW_METRIC), total(CLEAN_METRIC))
+    progress = Progress(checkpoint or join_path(zone, f"_progress/{table}"))
+    progress.each_batch(stream, load).awaitTermination()
+    report = CurationReport(zone, raw_rows, clean_rows)
     log.info("new files of %s.%s: %s", database, table, report)
     return report
 
@@ -53,20 +63,21 @@ def run_workflow(
 ) -> DataFrame:
     """Ingest, discover, curate, discover again, and return the prices by rating.
 
-    A stage starts only once the one before has returned. Ingest remembers the runs that it has
-    landed and curation the files that it has read, so calling this again, after a failure or with
-    more runs, loads only what is still missing. A run's pages must all be there when it is listed.
+    A stage starts only once the one before has returned. Ingest remembers the pages that it has
+    judged and curation the files that it has read, so calling this again, after a failure or with
+    more pages, loads only what is still missing. If a late page fails its run, the run is reported
+    and lands no more, but what it landed before stays.
     """
     spark = pages.sparkSession
     raw, curated = join_path(lake, RAW_PREFIX), join_path(lake, CURATED_PREFIX)
 
-    def land(keys: DataFrame, load_id: str) -> None:
-        new_pages, new_runs = (rows.join(keys, "run_id", "left_semi") for rows in (pages, runs))
-        ingest(new_pages, new_runs, lake, load_id=load_id)
+    def land(requests: DataFrame, load_id: str) -> None:
+        touched_runs = runs.join(requests.select("run_id").distinct(), "run_id", "left_semi")
+        ingest(pages, touched_runs, lake, load_id=load_id, only=requests)
 
-    landed_runs = Bookmark(spark, join_path(lake, "progress/ingest"), "run_id")
-    landed_runs.load_pending(runs_with_pages(pages, runs), land)
+    judged_pages = Bookmark(spark, join_path(lake, "progress/pages"), *REQUEST)
+    judged_pages.load_pending(pages.join(runs, "run_id", "left_semi"), land)
     discover_raw(spark, raw, database)
-    curate_new_files(spark, database, RAW_TABLE, curated, join_path(lake, "progress/curate"), rules)
+    curate_new_files(spark, database, RAW_TABLE, curated, rules=rules)
     discover_curated(spark, curated, database)
     return price_by_rating(read_by_name(spark, database, CURATED_TABLE))

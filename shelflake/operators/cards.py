@@ -52,13 +52,18 @@ def extract_cards(pages: DataFrame, layout: CardLayout = DEFAULT_LAYOUT) -> Data
 
 def with_book_fields(cards: DataFrame) -> DataFrame:
     """Turn what was found on cards with a ``base_url`` into book fields, none of them null."""
+    link = books.detail_url(F.col("base_url"), F.col("href"))
+    return with_card_fields(cards).withColumn("detail_url", link)
+
+
+def with_card_fields(cards: DataFrame) -> DataFrame:
+    """The book fields that depend on nothing but the card itself."""
     return cards.withColumns(
         {
             "title": F.coalesce("title", F.lit(books.UNKNOWN)),
             "price_raw": F.coalesce("price_text", F.lit(books.NO_PRICE)),
             "rating": books.stars(F.col("rating_word")),
             "availability": F.coalesce("availability_text", F.lit(books.UNKNOWN)),
-            "detail_url": books.detail_url(F.col("base_url"), F.col("href")),
         }
     )
 
@@ -75,10 +80,13 @@ def _faults() -> Column:
 
 
 def raw_records(
-    pages: DataFrame, outcomes: DataFrame, layout: CardLayout = DEFAULT_LAYOUT
+    pages: DataFrame,
+    outcomes: DataFrame,
+    layout: CardLayout = DEFAULT_LAYOUT,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """One raw record per card on the kept pages, with its place, upload day and ``faults``."""
-    stamped = kept_pages(pages, outcomes).select(
+    stamped = kept_pages(pages, outcomes, only).select(
         *REQUEST,
         "html",
         "base_url",

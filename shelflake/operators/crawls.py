@@ -76,10 +76,10 @@ def failed_runs(outcomes: DataFrame) -> DataFrame:
     return failed.select("run_id", F.col("stop_page").alias("page"), reason.alias("reason"))
 
 
-def requests_in_range(pages: DataFrame, runs: DataFrame) -> DataFrame:
-    """The responses that known runs asked for, without their HTML and with ``max_pages``."""
-    answers = pages.select(*REQUEST, "status", "fetched_at")
-    placed = answers.join(runs.select("run_id", "max_pages"), "run_id")
+def requests_in_range(pages: DataFrame, runs: DataFrame, *keep: str) -> DataFrame:
+    """The requests that known runs made, without HTML and with their ``max_pages`` and ``keep``."""
+    answers = requests(pages, "status", "fetched_at")
+    placed = answers.join(runs.select("run_id", "max_pages", *keep), "run_id")
     return placed.where(F.col("page").between(1, page_limit()))
 
 
@@ -126,19 +126,26 @@ def page_ranges(pages: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def kept_pages(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
+def kept_pages(pages: DataFrame, outcomes: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """The pages that count by :func:`run_outcomes`, once each, with ``base_url`` and ``ended_at``.
 
+    ``only`` narrows the choice to the given requests.
+    """
+    offered = pages if only is None else only.withColumn("page", F.col("page").cast("int"))
+    chosen = join_summary(offered.select(*REQUEST), outcomes, ["run_id"]).where(_is_kept())
+    answered = pages.where(~stops_crawl(F.col("status")) & (F.col("page") >= 1))
+    return with_html(requests(chosen, "base_url", "ended_at"), answered)
+
+
+def with_html(chosen: DataFrame, pages: DataFrame) -> DataFrame:
+    """Distinct requests with the ``html`` and ``fetched_at`` of their page.
+
     The choice is made on narrow columns. The HTML moves once, by run and page, so that even one
-    huge run is spread over all tasks. It compresses so well that Spark would take it for small
-    enough to broadcast, which the hint rules out.
+    huge run is spread over all tasks, and only the chosen pages are sorted to drop copies. HTML
+    compresses so well that Spark would take it for small enough to broadcast; the hint bars that.
     """
-    chosen = (
-        join_summary(pages.select(*REQUEST), outcomes, ["run_id"])
-        .where(_is_kept())
-        .transform(requests, "base_url", "ended_at")
-    )
-    return requests(pages, "html", "fetched_at").join(chosen.hint("merge"), REQUEST)
+    bodies = pages.select(*REQUEST, "html", "fetched_at")
+    return bodies.join(chosen.hint("shuffle_hash"), REQUEST).dropDuplicates(REQUEST)
 
 
 def fetch_health(pages: DataFrame, runs: DataFrame, shops: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelflake.jobs.publish import publish_mart
 from shelflake.jobs.upkeep import price_table, upsert_prices
-from shelflake.operators import history, listings
+from shelflake.operators import history, listings, mart
 from shelflake.operators.records import file_records
 from shelflake.plans.reports import VALUE_SCORE
 from shelflake.plans.shared_sql import (
@@ -16,8 +17,9 @@ from shelflake.plans.shared_sql import (
     TIMED,
     sightings_from,
 )
-from shelflake.plans.workspace import input_table, raw_books
+from shelflake.plans.workspace import raw_books, scratch_database
 from shelflake.sources.scratch import scratch_folder
+from shelflake.sources.tables import read_table
 
 _OFFERS = f"""(
     SELECT * FROM {SIGHTINGS}
@@ -41,7 +43,7 @@ def upsert_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw table's current prices, merge the new files in, and return the result."""
     table = price_table(spark, scratch_folder(spark, "prices"))
     upsert_prices(table, raw_books(spark, data_dir))
-    return upsert_prices(table, file_records(input_table(spark, data_dir, "raw_files")))
+    return upsert_prices(table, file_records(read_table(spark, data_dir, "raw_files")))
 
 
 UPSERT_CURRENT_PRICES_SQL = f"""
@@ -181,7 +183,7 @@ FROM links"""
 
 def run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings added, removed and repriced since the catalogue's previous crawl."""
-    return history.run_diff(raw_books(spark, data_dir), input_table(spark, data_dir, "crawl_runs"))
+    return history.run_diff(raw_books(spark, data_dir), read_table(spark, data_dir, "crawl_runs"))
 
 
 RUN_DIFF_SQL = f"""
@@ -199,3 +201,27 @@ SELECT c.run_id, previous_run_id, n - count(old.price) AS added,
 FROM chain c JOIN offered new USING (run_id)
 LEFT JOIN offered old ON old.run_id = previous_run_id AND old.detail_url = new.detail_url
 WHERE previous_run_id IS NOT NULL GROUP BY c.run_id, previous_run_id, n, previous_n"""
+
+
+def dashboard_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star schema, and read every daily fact back with its dimensions."""
+    raw, shops = raw_books(spark, data_dir), read_table(spark, data_dir, "shops")
+    star = publish_mart(raw, shops, scratch_folder(spark, "mart"), scratch_database(spark))
+    return mart.flatten(star)
+
+
+# All of the mart but its keys, which are arbitrary.
+DAILY_FACTS_SQL = f"""
+WITH facts AS (
+    SELECT *, seen_at::DATE AS scrape_date FROM {SIGHTINGS} QUALIFY row_number()
+        OVER (PARTITION BY shop_id, detail_url, scrape_date ORDER BY {LATEST_FIRST}) = 1),
+marked AS (
+    SELECT *, if(row_number() OVER listing = 1 OR title IS DISTINCT FROM lag(title) OVER listing
+                 OR rating IS DISTINCT FROM lag(rating) OVER listing, scrape_date, NULL) AS begins
+    FROM facts WINDOW listing AS (PARTITION BY shop_id, detail_url ORDER BY scrape_date))
+SELECT shop_id, detail_url, scrape_date, date_trunc('week', scrape_date)::DATE AS week_start, host,
+       title, rating, rating_band, max(begins) OVER listing AS valid_from,
+       min(begins) OVER (listing ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS valid_to,
+       price_gbp, price_category, in_stock
+FROM marked LEFT JOIN shops USING (shop_id)
+WINDOW listing AS (PARTITION BY shop_id, detail_url ORDER BY scrape_date)"""

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflake.operators import correlation, distributions, shops
 from shelflake.plans.shared_sql import FINITE, LATEST_FIRST, SIGHTINGS, TITLE_KEY
-from shelflake.plans.workspace import input_table, raw_books
+from shelflake.plans.workspace import raw_books
+from shelflake.sources.tables import read_table
 
 
 def band_category_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,7 @@ def price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_shop_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's latest prices across shops, and its cheapest shop."""
-    hosts = input_table(spark, data_dir, "shops")
+    hosts = read_table(spark, data_dir, "shops")
     return shops.cross_shop_prices(raw_books(spark, data_dir), hosts)
 
 

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.jobs.discover import discover_raw, evolve_raw_schema
+from shelflake.jobs.publish import publish_typed_raw
 from shelflake.jobs.upkeep import scan_raw_zone
-from shelflake.operators import accounting, records, relational, schema_drift
+from shelflake.operators import accounting, records, relational, schema_drift, sellers
 from shelflake.plans.shared_sql import FILE_RECORDS, LINES, RAW_COLUMNS
-from shelflake.plans.workspace import filled_raw_zone, input_table, raw_books, scratch_database
+from shelflake.plans.workspace import filled_raw_zone, raw_books, scratch_database
 from shelflake.schemas import DAY_COLUMNS, RAW_FIELDS
 from shelflake.sources.catalog import RAW_TABLE, read_by_name
 from shelflake.sources.scratch import scratch_folder
+from shelflake.sources.tables import read_table
 
 _KEY_VALUES = f"""(
     SELECT upload_date, e.key AS column_name,
@@ -22,7 +24,7 @@ _WIDEST = """CASE WHEN len(kinds) = 1 THEN kinds[1]
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.split_lines(input_table(spark, data_dir, "raw_files"), "file_id")
+    return records.split_lines(read_table(spark, data_dir, "raw_files"), "file_id")
 
 
 def raw_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +101,7 @@ FROM {FILE_RECORDS}"""
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table and the newly landed files as one set of records, duplicates kept."""
-    landed = records.file_records(input_table(spark, data_dir, "raw_files"), "run_id")
+    landed = records.file_records(read_table(spark, data_dir, "raw_files"), "run_id")
     return relational.union_batches(
         raw_books(spark, data_dir).select(F.lit("table").alias("origin"), "run_id", *RAW_FIELDS),
         landed.withColumn("origin", F.lit("file")),
@@ -135,8 +137,8 @@ QUALIFY row_number() OVER (PARTITION BY file_id, line_no ORDER BY fault, place)
 
 def expiring_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upload days that still have uncurated files, and when storage will expire them."""
-    files = input_table(spark, data_dir, "raw_files")
-    return accounting.expiring_uploads(files, input_table(spark, data_dir, "job_bookmarks"))
+    files = read_table(spark, data_dir, "raw_files")
+    return accounting.expiring_uploads(files, read_table(spark, data_dir, "job_bookmarks"))
 
 
 EXPIRING_UPLOADS_SQL = """
@@ -145,3 +147,10 @@ SELECT make_timestamp(epoch_us(uploaded_at))::DATE AS upload_date, count(*) AS f
        count(*) FILTER (file_id NOT IN (FROM committed)) AS uncurated_files,
        upload_date + 30 AS expires_on
 FROM raw_files GROUP BY 1 HAVING uncurated_files > 0"""
+
+
+def seller_tag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the raw files as a typed table, and report its offers by seller and tag."""
+    zone, target = filled_raw_zone(spark, data_dir), scratch_folder(spark, "typed")
+    table = publish_typed_raw(spark, zone, target, scratch_database(spark))
+    return sellers.seller_tag_report(table)

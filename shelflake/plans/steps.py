@@ -21,11 +21,13 @@ from shelflake.sources.catalog import RAW_TABLE, read_by_name
 from shelflake.sources.scratch import scratch_folder
 
 
+def _all_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    pages, _ = pages_and_runs(spark, data_dir)
+    return cards.extract_cards(crawls.requests(pages, "html"))
+
+
 def _card_fields(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    pages, runs = pages_and_runs(spark, data_dir)
-    found = cards.extract_cards(crawls.requests(pages, "html"))
-    placed = found.join(runs.select("run_id", "base_url"), "run_id")
-    return cards.with_book_fields(placed).select(*cards.CARD, *columns)
+    return cards.with_card_fields(_all_cards(spark, data_dir)).select(*cards.CARD, *columns)
 
 
 def extract_title(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +51,10 @@ def extract_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_detail_url(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each card's link and the address that it gets below its catalogue."""
-    return _card_fields(spark, data_dir, "href", "detail_url")
+    """Each card's link and its address below its catalogue; null if its run is unknown."""
+    _, runs = pages_and_runs(spark, data_dir)
+    placed = _all_cards(spark, data_dir).join(runs.select("run_id", "base_url"), "run_id", "left")
+    return cards.with_book_fields(placed).select(*cards.CARD, "href", "detail_url")
 
 
 def _extracted(spark: SparkSession, data_dir: str) -> DataFrame:

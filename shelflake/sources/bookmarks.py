@@ -14,24 +14,25 @@ Load = Callable[[DataFrame, str], None]
 
 
 class Bookmark:
-    """A table of inputs, named by a ``BIGINT`` key, and the attempts that picked them up.
+    """A table of inputs, named by integer keys, and the attempts that picked them up.
 
     An attempt saves the list of its inputs before it loads them and commits them afterwards. One
     that stopped in between is repeated with the same list and the same load id, which lets the
     target recognise what it already holds, even if more inputs have arrived since.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str):
+    def __init__(self, spark: SparkSession, path: str, *keys: str):
         self._spark = spark
         self._path = path
-        self._key = key
+        self._keys = list(keys)
+        self._key_schema = ", ".join(f"{key} bigint" for key in keys)
         self._table = f"{path}/entries"
         self._journal = Journal(spark, f"{path}/_attempts")
         Folder(spark, self._table).create()
 
     def entries(self) -> DataFrame:
-        """The key, ``attempt_id``, ``read_at`` and ``committed_at`` of every recorded pick-up."""
-        schema = f"{self._key} bigint, attempt_id bigint, read_at timestamp, committed_at timestamp"
+        """The keys, ``attempt_id``, ``read_at`` and ``committed_at`` of every recorded pick-up."""
+        schema = f"{self._key_schema}, attempt_id bigint, read_at timestamp, committed_at timestamp"
         return self._spark.read.schema(schema).parquet(self._table)
 
     def adopt(self, history: DataFrame) -> None:
@@ -41,9 +42,8 @@ class Bookmark:
     def pending(self, inputs: DataFrame) -> DataFrame:
         """The distinct keys of ``inputs`` that no attempt has committed."""
         committed = self.entries().where(F.col("committed_at").isNotNull())
-        return inputs.select(self._key).distinct().join(
-            committed.select(self._key).distinct(), self._key, "left_anti"
-        )
+        offered = inputs.select(*(F.col(key).cast("long") for key in self._keys)).distinct()
+        return offered.join(committed.select(self._keys).distinct(), self._keys, "left_anti")
 
     def load_pending(self, inputs: DataFrame, load: Load) -> DataFrame:
         """Call ``load(keys, load_id)`` on what is pending, commit it, and return the keys loaded.
@@ -67,7 +67,7 @@ class Bookmark:
         keys = self._keys_of(attempt)
         load(keys, attempt["load_id"])
         entries = keys.select(
-            self._key,
+            *self._keys,
             F.xxhash64(F.lit(attempt["load_id"])).alias("attempt_id"),
             F.lit(attempt["read_at"]).cast("timestamp").alias("read_at"),
             F.current_timestamp().alias("committed_at"),
@@ -76,7 +76,7 @@ class Bookmark:
         self._note(attempt, committed=True)
 
     def _record(self, entries: DataFrame, load_id: str) -> None:
-        append_once(self._spark, self._table, load_id, entries.write.parquet)
+        append_once(entries, self._table, load_id)
 
     def _note(self, attempt: dict, committed: bool) -> None:
         self._journal.write(self._journal.latest()[0] + 1, {**attempt, "committed": committed})
@@ -85,4 +85,4 @@ class Bookmark:
         return f"{self._path}/planned/{attempt['load_id']}"
 
     def _keys_of(self, attempt: dict) -> DataFrame:
-        return self._spark.read.schema(f"{self._key} bigint").parquet(self._list_of(attempt))
+        return self._spark.read.schema(self._key_schema).parquet(self._list_of(attempt))

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,6 +16,7 @@ log = logging.getLogger(__name__)
 DATABASE = "books_db"
 RAW_TABLE = "raw_books"
 CURATED_TABLE = "curated_books"
+DATED_TABLE = "curated_books_by_day"
 
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -34,6 +36,14 @@ def partition_folders(spark: SparkSession, database: str, table: str) -> list[st
     return [row.partition for row in partitions.collect()]
 
 
+def drop_partitions(
+    spark: SparkSession, database: str, table: str, partitions: Sequence[Mapping[str, str]]
+) -> None:
+    """Remove partitions from an external table's catalog entry. No file is touched."""
+    if listed := ", ".join(map(_partition, partitions)):
+        spark.sql(f"ALTER TABLE {quote_name(database, table)} DROP IF EXISTS {listed}")
+
+
 def register_folder(
     spark: SparkSession,
     database: str,
@@ -57,15 +67,39 @@ def register_folder(
         columns = _alter_or_drop(spark, name, columns, storage.uri())
 
     settings = {**(options or {}), "path": storage.uri()}
+    folders = f"PARTITIONED BY ({', '.join(map(quote_name, partition_by))})" if partition_by else ""
     spark.sql(
         f"""
         CREATE TABLE IF NOT EXISTS {name} ({_column_list(columns)})
         USING {file_format}
         OPTIONS ({", ".join(f"{key} {quote_text(value)}" for key, value in settings.items())})
-        PARTITIONED BY ({", ".join(map(quote_name, partition_by))})
+        {folders}
         """
     )
-    spark.catalog.recoverPartitions(name)
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
+
+
+def register_partitions(
+    spark: SparkSession,
+    database: str,
+    table: str,
+    schema: StructType,
+    root: str,
+    partitions: Mapping[str, Mapping[str, str]],
+    partition_by: Sequence[str],
+) -> None:
+    """Make a Parquet table of exactly ``partitions``: folders below ``root`` with their values."""
+    name, home = quote_name(database, table), Folder(spark, root).uri()
+    # A new, empty location replaces the catalog entry, and with it all earlier partitions.
+    location = f"{root}/_registered/{uuid4().hex}"
+    register_folder(spark, database, table, location, "parquet", schema, partition_by)
+    added = [
+        f"{_partition(values)} LOCATION {quote_text(f'{home}/{folder}')}"
+        for folder, values in partitions.items()
+    ]
+    if added:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
 
 
 def _alter_or_drop(
@@ -99,3 +133,8 @@ def _column_types(schema: StructType) -> dict[str, str]:
 
 def _column_list(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{quote_name(column)} {kind}" for column, kind in columns.items())
+
+
+def _partition(values: Mapping[str, str]) -> str:
+    pairs = (f"{quote_name(column)} = {quote_text(value)}" for column, value in values.items())
+    return f"PARTITION ({', '.join(pairs)})"

@@ -1,20 +1,24 @@
 """Two ways to make a write count exactly once, neither of which deletes anything.
 
-Both write their data to a fresh folder first and then create one small file that names it. A stop
-before that file exists leaves nothing visible. They assume one writer per folder at a time.
+A journal switches a table to a new state with one small file, and a load appends rows under an id
+that a retry recognises. Both assume one writer per folder at a time.
 """
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable
-from contextlib import suppress
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from secrets import randbelow
 from typing import NamedTuple
-from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelflake.sources.layout import partitioned_writer
 from shelflake.sources.storage import Folder
 
+_OPEN, _DONE = "_open_loads", "_loads"
+
 
 class Entry(NamedTuple):
     """A note of a journal and its number, from 1."""
@@ -52,34 +56,58 @@ class Journal:
         return f"{number:010d}.json"
 
 
+@dataclass(frozen=True)
+class FileLayout:
+    """How a folder stores its rows. ``clocks`` are the columns that hold the time of writing."""
+
+    file_format: str = "parquet"
+    partition_by: Sequence[str] = ()
+    options: Mapping[str, str] = field(default_factory=dict)
+    clocks: Sequence[str] = ()
+
+
 def append_once(
-    spark: SparkSession,
-    zone: str,
-    load_id: str | None,
-    write: Callable[[str], None],
-    destination: str | None = None,
+    rows: DataFrame, zone: str, load_id: str | None, layout: FileLayout = FileLayout()
 ) -> bool:
-    """Add the files of one load to ``destination``, by default the zone, however often it is tried.
+    """Add the rows of one load to a folder, however often it is tried.
 
-    ``write`` fills a staging folder, a receipt fixes that folder as the load's content, and its
-    files move into place. A retry that finds the receipt only moves what is left. A load without
-    an id cannot be recognised again, so it is written in place. Returns whether ``write`` ran.
+    Spark writes the files in place, named after the load, and one small file marks the load as open
+    and then as done. A retry of an open load reads the files that bear its name and adds the rows
+    that they lack. So nothing that a reader has seen is taken back, and no file is handled singly.
+    A load without an id cannot be recognised again. Returns false if the load was done before.
     """
-    destination = destination or zone
-    if load_id is None:
-        write(destination)
-        return True
-
-    folder = Folder(spark, zone)
-    receipt = f"_loads/{load_id}"
-    is_new = not folder.exists(receipt)
-    if is_new:
-        staged = f"_staging/{uuid4().hex}"
-        write(f"{folder.path}/{staged}")
-        folder.create_text(receipt, staged)
-    staging = Folder(spark, f"{folder.path}/{folder.read_text(receipt)}")
-    for name in staging.data_files():
-        # An object store moves by copying, and may have stopped with both copies in place.
-        with suppress(FileExistsError):
-            staging.move(name, f"{destination}/{name}")
-    return is_new
+    folder, options = Folder(rows.sparkSession, zone), dict(layout.options)
+    if load_id is not None:
+        if folder.exists(f"{_DONE}/{load_id}"):
+            return False
+        if folder.exists(f"{_OPEN}/{load_id}"):
+            rows = _still_missing(rows, zone, load_id, layout)
+        else:
+            folder.create_text(f"{_OPEN}/{load_id}", "")
+        options["mapreduce.output.basename"] = _file_prefix(load_id)
+        # With a working folder of its own, this job cannot commit what a stopped one left behind.
+        options["mapreduce.job.application.attempt.id"] = str(1 + randbelow(2**30))
+
+    writer = partitioned_writer(rows, layout.partition_by)
+    writer.format(layout.file_format).options(**options).save(zone)
+    if load_id is not None:
+        folder.move(f"{_OPEN}/{load_id}", f"{folder.path}/{_DONE}/{load_id}")
+    return True
+
+
+def open_file_prefixes(spark: SparkSession, zone: str) -> tuple[str, ...]:
+    """How the names of the files of unfinished loads begin. Their retries need those files."""
+    return tuple(map(_file_prefix, Folder(spark, f"{zone}/{_OPEN}").data_files()))
+
+
+def _file_prefix(load_id: str) -> str:
+    return f"load-{load_id}.part"
+
+
+def _still_missing(rows: DataFrame, zone: str, load_id: str, layout: FileLayout) -> DataFrame:
+    reader = rows.sparkSession.read.schema(rows.schema).format(layout.file_format)
+    stored = reader.load(zone, pathGlobFilter=f"{_file_prefix(load_id)}*")
+    timeless = rows.drop(*layout.clocks)
+    missing = timeless.exceptAll(stored.select(timeless.columns))
+    now = dict.fromkeys(layout.clocks, F.current_timestamp())
+    return missing.select(*(now.get(name, F.col(name)).alias(name) for name in rows.columns))

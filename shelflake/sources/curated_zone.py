@@ -1,102 +1,47 @@
-"""The curated zone: Snappy Parquet with one folder per rating band.
+"""The curated zone: Snappy Parquet with one folder per rating band, which any reader can use."""
 
-Compaction writes a complete new copy below the zone and switches to it in one step. Readers and
-writers therefore ask :func:`current_folder` where the table is.
-"""
-
-import logging
-from functools import partial, reduce
-from uuid import uuid4
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelflake.functions.books import BANDS
 from shelflake.schemas import CURATED
-from shelflake.session import temporary_settings
-from shelflake.sources.commits import Journal, append_once
-from shelflake.sources.layout import partitioned_writer
+from shelflake.sources.commits import FileLayout, append_once
+from shelflake.sources.compaction import finish_compaction
 from shelflake.sources.storage import Folder, Usage
 
-log = logging.getLogger(__name__)
-
 # Where the zone lies below the root of a lake, and the column that names its folders.
 CURATED_PREFIX = "curated/books/"
 BAND_COLUMN = "rating_band"
 
-TARGET_FILE_BYTES = 128 * 1024 * 1024
-
-# Left to itself Spark runs a union of inputs with one partition each as a single task.
-_KEEP_UNION_TASKS_APART = {"spark.sql.unionOutputPartitioning": "false"}
-
-
-def _compactions(spark: SparkSession, zone: str) -> Journal:
-    return Journal(spark, f"{zone}/_compactions")
-
-
-def current_folder(spark: SparkSession, zone: str) -> str:
-    """The folder that holds the table: the zone itself, or its latest compacted copy."""
-    _, note = _compactions(spark, zone).latest()
-    return f"{zone}/{note['folder']}" if note else zone
-
-
-def _write(curated: DataFrame, folder: str) -> None:
-    writer = partitioned_writer(curated, [BAND_COLUMN], few_folders=True)
-    writer.parquet(folder, compression="snappy")
+_LAYOUT = FileLayout("parquet", [BAND_COLUMN], {"compression": "snappy"}, clocks=["processed_at"])
 
 
 def append_curated(curated: DataFrame, zone: str, load_id: str | None = None) -> bool:
     """Append curated rows. With a ``load_id`` a repeated call adds nothing and returns false."""
-    spark = curated.sparkSession
-    return append_once(spark, zone, load_id, partial(_write, curated), current_folder(spark, zone))
+    return append_once(curated, zone, load_id, _LAYOUT)
 
 
 def read_curated(spark: SparkSession, zone: str, schema: StructType = CURATED) -> DataFrame:
-    """The curated table. A filter on ``rating_band`` skips the other bands' folders."""
-    return spark.read.schema(schema).parquet(current_folder(spark, zone))
+    """The curated table, once any compaction that stopped midway has been completed.
+
+    A filter on ``rating_band`` skips the other bands' folders.
+    """
+    finish_compaction(spark, zone)
+    return spark.read.schema(schema).parquet(zone)
 
 
-def stored_schema(spark: SparkSession, zone: str) -> StructType:
-    """The merged schema of all stored files, with ``rating_band`` last."""
-    folder = current_folder(spark, zone)
-    if not any(Folder(spark, folder).data_files()):
+def stored_schema(spark: SparkSession, zone: str, since: datetime | None = None) -> StructType:
+    """The merged schema of the files, or of those written ``since``, with ``rating_band`` last."""
+    recent = {"modifiedAfter": f"{since.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"} if since else {}
+    if not spark.read.options(**recent).schema(CURATED).parquet(zone).inputFiles():
         return CURATED
-    return spark.read.parquet(folder, mergeSchema=True).schema
+    return spark.read.options(**recent).parquet(zone, mergeSchema=True).schema
 
 
 def band_usage(spark: SparkSession, zone: str) -> dict[str, Usage]:
     """The number of files and of bytes in each band that has any."""
-    folder = Folder(spark, current_folder(spark, zone))
+    folder = Folder(spark, zone)
     usage = {band: folder.usage(f"{BAND_COLUMN}={band}") for band in BANDS}
     return {band: used for band, used in usage.items() if used.files}
-
-
-def compact(spark: SparkSession, zone: str, target_file_bytes: int = TARGET_FILE_BYTES) -> bool:
-    """Rewrite the table as files near the target size, if that makes them fewer.
-
-    Each task joins neighbouring files of one band, so no row is shuffled. The old files stay as
-    they are and remain the table until the copy is complete. Returns whether it was rewritten.
-    """
-    journal = _compactions(spark, zone)
-    number, _ = journal.latest()
-    usage = band_usage(spark, zone)
-    wanted = {
-        band: min(used.files, max(1, round(used.bytes / target_file_bytes)))
-        for band, used in usage.items()
-    }
-    if all(wanted[band] == used.files for band, used in usage.items()):
-        return False
-
-    table = read_curated(spark, zone, stored_schema(spark, zone))
-    bands = [table.where(F.col(BAND_COLUMN) == band).coalesce(n) for band, n in wanted.items()]
-    copy = f"_compacted/{uuid4().hex}"
-    with temporary_settings(spark, _KEEP_UNION_TASKS_APART):
-        writer = reduce(DataFrame.union, bands).write.partitionBy(BAND_COLUMN)
-        writer.parquet(f"{zone}/{copy}", compression="snappy")
-    if band_usage(spark, zone) != usage:
-        raise RuntimeError(f"{zone} received files during compaction and was left as it is")
-    superseded = current_folder(spark, zone)
-    journal.write(number + 1, {"folder": copy})
-    log.info("the %s folders in %s are no longer used and can be removed", BAND_COLUMN, superseded)
-    return True

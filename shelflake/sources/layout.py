@@ -4,38 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
-_MEGABYTE = 1024 * 1024
 
-# The input that a task needs to fill a few files by itself, and the most that it is given.
-_MIN_TASK_BYTES = 16 * _MEGABYTE
-_MAX_TASK_BYTES = 512 * _MEGABYTE
-
-# What Spark reports for a source whose size it does not know.
-_UNKNOWN_SIZE = 2**63 - 1
-
-
-def partitioned_writer(
-    rows: DataFrame, columns: Sequence[str], few_folders: bool = False
-) -> DataFrameWriter:
+def partitioned_writer(rows: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
     """An appending writer with one folder per value of ``columns``.
 
-    A large scan into ``few_folders`` is not shuffled at all, because each task has enough rows for
-    every folder. Other rows are rebalanced, which merges small partitions and splits large ones at
-    run time. That takes adaptive execution; without it the rows stay where they are, since one task
-    per folder would be far worse than small files.
+    The rows are rebalanced, which merges small partitions and splits large ones by the size that
+    the output turns out to have. That takes adaptive execution; without it the rows stay where they
+    are, since one task per folder would be far worse than small files.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = _scanned_bytes(rows) if few_folders else 0
-    if size >= cores * _MIN_TASK_BYTES:
-        rows = rows.coalesce(max(cores, size // _MAX_TASK_BYTES))
-    elif spark.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
         rows = rows.hint("rebalance", *columns)
     return rows.write.mode("append").partitionBy(*columns)
-
-
-def _scanned_bytes(rows: DataFrame) -> int:
-    """The size of the rows' only source; 0 if it is unknown or there are several."""
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    size = int(sources.head().stats().sizeInBytes()) if sources.size() == 1 else 0
-    return size if size < _UNKNOWN_SIZE else 0

@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shelflake.functions.times import day_columns
 from shelflake.schemas import DAY_COLUMNS, RAW_FIELDS, UPLOAD_DAY
+from shelflake.sources.commits import FileLayout, append_once
 from shelflake.sources.layout import partitioned_writer
 from shelflake.sources.storage import Folder
 
@@ -20,10 +21,13 @@ LINES = StructType([StructField("line", StringType()), *UPLOAD_DAY])
 LINE_OPTIONS = {"lineSep": "\n"}
 
 
-def land_records(records: DataFrame, zone: str) -> None:
-    """Append the seven raw fields of ``records`` under their ``year``, ``month`` and ``day``."""
-    rows = records.select(*RAW_FIELDS, *DAY_COLUMNS)
-    partitioned_writer(rows, DAY_COLUMNS).json(zone, ignoreNullFields=False)
+def land_records(records: DataFrame, zone: str, load_id: str | None = None) -> bool:
+    """Append the seven raw fields of ``records`` under their ``year``, ``month`` and ``day``.
+
+    With a ``load_id`` a repeated call adds nothing and returns false.
+    """
+    layout = FileLayout("json", DAY_COLUMNS, {"ignoreNullFields": "false"})
+    return append_once(records.select(*RAW_FIELDS, *DAY_COLUMNS), zone, load_id, layout)
 
 
 def land_uploads(files: DataFrame, zone: str, outer_folders: Sequence[str] = ()) -> None:

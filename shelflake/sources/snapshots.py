@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelflake.sources.catalog import register_folder, register_partitions
 from shelflake.sources.commits import Journal
 from shelflake.sources.layout import partitioned_writer
 from shelflake.sources.storage import Folder
@@ -55,6 +56,21 @@ class SnapshotTable:
         """
         self._commit(rows, keeps=lambda folder: not is_replaced(_partition_values(folder)))
 
+    def register(self, database: str, table: str) -> None:
+        """Make the table as of now available under a name in the catalog."""
+        note, home = self._current(), self._home.path
+        schema, folders = StructType.fromJson(note["schema"]), note["folders"]
+        if not self._partition_by:
+            folder = f"{home}/{folders[0]}"
+            register_folder(self._spark, database, table, folder, "parquet", schema, ())
+            return
+        columns = self._partition_by
+        partitions = {
+            folder: dict(zip(columns, (value or _NO_VALUE for value in _partition_values(folder))))
+            for folder in folders
+        }
+        register_partitions(self._spark, database, table, schema, home, partitions, columns)
+
     def superseded_folders(self) -> list[str]:
         """The paths of earlier writes that the table no longer uses, for their owner to remove.
 
@@ -125,6 +141,11 @@ class KeyedTable(SnapshotTable):
             rows = rows.groupBy(*self._keys).agg(winner).select(*self._keys, "winner.*")
         return rows.select(columns)
 
+    def register(self, database: str, table: str) -> None:
+        """Fold all writes into one, which a plain reader can use, and register that."""
+        self.overwrite(self.read())
+        super().register(database, table)
+
     def upsert(self, rows: DataFrame) -> None:
         """Merge in ``rows``, which hold each key at most once."""
         self._commit(rows, keeps=lambda folder: True)

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelflake.functions.times import MICROS_PER_SECOND, MINUTE, time_slot
+from shelflake.functions.times import MICROS_PER_SECOND, MINUTE, time_slot, utc_date
 from shelflake.operators.crawls import REQUEST, completed_runs, is_failure, requests_in_range
-from shelflake.sources.commits import append_once
-from shelflake.sources.snapshots import SnapshotTable
-from shelflake.sources.storage import Folder
+from shelflake.sources.scratch import materialize, scratch_scope
+from shelflake.sources.snapshots import KeyedTable
+from shelflake.streaming.logs import DatedLog, days_of
 from shelflake.streaming.runner import Progress, StreamingJob, first_arrivals, large_state
 
+_ARRIVALS = "run_id bigint, page int, status int, fetched_at timestamp, max_pages int"
 _ANNOUNCEMENTS = "run_id bigint, outcome string, last_page int, finished_at timestamp"
 
 
@@ -23,79 +24,100 @@ _ANNOUNCEMENTS = "run_id bigint, outcome string, last_page int, finished_at time
 class RunAnnouncements(StreamingJob):
     """Announces each run once, in the batch that completes its pages.
 
-    The pages of runs that are not announced yet wait in a table. Partial aggregates decide on them,
-    so even a huge run is never gathered in one task, as it would be in per-run streaming state.
+    Pages and announcements are logged under the day on which their run started. A batch reads those
+    days alone, judges only its own runs, and rewrites nothing. Partial aggregates decide, so even a
+    huge run is never gathered in one task, as it would be in per-run streaming state.
     """
 
     runs: DataFrame
 
     def watch(self, stream: DataFrame, progress: Progress) -> StreamingQuery:
-        Folder(self.spark, self._announced).create()
-        return progress.each_batch(stream, self._absorb)
+        return progress.each_batch(stream.select(*REQUEST, "status", "fetched_at"), self._absorb)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(_ANNOUNCEMENTS).parquet(self._announced)
+        return self._announced().read().drop("day")
 
     def _absorb(self, pages: DataFrame, load_id: str) -> None:
-        waiting = SnapshotTable(self.spark, f"{self.path}/waiting")
-        arrived = requests_in_range(pages, self.runs)
-        if waiting.exists():
-            arrived = arrived.unionByName(waiting.read())
-        waiting.overwrite(arrived.dropDuplicates(REQUEST).join(self.read(), "run_id", "left_anti"))
-        completed = completed_runs(waiting.read())
-        append_once(self.spark, self._announced, load_id, completed.write.parquet)
-
-    @property
-    def _announced(self) -> str:
-        return f"{self.path}/announced"
+        arrivals = DatedLog(self.spark, f"{self.path}/arrivals", _ARRIVALS)
+        announced = self._announced()
+        runs = self.runs.withColumn("day", utc_date(F.col("started_at")))
+        with scratch_scope(self.spark):
+            arrived = materialize(requests_in_range(pages, runs, "day"), "arrived")
+            arrivals.append(arrived, load_id)
+            days = days_of(arrived)
+            touched = arrived.select("run_id", "day").distinct()
+            waiting = touched.join(announced.read(days), "run_id", "left_anti")
+            known = arrivals.read(days).join(waiting, "run_id", "left_semi")
+            completed = completed_runs(known.dropDuplicates(REQUEST))
+            announced.append(completed.join(touched, "run_id"), load_id)
+
+    def _announced(self) -> DatedLog:
+        return DatedLog(self.spark, f"{self.path}/announced", _ANNOUNCEMENTS)
 
 
 @dataclass
 class CrawlSessions(StreamingJob):
     """Keeps each shop's bursts of requests, which end after ``gap_minutes`` of silence.
 
-    Requests within one slot as long as the gap always share a session. So the stream only counts
-    slots, which spreads a busy shop over all tasks, and the sessions are chained from those.
+    Requests within one slot as long as the gap always share a session. So a batch first counts its
+    slots, which spreads a busy shop over all tasks, and then chains them into the stored sessions
+    of just the shops that it touches.
     """
 
     runs: DataFrame
     gap_minutes: int = 10
 
     def watch(self, stream: DataFrame, progress: Progress) -> StreamingQuery:
-        slot = time_slot(F.col("fetched_at"), self.gap_minutes * MINUTE).alias("slot")
-        slots = (
-            first_arrivals(stream.select(*REQUEST, "status", "fetched_at"), REQUEST)
-            .join(self.runs.select("run_id", "shop_id"), "run_id")
-            .groupBy("shop_id", slot)
-            .agg(
-                F.min("fetched_at").alias("first_at"),
-                F.max("fetched_at").alias("last_at"),
-                F.count("*").alias("requests"),
-                F.count_if(is_failure(F.col("status"))).alias("failures"),
-            )
-        )
-        return progress.each_batch(slots, self._publish, "complete", large_state(self.spark))
+        new = first_arrivals(stream.select(*REQUEST, "status", "fetched_at"), REQUEST)
+        return progress.each_batch(new, self._absorb, settings=large_state(self.spark))
 
     def read(self) -> DataFrame:
-        return SnapshotTable(self.spark, self.path).read()
-
-    def _publish(self, slots: DataFrame, _: str) -> None:
-        sessions = _chain_slots(slots, self.gap_minutes * MINUTE)
-        SnapshotTable(self.spark, self.path).overwrite(sessions)
-
-
-def _chain_slots(slots: DataFrame, gap_seconds: int) -> DataFrame:
-    shop = Window.partitionBy("shop_id").orderBy("slot")
-    silence = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(shop))
+        return self._shops().read().select("shop_id", F.inline("sessions"))
+
+    def _absorb(self, new: DataFrame, load_id: str) -> None:
+        shops, gap = self._shops(), self.gap_minutes * MINUTE
+        with scratch_scope(self.spark):
+            # Starting from the runs leaves the stream's session, which cannot split a hot join.
+            spans = (
+                self.runs.select("run_id", "shop_id")
+                .join(materialize(new, "requests"), "run_id")
+                .groupBy("shop_id", time_slot(F.col("fetched_at"), gap).alias("slot"))
+                .agg(
+                    F.min("fetched_at").alias("first_at"),
+                    F.max("fetched_at").alias("last_at"),
+                    F.count("*").alias("requests"),
+                    F.count_if(is_failure(F.col("status"))).alias("failures"),
+                )
+                .drop("slot")
+            )
+            if shops.exists():
+                stored = shops.read()
+                if not stored.where(F.col("load_id") == load_id).isEmpty():
+                    return
+                touched = stored.join(spans, "shop_id", "left_semi")
+                spans = spans.unionByName(touched.select("shop_id", F.inline("sessions")))
+            shops.upsert(_chain_spans(spans, gap).withColumn("load_id", F.lit(load_id)))
+
+    def _shops(self) -> KeyedTable:
+        return KeyedTable(self.spark, self.path, ["shop_id"])
+
+
+def _chain_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """Each shop's ``sessions``, from spans of time that may overlap."""
+    shop = Window.partitionBy("shop_id").orderBy("first_at")
+    reached = F.max("last_at").over(shop.rowsBetween(Window.unboundedPreceding, -1))
+    silence = F.unix_micros("first_at") - F.unix_micros(reached)
+    session = F.struct(
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("requests").alias("requests"),
+        F.sum("failures").alias("failures"),
+    )
     return (
-        slots.withColumn("is_break", silence > gap_seconds * MICROS_PER_SECOND)
-        .withColumn("session", F.count_if("is_break").over(shop))
-        .groupBy("shop_id", "session")
-        .agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.sum("requests").alias("requests"),
-            F.sum("failures").alias("failures"),
-        )
-        .drop("session")
+        spans.withColumn("is_break", silence > gap_seconds * MICROS_PER_SECOND)
+        .withColumn("number", F.count_if("is_break").over(shop))
+        .groupBy("shop_id", "number")
+        .agg(session.alias("session"))
+        .groupBy("shop_id")
+        .agg(F.collect_list("session").alias("sessions"))
     )

@@ -7,19 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from shelflake.functions.times import format_instant
+from shelflake.functions.times import format_instant, utc_date
 from shelflake.operators import cards
-from shelflake.operators.crawls import OK, REQUEST
+from shelflake.operators.crawls import OK, REQUEST, requests, with_html
 from shelflake.operators.curation import DEFAULT_RULES, CurationRules, curate
 from shelflake.operators.records import parse_records
 from shelflake.schemas import CURATED, RAW_FIELDS, RAW_RECORD
 from shelflake.sources.curated_zone import append_curated, read_curated
+from shelflake.sources.scratch import materialize, scratch_scope
+from shelflake.streaming.logs import DatedLog, days_of
 from shelflake.streaming.runner import Progress, StreamingJob, first_arrivals, large_state
 
-# The names under which a line curation's progress reports hold each batch's ``rows``.
-RAW_METRIC = "raw"
-CLEAN_METRIC = "clean"
-
 CURATED_CARDS = StructType(
     [StructField("run_id", LongType()), StructField("position", IntegerType()), *CURATED]
 )
@@ -35,9 +33,7 @@ class LineCuration(StreamingJob):
     rules: CurationRules = DEFAULT_RULES
 
     def watch(self, stream: DataFrame, progress: Progress) -> StreamingQuery:
-        rows = F.count("*").alias("rows")
-        raw = parse_records(stream.select("line")).observe(RAW_METRIC, rows)
-        curated = curate(raw, self.rules).observe(CLEAN_METRIC, rows)
+        curated = curate(parse_records(stream.select("line")), self.rules)
         return progress.each_batch(curated, self._append)
 
     def read(self) -> DataFrame:
@@ -51,7 +47,9 @@ class LineCuration(StreamingJob):
 class PageCuration(StreamingJob):
     """Extracts and curates each good page of a real run once, without waiting for the run to end.
 
-    The stored rows are curated rows that also have their ``run_id`` and ``position``.
+    The stored rows are curated rows that also have their ``run_id`` and ``position``. New pages are
+    chosen on narrow columns, so only their HTML reaches Python. A copy has its original's time, and
+    so a batch needs the pages seen on its own days alone.
     """
 
     runs: DataFrame
@@ -59,21 +57,24 @@ class PageCuration(StreamingJob):
     rules: CurationRules = DEFAULT_RULES
 
     def watch(self, stream: DataFrame, progress: Progress) -> StreamingQuery:
-        real_runs = self.runs.where(~F.col("dry_run")).select("run_id", "base_url")
-        scraped_at = format_instant(F.col("fetched_at")).alias("scraped_at")
-        pages = stream.where(F.col("status") == OK).select(*REQUEST, "html", scraped_at)
-        found = cards.extract_cards(first_arrivals(pages, REQUEST), self.layout)
-        raw = cards.with_book_fields(found.join(real_runs, "run_id"))
-        curated = curate(raw, self.rules, keep=["run_id", "position"])
-        return progress.each_batch(curated, self._append, settings=large_state(self.spark))
+        return progress.each_batch(stream.where(F.col("status") == OK), self._absorb)
 
     def read(self) -> DataFrame:
         return read_curated(self.spark, self.path, CURATED_CARDS)
 
-    def _append(self, curated: DataFrame, load_id: str) -> None:
-        if not append_curated(curated, self.path, load_id):
-            # The rows are stored, but the pages count as seen only once the batch has been read.
-            curated.write.format("noop").mode("append").save()
+    def _absorb(self, pages: DataFrame, load_id: str) -> None:
+        seen = DatedLog(self.spark, f"{self.path}/_pages/seen", "run_id bigint, page int")
+        real_runs = self.runs.where(~F.col("dry_run")).select("run_id", "base_url")
+        with scratch_scope(self.spark):
+            arrived = requests(pages, utc_date(F.col("fetched_at")).alias("day"))
+            arrived = materialize(arrived.join(real_runs, "run_id"), "arrived")
+            new = arrived.join(seen.read(days_of(arrived)), REQUEST, "left_anti")
+
+            scraped_at = format_instant(F.col("fetched_at"))
+            bodies = with_html(new, pages).withColumn("scraped_at", scraped_at)
+            raw = cards.with_book_fields(cards.extract_cards(bodies, self.layout))
+            append_curated(curate(raw, self.rules, keep=["run_id", "position"]), self.path, load_id)
+            seen.append(new, load_id)
 
 
 class RecordDeduplication(StreamingJob):

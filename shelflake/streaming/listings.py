@@ -5,18 +5,22 @@ repeats, so a replayed batch changes nothing.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelflake.functions.times import utc_date
 from shelflake.operators import history, listings
-from shelflake.operators.skew import hash_slot
-from shelflake.sources.commits import append_once
-from shelflake.sources.scratch import scratch_scope
-from shelflake.sources.snapshots import KeyedTable, SnapshotTable
+from shelflake.sources.scratch import materialize, scratch_scope
+from shelflake.sources.snapshots import KeyedTable
+from shelflake.streaming.logs import DatedLog, days_of
 from shelflake.streaming.runner import Progress, StreamingJob
 
+_POINT = ["detail_url", "seen_at"]
+_POINTS = "detail_url string, seen_at timestamp, price_gbp double"
+
 
 class CurrentListings(StreamingJob):
     """Keeps each listing's latest title, price, rating and stock."""
@@ -40,9 +44,10 @@ class CurrentListings(StreamingJob):
 class PriceAlerts(StreamingJob):
     """Keeps the alerts for prices that fell by ``min_percent`` or more.
 
-    A late sighting can raise, alter or withdraw an alert, so each batch judges the listings in it
-    anew, from a stored history of their prices. Those listings are looked up by hash slot. There
-    are at most 65,536 slots, so they can be broadcast, and no join gathers a heavy listing.
+    Each listing's last price is kept, so sightings that arrive in order need no history. A late one
+    can raise, alter or withdraw an alert. For those the history is logged by week, and a batch
+    reads the weeks of its late sightings and the nearest ones in which their listings were seen.
+    Only the alerts of that stretch are written.
     """
 
     min_percent: int = 20
@@ -51,29 +56,67 @@ class PriceAlerts(StreamingJob):
         return progress.each_batch(stream, self._absorb)
 
     def read(self) -> DataFrame:
-        return self._alerts().read()
+        return self._alerts().read().where(F.col("price_gbp").isNotNull())
 
     def _absorb(self, raw: DataFrame, load_id: str) -> None:
-        known, alerts = self._add_to_history(raw, load_id), self._alerts()
-        slot = hash_slot(["detail_url"])
-        arrived = known.where(F.col("load_id") == load_id).select(slot.alias("touched")).distinct()
-        is_touched = slot == F.col("touched")
+        log = DatedLog(self.spark, f"{self.path}/history", _POINTS)
+        latest = KeyedTable(self.spark, f"{self.path}/latest", ["detail_url"])
         with scratch_scope(self.spark):
-            touched = F.broadcast(arrived)
-            affected = known.join(touched, is_touched, "left_semi")
-            standing = history.price_drops(affected, self.min_percent, weigh=known)
-            if alerts.exists():
-                untouched = alerts.read().join(touched, is_touched, "left_anti")
-                standing = standing.unionByName(untouched)
-            alerts.overwrite(standing)
-
-    def _add_to_history(self, raw: DataFrame, load_id: str) -> DataFrame:
-        """Store a batch's sightings, once, and return those of all batches."""
-        folder = f"{self.path}/history"
-        seen = listings.sightings(raw).withColumn("load_id", F.lit(load_id))
-        points = seen.select("detail_url", "seen_at", "price_gbp", "load_id")
-        append_once(self.spark, folder, load_id, points.write.partitionBy("load_id").parquet)
-        return self.spark.read.schema(points.schema).parquet(folder)
-
-    def _alerts(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.path}/alerts")
+            points = listings.sightings(raw).select(*_POINT, "price_gbp", _week().alias("day"))
+            points = materialize(points, "points")
+            touched = materialize(_touched_listings(points, latest), "listings")
+            self._judge(points, touched, log)
+            log.append(points, load_id)
+            weeks = F.array_union("weeks", F.coalesce("known.weeks", "weeks")).alias("weeks")
+            last = F.least("last", "known.last").alias("last")
+            latest.upsert(touched.select("detail_url", last, weeks))
+
+    def _judge(self, points: DataFrame, touched: DataFrame, log: DatedLog) -> None:
+        """Store the alerts from each listing's earliest new sighting on. Repeating this is safe."""
+        is_late = F.col("since") <= F.col("known.last.seen_at")
+        around = F.explode(_known_weeks_around()).alias("day")
+        needed = touched.where(is_late).select("detail_url", "since", around)
+        weeks = days_of(needed)
+
+        earlier = log.read(weeks).join(needed, ["detail_url", "day"], "left_semi")
+        last = touched.where(~is_late).select("detail_url", "known.last.*")
+        context = [rows.select(*_POINT, "price_gbp") for rows in (points, earlier, last)]
+        weigh = points.select("detail_url").union(log.read(weeks).select("detail_url"))
+        drops = history.price_drops(reduce(DataFrame.union, context), self.min_percent, weigh)
+        is_affected = F.col("seen_at") >= F.col("since")
+        standing = drops.join(touched.select("detail_url", "since"), "detail_url")
+        standing = standing.where(is_affected)
+
+        alerts = self._alerts()
+        if weeks:
+            # An alert that no longer stands is left without a price.
+            stored = alerts.read().withColumn("day", _week()).join(needed, ["detail_url", "day"])
+            standing = standing.join(stored.where(is_affected).select(_POINT), _POINT, "full")
+        alerts.upsert(standing.drop("since"))
+
+    def _alerts(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.path}/alerts", _POINT)
+
+
+def _week() -> Column:
+    return F.trunc(utc_date(F.col("seen_at")), "week")
+
+
+def _known_weeks_around() -> Column:
+    """A listing's known weeks, from the last before its new points to the first after them."""
+    first, last = F.array_min("weeks"), F.array_max("weeks")
+    low = F.coalesce(F.array_max(F.filter("known.weeks", lambda week: week < first)), first)
+    high = F.coalesce(F.array_min(F.filter("known.weeks", lambda week: week > last)), last)
+    return F.filter("known.weeks", lambda week: week.between(low, high))
+
+
+def _touched_listings(points: DataFrame, latest: KeyedTable) -> DataFrame:
+    """Per listing: its new points' ``last``, ``weeks`` and ``since``, and what was ``known``."""
+    new = points.groupBy("detail_url").agg(
+        F.min(F.struct(listings.newest_first(), "price_gbp", "seen_at")).alias("last"),
+        F.collect_set("day").alias("weeks"),
+        F.min("seen_at").alias("since"),
+    )
+    stored = latest.read() if latest.exists() else new.limit(0)
+    known = stored.select("detail_url", F.struct("last", "weeks").alias("known"))
+    return new.join(known, "detail_url", "left")

@@ -48,12 +48,10 @@ def _load(unit: Sequence[str], loads: int) -> Column:
 
 
 def _deliver(home: str, loads: int, open_stream: _OpenStream, job: StreamingJob) -> DataFrame:
-    inbox, progress = Folder(job.spark, f"{home}/inbox"), Progress(f"{home}/checkpoint")
-    inbox.create()
+    """Each load is a folder, and arrives in one move however many files it has."""
+    waiting, progress = Folder(job.spark, f"{home}/waiting"), Progress(f"{home}/checkpoint")
     for load in range(loads):
-        waiting = Folder(job.spark, f"{home}/waiting/load={load}")
-        for name in waiting.data_files():
-            folder, slash, file = name.rpartition("/")
-            waiting.move(name, f"{inbox.path}/{folder}{slash}load-{load}-{file}")
-        job.watch(open_stream(job.spark, inbox.path), progress).awaitTermination()
+        Folder(job.spark, f"{waiting.path}/load={load}").create()
+        waiting.move(f"load={load}", f"{home}/inbox/load-{load}")
+        job.watch(open_stream(job.spark, f"{home}/inbox/*"), progress).awaitTermination()
     return job.read()

@@ -34,12 +34,12 @@ def test_the_stages_one_by_one(spark, shell, tmp_path):
     assert "|2|1|status_503|" in shell("ingest --data {data} --target {lake}")
     shell("discover --lake {lake} --database {db}")
     for _ in range(2):
-        shell("curate --database {db} --target {lake} --checkpoint {tmp}/seen")
+        shell("curate --database {db} --target {lake}")
     shell("discover --lake {lake} --database {db}")
     assert "|high|1|18.25|1|" in shell("report band_summary --database {db}")
     assert "|Tide|$3|" in shell("report raw_preview --database {db}")
 
-    shell("curate --database {db} --target {lake} --also-delete $")
+    shell("curate --database {db} --target {lake} --also-delete $ --all")
     assert "|high|3|1|39.5|2|1|" in shell("compact --lake {lake} --database {db}")
     assert "|3|" in shell("sql 'SELECT count(*) FROM {db}.curated_books'")
 
@@ -50,6 +50,12 @@ def test_the_stages_one_by_one(spark, shell, tmp_path):
         shell("backfill --database {db} --target {tmp}/dated --first 2025 --last 2025-01")
     assert dated_table(spark, f"{tmp_path}/dated").read().count() == 1
     assert len(shell("superseded {tmp}/dated").splitlines()) == 1
+    assert "|1|06|" in shell("sql 'SELECT count(*), max(day) FROM {db}.curated_books_by_day'")
+
+    shell("typed-raw --lake {lake} --database {db}")
+    assert "day=06" in shell("expire --lake {lake} --database {db} --keep-days 0")
+    assert "|0|" in shell("sql 'SELECT count(*) FROM {db}.raw_books'")
+    assert "|2|" in shell("sql 'SELECT count(*) FROM {db}.raw_books_typed'")
 
 
 def test_the_workflow_and_an_export_from_a_fresh_catalog(shell):

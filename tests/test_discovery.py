@@ -1,6 +1,7 @@
 """Registering the zones in the catalog as their files come and drift."""
 
 import json
+import os
 from collections import defaultdict
 from contextlib import suppress
 from functools import reduce
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from shelflake.jobs import discover
 from shelflake.jobs.upkeep import scan_raw_zone
 from shelflake.operators.curation import curate
+from shelflake.operators.records import line_faults, parse_records
 from shelflake.operators.schema_drift import infer_schema, widen
 from shelflake.schemas import CURATED, DAY_COLUMNS, RAW_FIELDS
 from shelflake.sources.curated_zone import append_curated
@@ -97,11 +99,43 @@ def test_keys_become_distinct_plain_column_names():
     assert column_names(keys) == ["Title_2", "title", "year_2", "a_b", "a_b_2", "_"]
 
 
-def test_records_that_use_data_as_keys_are_an_error(spark, zone, database):
-    keys = ", ".join(f'"isbn {n}": 1' for n in range(discover.MAX_COLUMNS + 1))
-    put_lines(zone, "2025-01-06", "{" + keys + "}")
-    with pytest.raises(ValueError, match="different keys"):
-        discover.discover_raw(spark, zone, database)
+def test_a_line_with_thousands_of_keys_does_not_stop_discovery(spark, zone, database):
+    put_lines(zone, "2025-01-06", json.dumps({f"isbn {n}": n for n in range(4100)}))
+    assert len(discover.discover_raw(spark, zone, database)) == 4100
+    assert values_of(spark.table(f"{database}.raw_books"), "isbn_4099") == [4099]
+
+
+def test_scan_inference_and_validation_agree_on_which_lines_are_records(spark):
+    # The awkward lines are made up for the test.
+    twice = '{"k":1,"k":"x"}'
+    awkward = [
+        line(page=1, extra=0).replace('"extra": 0', f'"extra": {twice}'),
+        line(page=2, rating=0).replace('"rating": 0', f'"rating": {twice}'),
+        line(page=3, title={"a:": " b", "c": [":", "d"]}),
+        line(page=4, title=' :" ', rating="4"),
+        line(page=5) + '],"line_ended":true} junk',
+        line(page=6) + '],"seal":0} junk',
+    ]
+    lines = spark.createDataFrame(enumerate(awkward, 1), "n int, line string")
+    usual = book()["title"]
+    scanned = [(1, usual, 4), (2, usual, None), (3, '{"a:":" b","c":[":","d"]}', 4)]
+    scanned += [(4, ' :" ', None)]
+    assert_same_rows(parse_records(lines).select("page", "title", "rating"), scanned)
+    inferred = infer_schema(lines).where("column_name IN ('page', 'extra')")
+    assert_same_rows(inferred, [("page", "bigint", 4, 0), ("extra", "struct", 1, 3)])
+    faults = [(n, "wrong_type") for n in (2, 3, 4)] + [(n, "not_an_object") for n in (5, 6)]
+    assert_same_rows(line_faults(lines).select("n", "fault"), faults)
+
+
+def test_curated_discovery_does_not_open_old_files_again(spark, zone, database):
+    append_curated(curate(frame(spark, "raw_books", [book()])).withColumn("isbn", F.lit("x")), zone)
+    discover.discover_curated(spark, zone, database)
+    [file] = data_files(zone)
+    file.write_bytes(b"damaged on purpose")
+    os.utime(file, (1e9, 1e9))
+    append_curated(curate(frame(spark, "raw_books", [book()])), zone)
+    discover.discover_curated(spark, zone, f"{database}_restored")
+    assert "isbn" in spark.table(f"{database}_restored.curated_books").columns
 
 
 def test_curated_discovery_picks_up_new_bands_and_columns(spark, zone, database):

@@ -6,7 +6,7 @@ import pytest
 
 from shelflake.plans import curation, ingestion, steps, streams
 from shelflake.schemas import RAW_FIELDS
-from tests import brute_force, html_tree
+from tests import brute_force, html_tree, rows
 from tests.brute_force import grouped, is_error, pick
 from tests.compare import assert_same_rows
 
@@ -28,8 +28,15 @@ def cards(pages) -> list[dict]:
 
 @pytest.fixture(scope="module")
 def records(cards, runs) -> list[dict]:
-    known = [card for card in cards if card["run_id"] in runs]
-    return [brute_force.raw_record(card, runs[card["run_id"]]) for card in known]
+    """A record for every card. One of an unknown run has no address."""
+
+    def record(card: dict) -> dict:
+        if card["run_id"] in runs:
+            return brute_force.raw_record(card, runs[card["run_id"]])
+        return brute_force.raw_record(card, rows.run(card["run_id"])) | {"detail_url": None}
+
+    assert any(card["run_id"] not in runs for card in cards)
+    return list(map(record, cards))
 
 
 def assert_holds(result, expected: list[dict]) -> None:
@@ -85,7 +92,8 @@ def test_single_fields(spark, mixed_dir, records, step):
 
 
 def test_stream_pages_to_curated(spark, mixed_dir, records, runs):
-    good = [r for r in records if r["status"] == 200 and not runs[r["run_id"]]["dry_run"]]
+    real_runs = {run_id for run_id, run in runs.items() if not run["dry_run"]}
+    good = [r for r in records if r["status"] == 200 and r["run_id"] in real_runs]
     assert_holds(streams.stream_pages_to_curated(spark, mixed_dir), brute_force.curated(good))
 
 

@@ -37,7 +37,8 @@ def test_number_forms_of_programming_languages_are_no_prices(check):
 
 def test_the_mean_price_rounds_half_up_at_any_magnitude(spark):
     groups = [[0.01, 0.02], [9999.99, 10000.0], [2e13, 0.01], [9e16] * 3, [1.0, inf], [1.0, nan]]
-    rows = spark.createDataFrame([(n, p) for n, group in enumerate(groups) for p in group], ["n", "p"])
+    numbered = [(n, price) for n, group in enumerate(groups) for price in group]
+    rows = spark.createDataFrame(numbered, ["n", "p"])
     expected = [0.02, 10000.0, 10000000000000.01, 9e16, inf, nan]
     means = rows.groupBy("n").agg(prices.mean_price(F.col("p"))).collect()
     assert [repr(mean) for _, mean in sorted(means)] == list(map(repr, expected))

@@ -7,7 +7,9 @@ import pytest
 
 from shelflake.jobs.ingest import ingest
 from shelflake.operators.cards import CardLayout
+from shelflake.sources.storage import Folder
 from tests.compare import assert_same_rows
+from tests.failures import stopped_at
 from tests.rows import at, card, data_files, frame, response, run
 
 
@@ -64,6 +66,15 @@ def test_later_loads_leave_earlier_files_alone_and_repeated_ones_add_nothing(lan
     assert all(file.read_bytes() == content for file, content in earlier.items())
 
 
+@pytest.mark.parametrize("move", [2, 4], ids=["after the records", "after the failures"])
+def test_a_retry_lands_each_record_and_logs_each_failure_once(land, tmp_path, move):
+    tables = [response(1, 1), response(2, 1, 503)], [run(1), run(2)]
+    with stopped_at(Folder, "move", call=move):
+        land(*tables, load_id="load")
+    land(*tables, load_id="load")
+    assert len(stored(tmp_path / "raw/books")) == len(stored(tmp_path / "reports/failed_runs")) == 1
+
+
 def test_a_strict_ingest_fails_the_whole_run_of_a_malformed_card(land):
     pages = [response(1, 1), response(1, 2, html=card(stars="")), response(2, 1)]
     report = land(pages, [run(1), run(2)], strict=True)

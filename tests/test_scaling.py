@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflake.operators import reports, sequences
+from shelflake.operators import crawls, reports, sequences
 from shelflake.operators.skew import heavy_keys, join_summary
 from shelflake.plans import listings
-from shelflake.plans.workspace import curated_books, filled_curated_zone
+from shelflake.plans.curation import curate_catalogue
+from shelflake.plans.workspace import curated_books, filled_curated_zone, pages_and_runs
 from shelflake.session import temporary_settings, tuned
-from shelflake.sources import layout
 from shelflake.sources.curated_zone import append_curated, read_curated
 from tests.compare import assert_same_rows, plan_of, values_of
 from tests.rows import data_files
@@ -55,11 +55,26 @@ def test_a_ranking_per_shop_is_cut_before_its_shuffle(spark, small_dir):
     assert "row_number(), 15, Partial" in plan_of(listings.best_value_per_shop(spark, small_dir))
 
 
-def test_a_large_scan_is_written_without_a_shuffle(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(layout, "_MIN_TASK_BYTES", 1)
-    rows = spark.range(0, 10_000, 1, 2).withColumn("rating_band", F.lit("low"))
-    append_curated(rows, str(tmp_path))
-    assert len(data_files(tmp_path)) == min(2, spark.sparkContext.defaultParallelism)
+def test_a_selective_load_from_many_tasks_writes_one_file_per_band(spark, tmp_path):
+    rows = spark.range(0, 50_000_000, 1, 16).where("id % 1000000 = 0")
+    append_curated(rows.withColumn("rating_band", F.lit("low")), str(tmp_path))
+    assert len(data_files(tmp_path)) == 1
+
+
+def test_html_is_filtered_at_the_scan_then_shuffled_and_sorted_once(spark, small_dir):
+    pages, runs = pages_and_runs(spark, small_dir)
+    plan = plan_of(crawls.kept_pages(pages, crawls.run_outcomes(pages, runs)))
+    steps = [step for step in plan.split("\n\n") if "html#" in step]
+    kinds = [re.match(r"\s*\(\d+\) (\w+)", step)[1] for step in steps]
+    assert kinds.count("Scan") == kinds.count("Exchange") == kinds.count("Sort") == 1
+    assert re.search(r"PushedFilters: .*LessThan\(status,400\)", steps[kinds.index("Scan")])
+
+
+def test_a_named_query_leaves_the_settings_of_its_session_alone(spark, small_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    assert not curate_catalogue(session, small_dir).isEmpty()
+    assert session.conf.getAll == before
 
 
 def test_a_key_with_a_third_of_the_rows_is_heavy_and_even_keys_are_not(spark):

@@ -3,13 +3,18 @@
 from math import inf, nan
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
+from uuid import uuid4
 
 import pytest
 
 from shelflake.jobs import upkeep
+from shelflake.jobs.discover import discover_curated
 from shelflake.operators.curation import curate
+from shelflake.session import temporary_settings
 from shelflake.sources import curated_zone, scratch
 from shelflake.sources.commits import Journal, append_once
+from shelflake.sources.compaction import compact
 from shelflake.sources.exports import export_csv, read_export
 from shelflake.sources.snapshots import KeyedTable, SnapshotTable
 from shelflake.sources.storage import Folder
@@ -17,6 +22,8 @@ from tests.compare import assert_same_rows, values_of
 from tests.failures import stopped_at
 from tests.rows import at, book, data_files, frame, iso
 
+ONE_FILE_PER_TASK = {"spark.sql.adaptive.enabled": "false"}
+
 
 def test_a_journal_finds_its_last_note_and_refuses_a_second_writer(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
@@ -28,12 +35,29 @@ def test_a_journal_finds_its_last_note_and_refuses_a_second_writer(spark, tmp_pa
         journal.write(9, {})
 
 
-@pytest.mark.parametrize("move", [1, 2, 3, 4])
-def test_a_load_stopped_at_any_file_is_completed_by_its_retry(spark, tmp_path, move):
-    with stopped_at(Folder, "move", call=move):
-        append_once(spark, str(tmp_path), "load", spark.range(0, 6, 1, 3).write.parquet)
-    append_once(spark, str(tmp_path), "load", spark.range(0, 6, 1, 2).write.parquet)
-    assert values_of(spark.read.parquet(str(tmp_path)), "id") == [0, 1, 2, 3, 4, 5]
+@pytest.mark.parametrize("visible", [0, 1, 2, 3])
+def test_a_load_stopped_at_any_file_is_completed_by_its_retry(spark, tmp_path, visible):
+    rows = spark.range(0, 6, 1, 3).selectExpr("id % 3 AS id")
+    with stopped_at(Folder, "move", call=2), temporary_settings(spark, ONE_FILE_PER_TASK):
+        append_once(rows, str(tmp_path), "load")
+    for file in data_files(tmp_path)[visible:]:
+        file.unlink()
+    seen = data_files(tmp_path)
+    assert len(seen) == visible
+    assert [append_once(rows, str(tmp_path), "load") for _ in range(2)] == [True, False]
+    assert values_of(spark.read.parquet(str(tmp_path)), "id") == [0, 0, 1, 1, 2, 2]
+    assert set(seen) <= set(data_files(tmp_path))
+
+
+def test_a_load_of_many_files_takes_no_more_moves_than_one_of_few(spark, tmp_path):
+    def moves(files: int) -> int:
+        with patch.object(Folder, "move", autospec=True, side_effect=Folder.move) as move:
+            append_once(spark.range(0, files, 1, files), f"{tmp_path}/{files}", "load")
+        assert len(data_files(f"{tmp_path}/{files}")) == files
+        return move.call_count
+
+    with temporary_settings(spark, ONE_FILE_PER_TASK):
+        assert moves(1) == moves(12)
 
 
 def test_a_keyed_table_folds_its_parts_without_changing_its_rows(spark, tmp_path):
@@ -82,30 +106,50 @@ class TestCompaction:
 
     def test_each_band_becomes_one_file_written_by_a_task_of_its_own(self, spark, zone):
         before = curated_zone.read_curated(spark, zone).toArrow()
-        assert curated_zone.compact(spark, zone)
+        assert compact(spark, zone)
         assert_same_rows(curated_zone.read_curated(spark, zone), before)
-        files = data_files(curated_zone.current_folder(spark, zone))
+        files = data_files(zone)
         assert [file.parent.name for file in files] == ["rating_band=high", "rating_band=low"]
-        assert len({file.name.split("-")[1] for file in files}) == 2
-        assert not curated_zone.compact(spark, zone)
+        assert len({file.name for file in files}) == 2
+        assert not compact(spark, zone)
 
     def test_files_come_near_the_target_size(self, spark, zone):
         two_files = curated_zone.band_usage(spark, zone)["high"].bytes // 2
         bands = upkeep.compact_curated(spark, zone, two_files)
         assert_same_rows(bands.select("files_before", "files_after"), [(4, 2), (4, 2)])
 
-    def test_a_stop_midway_loses_and_repeats_no_row(self, spark, zone):
-        with stopped_at(Journal, "write"):
-            curated_zone.compact(spark, zone)
-        assert curated_zone.read_curated(spark, zone).count() == 12
-        assert curated_zone.compact(spark, zone)
+    @pytest.mark.parametrize("move", [1, 2, 5, 12], ids=["receipt", "in", "out", "closing"])
+    def test_a_stop_midway_loses_and_repeats_no_row(self, spark, zone, move):
+        with stopped_at(Folder, "move", call=move):
+            compact(spark, zone)
         assert curated_zone.read_curated(spark, zone).count() == 12
+        compact(spark, zone)
+        assert spark.read.parquet(zone).count() == 12
+        assert len(data_files(zone)) == 2
 
-    def test_loads_go_on_afterwards_and_still_count_once(self, spark, zone, load):
-        curated_zone.compact(spark, zone)
+    def test_loads_go_on_afterwards_and_all_readers_agree(self, spark, zone, load, database):
+        discover_curated(spark, zone, database)
+        compact(spark, zone)
         for load_id in ("load-3", "load-4"):
             curated_zone.append_curated(load, zone, load_id)
         assert curated_zone.read_curated(spark, zone).count() == 15
+        assert spark.read.parquet(zone).count() == 15
+        assert spark.table(f"{database}.curated_books").count() == 15
+
+    def test_small_files_merge_beside_a_large_one_that_stays_untouched(self, spark, zone):
+        earlier = data_files(zone)
+        books = [book(title=uuid4().hex) for _ in range(5000)]
+        curated_zone.append_curated(curate(frame(spark, "raw_books", books)), zone)
+        [large] = set(data_files(zone)) - set(earlier)
+        assert compact(spark, zone, large.stat().st_size // 4)
+        assert large in data_files(zone) and len(data_files(zone)) == 3
+
+    def test_the_files_of_an_unfinished_load_are_left_for_its_retry(self, spark, zone, load):
+        with stopped_at(Folder, "move", call=2):
+            curated_zone.append_curated(load, zone, "stopped")
+        compact(spark, zone)
+        curated_zone.append_curated(load, zone, "stopped")
+        assert spark.read.parquet(zone).count() == 15
 
 
 def test_exports_stay_apart_and_read_back_without_loss(spark, tmp_path):

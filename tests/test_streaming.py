@@ -12,7 +12,7 @@ from shelflake.streaming import launch
 from shelflake.streaming.monitors import BandSummary
 from shelflake.streaming.runner import Progress, stream_parquet
 from tests.compare import assert_same_rows, values_of
-from tests.rows import as_arrow, at, book, frame, iso, line, put_lines, response, run
+from tests.rows import as_arrow, at, book, data_files, frame, iso, line, put_lines, response, run
 
 
 class Feed:
@@ -117,6 +117,24 @@ def test_a_late_sighting_withdraws_an_alert_and_leaves_others_standing(feed):
     assert values_of(job.deliver(sighting(2, "£9")), "price_gbp") == [5.0]
 
 
+def test_sightings_in_order_read_no_history_and_rewrite_no_alert(feed):
+    job = feed("price-drops")
+    job.deliver(sighting(1, "£10"), sighting(2, "£8"), sighting(30, "£8"))
+    history, alerts = (job.home / "table" / name for name in ("history", "alerts"))
+    earlier = data_files(alerts)
+    for file in data_files(history):
+        file.write_bytes(b"damaged on purpose")
+    assert values_of(job.deliver(sighting(31, "£4")), "price_gbp") == [4.0, 8.0]
+    assert sum(pq.read_metadata(f).num_rows for f in data_files(alerts) if f not in earlier) == 1
+
+
+def test_a_late_sighting_finds_its_neighbours_weeks_away(feed):
+    job = feed("price-drops")
+    job.deliver(sighting(0, "£90"), sighting(20, "£50"), sighting(60, "£30"), sighting(80, "£3"))
+    alerts = job.deliver(sighting(40, "£35")).select("previous_price", "price_gbp")
+    assert_same_rows(alerts, [(90.0, 50.0), (50.0, 35.0), (30.0, 3.0)])
+
+
 def test_a_run_is_announced_as_soon_as_its_last_gap_closes(feed):
     job = feed("run-completion")
     assert job.deliver(response(1, 3), response(1, 1), response(2, 2, 503)).isEmpty()

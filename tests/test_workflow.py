@@ -3,7 +3,6 @@
 import pytest
 
 from shelflake.jobs import workflow
-from shelflake.streaming import curation
 from tests.failures import stopped_at
 from tests.rows import at, card, frame, line, put_lines, response, run
 
@@ -24,6 +23,15 @@ def test_a_rerun_loads_only_the_runs_whose_pages_are_new(report_on):
     assert report_on(1, 2) == [(4, 2, 1.5, 1.0, 2.0)]
 
 
+def test_pages_that_arrive_after_their_run_was_loaded_are_added(spark, tmp_path, database):
+    def books_after(*numbers: int) -> int:
+        pages = frame(spark, "fetched_pages", [response(1, number) for number in numbers])
+        runs = frame(spark, "crawl_runs", [run(1)])
+        return workflow.run_workflow(pages, runs, tmp_path, database).first().book_count
+
+    assert [books_after(1), books_after(1, 2, 3)] == [1, 3]
+
+
 def test_curating_new_files_reports_what_it_read_and_dropped(spark, tmp_path, database):
     def load(*lines: str) -> tuple[int, int]:
         if lines:
@@ -40,7 +48,7 @@ def test_curating_new_files_reports_what_it_read_and_dropped(spark, tmp_path, da
 
 @pytest.mark.parametrize(
     ("module", "stage"),
-    [(workflow, "ingest"), (curation, "append_curated"), (workflow, "curate_new_files")],
+    [(workflow, "ingest"), (workflow, "append_curated"), (workflow, "curate_new_files")],
 )
 def test_a_restart_after_a_failed_stage_loads_no_record_twice(
     spark, database, report_on, module, stage
