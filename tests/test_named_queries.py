@@ -19,6 +19,8 @@ ORDERED = [
     "band_summary",
     "best_value",
     "cheapest_in_band",
+    "sort_rows",
+    "ordinal_sort",
 ]
 RANKING_PRICES = [
     "price_outliers",
