@@ -6,7 +6,8 @@ share theirs, so a join on about a seventh of the n-grams misses no repeat.
 
 1. *Seed.* Anchors are counted, and only documents with a shared anchor are read again.
 2. *Extend.* Each occurrence is joined to its anchor's first occurrence, never to all others, and
-   the match is extended word by word to the left and to the right.
+   the match is extended word by word to the left and to the right. An *echo*, an occurrence that
+   extends in full against an earlier one of its own text, is settled without a shuffle.
 3. A window that departs from the first occurrence may still equal another earlier one. These few
    windows are settled exactly, by their fingerprints.
 4. Matches that overlap on one diagonal are merged into maximal repeats.
@@ -26,16 +27,28 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from shelflake.llm.arrays import distinct_in_runs, hash_lists, owners_of, ranges
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from shelflake.llm.arrays import (
+    bounds_of,
+    distinct_in_runs,
+    hash_lists,
+    owners_of,
+    ranges,
+    run_sums,
+)
 from shelflake.llm.frames import DOCUMENT_KEY, beside, document_key, keyed_texts, unpacked
 from shelflake.llm.words import Words, ngram_hashes, pieces, spaced_words, text_function
 from shelflake.operators.skew import join_summary
 from shelflake.sources.scratch import materialize, materialize_result
 
-_OCCURRENCES = (
-    "doc_id long, version long, at long, anchor long, first_doc long, "
-    "left array<long>, right array<long>"
+# A row is either a seed, with an anchor and its flanks, or a run of echoes, with an end and shift.
+_OCCURRENCES = pa.schema(
+    {
+        **dict.fromkeys([*DOCUMENT_KEY, "at", "anchor", "end", "shift"], pa.int64()),
+        **dict.fromkeys(["left", "right"], pa.list_(pa.int64())),
+        "is_first": pa.bool_(),
+    }
 )
 
 
@@ -68,21 +81,28 @@ def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
 def maximal_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
     """Words ``start`` to ``end`` (exclusive) that repeat ``source_id`` from ``source_start`` on.
 
-    A row is a longest run of windows whose first occurrences follow each other too. "First" is by
+    A row is a longest run of windows whose earlier twins follow each other too. "Earlier" is by
     ``doc_id``, then by position; different texts that share an id are ordered by ``version``, their
     hash. Rows without an id or a text take no part, and an empty table gives no rows.
     """
     texts, spark = keyed_texts(docs), docs.sparkSession
 
     def compute() -> DataFrame:
-        extended = materialize_result(spark, "matches", lambda: _extend(_seeds(texts, rule), rule))
-        return _merge(_long_matches(extended, rule).unionByName(_other_matches(extended, rule)))
+        shared = materialize_result(spark, "shared", partial(_shared_anchors, texts, rule))
+        seeded = texts.join(shared, "doc_id").dropDuplicates(list(DOCUMENT_KEY))
+        found = seeded.mapInArrow(partial(_occurrences, rule=rule), from_arrow_schema(_OCCURRENCES))
+        found = materialize(found, "occurrences")
+        extended = materialize(_extend(found.dropna(subset="anchor"), rule), "extended")
+        echoes = found.dropna(subset="shift").withColumn("source_id", F.col("doc_id"))
+        echoes = echoes.select(*DOCUMENT_KEY, "at", "end", "source_id", "shift")
+        matches = _long_matches(extended, rule).union(_other_matches(extended, rule))
+        return _merge(matches.union(echoes))
 
     return materialize_result(spark, "repeats", compute)
 
 
-def _seeds(texts: DataFrame, rule: RepeatRule) -> DataFrame:
-    """Every occurrence of a shared anchor, with the words that its windows add on either side."""
+def _shared_anchors(texts: DataFrame, rule: RepeatRule) -> DataFrame:
+    """For each document, its anchors that occur more than once, and the first document of each."""
     anchors = texts.drop("version").mapInArrow(
         partial(_count_anchors, rule=rule), "doc_id long, anchor long, times long"
     )
@@ -93,23 +113,21 @@ def _seeds(texts: DataFrame, rule: RepeatRule) -> DataFrame:
         .where(F.col("times") > 1)
         .drop("times")
     )
-    by_document = (
+    return (
         join_summary(anchors.drop("times"), shared, ["anchor"])
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("anchor", "first_doc")).alias("shared"))
+        .agg(F.collect_set(F.struct("anchor", "first_doc")).alias("shared"))
     )
-    seeded = texts.join(by_document, "doc_id")
-    return materialize(seeded.mapInArrow(partial(_flanks, rule=rule), _OCCURRENCES), "seeds")
 
 
 def _extend(seeds: DataFrame, rule: RepeatRule) -> DataFrame:
-    """How far ``back`` and ``ahead`` each seed agrees with the first, and its ``open`` windows."""
-    firsts = (
-        seeds.where(F.col("doc_id") == F.col("first_doc"))
-        .groupBy("anchor")
-        .agg(F.min(F.struct(_place("at").alias("place"), "left", "right")).alias("first"))
-    )
-    later = join_summary(seeds, firsts, ["anchor"]).where(_place("at") > F.col("first.place"))
+    """How far ``back`` and ``ahead`` each seed agrees with the first, and its ``open`` windows.
+
+    Different texts under one id each claim to be first. Meeting them all changes no result.
+    """
+    first = F.struct(_place("at").alias("place"), "left", "right").alias("first")
+    firsts = seeds.where("is_first").select("anchor", first)
+    later = seeds.join(firsts, "anchor").where(_place("at") > F.col("first.place"))
     extended = later.withColumns(
         {"back": _agreement("left", "first.left"), "ahead": _agreement("right", "first.right")}
     )
@@ -187,6 +205,9 @@ class _Anchors(NamedTuple):
     starts: np.ndarray
     ends: np.ndarray
 
+    def only(self, chosen: np.ndarray) -> "_Anchors":
+        return _Anchors(*(values[chosen] for values in self))
+
 
 def _winnow(words: Words, hashes: np.ndarray, rule: RepeatRule) -> _Anchors:
     windows, _ = words.windows(rule.min_words)
@@ -211,27 +232,70 @@ def _count_anchors(batches: Iterator[pa.RecordBatch], rule: RepeatRule) -> Itera
         yield pa.record_batch({"doc_id": ids, "anchor": anchors, "times": times})
 
 
-def _flanks(batches: Iterator[pa.RecordBatch], rule: RepeatRule) -> Iterator[pa.RecordBatch]:
+def _occurrences(batches: Iterator[pa.RecordBatch], rule: RepeatRule) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches):
         words = spaced_words(piece["text"])
         hashes = words.hashes()
         found = _winnow(words, hashes, rule)
         shared = piece["shared"].flatten()
         entry = pc.index_in(found.hashes, shared.field("anchor")).fill_null(-1).to_numpy()
-        anchors, at, starts, ends = (values[entry >= 0] for values in found)
-        rows = np.searchsorted(words.bounds, at, "right") - 1
+        first_docs = shared.field("first_doc").take(entry[entry >= 0])
+        found = found.only(entry >= 0)
+
+        rows = np.searchsorted(words.bounds, found.at, "right") - 1
+        shifts = _shifts_to_previous(found, rows)
+        is_first = (shifts == 0) & (first_docs.to_numpy() == piece["doc_id"].to_numpy()[rows])
+        is_echo = _extends_in_full(found, shifts, hashes, words.bounds[rows])
+        echoes = _echo_runs(found.only(is_echo), shifts[is_echo])
+        yield _placed(piece, words, **echoes)
+
+        anchors, at, starts, ends = found.only(~is_echo)
         after = at + rule.anchor_words
-        yield pa.record_batch(
-            {
-                "doc_id": piece["doc_id"].take(rows),
-                "version": piece["version"].take(rows),
-                "at": at - words.bounds[rows],
-                "anchor": anchors,
-                "first_doc": shared.field("first_doc").take(entry[entry >= 0]),
-                "left": hash_lists(hashes[ranges(at - 1, at - starts, -1)], at - starts),
-                "right": hash_lists(hashes[ranges(after, ends - after)], ends - after),
-            }
-        )
+        left = hash_lists(hashes[ranges(at - 1, at - starts, -1)], at - starts)
+        right = hash_lists(hashes[ranges(after, ends - after)], ends - after)
+        seeds = {"anchor": anchors, "left": left, "right": right, "is_first": is_first[~is_echo]}
+        yield _placed(piece, words, at, **seeds)
+
+
+def _shifts_to_previous(found: _Anchors, rows: np.ndarray) -> np.ndarray:
+    """How far back the same anchor last occurred in the same text, as a negative number, or 0."""
+    order = np.argsort(found.hashes, kind="stable")
+    earlier, later = order[:-1], order[1:]
+    recurs = (found.hashes[earlier] == found.hashes[later]) & (rows[earlier] == rows[later])
+    shifts = np.zeros(len(order), np.int64)
+    shifts[later[recurs]] = (found.at[earlier] - found.at[later])[recurs]
+    return shifts
+
+
+def _extends_in_full(
+    found: _Anchors, shifts: np.ndarray, hashes: np.ndarray, text_starts: np.ndarray
+) -> np.ndarray:
+    """Whether all words in an anchor's windows equal those ``shifts`` away in the same text."""
+    lengths = (found.ends - found.starts) * ((shifts < 0) & (found.starts + shifts >= text_starts))
+    own = ranges(found.starts, lengths)
+    differs = hashes[own] != hashes[own + np.repeat(shifts, lengths)]
+    return (lengths > 0) & (run_sums(differs, bounds_of(lengths)) == 0)
+
+
+def _echo_runs(echoes: _Anchors, shifts: np.ndarray) -> dict[str, np.ndarray]:
+    """Overlapping echoes of one shift as one, so that a word repeated for pages is one row."""
+    is_edge = np.ones(len(shifts) + 1, bool)
+    is_edge[1:-1] = (shifts[1:] != shifts[:-1]) | (echoes.starts[1:] >= echoes.ends[:-1])
+    firsts, lasts = is_edge[:-1], is_edge[1:]
+    return {"at": echoes.starts[firsts], "end": echoes.ends[lasts], "shift": shifts[firsts]}
+
+
+def _placed(
+    piece: pa.RecordBatch, words: Words, at: np.ndarray, end: np.ndarray | None = None, **others
+) -> pa.RecordBatch:
+    """Rows of ``_OCCURRENCES``, with ``at`` and ``end`` counted from the start of their text."""
+    rows = np.searchsorted(words.bounds, at, "right") - 1
+    columns = {field.name: pa.nulls(len(at), field.type) for field in _OCCURRENCES} | others
+    columns |= {name: piece[name].take(rows) for name in DOCUMENT_KEY}
+    columns["at"] = at - words.bounds[rows]
+    if end is not None:
+        columns["end"] = end - words.bounds[rows]
+    return pa.record_batch(columns, schema=_OCCURRENCES)
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.StructArray:
