@@ -43,12 +43,9 @@ def evolve_schema(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def curate_table(spark: SparkSession, args: Namespace) -> None:
     """Curate the files of a catalog table that have not been curated yet into Parquet."""
-    source, rules = (args.database, args.table), _rules(args)
-    if args.all:
-        curate.curate_table(spark, args.job_name, *source, args.target, args.prefix, rules)
-    else:
-        zone = join_path(args.target, args.prefix)
-        workflow.curate_new_files(spark, *source, zone, args.checkpoint, rules)
+    places = args.database, args.table, args.target, args.prefix
+    options = {"checkpoint": args.checkpoint, "whole": args.all}
+    curate.curate_table(spark, args.job_name, *places, _rules(args), **options)
 
 
 def resume_uploads(spark: SparkSession, args: Namespace) -> DataFrame:

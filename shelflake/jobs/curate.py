@@ -9,19 +9,22 @@ from operator import gt, lt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflake.functions.quoting import quote_name
 from shelflake.jobs.counting import Counted
 from shelflake.operators.curation import DEFAULT_RULES, CurationRules, cleaning_audit, curate
 from shelflake.operators.quality import run_verdicts
-from shelflake.operators.records import file_records
+from shelflake.operators.records import file_records, parse_records
 from shelflake.operators.reports import sample_preview
 from shelflake.schemas import DAY_COLUMNS
 from shelflake.sources.bookmarks import Bookmark
 from shelflake.sources.catalog import read_by_name
 from shelflake.sources.commits import append_once
 from shelflake.sources.curated_zone import CURATED_PREFIX, append_curated
+from shelflake.sources.raw_table import lines_table
 from shelflake.sources.scratch import materialize
 from shelflake.sources.snapshots import SnapshotTable
 from shelflake.sources.storage import join_path
+from shelflake.streaming.runner import Progress, stream_table
 
 log = logging.getLogger(__name__)
 
@@ -51,23 +54,62 @@ def curate_table(
     target: str,
     prefix: str = CURATED_PREFIX,
     rules: CurationRules = DEFAULT_RULES,
+    *,
+    checkpoint: str | None = None,
+    whole: bool = False,
 ) -> CurationReport:
-    """Curate a whole catalog table into ``<target>/<prefix>``, and show five of the new rows.
+    """Curate a catalog table into ``<target>/<prefix>``, and show five curated rows.
 
-    The counts are observed during the write, so the table is read in full only once.
+    Files that were curated before are skipped. With ``whole``, every row is appended and nothing is
+    remembered, which also suits a source that is no folder of files.
     """
-    zone = join_path(target, prefix)
-    raw = read_by_name(spark, database, table)
-    read = Counted(raw)
-    kept = Counted(curate(read.rows, rules))
-    append_curated(kept.rows, zone)
-
-    report = CurationReport(zone, read.count(), kept.count())
+    zone, raw = join_path(target, prefix), read_by_name(spark, database, table)
+    if whole:
+        report = _append_counted(raw, zone, rules)
+    else:
+        report = curate_new_files(spark, database, table, zone, checkpoint, rules)
     log.info("%s: %s", job_name, report)
-    sample_preview(curate(raw, rules)).show(truncate=False)
+    if report.clean_rows:
+        sample_preview(curate(raw, rules)).show(truncate=False)
     return report
 
 
+def curate_new_files(
+    spark: SparkSession,
+    database: str,
+    table: str,
+    zone: str,
+    checkpoint: str | None = None,
+    rules: CurationRules = DEFAULT_RULES,
+) -> CurationReport:
+    """Curate those files of a catalog table that the checkpoint has not seen.
+
+    By default the zone keeps a checkpoint for each source table, so a rerun adds nothing.
+    """
+    holds_lines = spark.catalog.tableExists(quote_name(database, lines_table(table)))
+    stream = stream_table(spark, database, lines_table(table) if holds_lines else table)
+    loads = []
+
+    def load(batch: DataFrame, load_id: str) -> None:
+        raw = parse_records(batch.select("line")) if holds_lines else batch
+        loads.append(_append_counted(raw, zone, rules, load_id))
+
+    progress = Progress(checkpoint or join_path(zone, f"_progress/{table}"))
+    progress.each_batch(stream, load).awaitTermination()
+    return CurationReport(zone, sum(n.raw_rows for n in loads), sum(n.clean_rows for n in loads))
+
+
+def _append_counted(
+    raw: DataFrame, zone: str, rules: CurationRules, load_id: str | None = None
+) -> CurationReport:
+    """The counts are observed during the write, so the rows are read only once."""
+    read = Counted(raw)
+    kept = Counted(curate(read.rows, rules))
+    if not append_curated(kept.rows, zone, load_id):
+        return CurationReport(zone, 0, 0)
+    return CurationReport(zone, read.count(), kept.count())
+
+
 def curate_pending(
     files: DataFrame, bookmark: Bookmark, zone: str, rules: CurationRules = DEFAULT_RULES
 ) -> DataFrame:

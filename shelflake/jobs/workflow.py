@@ -2,58 +2,23 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from shelflake.functions.quoting import quote_name
-from shelflake.jobs.counting import Counted
-from shelflake.jobs.curate import CurationReport
+from shelflake.jobs.curate import curate_new_files
 from shelflake.jobs.discover import discover_curated, discover_raw
 from shelflake.jobs.ingest import ingest
 from shelflake.operators.crawls import REQUEST
-from shelflake.operators.curation import DEFAULT_RULES, CurationRules, curate
-from shelflake.operators.records import parse_records
+from shelflake.operators.curation import DEFAULT_RULES, CurationRules
 from shelflake.operators.reports import price_by_rating
 from shelflake.sources.bookmarks import Bookmark
 from shelflake.sources.catalog import CURATED_TABLE, DATABASE, RAW_TABLE, read_by_name
-from shelflake.sources.curated_zone import CURATED_PREFIX, append_curated
-from shelflake.sources.raw_table import lines_table
+from shelflake.sources.curated_zone import CURATED_PREFIX
 from shelflake.sources.raw_zone import RAW_PREFIX
 from shelflake.sources.storage import join_path
-from shelflake.streaming.runner import Progress, stream_table
 
 log = logging.getLogger(__name__)
 
 
-def curate_new_files(
-    spark: SparkSession,
-    database: str,
-    table: str,
-    zone: str,
-    checkpoint: str | None = None,
-    rules: CurationRules = DEFAULT_RULES,
-) -> CurationReport:
-    """Curate those files of a catalog table that the checkpoint has not seen.
-
-    By default the zone keeps a checkpoint for each source table, so a rerun adds nothing.
-    """
-    holds_lines = spark.catalog.tableExists(quote_name(database, lines_table(table)))
-    stream = stream_table(spark, database, lines_table(table) if holds_lines else table)
-    raw_rows = clean_rows = 0
-
-    def load(batch: DataFrame, load_id: str) -> None:
-        nonlocal raw_rows, clean_rows
-        read = Counted(parse_records(batch.select("line")) if holds_lines else batch)
-        kept = Counted(curate(read.rows, rules))
-        if append_curated(kept.rows, zone, load_id):
-            raw_rows, clean_rows = raw_rows + read.count(), clean_rows + kept.count()
-
-    progress = Progress(checkpoint or join_path(zone, f"_progress/{table}"))
-    progress.each_batch(stream, load).awaitTermination()
-    report = CurationReport(zone, raw_rows, clean_rows)
-    log.info("new files of %s.%s: %s", database, table, report)
-    return report
-
-
 def run_workflow(
     pages: DataFrame,
     runs: DataFrame,
@@ -78,6 +43,6 @@ def run_workflow(
     judged_pages = Bookmark(spark, join_path(lake, "progress/pages"), *REQUEST)
     judged_pages.load_pending(pages.join(runs, "run_id", "left_semi"), land)
     discover_raw(spark, raw, database)
-    curate_new_files(spark, database, RAW_TABLE, curated, rules=rules)
+    log.info("curation: %s", curate_new_files(spark, database, RAW_TABLE, curated, rules=rules))
     discover_curated(spark, curated, database)
     return price_by_rating(read_by_name(spark, database, CURATED_TABLE))

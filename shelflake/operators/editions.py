@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from shelflake.functions import titles
 from shelflake.operators.relational import derive_once
-from shelflake.operators.skew import join_summary
 from shelflake.sources.scratch import materialize
 
 STANDARD_EDITION = "standard"

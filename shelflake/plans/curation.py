@@ -28,7 +28,7 @@ def curate_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate the raw table, by its catalog name, into Parquet and return the rows as read back."""
     database, lake = scratch_database(spark), scratch_folder(spark, "lake")
     register_input(spark, data_dir, RAW_TABLE, database)
-    report = jobs.curate_table(spark, "curate_catalogue", database, RAW_TABLE, lake)
+    report = jobs.curate_table(spark, "curate_catalogue", database, RAW_TABLE, lake, whole=True)
     return curated_zone.read_curated(spark, report.zone)
 
 

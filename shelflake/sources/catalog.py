@@ -30,6 +30,11 @@ def read_by_name(spark: SparkSession, database: str, table: str) -> DataFrame:
     return spark.table(quote_name(database, table))
 
 
+def table_details(spark: SparkSession, name: str) -> dict[str, str]:
+    """What the catalog notes on a table, such as its ``Type``, ``Provider`` and ``Location``."""
+    return {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+
+
 def partition_folders(spark: SparkSession, database: str, table: str) -> list[str]:
     """The registered partitions of a table, as folder names below its location."""
     partitions = spark.sql(f"SHOW PARTITIONS {quote_name(database, table)}")
@@ -110,7 +115,7 @@ def _alter_or_drop(
     Spark can neither retype a file table's column nor move its partitions along with it. In those
     cases the catalog entry is dropped, for the caller to create anew.
     """
-    details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+    details = table_details(spark, name)
     if details.get("Type") != "EXTERNAL":
         raise ValueError(f"{name} exists and is not an external table")
 

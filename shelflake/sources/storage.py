@@ -35,6 +35,10 @@ class Folder:
         """Whether the folder, or an entry below it, exists."""
         return self._files.exists(self._at(name))
 
+    def is_file(self) -> bool:
+        """Whether the path names a file after all."""
+        return self._files.isFile(self._at(""))
+
     def usage(self, name: str = "") -> Usage:
         """The number of files below an entry and their size in bytes."""
         if not self.exists(name):

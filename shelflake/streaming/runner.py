@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from shelflake.functions.quoting import quote_name
 from shelflake.session import SHUFFLE_PARTITIONS, temporary_settings, unless_chosen
 from shelflake.sources import raw_zone
+from shelflake.sources.catalog import table_details
 from shelflake.sources.storage import Folder
 
 _SOURCE_OPTIONS = {
@@ -55,7 +56,13 @@ def stream_parquet(spark: SparkSession, folder: str, schema: StructType) -> Data
 
 def stream_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     """The files of a catalog table as a stream, each once, however old it is."""
-    return spark.readStream.options(**_SOURCE_OPTIONS).table(quote_name(database, table))
+    name, reader = quote_name(database, table), spark.readStream.options(**_SOURCE_OPTIONS)
+    details = table_details(spark, name)
+    if "Location" not in details or not Folder(spark, details["Location"]).is_file():
+        return reader.table(name)
+    # Spark streams folders and patterns, so a table of one file is named by a pattern.
+    folder, _, file = details["Location"].rpartition("/")
+    return reader.load(f"{folder}/{{{file}}}", details["Provider"], spark.table(name).schema)
 
 
 @dataclass(frozen=True)

@@ -68,6 +68,16 @@ def test_the_job_counts_shows_and_writes_one_snappy_file_per_band(
     assert all(len(cell) <= 40 for row in shown for cell in row.split("|"))
 
 
+def test_a_second_curation_of_a_parquet_table_loads_only_its_new_files(spark, tmp_path, database):
+    spark.sql(f"CREATE DATABASE {database}")
+
+    def rows_read(*books: dict) -> int:
+        frame(spark, "raw_books", list(books)).write.saveAsTable(f"{database}.raw", mode="append")
+        return jobs.curate_table(spark, "nightly", database, "raw", str(tmp_path)).raw_rows
+
+    assert [rows_read(book(), book()), rows_read(), rows_read(book())] == [2, 0, 1]
+
+
 def test_all_rows_of_one_curation_share_its_clock(spark, mixed_dir, mixed_tables):
     stamps = values_of(steps.stamp_processed_at(spark, mixed_dir), "processed_at")
     assert stamps == stamps[:1] * len(brute_force.curated(mixed_tables["raw_books"]))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shelflake.jobs import workflow
+from shelflake.jobs import curate, workflow
 from tests.failures import stopped_at
 from tests.rows import at, card, frame, line, put_lines, response, run
 
@@ -48,7 +48,7 @@ def test_curating_new_files_reports_what_it_read_and_dropped(spark, tmp_path, da
 
 @pytest.mark.parametrize(
     ("module", "stage"),
-    [(workflow, "ingest"), (workflow, "append_curated"), (workflow, "curate_new_files")],
+    [(workflow, "ingest"), (curate, "append_curated"), (workflow, "curate_new_files")],
 )
 def test_a_restart_after_a_failed_stage_loads_no_record_twice(
     spark, database, report_on, module, stage
