@@ -168,11 +168,13 @@ def _label_words(texts: pa.Array, model: LanguageModel) -> tuple[words.Words, np
 def _predict(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
     best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
     if model.languages:
-        has_letter = pc.match_substring_regex(texts, r"\pL")
-        found, marginals = _label_words(pc.if_else(has_letter, texts, None), model)
+        found, marginals = _label_words(texts, model)
         if len(rows := np.flatnonzero(found.counts())):
             totals = np.add.reduceat(marginals, found.bounds[rows], dtype=np.float64)
             best[rows], score[rows] = totals.argmax(axis=1), totals.max(axis=1) / totals.sum(axis=1)
+    has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
+    letterless = ~has_letter.to_numpy(zero_copy_only=False)
+    best[letterless], score[letterless] = len(model.languages), 0
     names = pa.array([*model.languages, UNDETERMINED]).take(best)
     return pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "score"])
 

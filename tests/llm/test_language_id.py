@@ -53,7 +53,8 @@ def test_training_learns_to_stay_in_a_language(model):
     assert (model.transitions.argmax(axis=1) == np.arange(3)).all()
 
 
-def test_unseen_texts_get_their_language_and_letterless_ones_none(spark, model):
+def test_unseen_texts_get_their_language_and_letterless_ones_none(spark, model, monkeypatch):
+    monkeypatch.setattr(language_id.words, "PIECE_BYTES", 100)
     expected = {speech(lang, seed, 6).upper(): lang for lang in SYLLABLES for seed in range(50, 90)}
     expected[speech("aa", 99, 20_000) + " " + speech("bb", 99, 30_000)] = "bb"
     expected |= dict.fromkeys([None, "", "12 34!", "😀 ́"], "und")
@@ -68,7 +69,8 @@ def test_code_switched_text_falls_into_spans(spark, model):
     first, second = (f"{speech(lang, 7, 5)} nera {speech(lang, 8, 5)}" for lang in ("bb", "aa"))
     third = speech("cc", 7, 8)
     text = f"😀 {first}, {third}. {second}"
-    rows = rows_of(language_id.language_spans(corpus(spark, [*ODD_DOCS, (1, text)]), model), "spans")
+    docs = corpus(spark, [*ODD_DOCS, (1, text)])
+    rows = rows_of(language_id.language_spans(docs, model), "spans")
     spans = {row["doc_id"]: row["spans"] for row in rows}
     found = [(text[span["start"] : span["end"]], span["lang"]) for span in spans[1]]
     assert found == [(first, "bb"), (third, "cc"), (second, "aa")]
