@@ -40,7 +40,7 @@ _TRANSITION_LEARNING_RATE = 0.5
 class Training:
     """The bounds of the training sample, and the passes over it.
 
-    Each of at most ``max_languages`` languages gives up to ``runs_per_language`` runs of up to
+    Each of the ``max_languages`` commonest labels gives up to ``runs_per_language`` runs of up to
     ``run_words`` words, drawn from anywhere in about ``documents_per_language`` documents.
     """
 
@@ -202,12 +202,11 @@ def _spans(texts: pa.Array, model: LanguageModel) -> pa.ListArray:
 
 def _sample_runs(labelled: DataFrame, training: Training) -> pa.Table:
     """Runs of words with their ``lang``, chosen by hashes so that partitioning plays no part."""
-    sizes = labelled.select("lang").groupBy("lang").count().take(training.max_languages + 1)
-    if len(sizes) > training.max_languages:
-        raise ValueError(f"more than max_languages={training.max_languages} languages")
+    commonest = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    sizes = commonest.take(training.max_languages)
     by_lang = F.create_map(*(F.lit(value) for row in sizes for value in row))
     size = by_lang.cast("map<string, long>")[F.col("lang")]
-    share = F.least(training.documents_per_language / size, F.lit(1))
+    share = F.least(F.zeroifnull(training.documents_per_language / size), F.lit(1))
     luck = F.pmod(F.xxhash64("text", F.lit(training.seed)), F.lit(2**32))
     chosen = labelled.withColumn("luck", luck).where(F.col("luck") < share * 2**32).distinct()
 

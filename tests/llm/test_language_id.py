@@ -27,9 +27,10 @@ def speech(lang: str, seed: int, length: int) -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(speech(lang, seed, 60), lang) for lang in SYLLABLES for seed in range(40)]
-    rows += [rows[0], (None, "aa"), ("unlabelled", None), ("123", "dd"), ("", "aa")]
+    rows += [rows[0], (None, "aa"), ("unlabelled", None), ("123", "dd"), ("", "aa"), ("rare", "ee")]
     labelled = with_clashes(spark.createDataFrame(rows, LABELLED))
-    return language_id.train_language_model(labelled, language_id.Training(runs_per_language=1500))
+    training = language_id.Training(runs_per_language=1500, max_languages=4)
+    return language_id.train_language_model(labelled, training)
 
 
 def test_forward_backward_equals_the_sum_over_all_labellings():
