@@ -16,7 +16,7 @@ must meet the whole group, and that work is spread over further tiles.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflake.llm.frames import DOCUMENT_KEY, beside, document_key, keyed_texts, unpacked
@@ -102,7 +102,7 @@ def _classes(docs: DataFrame, rule: Resemblance, limits: TaskLimits) -> DataFram
 
 def _candidate_groups(sets: DataFrame, rule: Resemblance, limits: TaskLimits) -> DataFrame:
     """Groups ``hub``, ``doc_id``, ``size`` such that any two sets that link share a group."""
-    postings = materialize(shared_postings(sets), "postings")
+    postings = materialize(_shared_postings(sets, rule), "postings")
     boundary = cheapest_boundary(postings, limits)
     is_short = F.col("entries") <= limits.list_entries
     may_meet_large = F.col("size") * 100 > boundary * rule.percent
@@ -113,11 +113,28 @@ def _candidate_groups(sets: DataFrame, rule: Resemblance, limits: TaskLimits) ->
     return _group_by_key(subsets.union(long_lists)).unionByName(scanned).distinct()
 
 
-def shared_postings(sets: DataFrame) -> DataFrame:
-    """The inverted lists of prefix shingles with several ``entries``, as one row per entry."""
+def _shared_postings(sets: DataFrame, rule: Resemblance) -> DataFrame:
+    """The inverted lists of prefix shingles with several ``entries``, as one row per useful entry.
+
+    Two sets overlap only from their first common shingle on. So an entry is of no use if too few
+    shingles follow it to link with even the smallest set of its list, which rules out heavily
+    edited copies before any is compared.
+    """
     postings = sets.select("doc_id", "size", F.posexplode("prefix").alias("position", "key"))
-    lists = postings.groupBy("key").agg(F.count("*").alias("entries")).where(F.col("entries") > 1)
-    return join_summary(postings, lists, ["key"])
+    lists = postings.groupBy("key").agg(F.count("*").alias("entries"), F.min("size").alias("least"))
+    shared = join_summary(postings, lists.where(F.col("entries") > 1), ["key"])
+
+    def may_come_after(common_before: int) -> Column:
+        overlap = F.col("size") - F.col("position") + common_before
+        return _suffices(overlap, F.col("size") + F.col("least"), rule)
+
+    has_first = F.bool_or(may_come_after(0)).over(Window.partitionBy("doc_id"))
+    useful = shared.where(may_come_after(1)).withColumn("has_first", has_first).where("has_first")
+    return useful.drop("least", "has_first")
+
+
+def _suffices(overlap: Column, both_sizes: Column, rule: Resemblance) -> Column:
+    return overlap * (100 + rule.percent) >= both_sizes * rule.percent
 
 
 def cheapest_boundary(postings: DataFrame, limits: TaskLimits = TaskLimits()) -> int:
@@ -168,8 +185,7 @@ def _scan_lists(postings: DataFrame, boundary: int, rule: Resemblance) -> DataFr
 
     def may_link(other: Column) -> Column:
         overlap = F.least(own["rest"], other["rest"])
-        both = own["set"]["size"] + other["set"]["size"]
-        return overlap * (100 + rule.percent) >= both * rule.percent
+        return _suffices(overlap, own["set"]["size"] + other["set"]["size"], rule)
 
     seen = F.filter(F.slice("list", 1, F.col("before")), may_link)["set"]
     twice = F.filter("seen", lambda partner, i: partner == F.get("seen", i + 1))
