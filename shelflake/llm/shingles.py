@@ -17,6 +17,7 @@ from shelflake.sources.scratch import materialize
 # Common shingles are noted in a table of one byte per slot, filled to an eighth at most.
 _SLOT_BITS = 23
 _COMMON_SHINGLES = 2**_SLOT_BITS // 8
+_TOP_LEVEL = 127
 
 _COUNTED_BYTES = 16 * PIECE_BYTES
 _MATRIX_CELLS = 2**22
@@ -71,18 +72,19 @@ def _commonness(texts: DataFrame, width: int) -> np.ndarray:
     recurring = texts.select("text").mapInArrow(
         partial(_count_recurring, width=width), "shingle long, times long"
     )
-    level = F.least(F.floor(F.log2(F.sum("times")) * 4), F.lit(255)).alias("level")
-    levels = materialize(recurring.groupBy("shingle").agg(level), "common-shingles")
+    level = F.least(F.floor(F.log2(F.sum("times")) * 4), F.lit(_TOP_LEVEL)).cast("byte")
+    slot = F.col("shingle").bitwiseAND(2**_SLOT_BITS - 1).cast("int").alias("slot")
+    levels = recurring.groupBy("shingle").agg(level.alias("level")).select(slot, "level")
+    levels = materialize(levels, "common-shingles")
 
-    room, lowest = _COMMON_SHINGLES, 256
+    room, lowest = _COMMON_SHINGLES, _TOP_LEVEL + 1
     for value, shingles in sorted(levels.groupBy("level").count().collect(), reverse=True):
         room -= shingles
         if room >= 0:
             lowest = value
     common = levels.where(F.col("level") >= lowest).toArrow()
     table = np.zeros(2**_SLOT_BITS, np.uint8)
-    slots = common["shingle"].to_numpy() & (len(table) - 1)
-    np.maximum.at(table, slots, common["level"].to_numpy().astype(np.uint8))
+    np.maximum.at(table, common["slot"].to_numpy(), common["level"].to_numpy().view(np.uint8))
     return table
 
 
