@@ -9,6 +9,7 @@ import logging
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
+from functools import partial
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -25,7 +26,7 @@ SUPERSEDED = "_superseded"
 
 # One receipt covers this many files; more take further passes.
 _FILES_PER_PASS = 50_000
-_PARALLEL_MOVES = 16
+_THREADS = 16
 
 
 def compact(spark: SparkSession, table: str, target_file_bytes: int = TARGET_FILE_BYTES) -> bool:
@@ -41,13 +42,10 @@ def compact(spark: SparkSession, table: str, target_file_bytes: int = TARGET_FIL
         if not groups:
             return has_merged
 
-        name, replaced = uuid4().hex, []
-        for partition, of_partition in groups.items():
-            chosen = [file for group in of_partition for file in group]
-            rows = spark.read.parquet(*(f"{table}/{file}" for file in chosen), mergeSchema=True)
-            merged = rows.coalesce(len(of_partition))
-            merged.write.parquet(f"{table}/_merged/{name}/{partition}", compression="snappy")
-            replaced += chosen
+        name = uuid4().hex
+        folders = [f"{table}/_merged/{name}/{partition}" for partition in groups]
+        with ThreadPoolExecutor(_THREADS) as pool:
+            replaced = sum(pool.map(partial(_merge, spark, table), groups.values(), folders), [])
         journal.write(journal.latest().number + 1, {"name": name, "replaced": replaced})
         finish_compaction(spark, table)
         has_merged = True
@@ -73,13 +71,21 @@ def finish_compaction(spark: SparkSession, table: str) -> None:
         if home.exists(file):
             home.move(file, f"{superseded}/{file}")
 
-    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+    with ThreadPoolExecutor(_THREADS) as pool:
         list(pool.map(bring_in, merged.data_files()))
         list(pool.map(set_aside, receipt["replaced"]))
     journal.write(number + 1, {})
     log.info("the files in %s are no longer used and can be removed", superseded)
 
 
+def _merge(spark: SparkSession, table: str, groups: list[list[str]], folder: str) -> list[str]:
+    """Write as many files as there are groups, and return the names of those that they replace."""
+    files = [file for group in groups for file in group]
+    rows = spark.read.parquet(*(f"{table}/{file}" for file in files), mergeSchema=True)
+    rows.coalesce(len(groups)).write.parquet(folder, compression="snappy")
+    return files
+
+
 def _receipts(spark: SparkSession, table: str) -> Journal:
     return Journal(spark, f"{table}/_swaps")
 
