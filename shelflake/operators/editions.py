@@ -78,13 +78,14 @@ def _edition_notes(worded: DataFrame, noted: DataFrame) -> DataFrame:
 
 def _without(worded: DataFrame, notes: DataFrame, any_number: bool) -> DataFrame:
     """Cut from each ``name`` the ``note`` that it ends with, even unpunctuated or with a typo."""
+    notes = materialize(notes, "notes")
+    longest = notes.agg(F.max(F.length("note"))).first()[0] or 0
 
     def keyed(rows: DataFrame, text: Column) -> DataFrame:
         letters = F.replace(text, F.lit(" "))
         facts = {"numbering": titles.numbering(text), "letters": letters}
-        return rows.withColumns(facts).withColumn(
-            "variant", F.explode(titles.one_letter_less(F.col("letters")))
-        )
+        fitting = rows.withColumns(facts).where(F.length("letters") <= longest + 1)
+        return fitting.withColumn("variant", F.explode(titles.one_letter_less(F.col("letters"))))
 
     sizes = F.explode(F.sequence(F.lit(1), F.lit(_LONGEST_NOTE_WORDS)))
     last_words = _spaced(F.slice("name", -F.col("cut"), F.col("cut")))
