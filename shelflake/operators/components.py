@@ -27,9 +27,9 @@ def star_links(rows: DataFrame, keys: Sequence[str], node: str) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with the least node of its component as ``root``, and the ``size``.
 
-    In each step every node merges into a leader among itself and its neighbours, and the links
-    inside a merged group vanish, until none is left. The stored graph shrinks geometrically, so
-    chains of any length take a logarithmic number of steps, and no task gathers a component.
+    In each step every node merges into a leader near it, and the links inside a merged group
+    vanish, until none is left. The stored graph shrinks geometrically, so chains of any length take
+    a logarithmic number of steps, and no task gathers a component.
     """
     links = materialize(_distinct_links(links), "links")
     merges = []
@@ -54,19 +54,19 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 
 
 def _leaders(links: DataFrame, step: int) -> DataFrame:
-    """Each node's ``leader``: by name in even steps, and by a fresh random order in odd ones.
+    """Each node's ``leader``: the first within two links of it, in a fresh random order.
 
-    Names collapse a star at once but crawl along a sorted chain, which a random order cuts short.
+    Two links collapse any star at once, and a random order cuts even a sorted chain short.
     """
 
     def ranked(name: str) -> Column:
-        luck = F.xxhash64(name, F.lit(step)) if step % 2 else F.lit(0)
-        return F.struct(luck.alias("luck"), F.col(name).alias("name"))
+        return F.struct(F.xxhash64(name, F.lit(step)).alias("luck"), F.col(name).alias("name"))
 
     both_ways = F.stack(F.lit(2), F.col("a"), F.col("b"), F.col("b"), F.col("a"))
-    best = F.least(F.min(ranked("neighbour")), ranked("node"))
     neighbours = links.select(both_ways.alias("node", "neighbour"))
-    return neighbours.groupBy("node").agg(best["name"].alias("leader"))
+    nearby = F.least(F.min(ranked("node")), ranked("neighbour")).alias("nearby")
+    seen = join_summary(neighbours, neighbours.groupBy("neighbour").agg(nearby), ["neighbour"])
+    return seen.groupBy("node").agg(F.min("nearby")["name"].alias("leader"))
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
