@@ -1,20 +1,9 @@
-"""The two small optimisations behind a mix: capped quotas, and a convex min-cost flow."""
+"""A min-cost flow from membership patterns to sources, with a convex cost of repetition."""
 
 from collections import defaultdict, deque
 from collections.abc import Sequence
 
 
-def capped_quotas(weights: Sequence[float], caps: Sequence[float], total: float) -> list[float]:
-    """Share ``total`` by weight; what exceeds a cap is shared among the others, again by weight."""
-    quotas = [0.0] * len(weights)
-    waiting = [index for index, weight in enumerate(weights) if weight > 0]
-    weight_left = sum(weights[index] for index in waiting)
-    for index in sorted(waiting, key=lambda index: caps[index] / weights[index]):
-        quotas[index] = float(min(caps[index], total * weights[index] / weight_left))
-        total, weight_left = total - quotas[index], weight_left - weights[index]
-    return quotas
-
-
 def min_cost_flow(
     members: Sequence[Sequence[int]],
     sizes: Sequence[int],

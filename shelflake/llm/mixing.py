@@ -2,7 +2,8 @@
 
 1. Documents are aggregated by membership *pattern*, the set of sources that they belong to.
 2. A min-cost flow routes the patterns' words to the sources' quotas, at a convex cost of
-   repetition. It sees one row per pattern, never a document.
+   repetition. It sees patterns, never documents. Sources that share no document, directly or
+   through others, cannot affect each other's flow, so each *family* is solved in its own group.
 3. A pattern's documents are laid round a ring in seeded random order, and each source gets the
    next stretch of the ring, as long as its flow. Nothing is repeated before all has been taken.
 
@@ -10,27 +11,29 @@ Places on the ring come from prefix sums over hash buckets, so that no window ho
 the square root of a pattern's rows.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import cycle
-from math import isqrt
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelflake.llm.flow import capped_quotas, min_cost_flow
+from shelflake.llm.flow import min_cost_flow
 from shelflake.llm.frames import beside, unpacked
+from shelflake.llm.quotas import Weights, weighted, with_targets
 from shelflake.llm.words import word_count
-from shelflake.sources.scratch import materialize
-
-Source = str | None
-Weigher = Callable[[Sequence[Source]], Mapping[Source, float]]
-
-_PLAN = (
-    "sources array<string>, ring long, buckets long, "
-    "shares array<struct<source: string, source_size: long, target: double, low: long, high: long>>"
+from shelflake.operators.components import connected_components
+from shelflake.sources.scratch import materialize, materialize_result
+
+_SHARES = pa.schema(
+    {
+        "sources": pa.list_(pa.string()),
+        "source": pa.string(),
+        "source_size": pa.int64(),
+        "target": pa.float64(),
+        "low": pa.int64(),
+        "high": pa.int64(),
+    }
 )
 
 
@@ -38,22 +41,15 @@ _PLAN = (
 class Recipe:
     """The sources share ``volume`` times the corpus's words by ``weights``.
 
-    ``weights`` maps sources to weights (0 if absent), or makes such a map from all sources in code
-    point order, null last. No document is taken more than ``max_epochs`` times, and what a source
-    cannot supply goes to the others by weight. More than ``max_patterns`` patterns are refused,
-    which bounds the flow problem and its broadcast plan.
+    ``weights`` maps sources to weights (0 if absent), or computes a weight from a source's rank in
+    code point order, null last. No document is taken more than ``max_epochs`` times, and what a
+    source cannot supply goes to the others by weight.
     """
 
-    weights: Mapping[Source, float] | Weigher
+    weights: Weights
     volume: float = 1.0
     max_epochs: int = 2
     seed: int = 0
-    max_patterns: int = 100_000
-
-
-def repeating(*weights: float) -> Weigher:
-    """Weights that are dealt to the sources in turn."""
-    return lambda sources: dict(zip(sources, cycle(weights)))
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe, sources: Column | None = None) -> DataFrame:
@@ -70,14 +66,11 @@ def plan_mix(docs: DataFrame, recipe: Recipe, sources: Column | None = None) ->
     """
     sized = docs.select("doc_id", "text", _pattern(sources).alias("sources"), _key(sources))
     sized = materialize(sized.withColumn("size", word_count("text")).drop("text"), "sizes")
-    patterns = sized.groupBy("sources").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
-    patterns = patterns.take(recipe.max_patterns + 1)
-    if len(patterns) > recipe.max_patterns:
-        raise ValueError(f"more than max_patterns={recipe.max_patterns} membership patterns")
-    plan = docs.sparkSession.createDataFrame(_route(patterns, recipe), _PLAN)
-
-    placed = _on_ring(sized.join(F.broadcast(plan.drop("shares")), "sources"), recipe.seed)
-    placed = placed.join(F.broadcast(plan.select("sources", "shares")), "sources")
+    buckets = F.floor(F.sqrt(F.count("*"))).alias("buckets")
+    rings = materialize(sized.groupBy("sources").agg(F.sum("size").alias("ring"), buckets), "rings")
+    shares = materialize_result(docs.sparkSession, "shares", lambda: _shares(rings, recipe))
+
+    placed = _on_ring(sized.join(rings, "sources"), recipe.seed).join(shares, "sources")
     size, ring = F.col("size"), F.greatest("ring", F.lit(1))
 
     def words_before(point: str) -> Column:
@@ -88,7 +81,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe, sources: Column | None = None) ->
     def copies_before(point: str) -> Column:
         return F.round(words_before(point) / F.greatest(size, F.lit(1))).cast("int")
 
-    return placed.select("*", F.inline("shares")).select(
+    return placed.select(
         *("doc_id", "size", "source_size", "target"),
         (words_before("high") - words_before("low")).alias("taken"),
         (copies_before("high") - copies_before("low")).alias("copies"),
@@ -125,38 +118,48 @@ def _key(sources: Column | None) -> Column:
     return F.concat_ws(":", "doc_id", F.xxhash64("text", _pattern(sources))).alias("key")
 
 
-def _route(patterns: list[Row], recipe: Recipe) -> pa.Table:
+def _shares(rings: DataFrame, recipe: Recipe) -> DataFrame:
     """For each pattern, the stretch ``low`` to ``high`` of its ring that each source gets."""
+    arcs = rings.select("sources", "ring", F.explode("sources").alias("source"))
+    held = arcs.groupBy("source").agg(F.sum("ring").alias("source_size"))
+    total = recipe.volume * (rings.agg(F.sum("ring")).first()[0] or 0)
+    targets = with_targets(weighted(held, recipe.weights), total, recipe.max_epochs)
+    targets = targets.select(F.col("source").alias("named"), "source_size", "target")
+
+    # Should two names share a hash, their families are merely solved together.
+    arcs = arcs.withColumn("node", F.xxhash64(F.col("sources")[0]))
+    overlaps = arcs.select(F.col("node").alias("a"), F.xxhash64("source").alias("b"))
+    return (
+        arcs.join(targets, F.col("source").eqNullSafe(F.col("named")))
+        .join(connected_components(overlaps).drop("size"), "node", "left")
+        .withColumn("family", F.coalesce("root", "node"))
+        .drop("named", "node", "root")
+        .groupBy("family")
+        .applyInArrow(lambda family: _route(family, recipe.max_epochs), from_arrow_schema(_SHARES))
+    )
+
+
+def _route(family: pa.Table, max_epochs: int) -> pa.Table:
+    """The flow along a family's arcs from patterns to sources, whatever order they come in."""
+
+    def in_order(arc: dict) -> list[tuple[bool, str]]:
+        return [(name is None, name or "") for name in (arc["source"], *arc["sources"])]
+
+    arcs = sorted(family.to_pylist(), key=in_order)
+    quotas = {arc["source"]: round(arc["target"]) for arc in arcs}
+    rings = {tuple(arc["sources"]): arc["ring"] for arc in arcs}
+    sources = {source: number for number, source in enumerate(quotas)}
+    patterns = {pattern: number for number, pattern in enumerate(rings)}
+    members = [[sources[source] for source in pattern] for pattern in patterns]
+    flow = min_cost_flow(members, list(rings.values()), list(quotas.values()), max_epochs)
 
-    def code_point_order(source: Source) -> tuple[bool, str]:
-        return source is None, source or ""
-
-    patterns = sorted(patterns, key=lambda pattern: list(map(code_point_order, pattern.sources)))
-    held = defaultdict(int)
-    for pattern in patterns:
-        for source in pattern.sources:
-            held[source] += pattern.size
-    names = sorted(held, key=code_point_order)
-    numbers = {source: number for number, source in enumerate(names)}
-
-    weights = recipe.weights(names) if callable(recipe.weights) else recipe.weights
-    sizes = [pattern.size for pattern in patterns]
-    caps = [held[source] * recipe.max_epochs for source in names]
-    targets = capped_quotas([weights.get(s, 0) for s in names], caps, recipe.volume * sum(sizes))
-    members = [[numbers[source] for source in pattern.sources] for pattern in patterns]
-    flow = min_cost_flow(members, sizes, [round(target) for target in targets], recipe.max_epochs)
-
-    plan = {"sources": [], "ring": sizes, "buckets": [], "shares": []}
-    for index, pattern in enumerate(patterns):
-        shares, high = [], 0
-        for source, number in zip(pattern.sources, members[index]):
-            low, high = high, high + flow.get((index, number), 0)
-            facts = {"source": source, "source_size": held[source], "target": targets[number]}
-            shares.append({**facts, "low": low, "high": high})
-        plan["sources"].append(pattern.sources)
-        plan["buckets"].append(isqrt(pattern.rows))
-        plan["shares"].append(shares)
-    return pa.table(plan)
+    drawn = [0] * len(patterns)
+    for arc in arcs:
+        pattern = patterns[tuple(arc["sources"])]
+        arc["low"] = drawn[pattern]
+        drawn[pattern] += flow.get((pattern, sources[arc["source"]]), 0)
+        arc["high"] = drawn[pattern]
+    return pa.Table.from_pylist(arcs, _SHARES)
 
 
 def _on_ring(docs: DataFrame, seed: int) -> DataFrame:

@@ -10,8 +10,9 @@ from shelflake.llm.decontamination import find_leaks
 from shelflake.llm.html_extraction import extract_main_text
 from shelflake.llm.jaccard_join import near_duplicate_classes
 from shelflake.llm.language_id import identify_languages, train_language_model
-from shelflake.llm.mixing import Recipe, plan_mix, repeating
+from shelflake.llm.mixing import Recipe, plan_mix
 from shelflake.llm.quality import score_quality, train_quality_model
+from shelflake.llm.quotas import repeating
 from shelflake.llm.secret_scan import scan_secrets
 from shelflake.llm.shingles import Resemblance
 from shelflake.llm.substring_dedup import RepeatRule, remove_repeats

@@ -7,8 +7,9 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from shelflake.llm.flow import capped_quotas, min_cost_flow
-from shelflake.llm.mixing import Recipe, mix_documents, plan_mix, repeating
+from shelflake.llm.flow import min_cost_flow
+from shelflake.llm.mixing import Recipe, mix_documents, plan_mix
+from shelflake.llm.quotas import repeating, with_targets
 from tests.llm.corpora import rows_of, with_clashes
 
 DOCS = "doc_id long, text string, source string"
@@ -21,9 +22,25 @@ def total_by(rows, key: str, value: str) -> Counter:
     return totals
 
 
-def test_the_excess_over_a_cap_is_shared_again_until_none_is_left():
-    assert capped_quotas([5, 2, 1, 0], [10, 50, 99, 99], 100) == [10, 50, 40, 0]
-    assert capped_quotas([1, 1], [3, 4], 100) == [3, 4]
+def capped_quotas(weights: list[int], caps: list[int], total: float) -> list[float]:
+    free = set(range(len(weights)))
+    while True:
+        weight = sum(weights[n] for n in free)
+        shares = {n: total * weights[n] / weight for n in free}
+        above = {n for n in free if shares[n] > caps[n]}
+        if not above:
+            return [shares.get(n, cap) for n, cap in enumerate(caps)]
+        free, total = free - above, total - sum(caps[n] for n in above)
+
+
+def test_the_excess_over_a_cap_is_shared_again_until_none_is_left(spark):
+    def targets(weights: list[int], sizes: list[int]) -> list[float]:
+        rows = list(zip(range(len(sizes)), weights, sizes))
+        sources = spark.createDataFrame(rows, "n int, weight int, source_size long")
+        return [row.target for row in sorted(with_targets(sources, 100, max_epochs=1).collect())]
+
+    assert targets([5, 2, 1, 0], [10, 50, 99, 99]) == [10, 50, 40, 0]
+    assert targets([1, 1], [3, 4]) == [3, 4]
 
 
 @pytest.mark.parametrize("seed", range(25))
@@ -63,6 +80,17 @@ def test_each_source_meets_its_target_and_reruns_agree(spark):
     assert Counter(plan_mix(docs.repartition(5), recipe).collect()) == Counter(plan)
 
 
+def test_every_document_may_be_a_source_of_its_own(spark):
+    sizes = [1 + n % 7 for n in range(120_000)]
+    docs = spark.range(len(sizes)).selectExpr(
+        "id AS doc_id", "repeat('w ', 1 + id % 7) AS text", "format_string('%06d', id) AS source"
+    )
+    plan = plan_mix(docs, Recipe(repeating(5, 2, 1), volume=1.5)).toArrow().sort_by("doc_id")
+    targets = capped_quotas([5, 2, 1] * 40_000, [2 * size for size in sizes], 1.5 * sum(sizes))
+    assert plan["target"].to_pylist() == targets
+    assert plan["taken"].to_pylist() == list(map(round, targets))
+
+
 def test_overlapping_sources_avoid_repetition_where_they_can(spark):
     rows = [(n, "w " * 10, ["a", "b"] if n < 10 else ["a"]) for n in range(20)] + [(20, "w", [])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, tags array<string>")
