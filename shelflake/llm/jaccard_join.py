@@ -15,6 +15,7 @@ must meet the whole group, and that work is spread over further tiles.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,6 +42,29 @@ class TaskLimits:
     block_sets: int = 1024
     block_shingles: int = 2**19
 
+    def blocks_for(self, chosen: Column) -> Column:
+        """Aggregate over sets with a ``size``: how many blocks the ``chosen`` ones fill."""
+        share = F.greatest(F.col("size") / self.block_shingles, F.lit(1 / self.block_sets))
+        # In whole millionths of a block, so that a task that is run again sums to the same number.
+        load = F.ceil(F.least(share, F.lit(1)) * 1_000_000)
+        return F.ceil(F.sum(F.when(chosen, load).otherwise(0)) / 1_000_000)
+
+
+class Candidates(NamedTuple):
+    """The stored tables from which links are verified.
+
+    Attributes:
+        described: Each row with words, with the ``size`` and ``digest`` of its set.
+        sets: Each distinct set once, represented by its least document.
+        members: The representatives' groups, by ``hub``. Any two that link share a group.
+        texts: The texts of the representatives that are in a group.
+    """
+
+    described: DataFrame
+    sets: DataFrame
+    members: DataFrame
+    texts: DataFrame
+
 
 def near_duplicate_classes(
     docs: DataFrame, rule: Resemblance = Resemblance(), limits: TaskLimits = TaskLimits()
@@ -76,20 +100,25 @@ def drop_near_duplicates(
     return unpacked(kept)
 
 
+def find_candidates(docs: DataFrame, rule: Resemblance, limits: TaskLimits) -> Candidates:
+    """Collapse equal sets, and gather those that may link into groups."""
+    texts = keyed_texts(docs)
+    described = set_prefixes(texts, rule).where(F.col("size") > 0)
+    least = F.min(F.struct(*DOCUMENT_KEY, "size", "prefix")).alias("set")
+    sets = materialize(described.groupBy("digest").agg(least).select("digest", "set.*"), "sets")
+    members = materialize(_candidate_groups(sets, rule, limits), "candidates")
+    wanted = sets.select(*DOCUMENT_KEY).join(members, "doc_id", "left_semi")
+    compared = texts.join(wanted, list(DOCUMENT_KEY), "left_semi")
+    compared = materialize(compared.dropDuplicates(list(DOCUMENT_KEY)), "compared")
+    return Candidates(described, sets, members, compared)
+
+
 def _classes(docs: DataFrame, rule: Resemblance, limits: TaskLimits) -> DataFrame:
     """Each document with words once: its ``size``, ``component_id`` and number of ``rows``."""
-    texts = keyed_texts(docs)
 
     def compute() -> DataFrame:
-        described = set_prefixes(texts, rule).where(F.col("size") > 0)
-        least = F.min(F.struct(*DOCUMENT_KEY, "size", "prefix")).alias("set")
-        sets = materialize(described.groupBy("digest").agg(least).select("digest", "set.*"), "sets")
-        members = materialize(_candidate_groups(sets, rule, limits), "candidates")
-        wanted = sets.select(*DOCUMENT_KEY).join(members, "doc_id", "left_semi")
-        compared = texts.join(wanted, list(DOCUMENT_KEY), "left_semi")
-        compared = compared.dropDuplicates(list(DOCUMENT_KEY)).drop("version")
-        near = _verified_links(members, materialize(compared, "compared"), rule, limits)
-
+        described, sets, members, texts = find_candidates(docs, rule, limits)
+        near = _verified_links(members, texts, rule, limits)
         copies = described.select("digest", F.col("doc_id").alias("b"))
         equal = copies.join(sets.select("digest", F.col("doc_id").alias("a")), "digest")
         roots = connected_components(near.unionByName(equal.drop("digest"))).drop("size")
@@ -110,7 +139,14 @@ def _candidate_groups(sets: DataFrame, rule: Resemblance, limits: TaskLimits) ->
     subsets = _subsets(postings.where(F.col("size") <= boundary))
     long_lists = postings.where(~is_short & may_meet_large).select(*subsets.columns)
     scanned = _scan_lists(postings.where(is_short & may_meet_large), boundary, rule)
-    return _group_by_key(subsets.union(long_lists)).unionByName(scanned).distinct()
+    groups = _group_by_key(subsets.union(long_lists)).unionByName(scanned)
+    return groups.unionByName(_namesakes(sets)).distinct()
+
+
+def _namesakes(sets: DataFrame) -> DataFrame:
+    """Different sets under one id as a group, since the lists cannot tell them apart."""
+    by_id = sets.groupBy("doc_id").agg(F.max("size").alias("size"), F.count("*").alias("sets"))
+    return by_id.where(F.col("sets") > 1).select(F.col("doc_id").alias("hub"), "doc_id", "size")
 
 
 def _shared_postings(sets: DataFrame, rule: Resemblance) -> DataFrame:
@@ -206,12 +242,6 @@ def _verified_links(
     members: DataFrame, texts: DataFrame, rule: Resemblance, limits: TaskLimits
 ) -> DataFrame:
     """Links ``a``, ``b`` that connect exactly what the true links inside the groups connect."""
-    share = F.greatest(F.col("size") / limits.block_shingles, F.lit(1 / limits.block_sets))
-    # In whole millionths of a block, so that a task that is run again sums to the same number.
-    load = F.ceil(F.least(share, F.lit(1)) * 1_000_000)
-
-    def blocks_for(condition: Column) -> Column:
-        return F.ceil(F.sum(F.when(condition, load).otherwise(0)) / 1_000_000)
 
     def own_block(blocks: str) -> Column:
         return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
@@ -220,7 +250,7 @@ def _verified_links(
         return F.sequence(F.lit(0), blocks - 1)
 
     is_hub = F.col("doc_id") == F.col("hub")
-    groups = members.groupBy("hub").agg(blocks_for(F.lit(True)).alias("blocks"))
+    groups = members.groupBy("hub").agg(limits.blocks_for(F.lit(True)).alias("blocks"))
     members = join_summary(members, groups, ["hub"])
     tiles = F.when(is_hub, every_block(F.col("blocks"))).otherwise(F.array(own_block("blocks")))
     seats = members.select("hub", "doc_id", F.explode(tiles).alias("tile"))
@@ -235,7 +265,7 @@ def _verified_links(
         return within.drop("hub")
 
     sides = split.groupBy("hub").agg(
-        blocks_for(is_loose).alias("loose"), blocks_for(~is_loose).alias("tied")
+        limits.blocks_for(is_loose).alias("loose"), limits.blocks_for(~is_loose).alias("tied")
     )
     block = F.when(is_loose, own_block("loose")).otherwise(F.col("loose") + own_block("tied"))
     facing = every_block(F.col("loose") + F.when(is_loose, F.col("tied")).otherwise(0))

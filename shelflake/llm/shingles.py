@@ -149,14 +149,14 @@ def _link_piece(tiles: pa.RecordBatch, rule: Resemblance) -> pa.RecordBatch:
     centres, edges = ids.copy(), arrays.bounds_of(seats)
     for start, end in zip(edges, edges[1:]):
         sizes = np.diff(bounds[start : end + 1])
-        common = _overlaps(shingles[bounds[start] : bounds[end]], sizes)
+        common = overlaps(shingles[bounds[start] : bounds[end]], sizes)
         hub_first = np.argsort(ids[start:end] != hubs[start], kind="stable")
         centres[start:end] = ids[start + _centres(common, sizes, hub_first, rule.percent)]
     spokes = centres != ids
     return pa.record_batch({"hub": hubs[spokes], "a": centres[spokes], "b": ids[spokes]})
 
 
-def _overlaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def overlaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """How many shingles each two sets share, as a product over the shingles that recur."""
     order = np.argsort(shingles)
     shingles, sets = shingles[order], np.repeat(np.arange(len(sizes)), sizes)[order]

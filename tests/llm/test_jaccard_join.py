@@ -1,13 +1,14 @@
-"""The size-aware join finds the classes that comparing all pairs would."""
+"""The size-aware join finds the classes and links that comparing all pairs would."""
 
 import string
-from collections import Counter
-from itertools import combinations
+from collections import Counter, defaultdict
+from itertools import combinations, product
 
 import pytest
 
 from shelflake.llm import jaccard_join
 from shelflake.llm.jaccard_join import TaskLimits, drop_near_duplicates, near_duplicate_classes
+from shelflake.llm.jaccard_links import count_links, similar_pairs
 from shelflake.llm.shingles import Resemblance
 from tests.llm.corpora import ODD_DOCS, Doc, corpus, edited, prose, rows_of, words_of
 
@@ -31,6 +32,23 @@ def all_pairs_classes(docs: list[Doc], rule: Resemblance) -> list[tuple]:
     return [(i, len(shingles), min(classes[i])) for i, shingles in sets]
 
 
+def all_links(docs: list[Doc], rule: Resemblance) -> list[tuple[Doc, Doc, float]]:
+    sets = {doc: shingles_of(doc[1], rule.words) for doc in docs if doc[0] is not None}
+    links = []
+    for one, other in combinations(sets, 2):
+        common = len(sets[one] & sets[other])
+        union = len(sets[one]) + len(sets[other]) - common
+        if common and 100 * common >= rule.percent * union:
+            links.append((one, other, common / union))
+    return links
+
+
+def namesakes() -> list[Doc]:
+    """Two near copies under one id, each with an exact copy under another."""
+    one, other = " ".join(prose(4, 30)), " ".join([*prose(4, 29), "end"])
+    return [(2001, one), (2001, other), (2002, one), (2003, other)]
+
+
 def families() -> list[Doc]:
     """Copies on both sides of the threshold, at many sizes, and a chain that drifts away."""
     texts = []
@@ -61,6 +79,29 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, rule, limits, boun
     assert Counter(found) == Counter(all_pairs_classes(docs, rule))
 
 
+def test_each_link_is_counted_once_however_groups_are_tiled(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "cheapest_boundary", lambda *_: 36)
+    docs, rule = families() + namesakes(), Resemblance(5, 80)
+    rows = rows_of(count_links(corpus(spark, docs), rule, TaskLimits(list_entries=3, block_sets=5)))
+    links = Counter(doc for *pair, _ in all_links(docs, rule) for doc in pair)
+    found = [(row["doc_id"], row["n_links"]) for row in rows]
+    assert Counter(found) == Counter((doc[0], links[doc]) for doc in docs)
+
+
+def test_pairs_and_members_expand_to_all_links(spark):
+    docs, rule = families() + namesakes(), Resemblance(3, 70)
+    members, pairs = similar_pairs(corpus(spark, docs), rule)
+    copies = defaultdict(list)
+    for row in members.collect():
+        copies[row.set_id, row.set_version].append(row.doc_id)
+    found = [(*sorted(ids), 1.0) for same in copies.values() for ids in combinations(same, 2)]
+    for pair in pairs.collect():
+        sides = copies[pair.a, pair.a_version], copies[pair.b, pair.b_version]
+        found += [(*sorted(ids), pair.similarity) for ids in product(*sides)]
+    expected = [(*sorted([a[0], b[0]]), share) for a, b, share in all_links(docs, rule)]
+    assert Counter(found) == Counter(expected)
+
+
 def test_the_boundary_follows_the_costs(spark):
     def boundary(entries: int) -> int:
         postings = [(1, 10, entries)] * 3 + [(2, 1000, entries)] * 100
@@ -82,3 +123,5 @@ def test_one_document_of_each_class_stays(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_classes(corpus(spark, [])).isEmpty()
+    assert count_links(corpus(spark, [])).isEmpty()
+    assert all(table.isEmpty() for table in similar_pairs(corpus(spark, [])))
