@@ -7,10 +7,12 @@ link text adds no length.
 
 Prose in a footer or an advert is as dense as the article's. So whatever the markup itself declares
 to be furniture is stripped with it, and where a page declares an article, only that adds length.
+If that leaves no surge, a form or layout box around the headline is taken for the page's wrapper.
 """
 
 import re
 from dataclasses import dataclass
+from enum import IntEnum
 from html import unescape
 from itertools import accumulate, groupby
 from typing import NamedTuple
@@ -42,11 +44,13 @@ _FURNITURE_LABEL = re.compile(
       |contentinfo|copyright|masthead)(?![a-z])""",
     re.VERBOSE,
 )
+# Those of them that also name a layout as a whole, as in "content-sidebar-wrap".
+_LAYOUT_LABELS = frozenset(["sidebar", "widget"])
 _HEADER_LABEL = re.compile(r"(?<![\w-])(?:site.|page.|top.)?header(?![\w-])")
 
 # HTML elements by the part that they play in a page's layout.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_FURNITURE = frozenset("aside button dialog footer form menu nav select svg template".split())
+_FURNITURE = frozenset("aside button dialog footer menu nav select svg template".split())
 _CONTAINERS = frozenset(
     "article aside body center details dialog div fieldset figure footer form header html main "
     "menu nav section table".split()
@@ -78,6 +82,14 @@ class Line(NamedTuple):
     standing: int
 
 
+class _Role(IntEnum):
+    """What an element is to its page. A greater role overrides the lesser ones inside it."""
+
+    CONTENT = 0
+    FURNITURE_OR_WRAPPER = 1
+    FURNITURE = 2
+
+
 class _Element(NamedTuple):
     """An open element, with what it and its ancestors say about the text inside."""
 
@@ -85,7 +97,7 @@ class _Element(NamedTuple):
     depth: int = 0
     standing: int = 0
     is_link: bool = False
-    is_furniture: bool = False
+    role: _Role = _Role.CONTENT
     declaration: object | None = None
 
 
@@ -110,7 +122,14 @@ def extract_main_text(pages: DataFrame, rule: LineBlocks = LineBlocks()) -> Data
 
 def main_text(html: str, rule: LineBlocks = LineBlocks()) -> str:
     """The main text of one page."""
-    lines = strip_markup(html)
+    text = _surging_text(strip_markup(html), rule)
+    if len(text) >= rule.surge:
+        return text
+    wrapped = _surging_text(strip_markup(html, unwrap=True), rule)
+    return wrapped if len(wrapped) >= rule.surge else text
+
+
+def _surging_text(lines: list[Line], rule: LineBlocks) -> str:
     standing = max((line.standing for line in lines if line.length), default=0)
     lines = [line if line.standing == standing else _EMPTY for line in lines]
     kept = surges([line.length for line in lines], rule)
@@ -132,11 +151,12 @@ def surges(lengths: list[int], rule: LineBlocks) -> list[tuple[int, int]]:
     return found
 
 
-def strip_markup(html: str) -> list[Line]:
+def strip_markup(html: str, unwrap: bool = False) -> list[Line]:
     """The page's blocks as lines, without furniture.
 
     Each container left or entered between two blocks is an empty line, except within one declared
-    article. The edge of an article adds one more.
+    article. The edge of an article adds one more. With ``unwrap``, what may be a wrapper counts as
+    content from a headline on, and is such an edge too.
     """
     lines, stack, open_names = [], [_Element("")], {}
     parts, linked, lowest = [], 0, 0
@@ -157,7 +177,7 @@ def strip_markup(html: str) -> list[Line]:
 
     tokens = iter([*_MARKUP.split(html), None, None, None, None])
     for text, _, closing, name, attributes in zip(*[tokens] * 5):
-        if text and not stack[-1].is_furniture:
+        if text and stack[-1].role is _Role.CONTENT:
             owner = stack[-1]
             parts.append(text)
             linked += len(text.strip()) if owner.is_link else 0
@@ -182,6 +202,8 @@ def strip_markup(html: str) -> list[Line]:
         elif not (closing or name in _VOID or attributes and _SELF_CLOSING.search(attributes)):
             stack.append(_opened(stack[-1], name, attributes))
             open_names[name] = open_names.get(name, 0) + 1
+            if unwrap and name == "h1":
+                lines.extend([_EMPTY] * _unwrap(stack))
     if parts:
         end_line()
     return lines
@@ -189,27 +211,40 @@ def strip_markup(html: str) -> list[Line]:
 
 def _opened(parent: _Element, name: str, attributes: str) -> _Element:
     if name == "main" or name == "article" and parent.name == "form":
-        is_furniture = False
-    elif parent.is_furniture or name in ("html", "body"):
-        is_furniture = parent.is_furniture
+        role = _Role.CONTENT
+    elif parent.role is _Role.FURNITURE or name in ("html", "body"):
+        role = parent.role
     else:
-        is_furniture = _is_furniture(name, attributes, in_article=parent.standing > 0)
+        role = max(parent.role, _own_role(name, attributes, in_article=parent.standing > 0))
     return _Element(
         name,
         parent.depth + (name in _CONTAINERS),
         max(parent.standing, _STANDING.get(name, 0)),
         parent.is_link or name == "a",
-        is_furniture,
+        role,
         object() if name in _STANDING else parent.declaration,
     )
 
 
-def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
-    """A header counts only outside an article; inside, it holds the headline."""
+def _own_role(name: str, attributes: str, in_article: bool) -> _Role:
+    """A header is furniture only outside an article; inside, it holds the headline."""
     if name in _FURNITURE or name == "header" and not in_article:
-        return True
-    if not attributes:
-        return False
-    labels = " ".join(_LABELS.findall(attributes)).lower()
-    is_header = not in_article and _HEADER_LABEL.search(labels)
-    return bool(is_header or _FURNITURE_LABEL.search(labels) or _HIDDEN.search(attributes))
+        return _Role.FURNITURE
+    words = []
+    if attributes:
+        labels = " ".join(_LABELS.findall(attributes)).lower()
+        words = _FURNITURE_LABEL.findall(labels)
+        is_header = not in_article and _HEADER_LABEL.search(labels)
+        may_wrap = name == "article" or _LAYOUT_LABELS.issuperset(words)
+        if is_header or not may_wrap or _HIDDEN.search(attributes):
+            return _Role.FURNITURE
+    return _Role.FURNITURE_OR_WRAPPER if words or name == "form" else _Role.CONTENT
+
+
+def _unwrap(stack: list[_Element]) -> int:
+    """Turn the open elements that may be wrappers into content, and count them."""
+    at = len(stack) - 1
+    while stack[at].role is _Role.FURNITURE_OR_WRAPPER:
+        stack[at] = stack[at]._replace(role=_Role.CONTENT)
+        at -= 1
+    return len(stack) - 1 - at

@@ -33,6 +33,29 @@ PAGES = {
         <article><h2><a href=/next>Next story</a></h2></article>""",
         [f"{FIRST} More."],
     ),
+    "a form around the page": (
+        f"""<body>Skip<form id=page>{MENU}<div><h1>Headline</h1><p>{FIRST}</p>
+        <form>{OTHER}</form></div><div class=sidebar>{OTHER}</div></form>""",
+        ["Headline", FIRST],
+    ),
+    "a layout named for its sidebar": (
+        f"""<div class="content-sidebar-wrap"><div><h1>Headline</h1><p>{FIRST}</p></div>
+        <div class="sidebar">{OTHER}</div></div>""",
+        ["Headline", FIRST],
+    ),
+    "an article that allows comments": (
+        f"""<article class="post comments-open"><header><h1>Headline</h1></header><p>{FIRST}</p>
+        </article><article class="comment"><p>{OTHER}</p></article>""",
+        ["Headline", FIRST],
+    ),
+    "a sidebar with a headline": (
+        f"<div><p>{FIRST}</p></div><div class=sidebar><h1>About</h1><p>{OTHER}</p></div>",
+        [FIRST],
+    ),
+    "only furniture": (
+        f"<div class=modal><h1>Cookies</h1><p>{OTHER}</p></div><div class=sidebar>{OTHER}</div>",
+        [],
+    ),
     "references and white space": (
         "<ARTICLE><P title='a>b'>a&amp;b &lt;p&gt;\n\t&#x1F600;&nbsp; x<b>y</b><br>z 1 < 2</P>",
         ["a&b <p> 😀 xy z 1 < 2"],
