@@ -69,6 +69,7 @@ def ingest(
         raise ValueError("a target is required unless the run is dry")
 
     outcomes = crawls.run_outcomes(pages, runs if dry_run else runs.where(~F.col("dry_run")))
+    outcomes = materialize(outcomes, "outcomes")
     records, failed = cards.raw_records(pages, outcomes, layout, only), crawls.failed_runs(outcomes)
     if only is not None:
         failed = failed.join(only, crawls.REQUEST, "left_semi")

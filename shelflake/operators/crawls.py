@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelflake.functions.times import MICROS_PER_SECOND, MINUTE, time_slot
 from shelflake.operators.sequences import Ordering, previous
-from shelflake.operators.skew import join_summary
+from shelflake.operators.skew import join_summary, narrowed
 
 # A run's options where it sets none.
 DEFAULT_MAX_PAGES = 5
@@ -129,11 +129,13 @@ def page_ranges(pages: DataFrame, runs: DataFrame) -> DataFrame:
 def kept_pages(pages: DataFrame, outcomes: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """The pages that count by :func:`run_outcomes`, once each, with ``base_url`` and ``ended_at``.
 
-    ``only`` narrows the choice to the given requests.
+    ``only`` narrows the choice to the given requests. Error responses and the pages of runs that
+    keep none are dropped at the scan, before any HTML moves.
     """
     offered = pages if only is None else only.withColumn("page", F.col("page").cast("int"))
     chosen = join_summary(offered.select(*REQUEST), outcomes, ["run_id"]).where(_is_kept())
     answered = pages.where(~stops_crawl(F.col("status")) & (F.col("page") >= 1))
+    answered = narrowed(answered, outcomes.where(F.col("last_kept_page") >= 1), "run_id")
     return with_html(requests(chosen, "base_url", "ended_at"), answered)
 
 

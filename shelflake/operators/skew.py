@@ -15,6 +15,9 @@ _ALWAYS_HEAVY_FROM = 5_000_000
 _SLOTS = 2**16
 _TIMES_THE_AVERAGE = 4
 
+# A hash table of this many numbers takes some 64 MB.
+BROADCAST_IDS = 2_000_000
+
 
 def hash_slot(keys: Sequence[str]) -> Column:
     """The slot, one of 65,536, that a row's ``keys`` hash to."""
@@ -59,3 +62,13 @@ def join_summary(
     that shuffle. Spark still broadcasts the side if it measures it as small.
     """
     return rows.join(summary.hint("rebalance"), list(keys), how)
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Thin ``rows`` out at their scan, ahead of a join with ``wanted`` on the numeric ``key``.
+
+    The keys are counted and broadcast. If they are too many, all rows are left for that join.
+    """
+    if wanted.count() > BROADCAST_IDS:
+        return rows
+    return rows.join(F.broadcast(wanted.select(key)), key, "left_semi")

@@ -12,6 +12,7 @@ from shelflake.operators import cards
 from shelflake.operators.crawls import OK, REQUEST, requests, with_html
 from shelflake.operators.curation import DEFAULT_RULES, CurationRules, curate
 from shelflake.operators.records import parse_records
+from shelflake.operators.skew import narrowed
 from shelflake.schemas import CURATED, RAW_FIELDS, RAW_RECORD
 from shelflake.sources.curated_zone import append_curated, read_curated
 from shelflake.sources.scratch import materialize, scratch_scope
@@ -71,7 +72,8 @@ class PageCuration(StreamingJob):
             new = arrived.join(seen.read(days_of(arrived)), REQUEST, "left_anti")
 
             scraped_at = format_instant(F.col("fetched_at"))
-            bodies = with_html(new, pages).withColumn("scraped_at", scraped_at)
+            of_real_runs = narrowed(pages, arrived, "run_id")
+            bodies = with_html(new, of_real_runs).withColumn("scraped_at", scraped_at)
             raw = cards.with_book_fields(cards.extract_cards(bodies, self.layout))
             append_curated(curate(raw, self.rules, keep=["run_id", "position"]), self.path, load_id)
             seen.append(new, load_id)

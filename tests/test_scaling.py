@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflake.operators import crawls, reports, sequences
+from shelflake.operators import crawls, reports, sequences, skew
 from shelflake.operators.skew import heavy_keys, join_summary
 from shelflake.plans import listings
 from shelflake.plans.curation import curate_catalogue
@@ -70,6 +70,25 @@ def test_html_is_filtered_at_the_scan_then_shuffled_and_sorted_once(spark, small
     assert re.search(r"PushedFilters: .*LessThan\(status,400\)", steps[kinds.index("Scan")])
 
 
+def test_html_of_dry_and_failed_runs_stays_behind_unless_runs_are_too_many(
+    spark, small_dir, monkeypatch
+):
+    pages, runs = pages_and_runs(spark, small_dir)
+    outcomes = crawls.run_outcomes(pages, runs.where("NOT dry_run"))
+    idle = runs.join(outcomes.where("outcome != 'failed'"), "run_id", "left_anti")
+    moved, with_html = [], crawls.with_html
+
+    def watched(chosen: DataFrame, bodies: DataFrame) -> DataFrame:
+        moved.append(bodies.join(idle, "run_id").count())
+        return with_html(chosen, bodies)
+
+    monkeypatch.setattr(crawls, "with_html", watched)
+    kept = crawls.kept_pages(pages, outcomes)
+    monkeypatch.setattr(skew, "BROADCAST_IDS", 0)
+    assert sorted(crawls.kept_pages(pages, outcomes).collect()) == sorted(kept.collect())
+    assert moved[0] == 0 < moved[1]
+
+
 def test_a_named_query_leaves_the_settings_of_its_session_alone(spark, small_dir):
     session = spark.newSession()
     before = session.conf.getAll
