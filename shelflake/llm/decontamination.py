@@ -2,7 +2,8 @@
 
 1. An item's rare n-grams are its *seeds*. Rarity is the chance of meeting the n-gram by accident,
    from the frequencies of its words in the whole corpus. Counting the n-gram itself would make a
-   leak look harmless once it had been copied often enough.
+   leak look harmless once it had been copied often enough. Wording that many items share, such as
+   an instruction, seeds just one of them, so a text that has it is not paired with them all.
 2. Texts are cut down to the passages around possible seeds, with a table of fixed size.
 3. Passages are joined to items on their seeds, so the benchmark may have any size.
 4. Smith-Waterman alignment scores each such pair, allowing changed, added and dropped words.
@@ -24,6 +25,7 @@ from shelflake.llm.alignment import MATCH, smith_waterman
 from shelflake.llm.arrays import hash_lists, ranges
 from shelflake.llm.frames import DOCUMENT_KEY, beside, document_key, keyed_texts, unpacked
 from shelflake.llm.words import Words, lettered_words, ngram_hashes, pieces, text_function
+from shelflake.operators.skew import join_summary
 from shelflake.sources.scratch import materialize, materialize_result
 
 # The two tables that tasks hold have this many slots, whatever the size of the benchmark.
@@ -45,10 +47,14 @@ class LeakRule:
     item if it scores ``similarity`` times a perfect copy's score, but never with less than
     ``min_words`` equal words would score (or all, in a shorter item), and always from
     ``sure_words`` on.
+
+    An n-gram of more than ``seed_items`` different items tells none of them apart. It seeds the
+    shortest, which it leaks soonest, and any item that has no n-gram less widely shared.
     """
 
     seed_words: int = 3
     seed_chance: float = 1e-6
+    seed_items: int = 16
     min_seeds: int = 2
     similarity: float = 0.4
     min_words: int = 7
@@ -79,9 +85,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
 ) -> DataFrame:
-    """The rows in which :func:`find_leaks` finds nothing."""
-    leaks = find_leaks(docs, benchmark, rule).groupBy(*DOCUMENT_KEY).count()
-    return unpacked(beside(docs, leaks, **document_key()).where(F.col("count").isNull()))
+    """The rows in whose text :func:`find_leaks` finds nothing, whether they have an id or not."""
+    key = document_key()
+    key["doc_id"] = F.coalesce(key["doc_id"], key["version"])
+    leaks = find_leaks(docs.select(key["doc_id"].alias("doc_id"), "text"), benchmark, rule)
+    joined = beside(docs, leaks.groupBy(*DOCUMENT_KEY).count(), **key)
+    return unpacked(joined.where(F.col("count").isNull()))
 
 
 def _folded_words(texts: pa.Array) -> Words:
@@ -107,21 +116,35 @@ def _items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
 def _seeds(items: DataFrame, texts: DataFrame, rule: LeakRule) -> DataFrame:
     """The rare n-grams of each item, with its ``length`` and how many seeds a passage ``needs``."""
-    grams = items.select("item", "length", "words", F.posexplode("grams").alias("at", "gram"))
+    item = ["item", "length", "wording"]
+    grams = items.withColumn("wording", F.xxhash64("words"))
+    grams = grams.select(*item, "words", F.posexplode("grams").alias("at", "gram"))
     word = F.explode(F.slice("words", F.col("at") + 1, rule.seed_words)).alias("word")
-    slots = grams.select("item", "length", "at", "gram", word)
+    slots = grams.select(*item, "at", "gram", word)
     slots = slots.withColumn("slot", F.col("word").bitwiseAND(_WORD_SLOTS - 1))
 
     counts, total = _word_counts(texts, slots.select("slot"))
     surprise = F.log((total + 1) / (F.coalesce("times", F.lit(0)) + 1)).cast("decimal(12,6)")
     of_item = Window.partitionBy("item")
     is_rare = F.exp(-F.col("surprise")) <= rule.seed_chance
-    return (
+    rated = (
         slots.join(counts, "slot", "left")
-        .groupBy("item", "length", "at", "gram")
+        .groupBy(*item, "at", "gram")
         .agg(F.sum(surprise).alias("surprise"))
         .dropDuplicates(["item", "gram"])
-        .withColumn("place", F.percent_rank().over(of_item.orderBy(F.desc("surprise"))))
+    )
+
+    sharing = grams.groupBy("gram").agg(
+        F.count_distinct("wording").alias("holders"),
+        F.min(F.struct("length", "wording"))["wording"].alias("shortest"),
+    )
+    few = F.greatest(F.min("holders").over(of_item), F.lit(rule.seed_items))
+    by_rarity = Window.partitionBy("item", "is_own").orderBy(F.desc("surprise"))
+    return (
+        join_summary(rated, sharing, ["gram"])
+        .withColumn("is_own", F.col("holders") <= few)
+        .where(F.col("is_own") | (F.col("wording") == F.col("shortest")))
+        .withColumn("place", F.percent_rank().over(by_rarity))
         .where(is_rare | (F.col("place") <= 0.5))
         .withColumn("needs", F.least(F.count("*").over(of_item), F.lit(rule.min_seeds)))
         .select("gram", "item", "length", "needs")

@@ -80,6 +80,22 @@ def test_a_verbatim_copy_is_located_to_the_word(leaks):
     assert found["similarity"] == 1
 
 
+def test_wording_that_many_items_share_pairs_a_text_with_only_one_of_them(spark):
+    story = prose(2000, 40)
+    items = [(n, " ".join(story + prose(3000 + n, 10 + n))) for n in range(50)]
+    texts = {1: planted(1, story), 2: planted(2, items[30][1].split()), 3: prose(3, 200)}
+    docs = corpus(spark, [(n, " ".join(words)) for n, words in texts.items()])
+    found = find_leaks(docs, spark.createDataFrame(items, ITEMS)).select("doc_id", "item_id")
+    assert sorted(found.collect()) == [(1, 0), (2, 0), (2, 30)]
+
+
+def test_a_leak_without_an_id_is_dropped_too(spark):
+    leaking, clean = " ".join(planted(1, item(0))), " ".join(prose(2, 100))
+    benchmark = spark.createDataFrame([(0, " ".join(item(0)))], ITEMS)
+    kept = drop_contaminated(corpus(spark, [(None, leaking), (None, clean)]), benchmark)
+    assert [(row["doc_id"], row["text"]) for row in rows_of(kept)] == [(None, clean)]
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     kept = drop_contaminated(corpus(spark, ODD_DOCS), spark.createDataFrame([], ITEMS))
     assert len(rows_of(kept)) == len(ODD_DOCS)
