@@ -3,7 +3,7 @@
 1. An item's rare n-grams are its *seeds*. Rarity is the chance of meeting the n-gram by accident,
    from the frequencies of its words in the whole corpus. Counting the n-gram itself would make a
    leak look harmless once it had been copied often enough. Wording that many items share, such as
-   an instruction, seeds just one of them, so a text that has it is not paired with them all.
+   a reading passage, seeds every one of them.
 2. Texts are cut down to the passages around possible seeds, with a table of fixed size.
 3. Passages are joined to items on their seeds, so the benchmark may have any size.
 4. Smith-Waterman alignment scores each such pair, allowing changed, added and dropped words.
@@ -48,13 +48,12 @@ class LeakRule:
     ``min_words`` equal words would score (or all, in a shorter item), and always from
     ``sure_words`` on.
 
-    An n-gram of more than ``seed_items`` different items tells none of them apart. It seeds the
-    shortest, which it leaks soonest, and any item that has no n-gram less widely shared.
+    The rarer half of the n-grams that an item shares with the fewest others are seeds as well, so
+    that a long shared passage does not crowd out the item's own question.
     """
 
     seed_words: int = 3
     seed_chance: float = 1e-6
-    seed_items: int = 16
     min_seeds: int = 2
     similarity: float = 0.4
     min_words: int = 7
@@ -134,18 +133,16 @@ def _seeds(items: DataFrame, texts: DataFrame, rule: LeakRule) -> DataFrame:
         .dropDuplicates(["item", "gram"])
     )
 
-    sharing = grams.groupBy("gram").agg(
-        F.count_distinct("wording").alias("holders"),
-        F.min(F.struct("length", "wording"))["wording"].alias("shortest"),
-    )
-    few = F.greatest(F.min("holders").over(of_item), F.lit(rule.seed_items))
-    by_rarity = Window.partitionBy("item", "is_own").orderBy(F.desc("surprise"))
+    def in_rarer_half(*group: str) -> Column:
+        return F.percent_rank().over(Window.partitionBy(*group).orderBy(F.desc("surprise"))) <= 0.5
+
+    sharing = grams.groupBy("gram").agg(F.count_distinct("wording").alias("holders"))
+    is_seed = is_rare | in_rarer_half("item") | F.col("is_own") & in_rarer_half("item", "is_own")
     return (
         join_summary(rated, sharing, ["gram"])
-        .withColumn("is_own", F.col("holders") <= few)
-        .where(F.col("is_own") | (F.col("wording") == F.col("shortest")))
-        .withColumn("place", F.percent_rank().over(by_rarity))
-        .where(is_rare | (F.col("place") <= 0.5))
+        .withColumn("is_own", F.col("holders") == F.min("holders").over(of_item))
+        .withColumn("is_seed", is_seed)
+        .where("is_seed")
         .withColumn("needs", F.least(F.count("*").over(of_item), F.lit(rule.min_seeds)))
         .select("gram", "item", "length", "needs")
     )

@@ -80,13 +80,15 @@ def test_a_verbatim_copy_is_located_to_the_word(leaks):
     assert found["similarity"] == 1
 
 
-def test_wording_that_many_items_share_pairs_a_text_with_only_one_of_them(spark):
+def test_wording_that_many_items_share_leaks_every_one_of_them(spark):
     story = prose(2000, 40)
     items = [(n, " ".join(story + prose(3000 + n, 10 + n))) for n in range(50)]
     texts = {1: planted(1, story), 2: planted(2, items[30][1].split()), 3: prose(3, 200)}
     docs = corpus(spark, [(n, " ".join(words)) for n, words in texts.items()])
-    found = find_leaks(docs, spark.createDataFrame(items, ITEMS)).select("doc_id", "item_id")
-    assert sorted(found.collect()) == [(1, 0), (2, 0), (2, 30)]
+    found = find_leaks(docs, spark.createDataFrame(items, ITEMS))
+    assert sorted(found.select("doc_id", "item_id", "score").collect()) == [
+        (doc, n, textbook_score(text.split(), texts[doc])) for doc in (1, 2) for n, text in items
+    ]
 
 
 def test_a_leak_without_an_id_is_dropped_too(spark):
