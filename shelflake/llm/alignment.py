@@ -3,6 +3,10 @@
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from shelflake.llm.arrays import scramble
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -36,3 +40,25 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> Alignment:
         if score > best.score:
             best = Alignment(score, start, end)
     return best
+
+
+def score_ceilings(items: pa.ListArray, passages: pa.ListArray) -> np.ndarray:
+    """For many pairs at once, a score that no alignment of the pair exceeds, in linear time.
+
+    It is that of the passage's best stretch, if each word found anywhere in the item were a match.
+    """
+    owners, words = _words_by_pair(passages)
+    is_held = pc.is_in(words, _words_by_pair(items)[1]).to_numpy(zero_copy_only=False)
+    gains = np.where(is_held, MATCH, max(MISMATCH, GAP))
+    # Each pair starts far below the one before, so that the running minimum starts anew.
+    totals = np.cumsum(gains) - owners * _SCORE_UNIT
+    ceilings = np.zeros(len(passages), np.int64)
+    np.maximum.at(ceilings, owners, totals - np.minimum.accumulate(totals - gains))
+    return ceilings
+
+
+def _words_by_pair(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
+    """Each word's pair, and a hash of the two."""
+    owners = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    words = scramble(lists.flatten().to_numpy().view(np.uint64))
+    return owners, pa.array(words + owners.view(np.uint64))

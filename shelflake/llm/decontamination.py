@@ -6,7 +6,8 @@
    a reading passage, seeds every one of them.
 2. Texts are cut down to the passages around possible seeds, with a table of fixed size.
 3. Passages are joined to items on their seeds, so the benchmark may have any size.
-4. Smith-Waterman alignment scores each such pair, allowing changed, added and dropped words.
+4. Smith-Waterman alignment scores each such pair, allowing changed, added and dropped words. It is
+   skipped only where an upper bound on the score proves that the pair is no leak.
 
 Words are runs of letters and digits, compared without regard to case or punctuation.
 """
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflake.llm.alignment import MATCH, smith_waterman
+from shelflake.llm.alignment import MATCH, score_ceilings, smith_waterman
 from shelflake.llm.arrays import hash_lists, ranges
 from shelflake.llm.frames import DOCUMENT_KEY, beside, document_key, keyed_texts, unpacked
 from shelflake.llm.words import Words, lettered_words, ngram_hashes, pieces, text_function
@@ -43,7 +44,7 @@ class LeakRule:
     """What counts as a seed, and what as a leak.
 
     An n-gram of ``seed_words`` is a seed if its chance is at most ``seed_chance`` or it is among
-    its item's rarer half. A passage that shares ``min_seeds`` with an item is aligned. It leaks the
+    its item's rarer half. A passage that shares even one seed with an item is aligned. It leaks the
     item if it scores ``similarity`` times a perfect copy's score, but never with less than
     ``min_words`` equal words would score (or all, in a shorter item), and always from
     ``sure_words`` on.
@@ -54,7 +55,6 @@ class LeakRule:
 
     seed_words: int = 3
     seed_chance: float = 1e-6
-    min_seeds: int = 2
     similarity: float = 0.4
     min_words: int = 7
     sure_words: int = 13
@@ -114,7 +114,7 @@ def _items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
 
 def _seeds(items: DataFrame, texts: DataFrame, rule: LeakRule) -> DataFrame:
-    """The rare n-grams of each item, with its ``length`` and how many seeds a passage ``needs``."""
+    """The rare n-grams of each item, with its ``length``."""
     item = ["item", "length", "wording"]
     grams = items.withColumn("wording", F.xxhash64("words"))
     grams = grams.select(*item, "words", F.posexplode("grams").alias("at", "gram"))
@@ -143,8 +143,7 @@ def _seeds(items: DataFrame, texts: DataFrame, rule: LeakRule) -> DataFrame:
         .withColumn("is_own", F.col("holders") == F.min("holders").over(of_item))
         .withColumn("is_seed", is_seed)
         .where("is_seed")
-        .withColumn("needs", F.least(F.count("*").over(of_item), F.lit(rule.min_seeds)))
-        .select("gram", "item", "length", "needs")
+        .select("gram", "item", "length")
     )
 
 
@@ -219,18 +218,16 @@ def _cut_passages(
 
 
 def _aligned(passages: DataFrame, seeds: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
-    """Each passage and item with enough common seeds, and the ``alignment`` around those."""
+    """Each passage and item with a common seed, and the ``alignment`` around their seeds."""
     passage = [*DOCUMENT_KEY, "offset"]
     pairs = (
         passages.select(*passage, F.inline("hits"))
         .join(seeds, "gram")
-        .groupBy(*passage, "item", "length", "needs")
+        .groupBy(*passage, "item", "length")
         .agg(
-            F.size(F.collect_set("gram")).alias("seeds"),
             F.greatest(F.min("at") - _reach("length"), F.lit(0)).alias("low"),
             (F.max("at") + _reach("length")).alias("high"),
         )
-        .where(F.col("seeds") >= F.col("needs"))
     )
     around = F.slice("words", F.col("low") + 1, F.col("high") - F.col("low")).alias("around")
     offset = (F.col("offset") + F.col("low")).alias("first_word")
@@ -240,25 +237,33 @@ def _aligned(passages: DataFrame, seeds: DataFrame, items: DataFrame, rule: Leak
         .join(items.drop("grams"), "item")
     )
     align = F.arrow_udf(_align, "score long, start long, end long")
-    return paired.withColumn("alignment", align("words", "around"))
+    return paired.withColumn("alignment", align("words", "around", _leak_score(rule)))
 
 
-def _align(items: pa.Array, passages: pa.Array) -> pa.Array:
-    pairs = zip(items.to_numpy(zero_copy_only=False), passages.to_numpy(zero_copy_only=False))
-    found = np.array([smith_waterman(*pair) for pair in pairs], np.int64).reshape(-1, 3)
+def _align(items: pa.Array, passages: pa.Array, needed: pa.Array) -> pa.Array:
+    """Each pair's alignment, or an empty one if it cannot reach the ``needed`` score."""
+    found = np.zeros((len(items), 3), np.int64)
+    for at in np.flatnonzero(score_ceilings(items, passages) >= needed.to_numpy()):
+        found[at] = smith_waterman(items[at].values.to_numpy(), passages[at].values.to_numpy())
     return pa.StructArray.from_arrays(list(found.T), ["score", "start", "end"])
 
 
+def _leak_score(rule: LeakRule) -> Column:
+    """The least score that leaks an item of ``length`` words."""
+    length = F.col("length")
+    enough = F.greatest(length * rule.similarity, F.least(length, F.lit(rule.min_words)))
+    return MATCH * F.least(enough, F.lit(rule.sure_words))
+
+
 def _best_leaks(aligned: DataFrame, rule: LeakRule) -> DataFrame:
     length, score = F.col("length"), F.col("score")
     start, end = (F.col("first_word") + F.col("alignment")[edge] for edge in ("start", "end"))
     leak = F.struct("alignment.score", (-start).alias("earliness"), end.alias("end"))
-    enough = F.greatest(length * rule.similarity, F.least(length, F.lit(rule.min_words)))
     return (
         aligned.groupBy(*DOCUMENT_KEY, "item", "item_id", "length")
         .agg(F.max(leak).alias("leak"))
         .select("*", "leak.*")
-        .where(score >= MATCH * F.least(enough, F.lit(rule.sure_words)))
+        .where(score >= _leak_score(rule))
         .withColumns({"similarity": score / (MATCH * length), "start": -F.col("earliness")})
         .select(*DOCUMENT_KEY, "item_id", "score", "similarity", "start", "end")
     )

@@ -1,11 +1,12 @@
 """Planted copies of made-up benchmark items are found, edited or not, and clean texts are not."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelflake.llm.alignment import GAP, MATCH, MISMATCH, smith_waterman
+from shelflake.llm.alignment import GAP, MATCH, MISMATCH, score_ceilings, smith_waterman
 from shelflake.llm.decontamination import drop_contaminated, find_leaks
 from tests.llm.corpora import ODD_DOCS, corpus, edited, prose, rows_of, with_clashes
 
@@ -33,6 +34,16 @@ def test_the_alignment_equals_the_textbook_recurrence(item, passage):
     assert found.score == textbook_score(item, passage[found.start : found.end])
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(SEQUENCES, SEQUENCES), max_size=5))
+def test_no_alignment_exceeds_its_ceiling(pairs):
+    pairs = [([1], [1]), *pairs, ([1, 2], [0, 1, 3, 2, 0]), ([0], [1, 2])]
+    items, passages = (pa.array(side, pa.list_(pa.int64()))[1:] for side in zip(*pairs))
+    ceilings = score_ceilings(items, passages)
+    assert (ceilings >= [textbook_score(*pair) for pair in pairs[1:]]).all()
+    assert ceilings[-2:].tolist() == [2 * MATCH + GAP, 0]
+
+
 def item(number: int) -> list[str]:
     return TEMPLATE + prose(1000 + number, 20 + 3 * number)
 
@@ -91,6 +102,16 @@ def test_wording_that_many_items_share_leaks_every_one_of_them(spark):
     ]
 
 
+def test_a_copy_with_a_single_intact_seed_is_found(spark):
+    # Made up for the test: after the first three words, every third one is replaced.
+    words = prose(4000, 30)
+    copy = [f"other{at}" if at and at % 3 == 0 else word for at, word in enumerate(words)]
+    texts = {1: planted(1, copy), 2: planted(2, words[:3]), 3: prose(3, 2000)}
+    docs = corpus(spark, [(n, " ".join(text)) for n, text in texts.items()])
+    found = find_leaks(docs, spark.createDataFrame([(0, " ".join(words))], ITEMS))
+    assert found.select("doc_id", "score").collect() == [(1, textbook_score(words, texts[1]))]
+
+
 def test_a_leak_without_an_id_is_dropped_too(spark):
     leaking, clean = " ".join(planted(1, item(0))), " ".join(prose(2, 100))
     benchmark = spark.createDataFrame([(0, " ".join(item(0)))], ITEMS)
