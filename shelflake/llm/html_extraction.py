@@ -6,11 +6,13 @@ that sum surges, up to where it dives back to nothing; menus and scattered label
 link text adds no length.
 
 Prose in a footer or an advert is as dense as the article's. So whatever the markup itself declares
-to be furniture is stripped with it, and where a page declares an article, only that adds length.
-If that leaves no surge, a form or layout box around the headline is taken for the page's wrapper.
+to be furniture is stripped with it. A declared article narrows the result to itself, unless it is a
+mere teaser beside a surge elsewhere. If no surge is left, a form or layout box around the headline
+is taken for the page's wrapper.
 """
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 from enum import IntEnum
 from html import unescape
@@ -67,6 +69,7 @@ class LineBlocks:
     """The sum over ``window`` lines surges at ``surge`` characters, or ``share`` of its peak.
 
     The greater of the two holds, but never more than the peak, so a short article is found too.
+    A declared article shuts out the surges around it only if it has ``share`` of their joint text.
     """
 
     window: int = 3
@@ -75,11 +78,12 @@ class LineBlocks:
 
 
 class Line(NamedTuple):
-    """A block of text, its length without links, and how firmly it is declared to be content."""
+    """A block of text, its length without links, and what declares it content, and how firmly."""
 
     text: str
     length: int
     standing: int
+    declaration: object | None = None
 
 
 class _Role(IntEnum):
@@ -130,16 +134,45 @@ def main_text(html: str, rule: LineBlocks = LineBlocks()) -> str:
 
 
 def _surging_text(lines: list[Line], rule: LineBlocks) -> str:
-    standing = max((line.standing for line in lines if line.length), default=0)
-    lines = [line if line.standing == standing else _EMPTY for line in lines]
-    kept = surges([line.length for line in lines], rule)
+    standing, articles = _declared_articles(lines, rule)
+    lines = [line if line.standing >= standing else _EMPTY for line in lines]
+    # The links of a real article are part of its text.
+    lengths = [len(line.text) if line.declaration in articles else line.length for line in lines]
+    kept = surges(lengths, rule)
     return "\n\n".join(line.text for start, end in kept for line in lines[start:end] if line.text)
 
 
+def _declared_articles(lines: list[Line], rule: LineBlocks) -> tuple[int, set[object]]:
+    """The firmest standing that text other than links bears out, and the declarations that do so.
+
+    Against a surge outside, that takes a surge of one's own and a fair share of the text.
+    """
+    for standing in sorted(_STANDING.values(), reverse=True):
+        regions = defaultdict(list)
+        for line in lines:
+            if line.standing == standing:
+                regions[line.declaration].append(line.length)
+        peaks = {region: max(_window_sums(held, rule)) for region, held in regions.items()}
+        if not (peak := max(peaks.values(), default=0)):
+            continue
+        outside = [line.length if line.standing < standing else 0 for line in lines]
+        if max(_window_sums(outside, rule)) >= rule.surge:
+            size = max(map(sum, regions.values()))
+            rival = sum(sum(outside[start:end]) for start, end in surges(outside, rule))
+            if peak < rule.surge or size < rule.share * (size + rival):
+                continue
+        return standing, {region for region in peaks if peaks[region] >= min(peak, rule.surge)}
+    return 0, set()
+
+
+def _window_sums(lengths: list[int], rule: LineBlocks) -> list[int]:
+    totals = [0, *accumulate([0] * (rule.window - 1) + lengths + [0] * (rule.window - 1))]
+    return [after - before for before, after in zip(totals, totals[rule.window :])]
+
+
 def surges(lengths: list[int], rule: LineBlocks) -> list[tuple[int, int]]:
     """The ranges of lines between two dives of the window sum that hold a surge."""
-    totals = [0, *accumulate([0] * (rule.window - 1) + lengths + [0] * (rule.window - 1))]
-    sums = [after - before for before, after in zip(totals, totals[rule.window :])]
+    sums = _window_sums(lengths, rule)
     peak = max(sums, default=0)
     threshold = min(peak, max(rule.surge, peak * rule.share))
     found, start = [], 0
@@ -169,8 +202,8 @@ def strip_markup(html: str, unwrap: bool = False) -> list[Line]:
             if is_apart or not owner.declaration:
                 steps = previous.depth + owner.depth - 2 * min(lowest, owner.depth)
                 lines.extend([_EMPTY] * (steps + is_apart))
-            length = len(text) if owner.standing else max(len(text) - 2 * linked, 0)
-            lines.append(Line(text, length, owner.standing))
+            length = max(len(text) - (linked if owner.standing else 2 * linked), 0)
+            lines.append(Line(text, length, owner.standing, owner.declaration))
             previous, lowest = owner, owner.depth
         parts.clear()
         linked = 0

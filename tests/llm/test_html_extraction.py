@@ -33,6 +33,19 @@ PAGES = {
         <article><h2><a href=/next>Next story</a></h2></article>""",
         [f"{FIRST} More."],
     ),
+    "a story in main beside a teaser": (
+        f"<main><p>{FIRST}</p><p>{SECOND}</p><article><a>Next story</a></article></main>",
+        [FIRST, SECOND],
+    ),
+    "an undeclared story beside teasers": (
+        f"""<article>Read me</article><div><p>{FIRST}</p><p>{SECOND}</p></div>
+        <article><a>{OTHER}</a></article>""",
+        [FIRST, SECOND],
+    ),
+    "links at the edges of an article": (
+        f"<article><h1><a>Headline</a></h1><p>{FIRST}</p><p><a>Source</a></p></article>",
+        ["Headline", FIRST, "Source"],
+    ),
     "a form around the page": (
         f"""<body>Skip<form id=page>{MENU}<div><h1>Headline</h1><p>{FIRST}</p>
         <form>{OTHER}</form></div><div class=sidebar>{OTHER}</div></form>""",
@@ -78,6 +91,11 @@ def test_the_article_and_nothing_else_is_extracted(name):
     assert main_text(html) == "\n\n".join(blocks)
 
 
+def test_a_teaser_with_a_summary_does_not_shut_out_a_long_story():
+    story = " ".join([FIRST] * 5)
+    assert story in main_text(f"<div><p>{story}</p></div><article><p>{SECOND}</p></article>")
+
+
 def test_text_is_kept_from_a_surge_to_the_next_dive():
     lengths = [9, 0, 0, 0, 5, 200, 0, 0, 7, 0, 0, 0, 30, 0, 0, 0, 90]
     assert surges(lengths, LineBlocks()) == [(4, 9), (16, 17)]
