@@ -66,9 +66,9 @@ _ENDED_BY_SIBLING = frozenset("dd dt li td th".split())
 
 @dataclass(frozen=True)
 class LineBlocks:
-    """The sum over ``window`` lines surges at ``surge`` characters, or ``share`` of its peak.
+    """The sum over ``window`` lines surges at ``surge`` characters, however high its peak is.
 
-    The greater of the two holds, but never more than the peak, so a short article is found too.
+    If it never gets that far, the peak counts as a surge, so a short article is found too.
     A declared article shuts out the surges around it only if it has ``share`` of their joint text.
     """
 
@@ -173,8 +173,7 @@ def _window_sums(lengths: list[int], rule: LineBlocks) -> list[int]:
 def surges(lengths: list[int], rule: LineBlocks) -> list[tuple[int, int]]:
     """The ranges of lines between two dives of the window sum that hold a surge."""
     sums = _window_sums(lengths, rule)
-    peak = max(sums, default=0)
-    threshold = min(peak, max(rule.surge, peak * rule.share))
+    threshold = min(max(sums, default=0), rule.surge)
     found, start = [], 0
     for has_text, run in groupby(sums, bool):
         run = list(run)

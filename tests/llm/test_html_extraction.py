@@ -96,6 +96,12 @@ def test_a_teaser_with_a_summary_does_not_shut_out_a_long_story():
     assert story in main_text(f"<div><p>{story}</p></div><article><p>{SECOND}</p></article>")
 
 
+def test_a_long_paragraph_does_not_displace_the_other_sections():
+    sections = [FIRST, " ".join([SECOND] * 30), " ".join([FIRST] * 4)]
+    html = "".join(f"<section><div><p>{text}</p></div></section>" for text in sections)
+    assert main_text(f"{MENU}{html}<div>All rights reserved</div>") == "\n\n".join(sections)
+
+
 def test_text_is_kept_from_a_surge_to_the_next_dive():
     lengths = [9, 0, 0, 0, 5, 200, 0, 0, 7, 0, 0, 0, 30, 0, 0, 0, 90]
     assert surges(lengths, LineBlocks()) == [(4, 9), (16, 17)]
