@@ -5,7 +5,8 @@ frequent training words. Learned transitions keep neighbours in one language unl
 for a switch is strong, so code-switched text falls into spans. Corpora label only whole documents;
 training therefore splices runs of words from documents in different languages.
 
-The model is fitted on a bounded sample and has a fixed size. Applying it needs no shuffle.
+The model is fitted on a bounded sample of every label and has a fixed size per language. Applying
+it needs no shuffle.
 """
 
 from collections.abc import Iterator
@@ -40,17 +41,22 @@ _TRANSITION_LEARNING_RATE = 0.5
 class Training:
     """The bounds of the training sample, and the passes over it.
 
-    Each of the ``max_languages`` commonest labels gives up to ``runs_per_language`` runs of up to
-    ``run_words`` words, drawn from anywhere in about ``documents_per_language`` documents.
+    Every label gives up to ``runs_per_language`` runs of up to ``run_words`` words, drawn from
+    anywhere in about ``documents_per_language`` documents. Where that would exceed ``total_runs``,
+    the labels share those evenly.
     """
 
     documents_per_language: int = 2000
     runs_per_language: int = 4000
     run_words: int = 24
-    max_languages: int = 200
+    total_runs: int = 800_000
     epochs: int = 2
     seed: int = 0
 
+    def runs_each(self, languages: int) -> int:
+        """The runs that each of so many languages may give: at least one."""
+        return max(min(self.runs_per_language, self.total_runs // max(languages, 1)), 1)
+
 
 class LanguageModel(NamedTuple):
     """Weights by feature slot and by transition, with one column for each of ``languages``."""
@@ -202,21 +208,20 @@ def _spans(texts: pa.Array, model: LanguageModel) -> pa.ListArray:
 
 def _sample_runs(labelled: DataFrame, training: Training) -> pa.Table:
     """Runs of words with their ``lang``, chosen by hashes so that partitioning plays no part."""
-    commonest = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    sizes = commonest.take(training.max_languages)
-    by_lang = F.create_map(*(F.lit(value) for row in sizes for value in row))
-    size = by_lang.cast("map<string, long>")[F.col("lang")]
-    share = F.least(F.zeroifnull(training.documents_per_language / size), F.lit(1))
+    sizes = labelled.groupBy("lang").count().toArrow()
+    sized = labelled.join(F.broadcast(labelled.sparkSession.createDataFrame(sizes)), "lang")
+    size, runs_each = F.col("count"), training.runs_each(len(sizes))
+    share = F.least(training.documents_per_language / size, F.lit(1))
     luck = F.pmod(F.xxhash64("text", F.lit(training.seed)), F.lit(2**32))
-    chosen = labelled.withColumn("luck", luck).where(F.col("luck") < share * 2**32).distinct()
+    chosen = sized.withColumn("luck", luck).where(F.col("luck") < share * 2**32).distinct()
 
     # Each text offers a few times its even share of runs, since short ones have fewer to give.
-    quota = F.ceil(4 * training.runs_per_language / (size * share))
+    quota = F.ceil(4 * runs_each / (size * share))
     cut = partial(_cut_runs, longest=training.run_words)
     runs = chosen.withColumn("quota", quota).mapInArrow(cut, "lang string, run string")
     by_luck = Window.partitionBy("lang").orderBy(F.xxhash64("run", F.lit(training.seed)))
     runs = runs.withColumn("place", F.row_number().over(by_luck))
-    runs = runs.where(F.col("place") <= training.runs_per_language)
+    runs = runs.where(F.col("place") <= runs_each)
     return runs.toArrow().sort_by([("lang", "ascending"), ("place", "ascending")])
 
 
@@ -244,7 +249,7 @@ def _fit(model: LanguageModel, runs: pa.Array, labels: np.ndarray, training: Tra
     by_transition = _AdaGrad(model.transitions, _TRANSITION_LEARNING_RATE)
     size = _RUNS_PER_SEQUENCE * _SEQUENCES_PER_STEP
     for _ in range(training.epochs):
-        order = _balanced(labels, training.runs_per_language, random)
+        order = _balanced(labels, training.runs_each(len(model.languages)), random)
         for first in range(0, len(order), size):
             chosen = order[first : first + size]
             slots, of_slots, of_transitions = _gradients(model, runs.take(chosen), labels[chosen])

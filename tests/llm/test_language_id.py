@@ -29,7 +29,7 @@ def model(spark):
     rows = [(speech(lang, seed, 60), lang) for lang in SYLLABLES for seed in range(40)]
     rows += [rows[0], (None, "aa"), ("unlabelled", None), ("123", "dd"), ("", "aa"), ("rare", "ee")]
     labelled = with_clashes(spark.createDataFrame(rows, LABELLED))
-    training = language_id.Training(runs_per_language=1500, max_languages=4)
+    training = language_id.Training(runs_per_language=1500)
     return language_id.train_language_model(labelled, training)
 
 
@@ -50,8 +50,24 @@ def test_forward_backward_equals_the_sum_over_all_labellings():
 
 
 def test_training_learns_to_stay_in_a_language(model):
-    assert model.languages == list(SYLLABLES)
-    assert (model.transitions.argmax(axis=1) == np.arange(3)).all()
+    assert model.languages == [*SYLLABLES, "ee"]
+    # The only text of "ee" is a single word, so that it has no neighbour to stay with.
+    assert (model.transitions[:3].argmax(axis=1) == np.arange(3)).all()
+
+
+def test_every_label_is_learned_however_many_there_are(spark):
+    rows = [(" ".join([chr(0x4E00 + 67 * n) * 2] * 6), f"l{n:03}") for n in range(210)]
+    labelled = spark.createDataFrame(rows, LABELLED)
+    many = language_id.train_language_model(labelled, language_id.Training(runs_per_language=10))
+    found = language_id.identify_languages(labelled.coalesce(1), many)
+    assert sorted(found.select("text", "lang_pred").collect()) == rows
+
+
+def test_all_labels_share_the_total_of_training_runs(spark):
+    rows = [(speech(lang, seed, 60), lang) for lang in SYLLABLES for seed in range(40)]
+    training = language_id.Training(total_runs=30)
+    runs = language_id._sample_runs(spark.createDataFrame(rows, LABELLED), training)
+    assert runs["lang"].to_pylist() == sorted([*SYLLABLES] * 10)
 
 
 def test_unseen_texts_get_their_language_and_letterless_ones_none(spark, model, monkeypatch):
