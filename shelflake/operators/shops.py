@@ -5,7 +5,6 @@ does not grow with the crawls, bounds every group here.
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +15,9 @@ from shelflake.functions.text import title_key
 from shelflake.operators.curation import finite_prices
 from shelflake.operators.listings import latest_price, sightings
 from shelflake.operators.relational import derive_once, top_k_per_group
-from shelflake.sources.scratch import materialize
+from shelflake.sources.scratch import materialize, materialize_result
 
 _TITLES_PER_PRODUCT = 1024
-_EFFECTS = "shop_id long, titles long, effect double"
 
 
 def by_title_key(rows: DataFrame) -> DataFrame:
@@ -106,11 +104,18 @@ def shop_price_levels(raw: DataFrame, sweeps: int = 20) -> DataFrame:
     The fit alternates between the two kinds of effect. Substituting one step into the other gives
     ``effects = gap + mixing @ effects``, where ``gap`` is a shop's mean distance from its titles'
     means and ``mixing`` depends only on who sells what. So one pass over the data serves all
-    sweeps, which one task runs on a table of shops by shops: a size that no crawl adds to.
+    sweeps. Each joins the pairs of shops to the effects, and stores the new effects.
     """
-    equations = _shop_equations(_shared_titles(raw))
-    effects = equations.repartition(1).mapInArrow(partial(_sweep, sweeps), _EFFECTS)
-    return effects.select("shop_id", "titles", F.exp("effect").alias("price_level"))
+
+    def compute() -> DataFrame:
+        equations = materialize(_shop_equations(_shared_titles(raw)), "shop-equations")
+        own = equations.where(F.col("shop_id") == F.col("other_shop_id"))
+        effects = own.select("shop_id", "titles", F.lit(0.0).alias("effect"))
+        for _ in range(sweeps):
+            effects = materialize(_sweep(equations, effects), "shop-effects")
+        return effects.select("shop_id", "titles", F.exp("effect").alias("price_level"))
+
+    return materialize_result(raw.sparkSession, "price-levels", compute)
 
 
 def _shared_titles(raw: DataFrame) -> DataFrame:
@@ -143,15 +148,11 @@ def _shop_equations(titles: DataFrame) -> DataFrame:
     return pairs.withColumn("mixing", F.col("weight") / F.col("titles")).drop("weight")
 
 
-def _sweep(sweeps: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    equations = pa.Table.from_batches(batches)
-    column = {name: equations[name].to_numpy() for name in equations.column_names}
-    shops, first, own = np.unique(column["shop_id"], return_index=True, return_inverse=True)
-    other = np.searchsorted(shops, column["other_shop_id"])
-    effects = np.zeros(len(shops))
-    for _ in range(sweeps):
-        effects = column["gap"][first] + np.bincount(own, column["mixing"] * effects[other])
-    yield pa.record_batch({"shop_id": shops, "titles": column["titles"][first], "effect": effects})
+def _sweep(equations: DataFrame, effects: DataFrame) -> DataFrame:
+    """The next ``effect`` of each shop: ``gap + mixing @ effects``."""
+    others = effects.select(F.col("shop_id").alias("other_shop_id"), "effect")
+    return (
+        equations.join(others, "other_shop_id")
+        .groupBy("shop_id", "titles")
+        .agg((F.first("gap") + F.sum(F.col("mixing") * F.col("effect"))).alias("effect"))
+    )

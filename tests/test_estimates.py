@@ -14,9 +14,10 @@ from shelflake.operators.sampling import stratified_sample
 from shelflake.plans import estimates, prices
 from shelflake.plans.shared_sql import NAMES_LISTING, TIMED
 from shelflake.plans.workspace import raw_books
+from shelflake.sources import scratch
 from tests import brute_force
 from tests.brute_force import grouped, pick
-from tests.compare import assert_among, assert_same_rows, connect, rows_of
+from tests.compare import assert_among, assert_same_rows, connect, plan_of, rows_of
 from tests.rows import at, book, frame, iso
 
 
@@ -126,3 +127,15 @@ def test_shop_price_levels(spark, mixed_dir, priced):
 def test_the_number_of_sweeps_is_a_parameter(spark, mixed_dir, priced):
     levels = shops.shop_price_levels(raw_books(spark, mixed_dir), sweeps=3)
     assert_same_rows(levels, price_levels(priced, 3))
+
+
+def test_no_sweep_gathers_the_pairs_of_shops_in_one_task(spark, mixed_dir, monkeypatch):
+    plans, store = [], scratch.store
+
+    def noting_the_plan(rows, path):
+        plans.append(plan_of(rows))
+        return store(rows, path)
+
+    monkeypatch.setattr(scratch, "store", noting_the_plan)
+    levels = shops.shop_price_levels(raw_books(spark, mixed_dir), sweeps=2)
+    assert not any("SinglePartition" in plan for plan in [*plans, plan_of(levels)])
