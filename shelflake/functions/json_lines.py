@@ -6,11 +6,46 @@ that DataFrame readers evaluate.
 Every value is first read as text, which cannot fail, so that a bad value spoils only its own field.
 To tell ``"4"`` from ``4``, a space is put at the start of each string value before parsing. A value
 in that form is called *marked*.
+
+A line is *compact* if it has the form in which the library lands records: the raw fields in their
+order and types, no white space between them, and no escape but that of a quote. One pattern proves
+such a line valid, and its values are cut out of the text. Every other line goes to the parser.
 """
 
+import re
 from collections.abc import Mapping
 
 from shelflake.functions.quoting import quote_name, quote_text
+from shelflake.schemas import RAW_RECORD
+
+# The keys of a compact line, each with the :func:`kind_of` its value.
+COMPACT_KINDS = {
+    field.name: "string" if field.dataType.simpleString() == "string" else "bigint"
+    for field in RAW_RECORD
+}
+
+# Java looks listed characters up in one table, but tries ranges one after another.
+_UNESCAPED = re.escape("".join(c for c in map(chr, range(0x20, 0x7F)) if c not in '"\\'))
+_COMPACT_VALUES = {
+    # U+FFFD may stand for bytes that are not UTF-8, which only the parser replaces.
+    "string": rf'"(?:(?>[{_UNESCAPED}]+)|\\"|[^\x00-\x7f\x{{fffd}}])*+"',
+    "bigint": "(?:0|-?[1-9][0-9]{0,8})",
+}
+
+
+def is_compact(line: str) -> str:
+    """Whether a line is compact."""
+    members = ",".join(f'"{key}":{_COMPACT_VALUES[kind]}' for key, kind in COMPACT_KINDS.items())
+    pattern = rf"\A\{{{members}\}}\z"
+    return f"({line} RLIKE {quote_text(pattern)})"
+
+
+def unless_compact(line: str, parsed: str) -> str:
+    """A generator of one row: a mark that the line was parsed, and the element of ``parsed``.
+
+    For a compact line both are null, and ``parsed`` is not evaluated.
+    """
+    return f"posexplode_outer(if({is_compact(line)}, NULL, {parsed}))"
 
 
 def parsed_line(line: str, shape: str) -> str:
@@ -49,9 +84,39 @@ def parsed_record(line: str, types: Mapping[str, str]) -> str:
     return f"cast({parsed_line(line, f'struct<{by_key}>')} AS array<struct<{by_position}>>)"
 
 
-def record_fields(record: str, types: Mapping[str, str]) -> list[str]:
-    """One expression per key of ``types``: its value in that type, or null if it does not fit."""
-    return [typed(f"{record}.f{position}", kind) for position, kind in enumerate(types.values())]
+def record_fields(line: str, mark: str, record: str, types: Mapping[str, str]) -> list[str]:
+    """One expression per key of ``types``: its value in that type, or null if it does not fit.
+
+    ``mark`` and ``record`` are what :func:`unless_compact` makes of a :func:`parsed_record`.
+    """
+
+    def value(position: int, key: str) -> str:
+        parsed = typed(f"{record}.f{position}", types[key])
+        if key not in COMPACT_KINDS:
+            return parsed
+        return f"if({mark} IS NULL, {_compact_value(line, key, types[key])}, {parsed})"
+
+    return [value(position, key) for position, key in enumerate(types)]
+
+
+def _compact_value(line: str, key: str, data_type: str) -> str:
+    """A value of a compact line. Quotes within text are escaped, so no text can pass for a key."""
+    is_text, keys = COMPACT_KINDS[key] == "string", list(COMPACT_KINDS)
+    quote, later = '"' if is_text else "", keys[keys.index(key) + 1 :]
+    start = quote_text(f'"{key}":{quote}')
+    end = quote_text(f'{quote},"{later[0]}":') if later else rf"'{quote}}}\n'"
+    # The search begins at the nearer end of the line.
+    if 2 * len(later) >= len(keys) - 1:
+        value = f"substring_index(substring_index({line}, {end}, 1), {start}, -1)"
+    else:
+        value = rf"substring_index(substring_index({line}, {start}, -1) || '\n', {end}, 1)"
+
+    if is_text:
+        text = rf"""replace({value}, r'\"', '"')"""
+        return text if data_type == "string" else "NULL"
+    if data_type in ("string", "int", "bigint"):
+        return f"try_cast({value} AS {data_type})"
+    return typed(value, data_type)
 
 
 def kind_of(marked: str) -> str:

@@ -8,7 +8,7 @@ import logging
 from datetime import UTC, datetime, timedelta
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,24 +39,23 @@ def discover_raw(
     New keys become columns and types widen. A key that the new files lack is logged and kept.
     Returns the type of every key.
     """
-    lines = raw_table.register_lines(spark, zone, database, table)
     journal = _discoveries(spark, zone)
     number, note = journal.latest()
     known = note or _NOTHING_KNOWN
+    # Files are noted before their partitions are registered, so that none is noted but not read.
+    files, is_new = _note_files(spark, zone, known.get("files"))
+    lines = raw_table.register_lines(spark, zone, database, table)
 
-    # The zone is only added to, so a day with as many files and bytes as before has not changed.
-    storage = Folder(spark, zone)
-    folders = catalog.partition_folders(spark, database, raw_table.lines_table(table))
-    days = {folder: list(storage.usage(folder)) for folder in folders}
+    days = raw_table.day_usage(spark, zone, database, table)
     unchanged = [folder for folder, usage in days.items() if known["days"].get(folder) == usage]
 
     types = known["types"]
     if len(unchanged) < len(days):
-        found = _key_types(lines.where(~raw_zone.day_folder().isin(unchanged)))
+        found = _key_types(lines.where(is_new & ~raw_zone.day_folder().isin(unchanged)))
         types = _widened(types, found)
         for key in sorted(types.keys() - found.keys()):
             log.warning("key %r of %s.%s is in no new file; it is kept", key, database, table)
-        journal.write(number + 1, {"types": types, "days": days})
+        journal.write(number + 1, {"types": types, "days": days, "files": files})
     raw_table.register_records(spark, database, table, types)
     return types
 
@@ -111,6 +110,24 @@ def _discoveries(spark: SparkSession, zone: str) -> Journal:
     return Journal(spark, f"{zone}/_discoveries")
 
 
+def _note_files(spark: SparkSession, zone: str, earlier: dict | None) -> tuple[dict, Column]:
+    """A short note of the zone's files, and a condition that all files since ``earlier`` meet.
+
+    Old files are told by their time. If one has turned up with an old time, or gone, the digest of
+    the old files differs, and every file counts as new. Spark lists the files; none is opened.
+    """
+    Folder(spark, zone).create()
+    written = F.unix_millis("_metadata.file_modification_time")
+    name = F.xxhash64("path", "length")
+    is_new = written > earlier["newest"] if earlier else F.lit(True)
+    files = spark.read.format("binaryFile").load(zone, recursiveFileLookup=True)
+    newest, digest, digest_of_old = files.select(
+        F.zeroifnull(F.max(written)), F.bit_xor(name), F.bit_xor(F.when(~is_new, name))
+    ).first()
+    is_as_noted = earlier and digest_of_old == earlier["digest"]
+    return {"newest": newest, "digest": digest}, is_new if is_as_noted else F.lit(True)
+
+
 def _key_types(lines: DataFrame) -> KeyTypes:
     """The schema of ``lines``, which the catalog needs whole: one name and type per key."""
     keys = schema_drift.key_types(lines).dropna(subset="column_name").collect()

@@ -20,13 +20,17 @@ def split_lines(files: DataFrame, *keep: str | Column) -> DataFrame:
 
 
 def _is_written() -> Column:
-    return F.col("line").rlike(r"\S")
+    return F.col("line").startswith("{") | F.col("line").rlike(r"\S")
 
 
 def _with_record(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """The lines that are not blank, each with its ``_record``, which is null for a corrupt line."""
-    parsed = F.explode(F.expr(json_lines.parsed_record("line", types)))
-    return lines.where(_is_written()).withColumn("_record", parsed)
+    """The lines that are not blank. Those that were ``_parsed`` come with their ``_record``."""
+    parsed = F.expr(json_lines.unless_compact("line", json_lines.parsed_record("line", types)))
+    return lines.where(_is_written()).select("*", parsed.alias("_parsed", "_record"))
+
+
+def _is_corrupt() -> Column:
+    return F.col("_parsed").isNotNull() & F.col("_record").isNull()
 
 
 def parse_records(
@@ -38,9 +42,9 @@ def parse_records(
     as its JSON text. Blank and corrupt lines give no row.
     """
     others = [name for name in lines.columns if name != "line"]
-    values = json_lines.record_fields("_record", types)
+    values = json_lines.record_fields("line", "_parsed", "_record", types)
     fields = [F.expr(value).alias(name) for name, value in zip(names or types, values)]
-    return _with_record(lines, types).where(F.col("_record").isNotNull()).select(*others, *fields)
+    return _with_record(lines, types).where(~_is_corrupt()).select(*others, *fields)
 
 
 def file_records(files: DataFrame, *keep: str) -> DataFrame:
@@ -50,7 +54,7 @@ def file_records(files: DataFrame, *keep: str) -> DataFrame:
 
 def corrupt_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither blank nor a record."""
-    return _with_record(lines, RAW_TYPES).where(F.col("_record").isNull()).drop("_record")
+    return _with_record(lines, RAW_TYPES).where(_is_corrupt()).drop("_parsed", "_record")
 
 
 def map_lines(lines: DataFrame, mappings: Sequence[FieldMapping] = BOOK_MAPPINGS) -> DataFrame:

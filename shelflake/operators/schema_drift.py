@@ -7,7 +7,13 @@ key, or per key and day.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflake.functions.json_lines import kind_of, members_of, parsed_line
+from shelflake.functions.json_lines import (
+    COMPACT_KINDS,
+    kind_of,
+    members_of,
+    parsed_line,
+    unless_compact,
+)
 from shelflake.sources.scratch import materialize
 
 _NUMBERS = ("bigint", "double")
@@ -44,16 +50,29 @@ def key_counts(lines: DataFrame, *by: str) -> DataFrame:
     """Per group of ``by``, ``column_name`` and ``kind`` of value: how many ``values`` there are.
 
     ``records`` counts each record under its first key only, so its sum is the number of records.
-    A record without keys has a null ``column_name``.
+    A record without keys has a null ``column_name``. Compact lines all have the same keys and
+    kinds, so they are counted whole and only their count is dealt out to the keys.
     """
-    record = F.explode(F.expr(parsed_line("line", "map<string,string>")))
+    parsed = F.expr(unless_compact("line", parsed_line("line", "map<string,string>")))
+    is_compact = F.col("mark").isNull()
+    entries = F.posexplode_outer(_last_entries(F.col("record"))).alias("index", "entry")
+    compact_keys = [
+        F.struct(F.lit(key), F.lit(kind), F.col("records") * int(index == 0))
+        for index, (key, kind) in enumerate(COMPACT_KINDS.items())
+    ]
+    shape = "array<struct<column_name: string, kind: string, records: bigint>>"
+    own_key = F.array(F.struct("column_name", "kind", "records"))
+    keys = F.when(is_compact, F.array(*compact_keys).cast(shape)).otherwise(own_key)
     kind = F.expr(kind_of("entry.value")).alias("kind")
     return (
-        lines.select(*by, record.alias("record"))
-        .where(F.col("record").isNotNull())
-        .select(*by, F.posexplode_outer(_last_entries(F.col("record"))).alias("index", "entry"))
-        .groupBy(*by, F.col("entry.key").alias("column_name"), kind)
+        lines.select(*by, parsed.alias("mark", "record"))
+        .where(is_compact | F.col("record").isNotNull())
+        .select(*by, "mark", entries)
+        .groupBy(*by, "mark", F.col("entry.key").alias("column_name"), kind)
         .agg(F.count("*").alias("values"), F.count_if(F.zeroifnull("index") == 0).alias("records"))
+        .select(*by, "values", F.inline(keys))
+        .groupBy(*by, "column_name", "kind")
+        .agg(F.sum("values").alias("values"), F.sum("records").alias("records"))
     )
 
 

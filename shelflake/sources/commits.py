@@ -58,12 +58,16 @@ class Journal:
 
 @dataclass(frozen=True)
 class FileLayout:
-    """How a folder stores its rows. ``clocks`` are the columns that hold the time of writing."""
+    """How a folder stores its rows. ``clocks`` are the columns that hold the time of writing.
+
+    Rows are written ``in_place`` by the tasks that hold them, or else gathered by folder first.
+    """
 
     file_format: str = "parquet"
     partition_by: Sequence[str] = ()
     options: Mapping[str, str] = field(default_factory=dict)
     clocks: Sequence[str] = ()
+    in_place: bool = False
 
 
 def append_once(
@@ -88,7 +92,7 @@ def append_once(
         # With a working folder of its own, this job cannot commit what a stopped one left behind.
         options["mapreduce.job.application.attempt.id"] = str(1 + randbelow(2**30))
 
-    writer = partitioned_writer(rows, layout.partition_by)
+    writer = partitioned_writer(rows, layout.partition_by, layout.in_place)
     writer.format(layout.file_format).options(**options).save(zone)
     if load_id is not None:
         folder.move(f"{_OPEN}/{load_id}", f"{folder.path}/{_DONE}/{load_id}")

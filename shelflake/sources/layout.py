@@ -3,15 +3,35 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
+# Up to this many folders, a task keeps one file open in each instead of sorting its rows by folder.
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
-def partitioned_writer(rows: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
+# Files of this many rows are not worth a shuffle to merge them.
+FULL_FILE_ROWS = 10_000
+
+
+def fills_files(rows: DataFrame, columns: Sequence[str]) -> bool:
+    """Whether the tasks would write full files, on average, from the rows that they already hold.
+
+    Costs one pass over ``columns``, so it suits rows that are read from a stored table.
+    """
+    files = rows.select(F.spark_partition_id().alias("_task"), *columns).groupBy("_task", *columns)
+    return (files.count().agg(F.avg("count")).first()[0] or 0) >= FULL_FILE_ROWS
+
+
+def partitioned_writer(
+    rows: DataFrame, columns: Sequence[str], in_place: bool = False
+) -> DataFrameWriter:
     """An appending writer with one folder per value of ``columns``.
 
     The rows are rebalanced, which merges small partitions and splits large ones by the size that
     the output turns out to have. That takes adaptive execution; without it the rows stay where they
-    are, since one task per folder would be far worse than small files.
+    are, since one task per folder would be far worse than small files. They also stay if they are
+    to be written ``in_place``; see :func:`fills_files`.
     """
-    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+    is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    if is_adaptive and not in_place:
         rows = rows.hint("rebalance", *columns)
     return rows.write.mode("append").partitionBy(*columns)

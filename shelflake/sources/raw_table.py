@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflake.functions import json_lines
 from shelflake.functions.quoting import quote_name
 from shelflake.schemas import DAY_COLUMNS, RAW_FIELDS
-from shelflake.sources.catalog import read_by_name, register_folder
+from shelflake.sources.catalog import partition_folders, read_by_name, register_folder
 from shelflake.sources.raw_zone import LINE_OPTIONS, LINES
+from shelflake.sources.storage import Folder
 
 # The type of each JSON key; None for a key that has only ever held null.
 KeyTypes = dict[str, str | None]
@@ -36,18 +37,28 @@ def register_lines(spark: SparkSession, zone: str, database: str, table: str) ->
     return read_by_name(spark, database, name)
 
 
+def day_usage(spark: SparkSession, zone: str, database: str, table: str) -> dict[str, list[int]]:
+    """The number of files and of bytes in each registered day's folder.
+
+    The zone is only added to, so a day with as many files and bytes as before has not changed.
+    """
+    storage, folders = Folder(spark, zone), partition_folders(spark, database, lines_table(table))
+    return {folder: list(storage.usage(folder)) for folder in folders}
+
+
 def register_records(spark: SparkSession, database: str, table: str, types: KeyTypes) -> None:
     """Create or replace the view of records, with one column per key of ``types``."""
     declared = {key: _COLUMN_TYPES.get(kind, kind) for key, kind in types.items()}
-    values = json_lines.record_fields("record", declared)
+    parsed = json_lines.unless_compact("line", json_lines.parsed_record("line", declared))
+    values = json_lines.record_fields("line", "mark", "record", declared)
     columns = [f"{value} AS `{name}`" for value, name in zip(values, column_names(types))]
     spark.sql(
         f"""
         CREATE OR REPLACE VIEW {quote_name(database, table)} AS
         SELECT {", ".join([*columns, *DAY_COLUMNS])}
         FROM {quote_name(database, lines_table(table))}
-        LATERAL VIEW explode({json_lines.parsed_record("line", declared)}) parsed AS record
-        WHERE record IS NOT NULL
+        LATERAL VIEW {parsed} parsed AS mark, record
+        WHERE mark IS NULL OR record IS NOT NULL
         """
     )
 

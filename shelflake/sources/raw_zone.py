@@ -1,6 +1,7 @@
 """The raw zone: UTF-8 JSON lines in ``year=/month=/day=`` folders, only ever added to."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shelflake.functions.times import day_columns
 from shelflake.schemas import DAY_COLUMNS, RAW_FIELDS, UPLOAD_DAY
+from shelflake.session import temporary_settings
 from shelflake.sources.commits import FileLayout, append_once
-from shelflake.sources.layout import partitioned_writer
+from shelflake.sources.layout import OPEN_FILES_SETTING, fills_files, partitioned_writer
 from shelflake.sources.storage import Folder
 
 # Where the zone lies below the root of a lake.
@@ -20,14 +22,30 @@ LINES = StructType([StructField("line", StringType()), *UPLOAD_DAY])
 # Left to itself the text reader would also end a line at a lone carriage return.
 LINE_OPTIONS = {"lineSep": "\n"}
 
+_LAYOUT = FileLayout("json", DAY_COLUMNS, {"ignoreNullFields": "false"})
 
-def land_records(records: DataFrame, zone: str, load_id: str | None = None) -> bool:
+# A gzip file cannot be split between readers, so its length is limited.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "500000"}
+_OPEN_DAYS = 128
+
+
+def land_records(
+    records: DataFrame, zone: str, load_id: str | None = None, *, bulk: bool = False
+) -> bool:
     """Append the seven raw fields of ``records`` under their ``year``, ``month`` and ``day``.
 
     With a ``load_id`` a repeated call adds nothing and returns false.
+
+    ``bulk`` is for whole stored tables, whose JSON is many times their size. The files are gzipped,
+    and the records are shuffled only if they would otherwise make small files.
     """
-    layout = FileLayout("json", DAY_COLUMNS, {"ignoreNullFields": "false"})
-    return append_once(records.select(*RAW_FIELDS, *DAY_COLUMNS), zone, load_id, layout)
+    rows = records.select(*RAW_FIELDS, *DAY_COLUMNS)
+    if not bulk:
+        return append_once(rows, zone, load_id, _LAYOUT)
+    options = {**_LAYOUT.options, **_GZIP}
+    layout = replace(_LAYOUT, options=options, in_place=fills_files(rows, DAY_COLUMNS))
+    with temporary_settings(rows.sparkSession, {OPEN_FILES_SETTING: str(_OPEN_DAYS)}):
+        return append_once(rows, zone, load_id, layout)
 
 
 def land_uploads(files: DataFrame, zone: str, outer_folders: Sequence[str] = ()) -> None:
