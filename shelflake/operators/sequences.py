@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelflake.operators.skew import heavy_keys
+from shelflake.operators.skew import spread, weigh_keys
 from shelflake.sources.scratch import materialize
 
 _STRETCH = "_stretch"
@@ -101,12 +101,14 @@ def _up_to(window: WindowSpec, end: int) -> WindowSpec:
 class Ordering:
     """Rows grouped by ``keys`` and sorted by ``order``, which together identify a row.
 
-    ``stretch``, if given, must never fall as the order advances.
+    ``stretch``, if given, must never fall as the order advances. ``size`` is about the number of
+    rows, which decides how many tasks share them.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     stretch: Column | None = None
+    size: int = 0
 
     def apply(
         self,
@@ -119,8 +121,8 @@ class Ordering:
         Both give the same rows; slicing costs extra passes, which only heavy keys need. Key sizes
         are measured on ``weigh``, a cheaper table with at least as many rows per key, if given.
         """
-        unsliced = replace(self, stretch=None)
-        heavy = heavy_keys(rows if weigh is None else weigh, self.keys)
+        size, heavy = weigh_keys(rows if weigh is None else weigh, self.keys)
+        unsliced = replace(self, stretch=None, size=size)
         if heavy is None:
             return analyse(rows, unsliced)
         return analyse(rows.where(~heavy), unsliced).unionByName(analyse(rows.where(heavy), self))
@@ -131,7 +133,7 @@ class Ordering:
         Unsliced keys are light, so a single shuffle by key serves this and every later window.
         """
         if self.stretch is None:
-            rows = rows.repartition(*self.keys)
+            rows = spread(rows, self.keys, self.size)
         return rows.groupBy(*self.keys, *self.order)
 
     def annotate(self, rows: DataFrame, **looks: Look) -> DataFrame:

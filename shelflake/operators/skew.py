@@ -1,6 +1,8 @@
 """Finding keys that hold too many rows for one task, and joining on such keys."""
 
 from collections.abc import Sequence
+from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,16 @@ _TIMES_THE_AVERAGE = 4
 # A hash table of this many numbers takes some 64 MB.
 BROADCAST_IDS = 2_000_000
 
+# Sorting this many raw records takes some 64 MB.
+ROWS_PER_TASK = 200_000
+
+
+class KeyWeights(NamedTuple):
+    """The number of ``rows`` in a table, and its :func:`heavy_keys`."""
+
+    rows: int
+    heavy: Column | None
+
 
 def hash_slot(keys: Sequence[str]) -> Column:
     """The slot, one of 65,536, that a row's ``keys`` hash to."""
@@ -40,6 +52,11 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     In a huge table every slot is full, so a heavy slot must also hold four times the average,
     which is a 16,384th of all rows. Costs one pass over the key columns.
     """
+    return weigh_keys(rows, keys).heavy
+
+
+def weigh_keys(rows: DataFrame, keys: Sequence[str]) -> KeyWeights:
+    """Count the rows and find the heavy keys, in one pass."""
     size, total = F.col("size"), F.col("total")
     if chosen := rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, None):
         is_large = size >= int(chosen)
@@ -48,8 +65,21 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         is_large = is_large_share | (size >= _ALWAYS_HEAVY_FROM)
     stands_out = size >= total * (_TIMES_THE_AVERAGE / _SLOTS)
 
-    heavy = slot_sizes(rows, keys).where(is_large & stands_out).select("slot").collect()
-    return hash_slot(keys).isin([row.slot for row in heavy]) if heavy else None
+    heavy_slots = F.collect_list(F.when(is_large & stands_out, F.col("slot")))
+    count, heavy = slot_sizes(rows, keys).agg(F.sum(size), heavy_slots).first()
+    return KeyWeights(count or 0, hash_slot(keys).isin(heavy) if heavy else None)
+
+
+def spread(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Shuffle about ``count`` rows by light ``keys``, into tasks that do not grow with the table.
+
+    Adaptive execution sizes tasks by compressed bytes, and rows that repeat long keys compress so
+    well that it puts millions in one task. It is left to decide only while the rows are few.
+    """
+    tasks = ceil(count / ROWS_PER_TASK)
+    if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartition(*keys)
+    return rows.repartition(tasks, *keys)
 
 
 def join_summary(
