@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from shelflake.jobs.counting import Counted
 from shelflake.operators import cards, crawls
+from shelflake.operators.extraction import materialize_extracted
 from shelflake.operators.skew import join_summary
+from shelflake.session import SMALL_BATCHES, temporary_settings
 from shelflake.sources.commits import FileLayout, append_once
 from shelflake.sources.raw_zone import RAW_PREFIX, land_records
 from shelflake.sources.scratch import materialize
@@ -74,15 +76,16 @@ def ingest(
     if only is not None:
         failed = failed.join(only, crawls.REQUEST, "left_semi")
     if strict:
-        records = materialize(records, "records")
+        records = materialize_extracted(records)
         malformed = cards.malformed_runs(records)
         records = join_summary(records, malformed, ["run_id"], "left_anti")
         failed = failed.unionByName(malformed)
     elif keep_records:
-        records = materialize(records.drop("faults"), "records")
+        records = materialize_extracted(records.drop("faults"))
 
     found = IngestReport(records.drop("faults"), failed)
-    return found if dry_run else _land(found, target, prefix, load_id)
+    with temporary_settings(pages.sparkSession, SMALL_BATCHES):
+        return found if dry_run else _land(found, target, prefix, load_id)
 
 
 def _land(found: IngestReport, target: str, prefix: str, load_id: str | None) -> IngestReport:

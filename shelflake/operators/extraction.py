@@ -1,6 +1,7 @@
 """Records out of a table of HTML pages, for any site that selectors can describe."""
 
 from collections.abc import Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,19 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from shelflake.functions.markup import Field, RecordScanner
 from shelflake.functions.text import strip_space
+from shelflake.session import SMALL_BATCHES, temporary_settings
+from shelflake.sources.scratch import materialize
+
+# As Python objects values take several times their size, so only this many pages' exist at once.
+PAGES_AT_ONCE = 64
+
+
+def scan_batch(scanner: RecordScanner, pages: pa.Array, arrow_type: pa.DataType) -> pa.Array:
+    """The records of each page, turned into Arrow a few pages at a time."""
+    found, parts = scanner.scan(page.as_py() for page in pages), [pa.array([], arrow_type)]
+    while some := list(islice(found, PAGES_AT_ONCE)):
+        parts.append(pa.array(some, arrow_type))
+    return pa.concat_arrays(parts)
 
 
 def find_records(html: Column, record_selector: str, fields: Sequence[Field]) -> Column:
@@ -24,7 +38,10 @@ def find_records(html: Column, record_selector: str, fields: Sequence[Field]) ->
 
     @F.arrow_udf(spark_type)
     def scan_pages(pages: pa.Array) -> pa.Array:
-        return pa.array(scanner.scan(page.as_py() for page in pages), arrow_type)
+        records = scan_batch(scanner, pages, arrow_type)
+        # Workers outlive their tasks, and Arrow would keep what earlier batches have freed.
+        pa.default_memory_pool().release_unused()
+        return records
 
     return scan_pages(html)
 
@@ -46,3 +63,9 @@ def extract_records(
     return pages.select(*others, records.alias("_index", "_record")).select(
         *others, (F.col("_index") + 1).alias("position"), *map(value, fields)
     )
+
+
+def materialize_extracted(rows: DataFrame) -> DataFrame:
+    """Compute and store rows that come from pages, handing Python a few megabytes at a time."""
+    with temporary_settings(rows.sparkSession, SMALL_BATCHES):
+        return materialize(rows, "extracted")

@@ -14,6 +14,9 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Pages are long, so the usual batch of 10,000 rows would take much of a Python worker's memory.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 # These change how work is spread over tasks, never a result.
 _TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
