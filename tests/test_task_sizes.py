@@ -54,3 +54,7 @@ def assert_spread_by_rows(spark, monkeypatch):
 
 def test_price_cuts_are_spread_by_rows(assert_spread_by_rows):
     assert_spread_by_rows(history.price_cuts)
+
+
+def test_price_history_is_spread_by_rows(assert_spread_by_rows):
+    assert_spread_by_rows(history.price_history)
