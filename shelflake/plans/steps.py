@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelflake.functions import books
 from shelflake.jobs.discover import discover_raw
 from shelflake.operators import cards, crawls, curation, records, reports
+from shelflake.operators.extraction import materialize_extracted
 from shelflake.plans.reports import BAND_ORDER, PRICE_STATS, STOCK_STATS, VALUE_SCORE
 from shelflake.plans.shared_sql import CURATED, CURATED_COLUMNS, PRICED, RAW_COLUMNS
 from shelflake.plans.workspace import (
@@ -69,7 +70,7 @@ def stamp_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first three records of every successful run, as the JSON that would be landed."""
-    return cards.first_records(_extracted(spark, data_dir))
+    return materialize_extracted(cards.first_records(_extracted(spark, data_dir)))
 
 
 def parse_price(spark: SparkSession, data_dir: str) -> DataFrame:

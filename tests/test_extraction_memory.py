@@ -15,6 +15,7 @@ PAGES = 600
 
 QUERIES = {
     "ingest_catalogue": PAGES,
+    "json_preview": 3,
 }
 
 
