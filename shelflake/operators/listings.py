@@ -1,7 +1,8 @@
 """Listings: one book on one shop's shelf, named by its ``detail_url`` across all crawls.
 
 A listing's latest state is picked by an aggregate, so each task first reduces its own rows and a
-listing that floods the table costs one row per task.
+listing that floods the table costs one row per task. To do so a task sorts its rows, which is why
+the states are computed in small tasks and stored.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,7 @@ from shelflake.operators.curation import finite_prices
 from shelflake.operators.relational import derive_once, nulls_last, top_k_per_group
 from shelflake.operators.reports import with_value_score
 from shelflake.schemas import RAW_FIELDS
+from shelflake.sources.scratch import materialize_in_small_tasks
 
 STATE = ("title", "price_gbp", "rating", "in_stock")
 _OFFER = ("detail_url", "title", "price_gbp", "rating")
@@ -59,7 +61,8 @@ def latest_states(raw: DataFrame, *keys: str) -> DataFrame:
         F.count("*").alias("sightings"),
     )
     state = [F.col("latest")[name].alias(name) for name in STATE]
-    return summary.select(*keys, *state, "first_seen", "last_seen", "sightings")
+    states = summary.select(*keys, *state, "first_seen", "last_seen", "sightings")
+    return materialize_in_small_tasks(states, "latest-states")
 
 
 def current_listings(raw: DataFrame) -> DataFrame:

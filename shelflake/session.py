@@ -25,6 +25,13 @@ _TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
+# For steps that sort all that a task reads, as an aggregate over text or structs does. Spark sizes
+# tasks by compressed bytes, and records take over ten times as much in a sort.
+SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+
 
 def build_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and the cluster's size come from ``spark-submit``."""

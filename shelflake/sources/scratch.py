@@ -7,7 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflake.session import is_local, temporary_settings
+from shelflake.session import SMALL_TASKS, is_local, temporary_settings
 from shelflake.sources.storage import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -62,6 +62,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
 
 
+def materialize_in_small_tasks(rows: DataFrame, label: str) -> DataFrame:
+    """:func:`materialize` for rows whose tasks each sort all that they read."""
+    with temporary_settings(rows.sparkSession, SMALL_TASKS):
+        return materialize(rows, label)
+
+
 def materialize_result(
     spark: SparkSession, label: str, compute: Callable[[], DataFrame]
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelflake.functions.times import utc_date
 from shelflake.operators import history, listings
+from shelflake.session import SMALL_TASKS
 from shelflake.sources.scratch import materialize, scratch_scope
 from shelflake.sources.snapshots import KeyedTable
 from shelflake.streaming.logs import DatedLog, days_of
@@ -26,14 +27,15 @@ class CurrentListings(StreamingJob):
     """Keeps each listing's latest title, price, rating and stock."""
 
     def watch(self, stream: DataFrame, progress: Progress) -> StreamingQuery:
-        return progress.each_batch(stream, self._upsert)
+        return progress.each_batch(stream, self._upsert, settings=SMALL_TASKS)
 
     def read(self) -> DataFrame:
         return self._table().read()
 
     def _upsert(self, raw: DataFrame, _: str) -> None:
-        latest = listings.current_listings(raw)
-        self._table().upsert(latest.select("detail_url", *listings.STATE, "last_seen"))
+        with scratch_scope(self.spark):
+            latest = listings.current_listings(raw)
+            self._table().upsert(latest.select("detail_url", *listings.STATE, "last_seen"))
 
     def _table(self) -> KeyedTable:
         latest_wins = listings.state_precedence("last_seen")

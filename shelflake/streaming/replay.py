@@ -10,6 +10,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflake.session import SMALL_TASKS, temporary_settings
+from shelflake.sources.layout import OPEN_FILES_SETTING
 from shelflake.sources.raw_zone import land_uploads
 from shelflake.sources.scratch import scratch_folder
 from shelflake.sources.storage import Folder
@@ -29,7 +31,10 @@ def replay_table(
     """
     home = scratch_folder(job.spark, "replay")
     waiting = Folder(job.spark, f"{home}/waiting")
-    rows.select("*", _load(unit, loads)).write.partitionBy("load").parquet(waiting.path)
+    # Spark falls back to sorting as soon as the limit of open files is reached.
+    with temporary_settings(rows.sparkSession, {**SMALL_TASKS, OPEN_FILES_SETTING: str(loads + 1)}):
+        by_load = rows.select("*", _load(unit, loads)).write.partitionBy("load")
+        by_load.parquet(waiting.path, compression="zstd")
     if not any(waiting.data_files()):
         # Without a single file there would be no batch, and so no table to return.
         rows.limit(0).write.parquet(f"{waiting.path}/load=0")

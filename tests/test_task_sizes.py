@@ -6,7 +6,10 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflake.operators import history, skew
+from shelflake.operators import history, listings, skew
+from shelflake.session import temporary_settings
+from shelflake.streaming.listings import CurrentListings
+from shelflake.streaming.replay import replay_table
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import BASE_URL, at, book, frame, iso
 
@@ -58,3 +61,26 @@ def test_price_cuts_are_spread_by_rows(assert_spread_by_rows):
 
 def test_price_history_is_spread_by_rows(assert_spread_by_rows):
     assert_spread_by_rows(history.price_history)
+
+
+@pytest.fixture
+def bulky(spark, tmp_path):
+    """Records in 16 files that each count as 8 MB, which Spark by itself reads in one task."""
+    raw = frame(spark, "raw_books", [sighting(number) for number in range(640)])
+    raw.repartition(16, "detail_url").write.parquet(str(tmp_path / "raw"))
+    settings = {"spark.sql.files.openCostInBytes": "8m", "spark.sql.files.minPartitionNum": "1"}
+    with temporary_settings(spark, settings):
+        yield spark.read.schema(raw.schema).parquet(str(tmp_path / "raw"))
+
+
+def test_a_stream_of_listings_reads_its_batches_in_small_tasks(spark, bulky, tmp_path, monkeypatch):
+    tasks, current = [], listings.current_listings
+
+    def watched(batch: DataFrame) -> DataFrame:
+        tasks.append(batch.rdd.getNumPartitions())
+        return current(batch)
+
+    monkeypatch.setattr(listings, "current_listings", watched)
+    table = replay_table(bulky, ["run_id"], CurrentListings(spark, str(tmp_path / "table")), 1)
+    assert tasks == [4]
+    assert_same_rows(table, current(bulky).select(table.columns))
