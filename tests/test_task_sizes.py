@@ -84,3 +84,7 @@ def test_a_stream_of_listings_reads_its_batches_in_small_tasks(spark, bulky, tmp
     table = replay_table(bulky, ["run_id"], CurrentListings(spark, str(tmp_path / "table")), 1)
     assert tasks == [4]
     assert_same_rows(table, current(bulky).select(table.columns))
+
+
+def test_stockout_spells_are_spread_by_rows(assert_spread_by_rows):
+    assert_spread_by_rows(history.stockout_spells)
