@@ -19,13 +19,16 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# Values may hold line breaks, so a file cannot be split and one task reads all of it.
+ROWS_PER_FILE = 250_000
+
 
 def export_csv(result: DataFrame, results_folder: str) -> str:
-    """Write a result to a new folder of its own, one file per task, and return that folder."""
+    """Write a result to a new folder of its own, in short files, and return that folder."""
     if len(result.columns) == 1 and result.schema[0].nullable:
         raise ValueError("a null in a lone column would be a blank line; select a second column")
     folder = join_path(results_folder, f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid4().hex}")
-    result.write.options(**_DIALECT).csv(folder)
+    result.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
     return folder
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflake.operators import history, listings, skew
 from shelflake.session import temporary_settings
+from shelflake.sources.exports import export_csv, read_export
 from shelflake.streaming.listings import CurrentListings
 from shelflake.streaming.replay import replay_table
 from tests.compare import assert_same_rows, rows_of
-from tests.rows import BASE_URL, at, book, frame, iso
+from tests.rows import BASE_URL, at, book, data_files, frame, iso
 
 
 def sighting(number: int) -> dict:
@@ -88,3 +89,11 @@ def test_a_stream_of_listings_reads_its_batches_in_small_tasks(spark, bulky, tmp
 
 def test_stockout_spells_are_spread_by_rows(assert_spread_by_rows):
     assert_spread_by_rows(history.stockout_spells)
+
+
+def test_a_long_export_from_one_task_is_read_back_from_several_files(spark, tmp_path):
+    result = spark.range(0, 250_001, 1, 1).selectExpr("id", "'two\\nlines' AS text")
+    folder = export_csv(result, str(tmp_path))
+    back = read_export(spark, folder, result.schema)
+    assert len(data_files(folder)) == 2
+    assert back.count() == 250_001 and result.exceptAll(back).isEmpty()
