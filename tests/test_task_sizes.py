@@ -97,3 +97,7 @@ def test_a_long_export_from_one_task_is_read_back_from_several_files(spark, tmp_
     back = read_export(spark, folder, result.schema)
     assert len(data_files(folder)) == 2
     assert back.count() == 250_001 and result.exceptAll(back).isEmpty()
+
+
+def test_band_transitions_are_spread_by_rows(assert_spread_by_rows):
+    assert_spread_by_rows(history.band_transitions)
