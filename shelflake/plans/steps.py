@@ -140,12 +140,12 @@ SELECT * RENAME (page AS source_page) FROM (SELECT {RAW_COLUMNS} FROM raw_books)
 
 def _landed_raw_zone(spark: SparkSession, data_dir: str) -> str:
     zone = scratch_folder(spark, "raw")
-    raw_zone.land_records(raw_books(spark, data_dir), zone)
+    raw_zone.land_records(raw_books(spark, data_dir), zone, bulk=True)
     return zone
 
 
 def ndjson_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table landed as date-partitioned JSON lines and read back."""
+    """The raw table landed as date-partitioned, gzipped JSON lines and read back."""
     lines = raw_zone.read_lines(spark, _landed_raw_zone(spark, data_dir))
     return records.parse_records(lines).select(*RAW_FIELDS, *DAY_COLUMNS)
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from shelflake.functions import json_lines
 from shelflake.jobs.discover import discover_raw
 from shelflake.operators import records, schema_drift
+from shelflake.plans import steps
 from shelflake.schemas import RAW_FIELDS
 from shelflake.sources import layout, raw_zone
 from shelflake.sources.catalog import RAW_TABLE, read_by_name
-from tests.compare import assert_same_rows, values_of
+from tests.compare import assert_matches_sql, assert_same_rows, values_of
 from tests.rows import book, data_files, frame, line, put_lines
 
 # Made up for the test: text that looks like the JSON around it.
@@ -91,3 +92,14 @@ def test_a_bulk_load_is_shuffled_only_to_avoid_small_files(
     bodies = [gzip.decompress(file.read_bytes()) for file in data_files(tmp_path)]
     pages = [json.loads(text)["page"] for body in bodies for text in body.splitlines()]
     assert len(bodies) == files and sorted(pages) == values_of(raw, "page")
+
+
+def assert_stored_in_a_fraction(zone) -> None:
+    stored = [file.read_bytes() for file in data_files(zone)]
+    assert 3 * sum(map(len, stored)) < sum(len(gzip.decompress(body)) for body in stored)
+
+
+def test_a_whole_table_lands_in_a_fraction_of_its_json(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(steps, "scratch_folder", lambda *_: str(tmp_path))
+    assert_matches_sql(steps.ndjson_sink(spark, small_dir), steps.NDJSON_SINK_SQL, small_dir)
+    assert_stored_in_a_fraction(tmp_path)
