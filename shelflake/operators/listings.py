@@ -12,6 +12,7 @@ from shelflake.functions import books, times
 from shelflake.operators.curation import finite_prices
 from shelflake.operators.relational import derive_once, nulls_last, top_k_per_group
 from shelflake.operators.reports import with_value_score
+from shelflake.operators.skew import heavy_keys, spread
 from shelflake.schemas import RAW_FIELDS
 from shelflake.sources.scratch import materialize_in_small_tasks
 
@@ -91,16 +92,26 @@ def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
 def dedupe_records(raw: DataFrame) -> DataFrame:
     """The earliest record of each listing in each run, with the number of its ``copies``.
 
-    Records that name no listing cannot be told apart, so they all stay.
+    Records that name no listing cannot be told apart, so they all stay. Few records are copies, so
+    merging them before the shuffle would only sort the table twice. Just heavy listings need that.
     """
     values = ["page", "price_raw", "title", "rating", "availability", "scraped_at"]
     earliest = F.min(F.struct(*nulls_last("seen_at", *values)))
-    merged = (
-        derive_once(listed(raw), seen_at=times.parse_instant(F.col("scraped_at")))
-        .groupBy("run_id", "detail_url")
-        .agg(earliest.alias("kept"), F.count("*").alias("copies"))
-        .withColumns({name: F.col("kept")[name] for name in values})
-    )
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("seen_at", times.parse_instant(F.col("scraped_at")))
+            .groupBy("run_id", "detail_url")
+            .agg(earliest.alias("kept"), F.count("*").alias("copies"))
+            .withColumns({name: F.col("kept")[name] for name in values})
+        )
+
+    named = listed(raw)
+    heavy = heavy_keys(named, ["detail_url"])
+    light = named if heavy is None else named.where(~heavy)
+    merged = merge(spread(light, ["detail_url"], raw.count()))
+    if heavy is not None:
+        merged = merged.union(merge(named.where(heavy)))
     unnamed = raw.where(~books.names_listing(F.col("detail_url"))).withColumn("copies", F.lit(1))
     columns = ["run_id", *RAW_FIELDS, "copies"]
     return merged.select(*columns).union(unnamed.select(*columns))

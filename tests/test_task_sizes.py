@@ -101,3 +101,12 @@ def test_a_long_export_from_one_task_is_read_back_from_several_files(spark, tmp_
 
 def test_band_transitions_are_spread_by_rows(assert_spread_by_rows):
     assert_spread_by_rows(history.band_transitions)
+
+
+def test_records_are_deduplicated_spread_by_rows(assert_spread_by_rows):
+    assert_spread_by_rows(listings.dedupe_records)
+
+
+def test_copies_of_heavy_and_light_listings_are_merged_alike(spark, few_rows_are_heavy):
+    raw = frame(spark, "raw_books", [book()] * 20 + [sighting(0)] * 2 + [book(detail_url=None)] * 2)
+    assert sorted(row.copies for row in listings.dedupe_records(raw).collect()) == [1, 1, 2, 20]
