@@ -13,7 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelflake.functions.times import utc_date
 from shelflake.operators import history, listings
+from shelflake.operators.skew import narrowed
 from shelflake.session import SMALL_TASKS
+from shelflake.sources.layout import fills_files
 from shelflake.sources.scratch import materialize, scratch_scope
 from shelflake.sources.snapshots import KeyedTable
 from shelflake.streaming.logs import DatedLog, days_of
@@ -55,7 +57,7 @@ class PriceAlerts(StreamingJob):
     min_percent: int = 20
 
     def watch(self, stream: DataFrame, progress: Progress) -> StreamingQuery:
-        return progress.each_batch(stream, self._absorb)
+        return progress.each_batch(stream, self._absorb, settings=SMALL_TASKS)
 
     def read(self) -> DataFrame:
         return self._alerts().read().where(F.col("price_gbp").isNotNull())
@@ -68,33 +70,38 @@ class PriceAlerts(StreamingJob):
             points = materialize(points, "points")
             touched = materialize(_touched_listings(points, latest), "listings")
             self._judge(points, touched, log)
-            log.append(points, load_id)
+            log.append(points, load_id, fills_files(points, ["day"]))
             weeks = F.array_union("weeks", F.coalesce("known.weeks", "weeks")).alias("weeks")
             last = F.least("last", "known.last").alias("last")
             latest.upsert(touched.select("detail_url", last, weeks))
 
     def _judge(self, points: DataFrame, touched: DataFrame, log: DatedLog) -> None:
-        """Store the alerts from each listing's earliest new sighting on. Repeating this is safe."""
+        """Store the alerts from each listing's earliest new sighting on. Repeating this is safe.
+
+        The history is thinned out at its scan and shuffled once. Sightings from outside a listing's
+        stretch may remain: they change no alert within it, and no alert outside it is stored.
+        """
         is_late = F.col("since") <= F.col("known.last.seen_at")
         around = F.explode(_known_weeks_around()).alias("day")
-        needed = touched.where(is_late).select("detail_url", "since", around)
+        needed = touched.where(is_late).select("detail_url", around)
         weeks = days_of(needed)
 
-        earlier = log.read(weeks).join(needed, ["detail_url", "day"], "left_semi")
+        earlier = log.read(weeks)
+        if weeks:
+            key = F.xxhash64("detail_url", "day").alias("key")
+            earlier = narrowed(earlier.select("*", key), needed.select(key), "key")
         last = touched.where(~is_late).select("detail_url", "known.last.*")
         context = [rows.select(*_POINT, "price_gbp") for rows in (points, earlier, last)]
         weigh = points.select("detail_url").union(log.read(weeks).select("detail_url"))
         drops = history.price_drops(reduce(DataFrame.union, context), self.min_percent, weigh)
-        is_affected = F.col("seen_at") >= F.col("since")
-        standing = drops.join(touched.select("detail_url", "since"), "detail_url")
-        standing = standing.where(is_affected)
 
         alerts = self._alerts()
         if weeks:
             # An alert that no longer stands is left without a price.
-            stored = alerts.read().withColumn("day", _week()).join(needed, ["detail_url", "day"])
-            standing = standing.join(stored.where(is_affected).select(_POINT), _POINT, "full")
-        alerts.upsert(standing.drop("since"))
+            drops = drops.join(alerts.read().select(_POINT), _POINT, "full")
+        stretches = touched.select("detail_url", "since", _week_after().alias("until"))
+        is_affected = (F.col("seen_at") >= F.col("since")) & (_week() <= F.col("until"))
+        alerts.upsert(drops.join(stretches, "detail_url").where(is_affected).select(drops.columns))
 
     def _alerts(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.path}/alerts", _POINT)
@@ -106,10 +113,15 @@ def _week() -> Column:
 
 def _known_weeks_around() -> Column:
     """A listing's known weeks, from the last before its new points to the first after them."""
-    first, last = F.array_min("weeks"), F.array_max("weeks")
+    first = F.array_min("weeks")
     low = F.coalesce(F.array_max(F.filter("known.weeks", lambda week: week < first)), first)
-    high = F.coalesce(F.array_min(F.filter("known.weeks", lambda week: week > last)), last)
-    return F.filter("known.weeks", lambda week: week.between(low, high))
+    return F.filter("known.weeks", lambda week: week.between(low, _week_after()))
+
+
+def _week_after() -> Column:
+    """A listing's first known week after its new points, or else the last week of those."""
+    last = F.array_max("weeks")
+    return F.coalesce(F.array_min(F.filter("known.weeks", lambda week: week > last)), last)
 
 
 def _touched_listings(points: DataFrame, latest: KeyedTable) -> DataFrame:

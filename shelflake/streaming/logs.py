@@ -19,9 +19,9 @@ class DatedLog:
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(f"{columns}, day date")
 
-    def append(self, rows: DataFrame, load_id: str) -> None:
-        """Add the log's columns of ``rows``, once for each load id."""
-        layout = FileLayout(partition_by=["day"])
+    def append(self, rows: DataFrame, load_id: str, in_place: bool = False) -> None:
+        """Add the log's columns of ``rows``, once for each load id; unshuffled if ``in_place``."""
+        layout = FileLayout("parquet", ["day"], {"compression": "zstd"}, in_place=in_place)
         append_once(rows.select(self._schema.names), self._folder.path, load_id, layout)
 
     def read(self, days: Iterable[date | str] | None = None) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflake.operators import history, listings, skew
 from shelflake.session import temporary_settings
 from shelflake.sources.exports import export_csv, read_export
-from shelflake.streaming.listings import CurrentListings
+from shelflake.streaming.listings import CurrentListings, PriceAlerts
 from shelflake.streaming.replay import replay_table
-from tests.compare import assert_same_rows, rows_of
+from shelflake.streaming.runner import Progress, stream_parquet
+from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.rows import BASE_URL, at, book, data_files, frame, iso
 
 
@@ -110,3 +111,30 @@ def test_records_are_deduplicated_spread_by_rows(assert_spread_by_rows):
 def test_copies_of_heavy_and_light_listings_are_merged_alike(spark, few_rows_are_heavy):
     raw = frame(spark, "raw_books", [book()] * 20 + [sighting(0)] * 2 + [book(detail_url=None)] * 2)
     assert sorted(row.copies for row in listings.dedupe_records(raw).collect()) == [1, 1, 2, 20]
+
+
+def test_a_long_history_of_prices_is_not_shuffled_for_a_join(spark, tmp_path, monkeypatch):
+    def seen(listing: str, week: int, price: int) -> dict:
+        return book(detail_url=listing, scraped_at=iso(at(weeks=week)), price_raw=f"£{price}.00")
+
+    # The late sightings bring in weeks 0, 2, 8 and 10, across whose gap "a" seems to halve.
+    early = [seen("a", week, price) for week, price in ((0, 40), (2, 40), (5, 20), (8, 20))]
+    early += [seen("b", 8, 40), seen("b", 10, 30)]
+    late = [seen("a", 1, 60), seen("b", 9, 35)]
+    expected = history.price_drops(listings.sightings(frame(spark, "raw_books", early + late)))
+    plans, price_drops = [], history.price_drops
+
+    def watched(sightings: DataFrame, *options) -> DataFrame:
+        plans.append(plan_of(sightings))
+        return price_drops(sightings, *options)
+
+    monkeypatch.setattr(history, "price_drops", watched)
+    monkeypatch.setattr(skew, "BROADCAST_IDS", 0)
+    job, inbox = PriceAlerts(spark, str(tmp_path / "alerts")), str(tmp_path / "inbox")
+    for batch in (early, late):
+        raw = frame(spark, "raw_books", batch)
+        raw.write.mode("append").parquet(inbox)
+        stream = stream_parquet(spark, inbox, raw.schema)
+        job.watch(stream, Progress(str(tmp_path / "progress"))).awaitTermination()
+    assert_same_rows(job.read(), expected)
+    assert len(plans) == 2 and "Join" not in plans[1]
