@@ -138,3 +138,8 @@ def test_a_long_history_of_prices_is_not_shuffled_for_a_join(spark, tmp_path, mo
         job.watch(stream, Progress(str(tmp_path / "progress"))).awaitTermination()
     assert_same_rows(job.read(), expected)
     assert len(plans) == 2 and "Join" not in plans[1]
+
+
+def test_best_value_per_shop_reads_in_small_tasks(spark, bulky):
+    rows, most = with_most_tasks(spark, lambda: listings.best_value_per_shop(bulky))
+    assert len(rows) == 15 and most >= 8
