@@ -143,3 +143,8 @@ def test_a_long_history_of_prices_is_not_shuffled_for_a_join(spark, tmp_path, mo
 def test_best_value_per_shop_reads_in_small_tasks(spark, bulky):
     rows, most = with_most_tasks(spark, lambda: listings.best_value_per_shop(bulky))
     assert len(rows) == 15 and most >= 8
+
+
+def test_current_listings_reads_in_small_tasks(spark, bulky):
+    rows, most = with_most_tasks(spark, lambda: listings.current_listings(bulky))
+    assert len(rows) == 160 and most >= 8
