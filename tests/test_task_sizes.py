@@ -148,3 +148,8 @@ def test_best_value_per_shop_reads_in_small_tasks(spark, bulky):
 def test_current_listings_reads_in_small_tasks(spark, bulky):
     rows, most = with_most_tasks(spark, lambda: listings.current_listings(bulky))
     assert len(rows) == 160 and most >= 8
+
+
+def test_price_rating_frontier_reads_in_small_tasks(spark, bulky):
+    rows, most = with_most_tasks(spark, lambda: listings.price_rating_frontier(bulky))
+    assert len(rows) == 160 and most >= 8
