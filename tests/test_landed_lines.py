@@ -103,3 +103,9 @@ def test_a_whole_table_lands_in_a_fraction_of_its_json(spark, small_dir, tmp_pat
     monkeypatch.setattr(steps, "scratch_folder", lambda *_: str(tmp_path))
     assert_matches_sql(steps.ndjson_sink(spark, small_dir), steps.NDJSON_SINK_SQL, small_dir)
     assert_stored_in_a_fraction(tmp_path)
+
+
+def test_a_whole_table_is_registered_from_compressed_files(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(steps, "scratch_folder", lambda *_: str(tmp_path))
+    assert_matches_sql(steps.register_table(spark, small_dir), steps.REGISTER_TABLE_SQL, small_dir)
+    assert_stored_in_a_fraction(tmp_path)
