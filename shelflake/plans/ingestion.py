@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflake.functions.markup import Field
 from shelflake.jobs.ingest import ingest
 from shelflake.operators import accounting, cards, crawls
-from shelflake.operators.extraction import extract_records
+from shelflake.operators.extraction import extract_records, materialize_extracted
 from shelflake.plans.shared_sql import REQUESTS
 from shelflake.plans.workspace import pages_and_runs, raw_books
 from shelflake.sources.scratch import scratch_folder
@@ -58,23 +58,25 @@ FROM runs"""
 def extract_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product card of every fetched page, with its fields as found."""
     pages = crawls.requests(read_table(spark, data_dir, "fetched_pages"), "html")
-    return cards.extract_cards(pages).select(*cards.CARD, *cards.FOUND_FIELDS)
+    found = cards.extract_cards(pages).select(*cards.CARD, *cards.FOUND_FIELDS)
+    return materialize_extracted(found)
 
 
 def extract_with_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same extractor on another site's pages: heading, advert, first link and footer."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "html")
-    return extract_records(pages, "body", ARTICLE_FIELDS)
+    return materialize_extracted(extract_records(pages, "body", ARTICLE_FIELDS))
 
 
 def records_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of cards on each page that came without an error."""
-    return cards.records_per_page(read_table(spark, data_dir, "fetched_pages"))
+    pages = read_table(spark, data_dir, "fetched_pages")
+    return materialize_extracted(cards.records_per_page(pages))
 
 
 def strict_card_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The malformed cards for which a strict ingest fails a run."""
-    return cards.card_faults(read_table(spark, data_dir, "fetched_pages"))
+    return materialize_extracted(cards.card_faults(read_table(spark, data_dir, "fetched_pages")))
 
 
 def strict_ingest_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +86,7 @@ def strict_ingest_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def selector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signs of a layout change, per shop and day: empty pages and selectors that find nothing."""
-    return cards.selector_coverage(*pages_and_runs(spark, data_dir))
+    return materialize_extracted(cards.selector_coverage(*pages_and_runs(spark, data_dir)))
 
 
 def changed_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ def _all_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _card_fields(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return cards.with_card_fields(_all_cards(spark, data_dir)).select(*cards.CARD, *columns)
+    fields = cards.with_card_fields(_all_cards(spark, data_dir))
+    return materialize_extracted(fields.select(*cards.CARD, *columns))
 
 
 def extract_title(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,8 @@ def extract_detail_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's link and its address below its catalogue; null if its run is unknown."""
     _, runs = pages_and_runs(spark, data_dir)
     placed = _all_cards(spark, data_dir).join(runs.select("run_id", "base_url"), "run_id", "left")
-    return cards.with_book_fields(placed).select(*cards.CARD, "href", "detail_url")
+    links = cards.with_book_fields(placed).select(*cards.CARD, "href", "detail_url")
+    return materialize_extracted(links)
 
 
 def _extracted(spark: SparkSession, data_dir: str) -> DataFrame:

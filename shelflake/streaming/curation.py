@@ -14,6 +14,7 @@ from shelflake.operators.curation import DEFAULT_RULES, CurationRules, curate
 from shelflake.operators.records import parse_records
 from shelflake.operators.skew import narrowed
 from shelflake.schemas import CURATED, RAW_FIELDS, RAW_RECORD
+from shelflake.session import SMALL_BATCHES
 from shelflake.sources.curated_zone import append_curated, read_curated
 from shelflake.sources.scratch import materialize, scratch_scope
 from shelflake.streaming.logs import DatedLog, days_of
@@ -58,7 +59,8 @@ class PageCuration(StreamingJob):
     rules: CurationRules = DEFAULT_RULES
 
     def watch(self, stream: DataFrame, progress: Progress) -> StreamingQuery:
-        return progress.each_batch(stream.where(F.col("status") == OK), self._absorb)
+        answered = stream.where(F.col("status") == OK)
+        return progress.each_batch(answered, self._absorb, settings=SMALL_BATCHES)
 
     def read(self) -> DataFrame:
         return read_curated(self.spark, self.path, CURATED_CARDS)

@@ -16,6 +16,7 @@ PAGES = 600
 QUERIES = {
     "ingest_catalogue": PAGES,
     "json_preview": 3,
+    "extract_price_text": PAGES,
 }
 
 
