@@ -1,6 +1,6 @@
 """Recognising the same book behind different links and titles."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflake.functions import books, prices, times, titles
@@ -8,7 +8,8 @@ from shelflake.operators.components import connected_components, star_links
 from shelflake.operators.curation import with_price
 from shelflake.operators.editions import STANDARD_EDITION, split_editions
 from shelflake.operators.listings import listed
-from shelflake.operators.skew import join_summary
+from shelflake.operators.relational import derive_once
+from shelflake.operators.skew import join_summary, narrowed, spread
 from shelflake.sources.scratch import materialize
 
 # A word that is this many times rarer than its near twin is taken for a typo of it.
@@ -52,9 +53,12 @@ def match_books(raw: DataFrame) -> DataFrame:
         F.max("seen_at").alias("last_seen"),
     )
     letters = F.coalesce(F.nullif(F.array_join("name", ""), F.lit("")), "title")
-    spellings = split_editions(namings).withColumn("work", F.xxhash64(letters))
+    # Until the last join a link only tells a shop's listings apart, which its hash does as well.
+    brief = namings.withColumn("detail_url", F.xxhash64("detail_url"))
+    spellings = split_editions(brief).withColumn("work", F.xxhash64(letters))
     spellings = materialize(spellings, "spellings")
-    named = namings.join(spellings.select("title", "work"), "title")
+    named = brief.join(spellings.select("title", "work"), "title").drop("title", "records")
+    named = materialize(named, "named-works")
     works = materialize(_works(spellings, named), "works")
     same_book = connected_components(_typo_links(works).union(_renaming_links(named, works)))
 
@@ -91,20 +95,29 @@ def _works(spellings: DataFrame, named: DataFrame) -> DataFrame:
 
 
 def _typo_links(works: DataFrame) -> DataFrame:
-    """Links from each work to the most listed work within one letter of it, if that is a typo."""
+    """Links from each work to the most listed work within one letter of it, if that is a typo.
+
+    The variants are the bulk of all matching, so they are shuffled once and as three numbers. The
+    works that share one are bounded by its length times the alphabet, so a window can hold them.
+    """
     variant = F.explode(titles.one_letter_less(F.col("letters"))).alias("variant")
-    numbering = titles.numbering(F.array_join("name", " ")).alias("numbering")
+    numbering = titles.numbering(F.array_join("name", " "))
     spelled = works.where(F.size("name") > 0).withColumn("letters", F.array_join("name", ""))
-    variants = spelled.select("work", "listings", numbering, variant)
-    hubs = (
-        variants.groupBy("numbering", "variant")
-        .agg(F.max(F.struct("listings", "work"))["work"].alias("a"), F.count("*").alias("works"))
-        .where(F.col("works") > 1)
+    variants = (
+        derive_once(spelled, numbering=numbering)
+        .select("work", "listings", "numbering", variant)
+        .select("work", "listings", F.xxhash64("numbering", "variant").alias("variant"))
+    )
+    count = spelled.agg(F.sum(F.length("letters") + 1)).first()[0] or 0
+    most_listed = Window.partitionBy("variant").orderBy(F.desc("listings"), F.desc("work"))
+    pairs = spread(variants, ["variant"], count).select(
+        F.first("work").over(most_listed).alias("a"), F.col("work").alias("b")
     )
-    pairs = join_summary(variants, hubs, ["numbering", "variant"])
-    pairs = pairs.select("a", F.col("work").alias("b")).where(F.col("a") != F.col("b")).distinct()
+    pairs = materialize(pairs.where(F.col("a") != F.col("b")).distinct(), "near-works")
+    ends = {end: pairs.select(end) for end in pairs.columns}
     for end, name in (("a", "usual"), ("b", "other")):
-        pairs = pairs.join(spelled.select(F.col("work").alias(end), F.struct("*").alias(name)), end)
+        described = spelled.select(F.col("work").alias(end), F.struct("*").alias(name))
+        pairs = pairs.join(narrowed(described, ends[end], end), end)
     return pairs.where(_is_typo(F.col("usual"), F.col("other"))).select("a", "b")
 
 

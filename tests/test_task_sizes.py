@@ -6,7 +6,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflake.operators import history, listings, skew
+from shelflake.operators import history, identity, listings, skew
 from shelflake.session import temporary_settings
 from shelflake.sources.exports import export_csv, read_export
 from shelflake.streaming.listings import CurrentListings, PriceAlerts
@@ -153,3 +153,13 @@ def test_current_listings_reads_in_small_tasks(spark, bulky):
 def test_price_rating_frontier_reads_in_small_tasks(spark, bulky):
     rows, most = with_most_tasks(spark, lambda: listings.price_rating_frontier(bulky))
     assert len(rows) == 160 and most >= 8
+
+
+def test_the_variants_of_titles_are_spread_by_their_number(spark, monkeypatch):
+    tasks = 3 * spark.sparkContext.defaultParallelism + 5
+    titles = [f"The {word} Keeper{' on' * tasks}" for word in ["Lighthouse"] * 3 + ["Lighthose"]]
+    rows = [book(shop_id=shop, title=title) for shop, title in enumerate(titles)]
+    raw = frame(spark, "raw_books", rows)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 4)
+    found, most = with_most_tasks(spark, lambda: identity.match_books(raw).select("book_title"))
+    assert found == [(titles[0],)] * 4 and most >= tasks
