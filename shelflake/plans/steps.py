@@ -67,7 +67,8 @@ def _extracted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamp_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and when each record of the successful runs was scraped, and its upload day."""
-    return _extracted(spark, data_dir).select(*cards.CARD, "scraped_at", *DAY_COLUMNS)
+    stamps = _extracted(spark, data_dir).select(*cards.CARD, "scraped_at", *DAY_COLUMNS)
+    return materialize_extracted(stamps)
 
 
 def json_preview(spark: SparkSession, data_dir: str) -> DataFrame:

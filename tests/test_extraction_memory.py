@@ -17,6 +17,7 @@ QUERIES = {
     "ingest_catalogue": PAGES,
     "json_preview": 3,
     "extract_price_text": PAGES,
+    "stamp_provenance": PAGES,
 }
 
 
