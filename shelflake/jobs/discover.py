@@ -32,18 +32,24 @@ _NOTHING_KNOWN = {"types": {}, "days": {}}
 
 
 def discover_raw(
-    spark: SparkSession, zone: str, database: str = DATABASE, table: str = RAW_TABLE
+    spark: SparkSession,
+    zone: str,
+    database: str = DATABASE,
+    table: str = RAW_TABLE,
+    *,
+    by_file: bool = False,
 ) -> KeyTypes:
     """Register the raw zone with all its partitions and one schema that fits all its files.
 
     New keys become columns and types widen. A key that the new files lack is logged and kept.
-    Returns the type of every key.
+    A day that changed is read whole. With ``by_file``, which costs a listing of the zone, only its
+    new files are. Returns the type of every key.
     """
     journal = _discoveries(spark, zone)
     number, note = journal.latest()
     known = note or _NOTHING_KNOWN
     # Files are noted before their partitions are registered, so that none is noted but not read.
-    files, is_new = _note_files(spark, zone, known.get("files"))
+    files, is_new = _note_files(spark, zone, known.get("files")) if by_file else (None, F.lit(True))
     lines = raw_table.register_lines(spark, zone, database, table)
 
     days = raw_table.day_usage(spark, zone, database, table)

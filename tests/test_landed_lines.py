@@ -76,7 +76,7 @@ def test_discovery_reads_only_a_late_file_unless_it_seems_old(
     monkeypatch.setattr(schema_drift, "key_types", watched)
     for key, written in (("first", 2000), ("late", 3000), ("copied", 1000)):
         os.utime(put_lines(tmp_path, "2025-01-06", line(**{key: 1})), (written, written))
-        assert discover_raw(spark, str(tmp_path), database)[key] == "bigint"
+        assert discover_raw(spark, str(tmp_path), database, by_file=True)[key] == "bigint"
     assert read == [1, 1, 3]
 
 
