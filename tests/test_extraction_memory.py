@@ -22,11 +22,11 @@ QUERIES = {
 
 
 def test_python_memory_does_not_grow_with_the_batch():
-    scanner = RecordScanner("article", [Field("title", "a", "title")])
+    scanner = RecordScanner("article", [Field("title", "h3")])
     arrow_type = pa.list_(pa.struct([("title", pa.string())]))
 
     def peak(count: int) -> int:
-        pages = pa.array([card("x" * 2000)] * count + [None])
+        pages = pa.array(["<article><h3>" + "x" * 2000] * count + [None])
         tracemalloc.start()
         found = extraction.scan_batch(scanner, pages, arrow_type)
         _, most = tracemalloc.get_traced_memory()
