@@ -38,7 +38,9 @@ def replay_table(
     if not any(waiting.data_files()):
         # Without a single file there would be no batch, and so no table to return.
         rows.limit(0).write.parquet(f"{waiting.path}/load=0")
-    return _deliver(home, loads, partial(stream_parquet, schema=rows.schema), job)
+    # A file source sizes its tasks by the session that opened it, at the time of each batch.
+    with temporary_settings(job.spark, SMALL_TASKS):
+        return _deliver(home, loads, partial(stream_parquet, schema=rows.schema), job)
 
 
 def replay_uploads(files: DataFrame, job: StreamingJob, loads: int = LOADS) -> DataFrame:
