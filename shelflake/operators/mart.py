@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelflake.functions import books
 from shelflake.functions.times import utc_date
 from shelflake.operators.listings import STATE, sightings, state_precedence
-from shelflake.sources.scratch import materialize
+from shelflake.operators.skew import spread
+from shelflake.sources.scratch import materialize_in_small_tasks
 
 _LISTING = ("shop_id", "detail_url")
 
@@ -42,7 +43,7 @@ def build_star(raw: DataFrame, shops: DataFrame) -> Star:
         .withColumn("new_key", F.when(F.col("is_new"), F.monotonically_increasing_id()))
         .withColumn("listing_key", F.last("new_key", ignorenulls=True).over(by_date))
     )
-    days = materialize(days, "daily-states")
+    days = materialize_in_small_tasks(days, "daily-states")
 
     category = books.price_category(F.col("price_gbp")).alias("price_category")
     dates = days.select("scrape_date").distinct()
@@ -70,8 +71,8 @@ def broken_dimensions(star: Star) -> list[str]:
 
 
 def flatten(star: Star) -> DataFrame:
-    """Every fact with its three dimensions."""
-    rows = star.daily_facts
+    """Every fact with its three dimensions. The calendar bounds the facts of one version."""
+    rows = spread(star.daily_facts, ["listing_key"], star.daily_facts.count())
     for name, key in _KEYS.items():
         rows = rows.join(getattr(star, name), key)
     return rows.select(

@@ -6,7 +6,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflake.operators import history, identity, listings, skew
+from shelflake.operators import history, identity, listings, mart, skew
 from shelflake.session import temporary_settings
 from shelflake.sources.exports import export_csv, read_export
 from shelflake.streaming.listings import CurrentListings, PriceAlerts
@@ -163,3 +163,14 @@ def test_the_variants_of_titles_are_spread_by_their_number(spark, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 4)
     found, most = with_most_tasks(spark, lambda: identity.match_books(raw).select("book_title"))
     assert found == [(titles[0],)] * 4 and most >= tasks
+
+
+def test_daily_facts_are_built_in_small_tasks(spark, bulky):
+    shops = frame(spark, "shops", [])
+    rows, most = with_most_tasks(spark, lambda: mart.build_star(bulky, shops).daily_facts)
+    assert len(rows) == 640 and most >= 8
+
+
+def test_facts_meet_their_dimensions_spread_by_rows(spark, assert_spread_by_rows):
+    shops = frame(spark, "shops", [])
+    assert_spread_by_rows(lambda raw: mart.flatten(mart.build_star(raw, shops)).drop("listing_key"))
