@@ -7,12 +7,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Sorting this many raw records takes some 64 MB.
+ROWS_PER_TASK = 200_000
+
 HEAVY_ROWS_SETTING = "spark.shelflake.heavyKeyRows"
 
-# Without that setting a key is heavy from a twentieth of all rows, kept within these limits.
+# Without that setting a key is heavy from a twentieth of all rows, kept within these limits. A
+# light key is sorted whole, so the upper limit bounds what it adds to a task.
 _HEAVY_ONE_IN = 20
 _NEVER_HEAVY_BELOW = 50_000
-_ALWAYS_HEAVY_FROM = 5_000_000
+_ALWAYS_HEAVY_FROM = 2 * ROWS_PER_TASK
 
 _SLOTS = 2**16
 _TIMES_THE_AVERAGE = 4
@@ -20,9 +24,6 @@ _TIMES_THE_AVERAGE = 4
 # A hash table of this many numbers takes some 64 MB.
 BROADCAST_IDS = 2_000_000
 
-# Sorting this many raw records takes some 64 MB.
-ROWS_PER_TASK = 200_000
-
 
 class KeyWeights(NamedTuple):
     """The number of ``rows`` in a table, and its :func:`heavy_keys`."""

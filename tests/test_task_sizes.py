@@ -5,6 +5,7 @@ from uuid import uuid4
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelflake.operators import history, identity, listings, mart, skew
 from shelflake.session import temporary_settings
@@ -174,3 +175,11 @@ def test_daily_facts_are_built_in_small_tasks(spark, bulky):
 def test_facts_meet_their_dimensions_spread_by_rows(spark, assert_spread_by_rows):
     shops = frame(spark, "shops", [])
     assert_spread_by_rows(lambda raw: mart.flatten(mart.build_star(raw, shops)).drop("listing_key"))
+
+
+def test_a_listing_that_overfills_a_task_is_heavy_even_as_a_small_share(spark):
+    listing = F.when(F.col("id") % 25 == 0, -1).otherwise(F.col("id") % 1000)
+    rows = spark.range(10_000_000).select(listing.alias("listing"))
+    heavy = skew.heavy_keys(rows, ["listing"])
+    assert heavy is not None
+    assert rows_of(rows.where(heavy).groupBy("listing").count()) == [(-1, 400_000)]
