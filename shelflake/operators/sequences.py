@@ -121,11 +121,12 @@ class Ordering:
         Both give the same rows; slicing costs extra passes, which only heavy keys need. Key sizes
         are measured on ``weigh``, a cheaper table with at least as many rows per key, if given.
         """
-        size, heavy = weigh_keys(rows if weigh is None else weigh, self.keys)
-        unsliced = replace(self, stretch=None, size=size)
+        heavy, light_rows, heavy_rows = weigh_keys(rows if weigh is None else weigh, self.keys)
+        unsliced = replace(self, stretch=None, size=light_rows)
         if heavy is None:
             return analyse(rows, unsliced)
-        return analyse(rows.where(~heavy), unsliced).unionByName(analyse(rows.where(heavy), self))
+        sliced = replace(self, size=heavy_rows)
+        return analyse(rows.where(~heavy), unsliced).unionByName(analyse(rows.where(heavy), sliced))
 
     def places(self, rows: DataFrame) -> GroupedData:
         """Group the rows that share a place in the order, to reduce them to one.
@@ -156,13 +157,15 @@ class Ordering:
         valued = materialize(valued.withColumn(_STRETCH, self.stretch), "stretches")
 
         # With one summary row per stretch, the plain window tells what lies beyond each stretch.
-        summaries = valued.groupBy(*stretches).agg(
+        summaries = spread(valued, stretches, self.size).groupBy(*stretches).agg(
             *(look.summary(F.col(name), place).alias(name) for name, look in looks.items())
         )
+        summaries = spread(summaries, self.keys, self.size)
         beyond = Ordering(self.keys, (_STRETCH,))._scan(summaries, looks)
 
         # That answer is put before and after the stretch's own rows, where their looks find it.
         padding = beyond.withColumn(_SIDE, F.explode(F.lit([-1, 1])))
         padded = valued.withColumn(_SIDE, F.lit(0)).unionByName(padding, allowMissingColumns=True)
+        padded = spread(padded, stretches, self.size)
         scanned = Ordering(stretches, (_SIDE, *self.order))._scan(padded, looks)
         return scanned.where(F.col(_SIDE) == 0).drop(_STRETCH, _SIDE)

@@ -26,10 +26,11 @@ BROADCAST_IDS = 2_000_000
 
 
 class KeyWeights(NamedTuple):
-    """The number of ``rows`` in a table, and its :func:`heavy_keys`."""
+    """A table's :func:`heavy_keys`, and how many rows the light and the heavy keys have."""
 
-    rows: int
     heavy: Column | None
+    light_rows: int
+    heavy_rows: int
 
 
 def hash_slot(keys: Sequence[str]) -> Column:
@@ -64,11 +65,12 @@ def weigh_keys(rows: DataFrame, keys: Sequence[str]) -> KeyWeights:
     else:
         is_large_share = (size * _HEAVY_ONE_IN >= total) & (size >= _NEVER_HEAVY_BELOW)
         is_large = is_large_share | (size >= _ALWAYS_HEAVY_FROM)
-    stands_out = size >= total * (_TIMES_THE_AVERAGE / _SLOTS)
+    is_heavy = is_large & (size >= total * (_TIMES_THE_AVERAGE / _SLOTS))
 
-    heavy_slots = F.collect_list(F.when(is_large & stands_out, F.col("slot")))
-    count, heavy = slot_sizes(rows, keys).agg(F.sum(size), heavy_slots).first()
-    return KeyWeights(count or 0, hash_slot(keys).isin(heavy) if heavy else None)
+    heavy_slots = F.collect_list(F.when(is_heavy, F.col("slot")))
+    sums = [F.zeroifnull(F.sum(F.when(kind, size))) for kind in (~is_heavy, is_heavy)]
+    slots, light_rows, heavy_rows = slot_sizes(rows, keys).agg(heavy_slots, *sums).first()
+    return KeyWeights(hash_slot(keys).isin(slots) if slots else None, light_rows, heavy_rows)
 
 
 def spread(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """A larger table makes more tasks, not larger ones. All listings are made up for the tests."""
 
+from collections import Counter
 from collections.abc import Callable
 from uuid import uuid4
 
@@ -183,3 +184,15 @@ def test_a_listing_that_overfills_a_task_is_heavy_even_as_a_small_share(spark):
     heavy = skew.heavy_keys(rows, ["listing"])
     assert heavy is not None
     assert rows_of(rows.where(heavy).groupBy("listing").count()) == [(-1, 400_000)]
+
+
+def test_the_spells_of_a_heavy_listing_are_spread_by_rows(spark, monkeypatch, few_rows_are_heavy):
+    seen = [sighting(day % 4) | {"scraped_at": iso(at(days=day))} for day in range(400)]
+    raw = frame(spark, "raw_books", seen)
+    with temporary_settings(spark, {skew.HEAVY_ROWS_SETTING: "1000"}):
+        unsliced = rows_of(history.stockout_spells(raw))
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 4)
+    spells = history.stockout_spells(raw)
+    rows = rows_of(spells.withColumn("task", F.spark_partition_id()))
+    assert len(rows) == 200 and max(Counter(row[-1] for row in rows).values()) <= 10
+    assert_same_rows([row[:-1] for row in rows], unsliced)
