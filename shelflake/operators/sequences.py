@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelflake.operators.skew import spread, weigh_keys
-from shelflake.sources.scratch import materialize
+from shelflake.sources.scratch import materialize_in_small_tasks
 
 _STRETCH = "_stretch"
 _SIDE = "_side"
@@ -154,7 +154,7 @@ class Ordering:
 
     def _scan_by_stretch(self, valued: DataFrame, looks: Mapping[str, Look]) -> DataFrame:
         stretches, place = (*self.keys, _STRETCH), F.struct(*self.order)
-        valued = materialize(valued.withColumn(_STRETCH, self.stretch), "stretches")
+        valued = materialize_in_small_tasks(valued.withColumn(_STRETCH, self.stretch), "stretches")
 
         # With one summary row per stretch, the plain window tells what lies beyond each stretch.
         summaries = spread(valued, stretches, self.size).groupBy(*stretches).agg(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelflake.operators import history, identity, listings, mart, skew
 from shelflake.session import temporary_settings
+from shelflake.sources import scratch
 from shelflake.sources.exports import export_csv, read_export
 from shelflake.streaming.listings import CurrentListings, PriceAlerts
 from shelflake.streaming.replay import replay_table
@@ -196,3 +197,18 @@ def test_the_spells_of_a_heavy_listing_are_spread_by_rows(spark, monkeypatch, fe
     rows = rows_of(spells.withColumn("task", F.spark_partition_id()))
     assert len(rows) == 200 and max(Counter(row[-1] for row in rows).values()) <= 10
     assert_same_rows([row[:-1] for row in rows], unsliced)
+
+
+def test_the_bands_of_a_heavy_listing_are_read_in_small_tasks(
+    spark, bulky, monkeypatch, few_rows_are_heavy
+):
+    tasks, store = [], scratch.store
+
+    def watched(rows: DataFrame, path: str) -> DataFrame:
+        tasks.append(bulky.select("rating").rdd.getNumPartitions())
+        return store(rows, path)
+
+    monkeypatch.setattr(scratch, "store", watched)
+    one_listing = bulky.withColumn("detail_url", F.lit(f"{BASE_URL}/0.html"))
+    assert rows_of(history.band_transitions(one_listing)) == [("high", "high", 3, 1, 1.0)]
+    assert tasks == [8]
