@@ -2,9 +2,12 @@
 
 A listing's latest state is picked by an aggregate, so each task first reduces its own rows and a
 listing that floods the table costs one row per task. To do so a task sorts its rows, which is why
-the states are computed in small tasks and stored.
+the states are computed in small tasks and stored. Where the files cannot be read in small tasks,
+the light listings are first spread over tasks by their rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,9 +15,10 @@ from shelflake.functions import books, times
 from shelflake.operators.curation import finite_prices
 from shelflake.operators.relational import derive_once, nulls_last, top_k_per_group
 from shelflake.operators.reports import with_value_score
-from shelflake.operators.skew import heavy_keys, spread
+from shelflake.operators.skew import heavy_keys, overfills_a_task, spread, weigh_keys
 from shelflake.schemas import RAW_FIELDS
-from shelflake.sources.scratch import materialize_in_small_tasks
+from shelflake.session import SMALL_TASKS, temporary_settings
+from shelflake.sources.scratch import materialize
 
 STATE = ("title", "price_gbp", "rating", "in_stock")
 _OFFER = ("detail_url", "title", "price_gbp", "rating")
@@ -55,6 +59,18 @@ def state_precedence(time: str = "seen_at") -> list[Column]:
 def latest_states(raw: DataFrame, *keys: str) -> DataFrame:
     """Per group of ``keys``: its latest sighting's state, and when and how often it was seen."""
     seen = sightings(raw).withColumn("in_stock", books.in_stock(F.col("availability")))
+    with temporary_settings(raw.sparkSession, SMALL_TASKS):
+        if not overfills_a_task(raw):
+            return materialize(_states_of(seen, keys), "latest-states")
+        heavy, light_rows, _ = weigh_keys(listed(raw), keys)
+        light = seen if heavy is None else seen.where(~heavy)
+        states = _states_of(spread(light, keys, light_rows), keys)
+        if heavy is not None:
+            states = states.union(_states_of(seen.where(heavy), keys))
+        return materialize(states, "latest-states")
+
+
+def _states_of(seen: DataFrame, keys: Sequence[str]) -> DataFrame:
     summary = seen.groupBy(*keys).agg(
         F.min(F.struct(*state_precedence())).alias("latest"),
         F.min("seen_at").alias("first_seen"),
@@ -62,8 +78,7 @@ def latest_states(raw: DataFrame, *keys: str) -> DataFrame:
         F.count("*").alias("sightings"),
     )
     state = [F.col("latest")[name].alias(name) for name in STATE]
-    states = summary.select(*keys, *state, "first_seen", "last_seen", "sightings")
-    return materialize_in_small_tasks(states, "latest-states")
+    return summary.select(*keys, *state, "first_seen", "last_seen", "sightings")
 
 
 def current_listings(raw: DataFrame) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # Sorting this many raw records takes some 64 MB.
 ROWS_PER_TASK = 200_000
 
+# Up to this many times as much, a task's own rows are not worth a shuffle to divide them.
+_TOLERATED_EXCESS = 5
+
 HEAVY_ROWS_SETTING = "spark.shelflake.heavyKeyRows"
 
 # Without that setting a key is heavy from a twentieth of all rows, kept within these limits. A
@@ -73,6 +76,15 @@ def weigh_keys(rows: DataFrame, keys: Sequence[str]) -> KeyWeights:
     return KeyWeights(hash_slot(keys).isin(slots) if slots else None, light_rows, heavy_rows)
 
 
+def overfills_a_task(rows: DataFrame) -> bool:
+    """Whether some task reads far more rows than it should sort. Costs one count of the rows.
+
+    No setting prevents that, because a Parquet row group goes to one task however long it is.
+    """
+    sizes = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    return (sizes.agg(F.max("count")).first()[0] or 0) > _TOLERATED_EXCESS * ROWS_PER_TASK
+
+
 def spread(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     """Shuffle about ``count`` rows by light ``keys``, into tasks that do not grow with the table.
 

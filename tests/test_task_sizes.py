@@ -212,3 +212,19 @@ def test_the_bands_of_a_heavy_listing_are_read_in_small_tasks(
     one_listing = bulky.withColumn("detail_url", F.lit(f"{BASE_URL}/0.html"))
     assert rows_of(history.band_transitions(one_listing)) == [("high", "high", 3, 1, 1.0)]
     assert tasks == [8]
+
+
+@pytest.fixture
+def in_one_row_group(spark, tmp_path):
+    """Store records so that one task has to read them all."""
+
+    def stored(raw: DataFrame) -> DataFrame:
+        return scratch.store(raw.coalesce(1), str(tmp_path / uuid4().hex))
+
+    return stored
+
+
+def test_best_values_from_a_long_row_group_are_spread_by_rows(
+    assert_spread_by_rows, in_one_row_group
+):
+    assert_spread_by_rows(lambda raw: listings.best_value_per_shop(in_one_row_group(raw)))
