@@ -228,3 +228,11 @@ def test_best_values_from_a_long_row_group_are_spread_by_rows(
     assert_spread_by_rows, in_one_row_group
 ):
     assert_spread_by_rows(lambda raw: listings.best_value_per_shop(in_one_row_group(raw)))
+
+
+@pytest.mark.parametrize("copies", [0, 20])
+def test_current_listings_from_a_long_row_group_are_spread_by_rows(
+    spark, assert_spread_by_rows, in_one_row_group, few_rows_are_heavy, copies
+):
+    flood = frame(spark, "raw_books", [book()] * copies + [book(detail_url=None)])
+    assert_spread_by_rows(lambda raw: listings.current_listings(in_one_row_group(raw.union(flood))))
