@@ -236,3 +236,9 @@ def test_current_listings_from_a_long_row_group_are_spread_by_rows(
 ):
     flood = frame(spark, "raw_books", [book()] * copies + [book(detail_url=None)])
     assert_spread_by_rows(lambda raw: listings.current_listings(in_one_row_group(raw.union(flood))))
+
+
+def test_the_frontier_of_a_long_row_group_is_spread_by_rows(
+    assert_spread_by_rows, in_one_row_group
+):
+    assert_spread_by_rows(lambda raw: listings.price_rating_frontier(in_one_row_group(raw)))
