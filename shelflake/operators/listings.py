@@ -2,8 +2,9 @@
 
 A listing's latest state is picked by an aggregate, so each task first reduces its own rows and a
 listing that floods the table costs one row per task. To do so a task sorts its rows, which is why
-the states are computed in small tasks and stored. Where the files cannot be read in small tasks,
-the light listings are first spread over tasks by their rows.
+the states are computed in small tasks and stored. In a large table kept in time order a task sees
+each listing about once and reduces little, so the tasks that merge are counted by the table's rows.
+Where the files cannot be read in small tasks, the light listings are first spread by their rows.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,7 @@ from shelflake.functions import books, times
 from shelflake.operators.curation import finite_prices
 from shelflake.operators.relational import derive_once, nulls_last, top_k_per_group
 from shelflake.operators.reports import with_value_score
-from shelflake.operators.skew import heavy_keys, overfills_a_task, spread, weigh_keys
+from shelflake.operators.skew import enough_tasks, heavy_keys, measure_scan, spread, weigh_keys
 from shelflake.schemas import RAW_FIELDS
 from shelflake.session import SMALL_TASKS, temporary_settings
 from shelflake.sources.scratch import materialize
@@ -60,8 +61,10 @@ def latest_states(raw: DataFrame, *keys: str) -> DataFrame:
     """Per group of ``keys``: its latest sighting's state, and when and how often it was seen."""
     seen = sightings(raw).withColumn("in_stock", books.in_stock(F.col("availability")))
     with temporary_settings(raw.sparkSession, SMALL_TASKS):
-        if not overfills_a_task(raw):
-            return materialize(_states_of(seen, keys), "latest-states")
+        scan = measure_scan(raw)
+        if not scan.overfills_a_task:
+            with enough_tasks(raw.sparkSession, scan.rows):
+                return materialize(_states_of(seen, keys), "latest-states")
         heavy, light_rows, _ = weigh_keys(listed(raw), keys)
         light = seen if heavy is None else seen.where(~heavy)
         states = _states_of(spread(light, keys, light_rows), keys)

@@ -1,18 +1,23 @@
 """Finding keys that hold too many rows for one task, and joining on such keys."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflake.session import SHUFFLE_PARTITIONS, temporary_settings
+
 # Sorting this many raw records takes some 64 MB.
 ROWS_PER_TASK = 200_000
 
 # Up to this many times as much, a task's own rows are not worth a shuffle to divide them.
 _TOLERATED_EXCESS = 5
 
+_MERGE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
+
 HEAVY_ROWS_SETTING = "spark.shelflake.heavyKeyRows"
 
 # Without that setting a key is heavy from a twentieth of all rows, kept within these limits. A
@@ -36,6 +41,13 @@ class KeyWeights(NamedTuple):
     heavy_rows: int
 
 
+class ScanSize(NamedTuple):
+    """How many rows a table has, and whether some task reads far more than it should sort."""
+
+    rows: int
+    overfills_a_task: bool
+
+
 def hash_slot(keys: Sequence[str]) -> Column:
     """The slot, one of 65,536, that a row's ``keys`` hash to."""
     return F.xxhash64(*keys).bitwiseAND(_SLOTS - 1)
@@ -76,13 +88,14 @@ def weigh_keys(rows: DataFrame, keys: Sequence[str]) -> KeyWeights:
     return KeyWeights(hash_slot(keys).isin(slots) if slots else None, light_rows, heavy_rows)
 
 
-def overfills_a_task(rows: DataFrame) -> bool:
-    """Whether some task reads far more rows than it should sort. Costs one count of the rows.
+def measure_scan(rows: DataFrame) -> ScanSize:
+    """Count the rows that each task reads.
 
-    No setting prevents that, because a Parquet row group goes to one task however long it is.
+    No setting limits them, because a Parquet row group goes to one task however long it is.
     """
     sizes = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
-    return (sizes.agg(F.max("count")).first()[0] or 0) > _TOLERATED_EXCESS * ROWS_PER_TASK
+    total, most = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    return ScanSize(total, most > _TOLERATED_EXCESS * ROWS_PER_TASK)
 
 
 def spread(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
@@ -97,6 +110,18 @@ def spread(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
+def enough_tasks(spark: SparkSession, count: int) -> AbstractContextManager[None]:
+    """Raise the shuffle partitions within the block, if they are too few for ``count`` rows.
+
+    Unlike :func:`spread` this reaches the shuffle inside an aggregate, so tasks still reduce their
+    rows first. The raised number is kept from being merged again by compressed bytes.
+    """
+    tasks = ceil(count / ROWS_PER_TASK)
+    too_few = int(spark.conf.get(SHUFFLE_PARTITIONS)) < tasks
+    raised = {SHUFFLE_PARTITIONS: str(tasks), _MERGE_PARTITIONS: "false"}
+    return temporary_settings(spark, raised if too_few else {})
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.operators import history, identity, listings, mart, skew
-from shelflake.session import temporary_settings
+from shelflake.session import SHUFFLE_PARTITIONS, temporary_settings
 from shelflake.sources import scratch
 from shelflake.sources.exports import export_csv, read_export
 from shelflake.streaming.listings import CurrentListings, PriceAlerts
@@ -242,3 +242,30 @@ def test_the_frontier_of_a_long_row_group_is_spread_by_rows(
     assert_spread_by_rows, in_one_row_group
 ):
     assert_spread_by_rows(lambda raw: listings.price_rating_frontier(in_one_row_group(raw)))
+
+
+def scattered(raw: DataFrame) -> DataFrame:
+    """Records in small tasks that each see a listing about once, as files in time order do."""
+    return raw.repartition(raw.sparkSession.sparkContext.defaultParallelism + 2)
+
+
+@pytest.mark.parametrize("copies", [0, 20])
+def test_current_listings_from_scattered_records_are_spread_by_rows(
+    spark, assert_spread_by_rows, few_rows_are_heavy, copies
+):
+    flood = frame(spark, "raw_books", [book()] * copies + [book(detail_url=None)])
+    assert_spread_by_rows(lambda raw: listings.current_listings(scattered(raw.union(flood))))
+
+
+def test_best_values_from_scattered_records_are_spread_by_rows(assert_spread_by_rows):
+    assert_spread_by_rows(lambda raw: listings.best_value_per_shop(scattered(raw)))
+
+
+@pytest.mark.parametrize(("chosen", "used"), [("4", "50"), ("900", "900")])
+def test_shuffle_partitions_are_only_raised_and_only_for_the_block(spark, chosen, used):
+    session = spark.newSession()
+    session.conf.set(SHUFFLE_PARTITIONS, chosen)
+    before = session.conf.getAll
+    with skew.enough_tasks(session, 50 * skew.ROWS_PER_TASK):
+        assert session.conf.get(SHUFFLE_PARTITIONS) == used
+    assert session.conf.getAll == before
