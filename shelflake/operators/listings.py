@@ -16,7 +16,14 @@ from shelflake.functions import books, times
 from shelflake.operators.curation import finite_prices
 from shelflake.operators.relational import derive_once, nulls_last, top_k_per_group
 from shelflake.operators.reports import with_value_score
-from shelflake.operators.skew import enough_tasks, heavy_keys, measure_scan, spread, weigh_keys
+from shelflake.operators.skew import (
+    broadcast_if_few,
+    enough_tasks,
+    heavy_keys,
+    measure_scan,
+    spread,
+    weigh_keys,
+)
 from shelflake.schemas import RAW_FIELDS
 from shelflake.session import SMALL_TASKS, temporary_settings
 from shelflake.sources.scratch import materialize
@@ -164,5 +171,5 @@ def price_rating_frontier(raw: DataFrame) -> DataFrame:
         .withColumn("unbeaten", F.coalesce(F.col("price_gbp") < to_undercut, F.lit(True)))
         .where("unbeaten")
     )
-    unbeaten = rated.join(frontier, point, "left_semi")
+    unbeaten = rated.join(broadcast_if_few(frontier.select(*point)), point, "left_semi")
     return unbeaten.select("shop_id", *_OFFER)

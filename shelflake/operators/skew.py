@@ -134,6 +134,14 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count rows of numeric ``keys``, and mark them for broadcast unless they are too many.
+
+    Spark guesses an aggregate's size from its input, and so would shuffle the join's other side.
+    """
+    return F.broadcast(keys) if keys.count() * len(keys.columns) <= BROADCAST_IDS else keys
+
+
 def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Thin ``rows`` out at their scan, ahead of a join with ``wanted`` on the numeric ``key``.
 

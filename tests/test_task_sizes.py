@@ -269,3 +269,21 @@ def test_shuffle_partitions_are_only_raised_and_only_for_the_block(spark, chosen
     with skew.enough_tasks(session, 50 * skew.ROWS_PER_TASK):
         assert session.conf.get(SHUFFLE_PARTITIONS) == used
     assert session.conf.getAll == before
+
+
+def test_the_frontier_of_scattered_records_is_spread_by_rows(assert_spread_by_rows):
+    assert_spread_by_rows(lambda raw: listings.price_rating_frontier(scattered(raw)))
+
+
+def test_offers_are_not_sorted_for_the_frontier_unless_its_points_are_too_many(spark, monkeypatch):
+    shelf = {"best": (5, 30), "twin": (5, 30), "beaten": (4, 30), "cheap": (3, 9), "dear": (3, 10)}
+    rows = [book(detail_url=url, rating=r, price_raw=f"£{p}.00") for url, (r, p) in shelf.items()]
+    raw = frame(spark, "raw_books", rows)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        few = listings.price_rating_frontier(raw)
+        assert "SortMergeJoin" not in plan_of(few)
+        monkeypatch.setattr(skew, "BROADCAST_IDS", 0)
+        many = listings.price_rating_frontier(raw)
+        assert "Broadcast" not in plan_of(many)
+        assert sorted(row.detail_url for row in few.collect()) == ["best", "cheap", "twin"]
+        assert_same_rows(many, few)
